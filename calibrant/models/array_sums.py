@@ -1,0 +1,56 @@
+"""Summing a fixed-size array of statistics over all rows of a table."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+FAN_IN = 32
+_BLOCK_ROWS = 65_536
+_PARTIAL = "sums binary"
+
+
+def sum_over_rows(
+    rows: DataFrame, statistics: Callable[[pa.Table], np.ndarray], size: int, n_partitions: int
+) -> np.ndarray:
+    """Apply ``statistics`` to blocks of rows inside tasks, and add up the resulting arrays of ``size``.
+
+    Each task emits one array. These are merged in stages of ``FAN_IN``, so no process receives more
+    than that many, however many partitions there are.
+    """
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _pack(sum(map(statistics, _blocks(batches)), np.zeros(size)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _pack(_unpack_and_add(batches, size))
+
+    partials = rows.mapInArrow(per_partition, _PARTIAL)
+    while n_partitions > FAN_IN:
+        n_partitions = math.ceil(n_partitions / FAN_IN)
+        partials = partials.repartition(n_partitions).mapInArrow(merge, _PARTIAL)
+    return _unpack_and_add(partials.toArrow().to_batches(), size)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join small Arrow batches into blocks large enough to repay the fixed cost of the statistics."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _BLOCK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _pack(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"sums": [sums.tobytes()]})
+
+
+def _unpack_and_add(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    return sum((np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"]), np.zeros(size))
