@@ -1,4 +1,4 @@
-"""Constant arrays, and searching sorted ones."""
+"""Constant arrays."""
 
 from __future__ import annotations
 
@@ -12,13 +12,3 @@ from pyspark.sql import functions as F
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal sent to Spark in one piece, where ``lit`` would send an expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def search_steps(sorted_array: str, value: str, count: str, max_size: int) -> list[Column]:
-    """The steps of a binary search for how many of at most ``max_size`` entries lie below ``value``.
-
-    The arguments name columns. Start ``count`` at 0 and replace it by each step in turn. Unlike a
-    lambda over the array, these steps stay in generated code and look at only a few entries.
-    """
-    strides = [1 << bit for bit in reversed(range(max_size.bit_length()))]
-    return [F.expr(f"{count} + IF(get({sorted_array}, {count} + {s - 1}) < {value}, {s}, 0)") for s in strides]

@@ -13,8 +13,7 @@ feature and bin, and only these fixed-size sums travel. Three things keep the nu
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -23,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite, is_finite_positive
-from calibrant.models.array_sums import sum_over_rows
 from calibrant.models.encoding import FeatureSpec
-from calibrant.models.feature_bins import BinnedFeature, FeatureBins
+from calibrant.models.feature_bins import BinnedFeature, bin_matrix, fit_bins
 from calibrant.models.losses import Loss
-from calibrant.models.trees import N_BINS, N_SUMS, Splitter, Tree
+from calibrant.models.row_blocks import Block, RowBlocks
+from calibrant.models.trees import MAX_LEAVES, N_BINS, N_SUMS, Splitter, Tree, histograms, predict
 from calibrant.session import materialize
 from calibrant.sources.outputs import read_json, write_json
 
@@ -64,8 +63,12 @@ class BoostingSettings:
     patience: int = 10
 
     def __post_init__(self) -> None:
-        sizes = (self.max_leaves, self.max_depth, self.min_leaf_rows, self.patience)
-        if not 0 < self.learning_rate <= 1 or min(sizes) < 1 or min(self.max_rounds, self.l2_penalty) < 0:
+        if not (
+            0 < self.learning_rate <= 1
+            and 1 <= self.max_leaves <= MAX_LEAVES
+            and min(self.max_depth, self.min_leaf_rows, self.patience) >= 1
+            and min(self.max_rounds, self.l2_penalty, self.min_gain) >= 0
+        ):
             raise ValueError(f"Boosting settings out of range: {self}.")
 
 
@@ -82,36 +85,31 @@ class Progress:
 class BoostedModel:
     """Bins and trees as one model that scores raw rows. ``history`` tells how the fit went."""
 
-    bins: FeatureBins
+    features: list[BinnedFeature]
     baseline: float
     trees: list[Tree]
     history: list[Progress]
 
     def transform(self, rows: DataFrame, output: str = "y_pred") -> DataFrame:
         """Add the predicted mean per unit of exposure, which is positive for any input."""
-        baseline, trees = self.baseline, self.trees
 
-        def predict(*columns: pa.Array) -> pa.Array:
-            bins = np.stack([column.to_numpy() for column in columns])
-            return pa.array(baseline * np.exp(_margin(trees, bins)))
+        def mean(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.baseline * np.exp(predict(self.trees, bin_matrix(self.features, columns))))
 
-        prediction = F.arrow_udf(predict, "double")(*self.bins.columns)
-        return self.bins.transform(rows).withColumn(output, prediction).drop(*self.bins.columns)
+        return rows.withColumn(output, F.arrow_udf(mean, "double")(*[feature.value() for feature in self.features]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new JSON file."""
-        write_json(spark, path, asdict(self))
+        trees = [{"splits": tree.splits, "values": tree.values} for tree in self.trees]
+        write_json(spark, path, asdict(self) | {"trees": trees})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         """Read what :meth:`save` wrote."""
         saved = read_json(spark, path)
-        return cls(
-            FeatureBins(tuple(BinnedFeature(**feature) for feature in saved["bins"]["features"])),
-            saved["baseline"],
-            [Tree(**tree) for tree in saved["trees"]],
-            [Progress(**progress) for progress in saved["history"]],
-        )
+        features = [BinnedFeature(**feature) for feature in saved["features"]]
+        trees = [Tree(len(features), **tree) for tree in saved["trees"]]
+        return cls(features, saved["baseline"], trees, [Progress(**progress) for progress in saved["history"]])
 
 
 def fit_boosted_models(
@@ -140,13 +138,20 @@ def fit_boosted_models(
     ).first()
     # The last digits of a floating-point sum vary with the order of the rows, so they are dropped.
     baseline = max(float(f"{rate or 0:.11g}"), _SMALLEST_RATE)
-    bins = FeatureBins.fit(examples.where("_is_train"), spec)
-    ordered = [feature.ordered for feature in bins.features]
-    runs = [_Run(f"_mean{i}", settings, loss, ordered, n_train, n_held_out) for i, settings in enumerate(candidates)]
+    features = fit_bins(examples.where("_is_train"), spec)
+    ordered = [feature.ordered for feature in features]
+    runs = [_Run(f"mean{i}", settings, loss, ordered, n_train, n_held_out) for i, settings in enumerate(candidates)]
+    slots = [run.state.slot for run in runs]
+
+    def to_block(batch: pa.RecordBatch) -> Block:
+        observations, exposures, is_train = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
+        block = {"bins": bin_matrix(features, batch.columns[3:]), "observed": observations, "is_train": is_train}
+        return block | dict.fromkeys(slots, exposures * baseline)
+
     if n_train:
-        means = [(F.col("_exposure") * baseline).alias(run.state.column) for run in runs]
-        _boost(bins.transform(examples).select(*bins.columns, "_observed", "_is_train", *means), bins.columns, runs)
-    return [BoostedModel(bins, baseline, run.best_trees(), run.history) for run in runs]
+        rows = examples.select("_observed", "_exposure", "_is_train", *[feature.value() for feature in features])
+        _boost(RowBlocks.pack(rows, n_train + n_held_out, to_block), runs)
+    return [BoostedModel(features, baseline, run.best_trees(), run.history) for run in runs]
 
 
 def _examples(rows: DataFrame, spec: FeatureSpec, loss: Loss, observed: str, exposure: str | None) -> DataFrame:
@@ -156,95 +161,68 @@ def _examples(rows: DataFrame, spec: FeatureSpec, loss: Loss, observed: str, exp
     return rows.where(is_finite("_observed") & in_range & is_finite_positive("_exposure"))
 
 
-def _boost(rows: DataFrame, bin_columns: list[str], runs: list[_Run]) -> None:
-    rows = materialize(rows)
-    n_partitions = _partition_count(rows)
+def _boost(blocks: RowBlocks, runs: list[_Run]) -> None:
     while active := [run for run in runs if not run.finished]:
-        if any(len(run.state.unapplied) >= _TREES_PER_CHECKPOINT for run in active):
-            rows = _apply_trees(rows, bin_columns, [run.state for run in active])
-        for run in active:
-            run.state.growing.append(Tree())
-        for run, sums in zip(active, _scan(rows, bin_columns, [run.state for run in active], n_partitions)):
+        states = [run.state for run in active]
+        if any(len(state.unapplied) >= _TREES_PER_CHECKPOINT for state in states):
+            blocks = _store_means(blocks, states)
+        for run, sums in zip(active, _scan(blocks, states)):
             run.advance(sums)
 
 
-def _partition_count(rows: DataFrame) -> int:
-    return rows.select(F.spark_partition_id().alias("id")).agg(F.max("id")).first()[0] + 1
-
-
-def _scan(rows: DataFrame, bin_columns: list[str], states: list[_State], n_partitions: int) -> list[np.ndarray]:
+def _scan(blocks: RowBlocks, states: list[_State]) -> list[np.ndarray]:
     """One pass over the rows, which yields the statistics of every model in progress."""
-
-    def statistics(block: pa.Table) -> np.ndarray:
-        bins = _bins_of(block, bin_columns)
-        return np.concatenate([state.statistics(block, bins) for state in states])
-
-    sizes = [state.n_statistics(len(bin_columns)) for state in states]
-    return np.split(sum_over_rows(rows, statistics, sum(sizes), n_partitions), np.cumsum(sizes)[:-1])
+    sums = blocks.sum(lambda block: np.concatenate([state.statistics(block) for state in states]))
+    return np.split(sums, np.cumsum([state.n_statistics for state in states[:-1]], dtype=int))
 
 
-def _apply_trees(rows: DataFrame, bin_columns: list[str], states: list[_State]) -> DataFrame:
+def _store_means(blocks: RowBlocks, states: list[_State]) -> RowBlocks:
     """Store the current means with the rows, so that a scan never has to evaluate many trees."""
-
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = _bins_of(batch, bin_columns)
-            means = {state.column: state.mean(batch, bins) for state in states}
-            yield pa.record_batch({name: means.get(name, batch[name]) for name in batch.schema.names})
-
-    updated = materialize(rows.mapInArrow(update, rows.schema))
+    updated = blocks.map(lambda block: block | {state.slot: state.mean(block) for state in states})
     for state in states:
         state.unapplied.clear()
     return updated
 
 
-def _bins_of(block: pa.Table | pa.RecordBatch, bin_columns: list[str]) -> np.ndarray:
-    return np.stack([block[name].to_numpy() for name in bin_columns])
-
-
-def _margin(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    return sum((tree.predict(bins) for tree in trees), np.zeros(bins.shape[1]))
-
-
 @dataclass
 class _State:
     """What tasks need to know of a model in progress.
 
-    Its stored means are in ``column``, the ``unapplied`` trees were completed since these were
-    stored, and the ``growing`` trees each wait for their next level.
+    Each block stores the model's means under ``slot``. The ``unapplied`` trees were completed after
+    these were stored, and the ``growing`` trees each wait for their next level, the oldest first.
     """
 
-    column: str
+    slot: str
     loss: Loss
+    growing: list[Tree]
     unapplied: list[Tree] = field(default_factory=list)
-    growing: list[Tree] = field(default_factory=list)
 
-    def mean(self, block: pa.Table | pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
-        return block[self.column].to_numpy() * np.exp(_margin(self.unapplied, bins))
+    @property
+    def n_statistics(self) -> int:
+        return 2 + N_SUMS * sum(tree.reach.size * tree.n_leaves for tree in self.growing)
 
-    def n_statistics(self, n_features: int) -> int:
-        return 2 + sum((n_features * N_BINS * N_SUMS) << tree.depth for tree in self.growing)
+    def mean(self, block: Block) -> np.ndarray:
+        return block[self.slot] * np.exp(predict(self.unapplied, block["bins"]))
 
-    def statistics(self, block: pa.Table, bins: np.ndarray) -> np.ndarray:
-        """The training and the held-out deviance, then the histogram of each growing tree."""
-        observed, is_train, mean = block["_observed"].to_numpy(), block["_is_train"].to_numpy(), self.mean(block, bins)
+    def statistics(self, block: Block) -> np.ndarray:
+        """The training and the held-out deviance, then the histograms of the growing trees."""
+        observed, is_train, mean = block["observed"], block["is_train"], self.mean(block)
         deviance = self.loss.deviance(observed, mean)
         derivatives = self.loss.derivatives(observed[is_train], mean[is_train])
         gradient, curvature = np.rint(np.divide(derivatives, _GRADIENT_UNIT)) * _GRADIENT_UNIT
-        train_bins = bins.compress(is_train, axis=1)
-        histograms = [tree.histogram(train_bins, gradient, curvature).ravel() for tree in self.growing]
-        return np.concatenate([[deviance[is_train].sum(), deviance[~is_train].sum()], *histograms])
+        sums = histograms(self.growing, block["bins"].compress(is_train, axis=1), gradient, curvature)
+        return np.concatenate([[deviance[is_train].sum(), deviance[~is_train].sum()], sums.ravel()])
 
 
 class _Run:
     """Turns the statistics of each scan into the next tree of one model, and decides when to stop."""
 
     def __init__(
-        self, column: str, settings: BoostingSettings, loss: Loss, ordered: list[bool], n_train: int, n_held_out: int
+        self, slot: str, settings: BoostingSettings, loss: Loss, ordered: list[bool], n_train: int, n_held_out: int
     ):
         self.settings, self.n_train, self.n_held_out, self.n_features = settings, n_train, n_held_out, len(ordered)
         self.splitter = Splitter(ordered, settings.max_leaves, settings.min_leaf_rows, settings.l2_penalty)
-        self.state = _State(column, loss)
+        self.state = _State(slot, loss, [Tree(self.n_features)])
         self.trees: list[Tree] = []
         self.history: list[Progress] = []
         self.n_rounds = 0
@@ -257,13 +235,14 @@ class _Run:
             self.finished = self._should_stop()
             if self.finished:
                 return
-        histograms = sums[2:].reshape(-1, self.n_features, N_BINS, N_SUMS)
+        waiting, growing = sums[2:].reshape(-1, self.n_features, N_BINS, N_SUMS), self.state.growing
         min_gain = max(self.settings.min_gain * self.history[-1].train_deviance, _GRADIENT_UNIT)
-        for tree in list(self.state.growing):
-            histogram, histograms = np.split(histograms, [1 << tree.depth])
+        for tree in list(growing):
+            histogram, waiting = np.split(waiting, [tree.n_leaves])
             leaf_sums = self.splitter.add_level(tree, histogram, min_gain)
-            if tree.depth == self.settings.max_depth:
-                self._complete(self.state.growing.pop(0), leaf_sums[:, 0], leaf_sums[:, 1])
+            if len(growing) == self.settings.max_depth:
+                self._complete(growing.pop(0), leaf_sums[:, 0], leaf_sums[:, 1])
+        growing.append(Tree(self.n_features))
 
     def best_trees(self) -> list[Tree]:
         return self.trees[: self.history.index(self._best())] if self.history and self.n_held_out else self.trees

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyarrow.compute import index_in
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from calibrant.functions.arrays import constant_array, search_steps
 from calibrant.functions.numeric import finite_or_null
 from calibrant.models.encoding import FeatureSpec
 from calibrant.models.trees import N_BINS
@@ -19,77 +22,65 @@ _VALUE_BINS = N_BINS - 1
 
 @dataclass(frozen=True)
 class BinnedFeature:
-    """One input column with its upper bin edges if it is ``ordered``, or else its levels."""
+    """One input column. Its ``marks`` are upper bin edges if it is ``ordered``, or else its levels.
+
+    Bin 0 takes missing values, and levels too rare or too new to have a bin of their own.
+    """
 
     name: str
     ordered: bool
-    value_type: str
+    is_text: bool
     marks: list
 
+    def value(self) -> Column:
+        """The column in the form that :meth:`bins` expects."""
+        return _value(self.name, self.is_text)
 
-@dataclass(frozen=True)
-class FeatureBins:
-    """Fitted bins. Bin 0 takes missing values, and levels too rare or too new to have their own."""
-
-    features: tuple[BinnedFeature, ...]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, spec: FeatureSpec) -> FeatureBins:
-        """Cut numbers at exact quantiles, and text at its most frequent values."""
-        types = dict(rows.dtypes)
-        text = [name for name in spec.names if name in spec.unordered or types[name] == "string"]
-        numbers = [name for name in spec.names if name not in text]
-        found = concurrently(rows.sparkSession, [lambda: _frequent_levels(rows, text), lambda: _edges(rows, numbers)])
-        marks = {name: sorted({value for pairs in found for key, value in pairs if key == name}) for name in spec.names}
-        return cls(
-            tuple(
-                BinnedFeature(name, name not in spec.unordered, "string" if name in text else "double", marks[name])
-                for name in spec.names
-            )
-        )
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the columns that :meth:`transform` adds."""
-        return [f"_bin{i}" for i in range(len(self.features))]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add one ``tinyint`` bin column per feature."""
-        helpers, searches, bins = {}, {}, {}
-        for column, feature in zip(self.columns, self.features):
-            marks = constant_array(feature.marks, feature.value_type)
-            value = F.col(feature.name).cast(feature.value_type)
-            if feature.ordered:
-                helpers[f"{column}_marks"] = marks
-                helpers[f"{column}_value"] = finite_or_null(value) if feature.value_type == "double" else value
-                searches[column] = search_steps(f"{column}_marks", f"{column}_value", column, _VALUE_BINS)
-                bins[column] = F.expr(f"IF({column}_value IS NULL, 0, least({column} + 1, {_VALUE_BINS}))")
-            else:
-                bins[column] = F.zeroifnull(F.array_position(marks, value))
-        rows = rows.withColumns(helpers | dict.fromkeys(searches, F.lit(0)))
-        for steps in zip(*searches.values()):
-            rows = rows.withColumns(dict(zip(searches, steps)))
-        return rows.withColumns({column: code.cast("tinyint") for column, code in bins.items()}).drop(*helpers)
-
-
-def _frequent_levels(rows: DataFrame, names: list[str]) -> list:
+    def bins(self, values: pa.Array) -> np.ndarray:
+        """The bin of each value."""
+        if not self.ordered:
+            return index_in(values, pa.array(self.marks, values.type)).fill_null(-1).to_numpy() + 1
+        present = values.fill_null("" if self.is_text else 0.0).to_numpy(zero_copy_only=False)
+        below = np.array(self.marks, present.dtype).searchsorted(present)
+        return np.minimum(below + 1, _VALUE_BINS) * values.is_valid().to_numpy(zero_copy_only=False)
+
+
+def fit_bins(rows: DataFrame, spec: FeatureSpec) -> list[BinnedFeature]:
+    """Cut numbers at exact quantiles, and text at its most frequent values."""
+    types = dict(rows.dtypes)
+    text = [name for name in spec.names if name in spec.unordered or types[name] == "string"]
+    numbers = [name for name in spec.names if name not in text]
+    levels, edges = concurrently(rows.sparkSession, [lambda: _top_levels(rows, text), lambda: _edges(rows, numbers)])
+    marks = {name: sorted({row.value for row in levels + edges if row.feature == name}) for name in spec.names}
+    return [BinnedFeature(name, name not in spec.unordered, name in text, marks[name]) for name in spec.names]
+
+
+def bin_matrix(features: Sequence[BinnedFeature], columns: Sequence[pa.Array]) -> np.ndarray:
+    """The bins of a batch of rows, in shape (features, rows)."""
+    return np.array([feature.bins(column) for feature, column in zip(features, columns)], np.uint8)
+
+
+def _value(name: str, is_text: bool) -> Column:
+    return (F.col(name).cast("string") if is_text else finite_or_null(name).cast("double")).alias(name)
+
+
+def _top_levels(rows: DataFrame, names: list[str]) -> list[Row]:
     if not names:
         return []
-    values = rows.unpivot([], [F.col(name).cast("string") for name in names], "feature", "value").dropna()
+    values = rows.unpivot([], [_value(name, True) for name in names], "feature", "value").dropna()
     # With a constant limit, Spark trims each partition to its own leaders before it shuffles them.
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "value"))
-    leaders = values.groupBy("feature", "value").count().withColumn("place", place).where(f"place <= {_VALUE_BINS}")
-    return leaders.select("feature", "value").collect()
+    ranked = values.groupBy("feature", "value").count().withColumn("place", place)
+    return ranked.where(f"place <= {_VALUE_BINS}").collect()
 
 
-def _edges(rows: DataFrame, names: list[str]) -> list:
+def _edges(rows: DataFrame, names: list[str]) -> list[Row]:
     if not names:
         return []
 
     def quantile_ranks(features: DataFrame) -> DataFrame:
-        ranks = f"array_distinct(transform(sequence(1, {_VALUE_BINS - 1}), edge -> edge * n div {_VALUE_BINS} + 1))"
-        return features.withColumn("rank", F.explode(F.expr(ranks)))
+        ranks = f"transform(sequence(1, {_VALUE_BINS - 1}), edge -> edge * n div {_VALUE_BINS} + 1)"
+        return features.withColumn("rank", F.expr(f"explode({ranks})"))
 
-    finite = [finite_or_null(name).cast("double").alias(name) for name in names]
-    values = rows.unpivot([], finite, "feature", "value")
-    return order_statistics(values, ["value"], quantile_ranks, ["feature"]).select("feature", "value").dropna().collect()
+    values = rows.unpivot([], [_value(name, False) for name in names], "feature", "value")
+    return order_statistics(values, ["value"], quantile_ranks, ["feature"]).table.dropna().collect()

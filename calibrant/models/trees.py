@@ -1,66 +1,75 @@
 """Regression trees over binned features, grown a level at a time from summed gradients.
 
-Features are small integers below ``N_BINS``, with 0 for a missing value, held as an array of shape
-(features, rows). Tasks use a tree to route their rows; splits are chosen from the sums alone.
+Features are integers below ``N_BINS``, with 0 for a missing value, in an array of shape (features,
+rows). Tasks use the trees to route their rows; splits are chosen from the sums alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 N_BINS = 64
 N_SUMS = 3
+MAX_LEAVES = 63
 
 
-@dataclass
 class Tree:
-    """For each level and node, the feature it tests and the bit mask of the bins that go right.
+    """A tree as the list of its ``splits``, and one of its ``values`` per leaf.
 
-    A node that is not split has an empty mask. ``values`` has one entry per node below the last level.
+    A split (leaf, feature, mask) moves those rows of a leaf whose bin is set in the mask to a new
+    leaf. For routing, ``reach`` holds the set of leaves that each bin of each feature allows, as bits.
+    A row's bins leave exactly one bit standing (after Lucchese et al., 2015).
     """
 
-    features: list[list[int]] = field(default_factory=list)
-    masks: list[list[int]] = field(default_factory=list)
-    values: list[float] = field(default_factory=list)
-
-    @property
-    def depth(self) -> int:
-        """The number of levels grown so far."""
-        return len(self.masks)
+    def __init__(self, n_features: int, splits: Iterable[Sequence[int]] = (), values: Iterable[float] = ()):
+        self.reach = np.ones((n_features, N_BINS), np.int64)
+        self.splits: list[tuple[int, int, int]] = []
+        self.values = list(values)
+        for split in splits:
+            self.split(*split)
 
     @property
     def n_leaves(self) -> int:
-        """The number of leaves that rows can reach."""
-        return 1 + sum(mask != 0 for level in self.masks for mask in level)
-
-    def route(self, bins: np.ndarray) -> np.ndarray:
-        """The node below the last level in which each row ends."""
-        rows = np.arange(bins.shape[1])
-        node = np.zeros_like(rows)
-        for features, masks in zip(self.features, self.masks):
-            tested = bins[np.array(features)[node], rows]
-            node = 2 * node + (np.array(masks)[node] >> tested & 1)
-        return node
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's leaf value."""
-        return np.array(self.values)[self.route(bins)]
-
-    def histogram(self, bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """Gradient, curvature and row count, summed into shape (nodes, features, ``N_BINS``, ``N_SUMS``)."""
-        first_cell, n_cells = self.route(bins) * N_BINS, N_BINS << self.depth
-        sums = [
-            [np.bincount(cells, weights, n_cells) for weights in (gradient, curvature, None)]
-            for cells in first_cell + bins
-        ]
-        return np.reshape(sums, (len(bins), N_SUMS, -1, N_BINS)).transpose(2, 0, 3, 1)
+        """The number of leaves."""
+        return len(self.splits) + 1
+
+    def split(self, leaf: int, feature: int, mask: int) -> None:
+        """Add a split."""
+        old, new = 1 << leaf, 1 << self.n_leaves
+        self.reach |= np.where(self.reach & old, new, 0)
+        self.reach[feature] &= ~np.where(mask >> np.arange(N_BINS) & 1, old, new)
+        self.splits.append((leaf, feature, mask))
+
+
+def route(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
+    """Each row's leaf in each tree, in shape (rows, trees), with leaves numbered through all the trees."""
+    reach = np.stack([tree.reach for tree in trees], axis=-1)
+    allowed = reach[0].take(bins[0], axis=0)
+    for table, column in zip(reach[1:], bins[1:]):
+        allowed &= table.take(column, axis=0)
+    return np.bitwise_count(allowed - 1) + np.cumsum([0, *(tree.n_leaves for tree in trees[:-1])])
+
+
+def predict(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
+    """Each row's leaf values, summed over the trees."""
+    if not trees:
+        return np.zeros(bins.shape[1])
+    return np.concatenate([tree.values for tree in trees]).take(route(trees, bins)).sum(axis=1)
+
+
+def histograms(trees: Sequence[Tree], bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Gradient, curvature and row count, summed into shape (leaves of all trees, features, bins, sums)."""
+    first_cell, n_cells = route(trees, bins) * N_BINS, N_BINS * sum(tree.n_leaves for tree in trees)
+    measures = gradient.repeat(len(trees)), curvature.repeat(len(trees)), None
+    cells = ((first_cell + column[:, None]).ravel() for column in bins)
+    sums = [[np.bincount(cell, weights, n_cells) for weights in measures] for cell in cells]
+    return np.reshape(sums, (len(bins), N_SUMS, -1, N_BINS)).transpose(2, 0, 3, 1)
 
 
 class Splitter:
-    """Chooses each node's split by its second-order gain (Chen and Guestrin, 2016).
+    """Chooses each leaf's split by its second-order gain (Chen and Guestrin, 2016).
 
     An unordered feature sets one level apart from the others. An ordered one is cut at a threshold,
     with missing values on whichever side fits better.
@@ -68,26 +77,31 @@ class Splitter:
 
     def __init__(self, ordered: Sequence[bool], max_leaves: int, min_leaf_rows: int, l2_penalty: float):
         self.max_leaves, self.min_leaf_rows, self.l2_penalty = max_leaves, min_leaf_rows, l2_penalty
-        single, above = np.eye(N_BINS, dtype=bool), ~np.tri(N_BINS, dtype=bool)
-        thresholds, levels = np.vstack([above, above | single[0]]), np.vstack([single, single])
-        self._goes_right = np.array([thresholds if is_ordered else levels for is_ordered in ordered], float)
-        self._masks = np.packbits(self._goes_right > 0, axis=-1, bitorder="little").view("<i8").ravel()
+        self._ordered = np.array(ordered)[:, None, None]
+        memberships = self._moved_sums(np.eye(N_BINS)) > 0
+        self._masks = np.packbits(memberships, axis=-1, bitorder="little").view("<i8").ravel()
 
     def add_level(self, tree: Tree, histogram: np.ndarray, min_gain: float) -> np.ndarray:
-        """Split the tree's lowest nodes, the most useful first, and return the sums of their children."""
-        n_nodes, n_candidates = len(histogram), self._goes_right.shape[1]
+        """Split the tree's leaves, the most useful first, and return the sums of the leaves it then has."""
         whole = histogram[:, 0].sum(axis=1, keepdims=True)
-        right = (self._goes_right @ histogram).reshape(n_nodes, -1, N_SUMS)
-        left = whole - right
-        gains = self._score(left) + self._score(right) - self._score(whole)
-        gains[np.minimum(left[..., 2], right[..., 2]) < self.min_leaf_rows] = -np.inf
-        best, best_gain = gains.argmax(axis=1), gains.max(axis=1)
-        is_split = best_gain > min_gain
-        is_split[np.argsort(-best_gain, kind="stable")[self.max_leaves - tree.n_leaves :]] = False
-        tree.features.append((best // n_candidates).tolist())
-        tree.masks.append((self._masks[best] * is_split).tolist())
-        sent_right = right[np.arange(n_nodes), best] * is_split[:, None]
-        return np.stack([whole[:, 0] - sent_right, sent_right], axis=1).reshape(-1, N_SUMS)
+        moved = self._moved_sums(histogram).reshape(len(histogram), -1, N_SUMS)
+        kept = whole - moved
+        gains = self._score(kept) + self._score(moved) - self._score(whole)
+        gains[np.minimum(kept[..., 2], moved[..., 2]) < self.min_leaf_rows] = -np.inf
+        leaf_sums = list(whole[:, 0])
+        for leaf in np.argsort(-gains.max(axis=1), kind="stable")[: self.max_leaves - tree.n_leaves].tolist():
+            best = int(gains[leaf].argmax())
+            if gains[leaf, best] > min_gain:
+                tree.split(leaf, best // (2 * N_BINS), int(self._masks[best]))
+                leaf_sums[leaf] = kept[leaf, best]
+                leaf_sums.append(moved[leaf, best])
+        return np.array(leaf_sums)
+
+    def _moved_sums(self, histogram: np.ndarray) -> np.ndarray:
+        """What each candidate split would move: two per bin, leaving or taking the missing values."""
+        above = histogram.sum(axis=-2, keepdims=True) - histogram.cumsum(axis=-2)
+        thresholds = np.concatenate([above, above + histogram[..., :1, :]], axis=-2)
+        return np.where(self._ordered, thresholds, np.concatenate([histogram, histogram], axis=-2))
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return sums[..., 0] ** 2 / np.maximum(sums[..., 1] + self.l2_penalty, 1e-9)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calibrant.functions.arrays import search_steps
 from calibrant.functions.numeric import is_finite
 from calibrant.functions.randomness import Key, shuffle_key, tie_break_noise
 from calibrant.operators.joins import join_on, lookup
@@ -32,12 +31,10 @@ def quantile_bins(
         )
 
     position = F.struct(*order)
-    cuts = (
-        order_statistics(rows, order, last_rank_of_each_bin, by)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    cuts = order_statistics(rows, order, last_rank_of_each_bin, by).condense(
+        lambda found: found.groupBy(*by).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
-    binned = _count_cuts_below(lookup(rows, materialize(cuts), by), position, n_bins, output)
+    binned = _count_cuts_below(cuts.attach(rows, by), position, n_bins, output)
     return binned.withColumn(output, F.when(_is_number(order[0]), F.col(output)))
 
 
@@ -120,7 +117,9 @@ def _is_number(name: str) -> Column:
 
 
 def _count_cuts_below(rows: DataFrame, position: Column, n_bins: int, output: str) -> DataFrame:
+    """A binary search of the sorted ``_cuts``, unrolled so that it stays in generated code."""
     rows = rows.withColumns({"_position": position, "_below": F.lit(0)})
-    for step in search_steps("_cuts", "_position", "_below", n_bins - 1):
-        rows = rows.withColumn("_below", step)
+    for stride in [1 << bit for bit in reversed(range((n_bins - 1).bit_length()))]:
+        step = f"IF(get(_cuts, _below + {stride - 1}) < _position, {stride}, 0)"
+        rows = rows.withColumn("_below", F.expr(f"_below + {step}"))
     return rows.withColumn(output, F.col("_below")).drop("_cuts", "_position", "_below")

@@ -36,17 +36,22 @@ class Calibration:
     """Thresholds per group and level.
 
     Attributes:
-        table: The ``by`` columns and ``alpha, n, n_skipped, k, qhat``, stored or materialized.
+        thresholds: The ``by`` columns and ``alpha, n, n_skipped, k, qhat``.
         by: The grouping columns.
         alphas: The calibrated miss rates.
         fallback: The threshold of a group with too few scores, or none.
     """
 
-    table: DataFrame
+    thresholds: Lookup
     by: tuple[str, ...]
     alphas: tuple[float, ...]
     fallback: float
 
+    @property
+    def table(self) -> DataFrame:
+        """One row per calibrated group and level."""
+        return self.thresholds.table
+
     @property
     def keys(self) -> list[str]:
         """The columns that tell its thresholds apart after :meth:`attach`."""
@@ -72,7 +77,7 @@ class Calibration:
         entries = self.table.withColumn("_alpha", F.col("alpha")).select(*keys, F.struct(*fields).alias("_entry"))
         unseen = {"alpha": F.col("_alpha"), "n": 0, "n_skipped": 0, "k": 1, "qhat": self.fallback}
         return (
-            Lookup(entries, self._size_bytes if keys else 0)
+            Lookup(entries, self.thresholds.size_bytes)
             .attach(rows, keys, "left")
             .withColumns({name: F.coalesce(f"_entry.{name}", F.lit(unseen[name])) for name in fields})
             .drop("_alpha", "_entry")
@@ -82,14 +87,15 @@ class Calibration:
         """Write the thresholds to a new folder."""
         self.table.write.parquet(f"{folder}/table")
         about = {"by": self.by, "alphas": self.alphas, "fallback": repr(self.fallback)}
+        about |= {"schema": self.table.schema.toDDL(), "size_bytes": self.thresholds.size_bytes}
         write_json(self.table.sparkSession, f"{folder}/calibration.json", about)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Calibration:
         """Read what :meth:`save` wrote."""
         about = read_json(spark, f"{folder}/calibration.json")
-        table = spark.read.parquet(f"{folder}/table")
-        return cls(table, tuple(about["by"]), tuple(about["alphas"]), float(about["fallback"]))
+        table = spark.read.schema(about["schema"]).parquet(f"{folder}/table")
+        return cls(Lookup(table, about["size_bytes"]), tuple(about["by"]), tuple(about["alphas"]), float(about["fallback"]))
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str, build: Callable[[], Calibration]) -> Calibration:
@@ -97,10 +103,6 @@ class Calibration:
         publish(spark, folder, lambda draft: build().save(draft))
         return cls.load(spark, folder)
 
-    @cached_property
-    def _size_bytes(self) -> int:
-        return Lookup(self.table).size_bytes
-
 
 def calibrate(
     rows: DataFrame,
@@ -121,16 +123,13 @@ def calibrate(
         wanted = [F.struct(F.lit(a).alias("alpha"), threshold_rank_of("n", a).alias("rank")) for a in levels]
         return groups.select("*", F.inline(F.array(*wanted)))
 
+    def as_thresholds(found: DataFrame) -> DataFrame:
+        filled = found.withColumn("qhat", F.coalesce("_score", F.lit(fallback)))
+        return filled.withColumnsRenamed({"n_missing": "n_skipped", "rank": "k"}).select(*by, *THRESHOLD_FIELDS)
+
     scores = rows.withColumn("_score", column(score).cast("double"))
-    table = order_statistics(scores, ["_score"], threshold_ranks, by, pools).select(
-        *by,
-        "alpha",
-        "n",
-        F.col("n_missing").alias("n_skipped"),
-        F.col("rank").alias("k"),
-        F.coalesce("_score", F.lit(fallback)).alias("qhat"),
-    )
-    return Calibration(materialize(table), tuple(by), levels, fallback)
+    thresholds = order_statistics(scores, ["_score"], threshold_ranks, by, pools).condense(as_thresholds)
+    return Calibration(thresholds, tuple(by), levels, fallback)
 
 
 def calibrate_regressor(
@@ -187,7 +186,7 @@ def calibrate_approximately(
     table = sketches.select("*", F.inline(F.array(*wanted))).withColumn(
         "qhat", F.coalesce(F.expr(f"IF(k <= n, _grid[{safe_point}], NULL)"), F.lit(fallback))
     )
-    return Calibration(materialize(table.select(*by, *THRESHOLD_FIELDS)), tuple(by), levels, fallback)
+    return Calibration(Lookup(materialize(table.select(*by, *THRESHOLD_FIELDS))), tuple(by), levels, fallback)
 
 
 def _levels(alphas: Alphas) -> tuple[float, ...]:

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from calibrant.session import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 MAX_SALTED_KEYS = 10_000
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """About how much memory each row of ``table`` takes, measured on its own values."""
+def total_bytes(table: DataFrame) -> Column:
+    """The aggregate for about how much memory ``table`` takes, measured on its own values."""
     parts = [f"{8 * (len(table.columns) + 1)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             parts.append(f"coalesce(2L * octet_length(to_json(`{field.name}`)), 0)")
-    return F.expr(" + ".join(parts))
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 
 
 class Lookup:
@@ -34,9 +36,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, size_bytes: int | None = None):
         self.table = table
-        if size_bytes is None:
-            size_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
-        self.size_bytes = size_bytes
+        self.size_bytes = table.agg(total_bytes(table)).first()[0] if size_bytes is None else size_bytes
+
+    def condense(self, reshape: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """Materialize a form of the table that is no larger, and so needs no new measurement."""
+        return Lookup(materialize(reshape(self.table)), self.size_bytes)
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the table to ``rows``. Without key columns it may hold at most one row."""

@@ -12,21 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calibrant.operators.joins import Lookup, join_on, lookup, row_bytes
+from calibrant.operators.joins import Lookup, join_on, lookup, total_bytes
 from calibrant.session import materialize
 
-MAX_CELL_ROWS = 1_000_000
+MAX_CELL_ROWS = 500_000
 _SUBDIVISIONS = 4096
 
-# 64 cells per power of two, on either side of zero: about 1% wide at any scale, with no need to know
-# the range beforehand. 70000 exceeds 64 times the largest binary exponent of a double.
+# 16 cells per power of two, on either side of zero: about 4% wide at any scale, with no need to know
+# the range beforehand. 20000 exceeds 16 times the largest binary exponent of a double.
 _CELL = """
     CASE WHEN isnan(double(_v0)) THEN NULL
          WHEN _v0 = 0 THEN 0
-         ELSE int(signum(_v0) * (least(rint(64 * log2(abs(double(_v0)))), 70000) + 70000))
+         ELSE int(signum(_v0) * (least(rint(16 * log2(abs(double(_v0)))), 20000) + 20000))
     END"""
 
 # Walks a group's ordered cells up to the one that holds `rank`.
@@ -45,7 +45,7 @@ def order_statistics(
     ranks: Callable[[DataFrame], DataFrame],
     by: Sequence[str] = (),
     pools: DataFrame | None = None,
-) -> DataFrame:
+) -> Lookup:
     """Find the values that stand at given ranks of each group.
 
     Args:
@@ -62,25 +62,25 @@ def order_statistics(
 
     Returns:
         The rows that ``ranks`` made, with the ``order`` columns of the row at each rank. These are
-        null where the rank lies outside ``1..n``.
+        null where the rank lies outside ``1..n``. The table's size is known, but its last scan is
+        yet to run.
     """
     search = _CellSearch(rows, order, by, pools)
-    targets = search.locate(ranks(search.histograms()))
+    cells = search.locate(ranks(search.histograms()))
     while True:
-        targets = materialize(targets)
-        size_bytes, any_crowded = targets.agg(F.sum(row_bytes(targets)), F.bool_or(search.crowded)).first()
+        cells = materialize(cells)
+        size_bytes, any_crowded = cells.agg(total_bytes(cells), F.bool_or(search.crowded)).first()
         if not any_crowded:
-            return search.pick(targets, size_bytes or 0)
-        narrowed = search.narrow(targets.where(search.crowded), size_bytes)
-        targets = targets.where(~search.crowded).unionByName(narrowed)
+            return Lookup(search.pick(cells, size_bytes), size_bytes)
+        cells = cells.where(~search.crowded).unionByName(search.narrow(cells.where(search.crowded), size_bytes))
 
 
 class _CellSearch:
     """The steps of the search.
 
-    A target is a wanted rank together with the cell known to hold it: the first-scan cell number
-    ``_cell``, the ``_size`` rows between the bounds ``_lo<i>`` and ``_hi<i>`` of each order column,
-    and the number of rows ``_before`` them.
+    Its state is a table of cells. Each holds the ``_targets`` whose ranks are known to lie in it: the
+    ``_size`` rows between the bounds ``_lo<i>`` and ``_hi<i>`` of each order column, with a number of
+    rows ``_before`` them. ``_cell`` is its number in the grid of the first scan.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str], pools: DataFrame | None):
@@ -112,50 +112,59 @@ class _CellSearch:
         )
 
     def locate(self, targets: DataFrame) -> DataFrame:
-        """Replace each target's list of cells by the one cell that holds its rank."""
+        """Gather the targets in the cells, out of each one's list of ``_cells``, that hold their ranks."""
+        target = F.struct(*targets.drop("_cells", "_before").columns).alias("_target")
+        holder = "inline_outer(IF(rank >= 1, slice(_cells, _walk.position + 1, 1), NULL))"
         return (
-            targets.withColumn("_walk", F.expr(_WALK))
-            .withColumn("_before", F.col("_walk.before"))
-            .selectExpr("*", "inline_outer(IF(rank >= 1, slice(_cells, _walk.position + 1, 1), NULL))")
-            .drop("_cells", "_walk", "_position")
+            targets.select(*self.by, "rank", "_cells", target, F.expr(f"{_WALK} AS _walk"))
+            .select(*self.by, "_target", F.expr("_walk.before AS _before"), F.expr(holder))
+            .groupBy(*self.by, "_before", "_cell", "_size", *self.bounds)
+            .agg(F.expr("collect_list(_target) AS _targets"))
         )
 
-    def narrow(self, targets: DataFrame, size_bytes: int) -> DataFrame:
-        """Cut each target's cell evenly along the first order column that still varies."""
+    def narrow(self, cells: DataFrame, size_bytes: int) -> DataFrame:
+        """Cut each cell evenly along the first order column that still varies, and locate its targets anew."""
         cases = " ".join(
             f"WHEN double(_lo{i}) < double(_hi{i}) "
             f"THEN (double(_v{i}) - double(_lo{i})) / (double(_hi{i}) - double(_lo{i})) "
             f"WHEN _lo{i} < _hi{i} THEN (_v{i} - _lo{i}) / (_hi{i} - _lo{i})"
             for i in self.axes
         )
-        inside = self._inside(targets, size_bytes).withColumn(
-            "_slice", F.expr(f"floor({_SUBDIVISIONS} * CASE {cases} END)")
-        )
+        inside = self._inside(cells, size_bytes)
+        sliced = inside.withColumn("_slice", F.expr(f"floor({_SUBDIVISIONS} * CASE {cases} END)"))
         parent = [*self.by, "_before"]
-        slices = self._count(inside, [*parent, "_cell", "_slice"]).groupBy(*parent).agg(self._in_order("_slice"))
-        return self.locate(join_on(targets.drop("_cell", "_size", *self.bounds), slices, parent))
+        slices = self._count(sliced, [*parent, "_cell", "_slice"]).groupBy(*parent).agg(self._in_order("_slice"))
+        return self.locate(join_on(cells, slices, parent).selectExpr("inline(_targets)", "_before", "_cells"))
 
-    def pick(self, targets: DataFrame, size_bytes: int) -> DataFrame:
+    def pick(self, cells: DataFrame, size_bytes: int) -> DataFrame:
         """Read off each target's values, sorting its cell unless all rows in it are equal."""
-        uniform = F.expr(" AND ".join(f"_lo{i} <=> _hi{i}" for i in self.axes))
-        scaffolding = ["_cell", "_size", "_before", *self.bounds]
-        settled = targets.where(uniform).withColumnsRenamed({f"_lo{i}": f"_v{i}" for i in self.axes})
-        unsettled = targets.where(~uniform)
-        in_cell = Window.partitionBy(*self.by, "_before").orderBy(*self.values)
-        ranked = self._inside(unsettled, size_bytes).select(
-            *self.by, *self.values, (F.col("_before") + F.row_number().over(in_cell)).alias("rank")
+        varied = cells.where(" OR ".join(f"_lo{i} < _hi{i}" for i in self.axes))
+        keys = [*self.by, "_before", "_cell"]
+        members = self._inside(varied, size_bytes).select(*keys, F.struct(*self.values).alias("_member"))
+        lowest = F.expr(f"struct({', '.join(f'_lo{i} AS _v{i}' for i in self.axes)}) AS _lowest")
+        gathered = [
+            "sort_array(collect_list(_member)) AS _members",
+            "any_value(_targets, true) AS _targets",
+            "any_value(_lowest, true) AS _lowest",
+        ]
+        answers = """inline(transform(_targets, target -> named_struct(
+            '_target', target, '_found', coalesce(get(_members, int(target.rank - _before - 1)), _lowest))))"""
+        return (
+            members.unionByName(cells.select(*keys, "_targets", lowest), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(*map(F.expr, gathered))
+            .selectExpr(answers)
+            .select("_target.*", *[F.col(f"_found.{value}").alias(name) for value, name in zip(self.values, self.order)])
         )
-        found = Lookup(unsettled.drop(*scaffolding), size_bytes).attach(ranked, [*self.by, "rank"])
-        return settled.drop(*scaffolding).unionByName(found).withColumnsRenamed(dict(zip(self.values, self.order)))
 
-    def _inside(self, targets: DataFrame, size_bytes: int) -> DataFrame:
-        """The rows that lie in the targets' cells, each with its cell."""
-        cells = targets.select(*self.by, "_cell", "_before", *self.bounds).distinct()
+    def _inside(self, cells: DataFrame, size_bytes: int) -> DataFrame:
+        """The rows that lie in the cells, each with its cell."""
+        cells = cells.drop("_targets")
         if self.pools is None:
             wanted = Lookup(cells, size_bytes)
         else:
             wanted = Lookup(materialize(join_on(cells, self.pools, self.by)))
-        within_bounds = " AND ".join(f"_v{i} BETWEEN _lo{i} AND _hi{i}" for i in self.axes)
+        within_bounds = " AND ".join(f"_v{i} >= _lo{i} AND _v{i} <= _hi{i}" for i in self.axes)
         return wanted.attach(self.rows, [*self.part, "_cell"]).where(within_bounds)
 
     def _count(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.numeric import as_written, exact_share
 from calibrant.functions.randomness import Key, shuffle_key, uniform
 from calibrant.operators.binning import jittered_quantile_bins
-from calibrant.operators.joins import lookup
 from calibrant.operators.selection import order_statistics
-from calibrant.session import materialize
 
 SizeRule = Callable[[Column], Column]
 
@@ -43,24 +41,21 @@ def draw_parts(
     stratum gets the floor of its proportional share of the undrawn rows, and leftover places go to
     the largest remainders. Draws into different ``output`` columns are independent of each other.
     """
-    names, strata = list(sizes), [*by, *stratify]
+    strata, cuts = [*by, *stratify], [f"_cut{i}" for i in range(len(sizes))]
     shuffled = rows.withColumn("_ticket", shuffle_key(key, seed, f"draw of {output}"))
 
     def last_rank_of_each_part(groups: DataFrame) -> DataFrame:
         allotted = _allot(groups, list(sizes.values()), stratify, by)
         return allotted.select("*", F.posexplode("_ends").alias("_part", "rank")).drop("_ends")
 
-    cuts = (
-        order_statistics(shuffled, ["_ticket"], last_rank_of_each_part, strata)
-        .groupBy(*strata)
-        .agg(*[F.expr(f"max(IF(_part = {part}, _ticket, NULL)) AS _cut{part}") for part in range(len(names))])
-    )
-    choices = [F.when(F.expr(f"_ticket <= _cut{part}"), name) for part, name in enumerate(names)]
-    return (
-        lookup(shuffled, materialize(cuts), strata)
-        .withColumn(output, F.coalesce(*choices, F.lit(rest)))
-        .drop("_ticket", *[f"_cut{part}" for part in range(len(names))])
-    )
+    def one_row_per_stratum(found: DataFrame) -> DataFrame:
+        tickets = [f"max(IF(_part = {i}, _ticket, NULL)) AS {cut}" for i, cut in enumerate(cuts)]
+        return found.groupBy(*strata).agg(*map(F.expr, tickets))
+
+    last_tickets = order_statistics(shuffled, ["_ticket"], last_rank_of_each_part, strata).condense(one_row_per_stratum)
+    choices = [F.when(F.expr(f"_ticket <= {cut}"), name) for cut, name in zip(cuts, sizes)]
+    assigned = last_tickets.attach(shuffled, strata).withColumn(output, F.coalesce(*choices, F.lit(rest)))
+    return assigned.drop("_ticket", *cuts)
 
 
 def split_by_counts(
@@ -160,8 +155,9 @@ def _allot(strata: DataFrame, sizes: Sequence[SizeRule], stratify: Sequence[str]
     # The product of two row counts can exceed 64 bits.
     claim = "CAST(_undrawn AS decimal(19, 0)) * CAST(_draw AS decimal(18, 0))"
     share = {"_quota": F.expr(f"{claim} div greatest(_pool, 1)"), "_remainder": F.expr(f"{claim} % greatest(_pool, 1)")}
-    priority = F.row_number().over(group.orderBy(F.desc("_remainder"), *stratify))
-    topped_up = F.col("_quota") + (priority <= F.col("_draw") - F.sum("_quota").over(group)).cast("long")
+    queue = group.orderBy(F.desc("_remainder"), *stratify)
+    granted = F.sum("_quota").over(queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    topped_up = F.col("_quota") + (F.row_number().over(queue) <= F.col("_draw") - granted).cast("long")
     after_draw = {
         "_undrawn": F.expr("_undrawn - _quota"),
         "_pool": F.expr("_pool - _draw"),

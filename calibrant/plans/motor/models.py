@@ -51,7 +51,8 @@ def claim_severity_model(spark: SparkSession, folder: str) -> DataFrame:
 def policy_loss_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the loss model, then score the whole book from the saved copy, without reading claims."""
     policies, claims = read_book(spark, folder)
-    train, saved = part(split_policies(reconciled_policies(spark, folder)), "train"), scratch_folder(spark, "loss-model")
+    train = materialize(part(split_policies(reconciled_policies(spark, folder)), "train"))
+    saved = scratch_folder(spark, "loss-model")
     LossModel.fit(train, paid_claims(claims, train), RATING_FEATURES).save(spark, saved)
     scored = LossModel.load(spark, saved).transform(policies)
     return scored.select("policy_id", "exposure", "pred_rate", "pred_severity", "pred_loss")
@@ -60,7 +61,7 @@ def policy_loss_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def frequency_model_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Five random boosting settings for the frequency model, with each one's error on the test policies."""
     policies, candidates = insured_policies(spark, folder), draw_boosting_settings(_TUNING_TRIALS, SEED)
-    train, test = part(policies, "train"), materialize(part(policies, "test"))
+    train, test = part(policies, "train"), part(policies, "test")
     search = tune_boosted_model(train, test, RATING_FEATURES, POISSON, "claim_nb", "exposure", candidates)
     log.info("Best frequency settings: %s", search.best_settings)
     return search.trials
@@ -106,7 +107,7 @@ def severity_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def insured_policies(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciled policies with a finite positive exposure, split into the four sets."""
-    return split_policies(reconciled_policies(spark, folder).where(is_finite_positive("exposure")))
+    return materialize(split_policies(reconciled_policies(spark, folder).where(is_finite_positive("exposure"))))
 
 
 def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
