@@ -25,9 +25,9 @@ def fold_to_ascii(text: ColumnOrName) -> Column:
     return F.pandas_udf(_fold, "string")(text)
 
 
-def terms(text: ColumnOrName) -> Column:
-    """All runs of two or more letters, digits or underscores in the folded text, in order."""
-    return F.regexp_extract_all(fold_to_ascii(text), F.lit(_TERM), 0)
+def terms(folded_text: ColumnOrName) -> Column:
+    """All runs of two or more ASCII letters, digits or underscores, in order."""
+    return F.regexp_extract_all(folded_text, F.lit(_TERM), 0)
 
 
 def title_case(text: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from calibrant.functions.conformal import set_mask
 from calibrant.models.text_classifier import TextClassifier
 from calibrant.operators.calibration import Alphas, Calibration, calibrate_classifier, calibrate_regressor
 from calibrant.operators.prediction import with_intervals, with_sets
-from calibrant.session import concurrently, materialize
+from calibrant.session import materialize
 
 
 class PointModel(Protocol):
@@ -78,8 +78,8 @@ class ConformalTextClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write model, label dictionary and threshold together to a new folder."""
-        writes = [lambda: self.model.save(spark, f"{folder}/model"), lambda: self.calibration.save(f"{folder}/threshold")]
-        concurrently(spark, writes)
+        self.model.save(spark, f"{folder}/model")
+        self.calibration.save(f"{folder}/threshold")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ConformalTextClassifier:

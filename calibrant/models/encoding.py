@@ -55,23 +55,24 @@ class OneHotEncoding:
         """The column and level of each indicator."""
         return [(name, level) for name, levels in self.levels.items() for level in levels]
 
-    def indicators(self) -> Column:
+    def indicators(self, element_type: str = "int") -> Column:
         """The 0/1 array of a row; a column whose level was not seen has only zeros."""
-        blocks = [F.array().cast("array<int>")]
+        blocks = [constant_array([], element_type)]
         for name, levels in self.levels.items():
-            code, zero = self._code(name), F.lit(0)
-            block = F.concat(F.array_repeat(zero, code), F.array(F.lit(1)), F.array_repeat(zero, len(levels) - 1 - code))
-            blocks.append(F.coalesce(block, F.array_repeat(zero, len(levels))))
+            # Each block is a window onto one constant strip, placed so that its 1 falls on the level.
+            strip = constant_array([0] * len(levels) + [1] + [0] * len(levels), element_type)
+            blocks.append(F.slice(strip, len(levels) + 2 - self._place(name), len(levels)))
         return F.concat(*blocks)
 
     def unseen(self) -> list[Column]:
         """For each column, whether the row's level is new."""
-        return [self._code(name).isNull() for name in self.levels]
+        return [self._place(name) == 0 for name in self.levels]
 
-    def _code(self, name: str) -> Column:
+    def _place(self, name: str) -> Column:
+        """The 1-based place of the row's level, or 0 if it is new."""
         levels, value = self.levels[name], F.col(name).cast("string")
-        position = F.nullif(F.array_position(constant_array(levels, "string"), value), F.lit(0))
-        return (F.when(value.isNull(), len(levels) if None in levels else None).otherwise(position) - 1).cast("int")
+        of_null = F.lit(len(levels) if None in levels else 0)
+        return F.coalesce(F.array_position(constant_array(levels, "string"), value), of_null).cast("int")
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,8 @@ class TabularEncoding:
     @property
     def feature_names(self) -> list[str]:
         """The name of each position in the array."""
-        indicators = [f"{name} is null" if level is None else f"{name}={level}" for name, level in self.one_hot.positions]
+        positions = self.one_hot.positions
+        indicators = [f"{name} is null" if level is None else f"{name}={level}" for name, level in positions]
         return [*indicators, *self.standardization.means, *self.ordinal.dictionaries]
 
     def transform(self, rows: DataFrame, strict: bool = False) -> DataFrame:

@@ -58,7 +58,8 @@ def fit_log_linear(
     objective = _Objective(rows, design, loss, F.col(observed), weight)
     start = np.array([math.log(rate), *[0.0] * len(features)])
     weights, converged = _newton(objective, start, _whitening(_symmetric(covariance)))
-    return LogLinearModel(float(weights[0] - weights[1:] @ centre), dict(zip(features, weights[1:].tolist())), converged)
+    intercept = float(weights[0] - weights[1:] @ centre)
+    return LogLinearModel(intercept, dict(zip(features, weights[1:].tolist())), converged)
 
 
 class _Objective:

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calibrant.functions.text import terms
+from calibrant.functions.text import fold_to_ascii, terms
 from calibrant.operators.joins import Lookup, lookup
 from calibrant.session import materialize
 
 MAX_SELECTED_TERMS = 1_000_000
+COMMON_TERMS = 250_000
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class Vocabulary:
     def fit(cls, documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> Vocabulary:
         """Count the documents that hold each term, leaving out the one-column table of ``stop_words``."""
         frequencies = (
-            documents.select(F.explode(F.array_distinct(terms(text))).alias("term"))
+            documents.select(F.explode(F.array_distinct(terms(fold_to_ascii(text)))).alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("doc_freq"))
         )
@@ -50,11 +52,12 @@ class Vocabulary:
         Each document's weights have unit Euclidean length. ``carry`` names document columns to keep.
         """
         # Moving the text once spares both the counting and the norm a shuffle of single terms.
-        occurrences = documents.repartition(key).select(key, *carry, F.explode(terms(text)).alias("term"))
+        folded = documents.select(key, *carry, fold_to_ascii(text).alias("_text")).repartition(key)
+        occurrences = folded.select(key, *carry, F.explode(terms("_text")).alias("term"))
         counts = occurrences.groupBy(key, *carry, "term").agg(F.count("*").alias("term_count"))
         value = F.expr("term_count * idf")
         length = F.sqrt(F.sum(value * value).over(Window.partitionBy(key)))
-        return self.entries.attach(counts, ["term"]).withColumn("weight", value / length)
+        return self._with_entries(counts).withColumn("weight", value / length)
 
     def select(self, documents: DataFrame, key: str, text: str, label: str, n_terms: int) -> Vocabulary:
         """Rank the ``n_terms`` most telling terms. The others stay, since they count towards each length."""
@@ -91,3 +94,17 @@ class Vocabulary:
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         """Read what :meth:`save` wrote."""
         return cls(Lookup(spark.read.parquet(path)))
+
+    def _with_entries(self, counts: DataFrame) -> DataFrame:
+        """Join each term with its entry. Of a large vocabulary, only the rare terms go through a shuffle.
+
+        The common terms make up nearly all occurrences, and no other term is frequent enough to cause skew.
+        """
+        if self.entries.is_small:
+            return self.entries.attach(counts, ["term"])
+        rare = self._common.attach(counts, ["term"], "left_anti").join(self.table, "term")
+        return self._common.attach(counts, ["term"]).unionByName(rare)
+
+    @cached_property
+    def _common(self) -> Lookup:
+        return Lookup(materialize(self.table.orderBy(F.desc("doc_freq"), "term").limit(COMMON_TERMS)))

@@ -13,6 +13,8 @@ import numpy as np
 N_BINS = 64
 N_SUMS = 3
 MAX_LEAVES = 63
+# Routing a few trees at a time keeps the intermediate arrays within the processor's cache.
+_TREES_AT_ONCE = 4
 
 
 class Tree:
@@ -54,9 +56,11 @@ def route(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
 
 def predict(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     """Each row's leaf values, summed over the trees."""
-    if not trees:
-        return np.zeros(bins.shape[1])
-    return np.concatenate([tree.values for tree in trees]).take(route(trees, bins)).sum(axis=1)
+    total = np.zeros(bins.shape[1])
+    for start in range(0, len(trees), _TREES_AT_ONCE):
+        some = trees[start : start + _TREES_AT_ONCE]
+        total += np.concatenate([tree.values for tree in some]).take(route(some, bins)).sum(axis=1)
+    return total
 
 
 def histograms(trees: Sequence[Tree], bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:

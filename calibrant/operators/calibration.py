@@ -94,8 +94,8 @@ class Calibration:
     def load(cls, spark: SparkSession, folder: str) -> Calibration:
         """Read what :meth:`save` wrote."""
         about = read_json(spark, f"{folder}/calibration.json")
-        table = spark.read.schema(about["schema"]).parquet(f"{folder}/table")
-        return cls(Lookup(table, about["size_bytes"]), tuple(about["by"]), tuple(about["alphas"]), float(about["fallback"]))
+        thresholds = Lookup(spark.read.schema(about["schema"]).parquet(f"{folder}/table"), about["size_bytes"])
+        return cls(thresholds, tuple(about["by"]), tuple(about["alphas"]), float(about["fallback"]))
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str, build: Callable[[], Calibration]) -> Calibration:

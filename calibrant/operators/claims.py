@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import finite_or_null, is_finite_positive
-from calibrant.operators.joins import salted_join
+from calibrant.operators.joins import Lookup, lookup, salted_join
 from calibrant.operators.ordering import number_rows
+from calibrant.session import materialize
 
 MATCH_STATUSES = ("both", "left_only", "right_only")
+MAX_WINDOW_ROWS = 100_000
 
 
 def claim_totals(claims: DataFrame) -> DataFrame:
@@ -61,12 +63,19 @@ def claim_rows(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """One row per claim that has a known policy and an amount, with the policy's columns.
 
     ``claim_pos`` and ``claim_nb`` count all claims of the policy, those without an amount too.
+    Ordinary policies are numbered by a window; the few with very many claims are spread over tasks.
     """
-    numbered = number_rows(claims, ["claim_id"], ["policy_id"]).where("NOT isnan(claim_amount)")
-    stated = numbered.dropna(subset=["claim_amount"]).selectExpr(
-        "policy_id", "int(row_index) AS claim_pos", "claim_amount", "group_size AS claim_nb"
-    )
-    return with_policy(stated, policies.drop("claim_nb"))
+    on, policies = ["policy_id"], policies.drop("claim_nb")
+    crowded = Lookup(materialize(claims.groupBy(on).count().where(f"count > {MAX_WINDOW_ROWS}").select(on)))
+    policy = Window.partitionBy(on)
+    place = {"row_index": F.row_number().over(policy.orderBy("claim_id")) - 1, "group_size": F.count("*").over(policy)}
+    rows = crowded.attach(claims, on, "left_anti").withColumns(place).join(policies, on)
+    if crowded.size_bytes:
+        numbered = number_rows(crowded.attach(claims, on, "left_semi"), ["claim_id"], on)
+        rows = rows.unionByName(lookup(numbered, materialize(crowded.attach(policies, on, "left_semi")), on))
+    stated = rows.dropna(subset=["claim_amount"])
+    claim = [F.expr("int(row_index) AS claim_pos"), "claim_amount", F.col("group_size").alias("claim_nb")]
+    return stated.select(*on, *claim, *policies.drop(*on).columns)
 
 
 def orphan_claims(policies: DataFrame, claims: DataFrame) -> DataFrame:
@@ -107,7 +116,8 @@ def match_summary(policies: DataFrame, claims: DataFrame) -> DataFrame:
                    coalesce(sum(total_loss) FILTER (WHERE _status = '{name}'), 0) AS total_amount)"""
         for name in MATCH_STATUSES
     )
-    return merged.withColumn("_status", F.expr(status)).selectExpr(f"array({lines}) AS _lines").select(F.inline("_lines"))
+    summary = merged.withColumn("_status", F.expr(status)).selectExpr(f"array({lines}) AS _lines")
+    return summary.select(F.inline("_lines"))
 
 
 def _attach_totals(policies: DataFrame, totals: DataFrame) -> DataFrame:

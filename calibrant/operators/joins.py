@@ -38,6 +38,11 @@ class Lookup:
         self.table = table
         self.size_bytes = table.agg(total_bytes(table)).first()[0] if size_bytes is None else size_bytes
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES
+
     def condense(self, reshape: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Materialize a form of the table that is no larger, and so needs no new measurement."""
         return Lookup(materialize(reshape(self.table)), self.size_bytes)
@@ -47,7 +52,7 @@ class Lookup:
         if not on:
             only_row = self.table.select(F.struct("*")).scalar()
             return rows.withColumn("_only_row", only_row).select("*", "_only_row.*").drop("_only_row")
-        if self.size_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return join_on(rows, F.broadcast(self.table), on, how)
         if rows.isStreaming:
             # The trigger's size limit already bounds how many rows one key can bring.

@@ -31,7 +31,8 @@ def with_intervals(
         return F.when(floored & (bound < 0), 0.0).otherwise(bound)
 
     lower, upper = centre - F.col("qhat"), centre + F.col("qhat")
-    bounded = calibration.attach(rows).withColumns({"lb": clipped(lower), "ub": clipped(upper) if clip_upper else upper})
+    bounds = {"lb": clipped(lower), "ub": clipped(upper) if clip_upper else upper}
+    bounded = calibration.attach(rows).withColumns(bounds)
     if observed is None:
         return bounded
     return bounded.withColumn("is_covered", finite_or_null(observed).between(F.col("lb"), F.col("ub")))

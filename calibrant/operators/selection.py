@@ -154,7 +154,7 @@ class _CellSearch:
             .groupBy(*keys)
             .agg(*map(F.expr, gathered))
             .selectExpr(answers)
-            .select("_target.*", *[F.col(f"_found.{value}").alias(name) for value, name in zip(self.values, self.order)])
+            .select("_target.*", *[F.col(f"_found._v{i}").alias(name) for i, name in enumerate(self.order)])
         )
 
     def _inside(self, cells: DataFrame, size_bytes: int) -> DataFrame:

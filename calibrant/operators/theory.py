@@ -99,9 +99,8 @@ def place_on_law(coverage: DataFrame, by: Sequence[str]) -> DataFrame:
         coverage.where("law_applies")
         .selectExpr("*", f"explode(sequence(0, n_covered, {_TERMS_PER_RUN**2})) AS _span")
         .repartition(*by, "_span")
-        .selectExpr(
-            "*", f"explode(sequence(_span, least(_span + {_TERMS_PER_RUN**2 - 1}, n_covered), {_TERMS_PER_RUN})) AS _from"
-        )
+        .withColumn("_span_end", F.expr(f"least(_span + {_TERMS_PER_RUN**2 - 1}, n_covered)"))
+        .withColumn("_from", F.expr(f"explode(sequence(_span, _span_end, {_TERMS_PER_RUN}))"))
         .withColumn("_to", F.expr(f"least(_from + {_TERMS_PER_RUN - 1}, n_covered)"))
         .withColumn("_j", F.expr(f"greatest(_from, least(_to, {peak}))"))
         .where(pmf > NEGLIGIBLE * 1e-30)

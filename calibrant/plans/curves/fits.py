@@ -28,6 +28,9 @@ _DEGREE = 2
 _BAND_ALPHA = 0.25
 _GRID_POINTS = 100
 _TRIAL = {"calib_size": 100, "valid_size": 10, "alpha": 0.1}
+_INTERVAL_COLUMNS = (
+    "point_id bigint, x double, y_obs double, y_pred double, qhat double, lb double, ub double, is_covered boolean"
+)
 
 
 def polynomial_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,13 +42,14 @@ def polynomial_fit(spark: SparkSession, folder: str) -> DataFrame:
         for (degree, model), error in zip(models.items(), errors.first()[0])
         for power, coefficient in enumerate(model.coefficients)
     ]
-    return small_table(spark, rows, "poly_degree int, x_power int, coefficient double, n_train bigint, valid_rmse double")
+    columns = "poly_degree int, x_power int, coefficient double, n_train bigint, valid_rmse double"
+    return small_table(spark, rows, columns)
 
 
 def curve_conformal_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a quadratic, calibrate it on held-out points and put a 75% interval around every validation point."""
-    columns = "point_id bigint, x double, y_obs double, y_pred double, qhat double, lb double, ub double, is_covered boolean"
-    nothing, regressor = small_table(spark, [], columns), _calibrated_quadratic(spark, folder)
+    nothing = small_table(spark, [], _INTERVAL_COLUMNS)
+    regressor = calibrated_quadratic(spark, folder)
     if regressor is None:
         return nothing
     intervals = regressor.transform(_points(spark, folder, "valid").withColumnRenamed("y", "y_obs"), "y_obs")
@@ -56,7 +60,7 @@ def curve_conformal_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_band_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The calibrated quadratic and its 75% band at 100 even steps over the range of the validation inputs."""
     nothing = small_table(spark, [], "grid_no int, x double, y_pred double, lb double, ub double")
-    regressor = _calibrated_quadratic(spark, folder)
+    regressor = calibrated_quadratic(spark, folder)
     if regressor is None:
         return nothing
     grid = (
@@ -88,6 +92,14 @@ def backtest_refit(spark: SparkSession, folder: str) -> DataFrame:
     return backtest_polynomial(_points(spark, folder), "point_id", train_size=100, degree=_DEGREE, **_TRIAL)
 
 
+def calibrated_quadratic(spark: SparkSession, folder: str) -> ConformalRegressor | None:
+    """The quadratic of the training points together with its 75% half-width, for use on any other points."""
+    model = _quadratic(spark, folder)
+    if model is None:
+        return None
+    return ConformalRegressor.calibrate(model, _points(spark, folder, "calib"), _BAND_ALPHA, "y")
+
+
 def _points(spark: SparkSession, folder: str, sample_set: str | None = None) -> DataFrame:
     points = read_table(spark, folder, "curve_points").where(is_finite("x") & is_finite("y"))
     return points.where(F.col("sample_set") == sample_set) if sample_set else points
@@ -95,8 +107,3 @@ def _points(spark: SparkSession, folder: str, sample_set: str | None = None) ->
 
 def _quadratic(spark: SparkSession, folder: str) -> PolynomialModel | None:
     return fit_polynomials(_points(spark, folder, "train"), [_DEGREE]).get(_DEGREE)
-
-
-def _calibrated_quadratic(spark: SparkSession, folder: str) -> ConformalRegressor | None:
-    model = _quadratic(spark, folder)
-    return model and ConformalRegressor.calibrate(model, _points(spark, folder, "calib"), _BAND_ALPHA, "y")

@@ -14,7 +14,9 @@ quadratic AS (
            my - b1 * mx - b2 * mq AS b0
     FROM moments
 ),
-fitted AS (SELECT *, b0 + b1 * x + b2 * x * x AS y_pred, abs(y - y_pred) AS score FROM roles JOIN quadratic USING (trial))"""
+fitted AS (
+    SELECT *, b0 + b1 * x + b2 * x * x AS y_pred, abs(y - y_pred) AS score FROM roles JOIN quadratic USING (trial)
+)"""
 
 _ONE_FIT = f"""{_POINTS},
 roles AS (SELECT *, 0 AS trial FROM points), {_QUADRATIC},

@@ -24,7 +24,8 @@ def stream_prediction_intervals(spark: SparkSession, folder: str, output: str |
         "forecast_id", "model_id", "scored_at", finite_or_null("y_pred").alias("y_pred")
     )
     calibration = _stored_thresholds(spark, folder, output, 0.01)
-    job = serve_intervals(with_catalog(live, folder, "nonnegative"), calibration, output, nonnegative=F.col("nonnegative"))
+    flagged = with_catalog(live, folder, "nonnegative")
+    job = serve_intervals(flagged, calibration, output, nonnegative=F.col("nonnegative"))
     return job.wait().read("intervals").select(*live.columns, "lb", "ub")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def jittered_thresholds(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_calib, jittered_error("forecast_id", SEED)).alias("noisy"),
     )
     calib = scores.where("plain IS NOT NULL")
-    plain, noisy = concurrently(spark, [lambda s=score: calibrate(calib, s, 0.01, BY_MODEL) for score in ("plain", "noisy")])
+    calibrations = [partial(calibrate, calib, score, 0.01, BY_MODEL) for score in ("plain", "noisy")]
+    plain, noisy = concurrently(spark, calibrations)
     rows = noisy.attach(plain.attach(scores).withColumnRenamed("qhat", "qhat_plain"), ["n", "k", "qhat"])
     return rows.groupBy("model_id", "n", "k", "qhat_plain", "qhat").agg(
         F.expr("count_if(plain <= qhat_plain) AS n_within_plain"), F.expr("count_if(noisy <= qhat) AS n_within")
@@ -85,14 +88,19 @@ def refresh_thresholds(forecasts: DataFrame, outcomes: DataFrame, output: str, a
     before = table.read()
 
     live = forecasts.where("sample_set = 'live'").drop("y_obs")
-    added = materialize(scores(live.join(latest_values(outcomes, "forecast_id", "y_obs", "observed_at"), "forecast_id")))
+    truths = latest_values(outcomes, "forecast_id", "y_obs", "observed_at")
+    added = materialize(scores(live.join(truths, "forecast_id")))
     affected = lookup(held_out, materialize(added.select("model_id").distinct()), BY_MODEL, "left_semi")
     changed = materialize(thresholds(affected.unionByName(added)).join(before, before.columns, "left_anti"))
     if not changed.isEmpty():
         table.upsert(changed, table.next_version())
 
-    action = "CASE WHEN n IS NULL THEN 'inserted' WHEN n = n_after AND qhat = qhat_after THEN 'unchanged' ELSE 'updated' END"
     after = table.read().toDF("model_id", "n_after", "qhat_after")
     return after.join(before, "model_id", "left").selectExpr(
-        "model_id", "coalesce(n, 0) AS n_before", "qhat AS qhat_before", "n_after", "qhat_after", f"{action} AS merge_action"
+        "model_id",
+        "coalesce(n, 0) AS n_before",
+        "qhat AS qhat_before",
+        "n_after",
+        "qhat_after",
+        "IF(n IS NULL, 'inserted', IF(n = n_after AND qhat = qhat_after, 'unchanged', 'updated')) AS merge_action",
     )

@@ -112,4 +112,5 @@ def count_profile(policies: DataFrame) -> DataFrame:
 
 def amount_profile(claims: DataFrame) -> DataFrame:
     """The log-scale histogram of ``claim_amount``."""
-    return log_histogram(claims, "claim_amount").withColumnsRenamed({"n_rows": "n_claims", "log10_rows": "log10_claims"})
+    bins = log_histogram(claims, "claim_amount")
+    return bins.withColumnsRenamed({"n_rows": "n_claims", "log10_rows": "log10_claims"})

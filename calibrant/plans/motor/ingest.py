@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +63,12 @@ class PolicyBook:
 
 def policy_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the policy CSV file with its declared types, telling good lines from malformed ones."""
-    return scan_csv(spark, _land_policies(spark, folder, scratch_folder(spark, "motor-files")), POLICY_CSV).drop("line_no")
+    return scan_csv(spark, _land_policies(spark, folder, scratch_folder(spark, "motor-files")), POLICY_CSV)
 
 
 def claim_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the claim CSV file with its declared types, telling good lines from malformed ones."""
-    return scan_csv(spark, _land_claims(spark, folder, scratch_folder(spark, "motor-files")), CLAIM_CSV).drop("line_no")
+    return scan_csv(spark, _land_claims(spark, folder, scratch_folder(spark, "motor-files")), CLAIM_CSV)
 
 
 def duplicate_policy_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,17 +111,12 @@ def load_policy_book(spark: SparkSession, source: str, output: str, strict: bool
         ValueError: A header names other columns or, with ``strict``, a line is malformed or an id repeats.
     """
     claim_folder(spark, output, {"source": source})
-    policy_lines, claim_lines = concurrently(
-        spark,
-        [
-            lambda: stored_table(
-                spark, f"{output}/policy_lines", lambda: scan_csv(spark, f"{source}/{POLICY_FILE}", POLICY_CSV)
-            ),
-            lambda: stored_table(
-                spark, f"{output}/claim_lines", lambda: scan_csv(spark, f"{source}/{CLAIM_FILE}", CLAIM_CSV)
-            ),
-        ],
-    )
+
+    def parsed(table: str, file: str, layout: CsvLayout) -> DataFrame:
+        return stored_table(spark, f"{output}/{table}", lambda: scan_csv(spark, f"{source}/{file}", layout, True))
+
+    scans = [("policy_lines", POLICY_FILE, POLICY_CSV), ("claim_lines", CLAIM_FILE, CLAIM_CSV)]
+    policy_lines, claim_lines = concurrently(spark, [partial(parsed, *scan) for scan in scans])
     set_aside = stored_table(spark, f"{output}/set_aside", lambda: _unusable_lines(policy_lines, claim_lines))
 
     def used(lines: DataFrame, name: str) -> DataFrame:
@@ -156,8 +152,8 @@ def _unusable_lines(policy_lines: DataFrame, claim_lines: DataFrame) -> DataFram
             )
         )
 
-    repeated, unknown = unusable(policy_lines, POLICY_FILE, "repeated_id"), unusable(claim_lines, CLAIM_FILE, "unknown_policy")
-    return repeated.unionByName(unknown)
+    policies = unusable(policy_lines, POLICY_FILE, "repeated_id")
+    return policies.unionByName(unusable(claim_lines, CLAIM_FILE, "unknown_policy"))
 
 
 def _findings(policies: DataFrame, claims: DataFrame, set_aside: DataFrame) -> dict[str, int]:

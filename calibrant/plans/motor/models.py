@@ -83,8 +83,8 @@ def frequency_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     sizes = policies.selectExpr("count_if(split_name = 'train')", "count_if(split_name = 'test')").first()
     best = min(history, key=lambda step: step.held_out_deviance or 0.0, default=None)
     rows = [(step.round_no, *sizes, step.train_deviance, step.held_out_deviance, step is best) for step in history]
-    columns = "round_no int, n_train bigint, n_test bigint, train_deviance double, test_deviance double, is_best boolean"
-    return small_table(spark, rows, columns)
+    columns = "round_no int, n_train bigint, n_test bigint, train_deviance double, test_deviance double"
+    return small_table(spark, rows, f"{columns}, is_best boolean")
 
 
 def frequency_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +119,8 @@ def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def _claims_of_all_policies(spark: SparkSession, folder: str) -> DataFrame:
-    policies = split_policies(reconciled_policies(spark, folder).select("policy_id", "total_loss", *RATING_FEATURES.names))
-    return paid_claims(read_table(spark, folder, "motor_claims"), policies)
+    policies = reconciled_policies(spark, folder).select("policy_id", "total_loss", *RATING_FEATURES.names)
+    return paid_claims(read_table(spark, folder, "motor_claims"), split_policies(policies))
 
 
 def _rate(model: LogLinearModel, rows: DataFrame, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from calibrant.models.tfidf import Vocabulary
 from calibrant.plans.news.corpus import DOCUMENT, labelled_documents, read_documents
 from calibrant.sources.tables import read_table
 
-_N_TERMS = 5000
+N_TERMS = 5000
 
 
 def article_tfidf(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,13 +21,13 @@ def article_tfidf(spark: SparkSession, folder: str) -> DataFrame:
 def chi2_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The 5,000 terms most associated with the ten largest categories."""
     documents, _ = labelled_documents(spark, folder)
-    return _vocabulary(documents, folder).top_terms(documents, *DOCUMENT, "category", _N_TERMS)
+    return _vocabulary(documents, folder).top_terms(documents, *DOCUMENT, "category", N_TERMS)
 
 
 def unlabelled_article_features(spark: SparkSession, folder: str) -> DataFrame:
     """The selected terms of articles without a category, weighed by what was learned from labelled ones."""
     documents, _ = labelled_documents(spark, folder)
-    vocabulary = _vocabulary(documents, folder).select(documents, *DOCUMENT, "category", _N_TERMS)
+    vocabulary = _vocabulary(documents, folder).select(documents, *DOCUMENT, "category", N_TERMS)
     weights = vocabulary.weigh(read_documents(spark, folder).where("category IS NULL"), *DOCUMENT)
     return weights.where("term_rank IS NOT NULL").select("article_id", "term", "weight")
 

@@ -69,7 +69,8 @@ def read_articles(
     """The well-formed articles in ``source``: all, those of ``categories``, or of the ``n_categories`` largest."""
     if categories is not None and n_categories is not None:
         raise ValueError("Give either a list of categories or a number of top categories, not both.")
-    articles = _typed(scan_jsonl(spark, source, ARTICLE_FIELDS)).where("line_status = 'ok'").drop("line_status", "raw_line")
+    records = _typed(scan_jsonl(spark, source, ARTICLE_FIELDS))
+    articles = records.where("line_status = 'ok'").drop("line_status", "raw_line")
     if n_categories is not None:
         articles = materialize(articles)
         categories = LabelDictionary.most_frequent(articles, "category", n_categories).names
@@ -81,8 +82,9 @@ def load_corpus(spark: SparkSession, source: str, output: str, n_categories: int
     claim_folder(spark, output, {"source": source, "n_categories": n_categories})
 
     def parse() -> DataFrame:
-        lines = _typed(scan_jsonl(spark, source, ARTICLE_FIELDS, numbered=True)).withColumn("article_text", article_text())
-        return lines.select("line_no", "category", "published_at", "article_text", "line_status", "raw_line")
+        lines = _typed(scan_jsonl(spark, source, ARTICLE_FIELDS, numbered=True))
+        text = article_text().alias("article_text")
+        return lines.select("line_no", "category", "published_at", text, "line_status", "raw_line")
 
     lines = stored_table(spark, f"{output}/lines", parse)
     malformed = lines.where("line_status != 'ok'").select("line_no", "raw_line")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite
-from calibrant.sources.text_files import TextFiles
+from calibrant.sources.text_files import opening_lines, read_lines
 
 # What a field of each type may look like. Spark's own conversion would also let through padded
 # numbers, "NaN", "Inf" and suffixes such as "1d".
@@ -41,22 +41,20 @@ class CsvLayout:
         return [name for _, name, _ in self.columns]
 
 
-def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, layout: CsvLayout, numbered: bool = False) -> DataFrame:
     """Read a CSV file or a folder of them, one record per line, skipping headers and empty lines.
 
-    Returns the typed columns with ``line_status``, ``raw_line`` and ``line_no``. An ``ok`` line has
-    its fields and no raw line; a ``rejected`` one has the reverse. ``line_no`` counts from 1 through
-    the files in the order of their numbered names.
+    Returns the typed columns with ``line_status`` and ``raw_line``, and ``line_no`` if ``numbered``.
+    An ``ok`` line has its fields and no raw line; a ``rejected`` one has the reverse.
 
     Raises:
         ValueError: A file does not open with the layout's header.
     """
     quoted_header = ",".join(f'"{title}"' for title in layout.header.split(","))
-    files = TextFiles(spark, path, [layout.header, quoted_header])
-    headers = files.openings()
+    headers = opening_lines(spark, path, [layout.header, quoted_header])
     if None in headers:
         raise ValueError(f"{headers[None]} does not open with the header {layout.header}.")
-    records = files.numbered_lines().where(~F.col("raw_line").isin("", layout.header, *headers))
+    records = read_lines(spark, path, numbered).where(~F.col("raw_line").isin("", layout.header, *headers))
     return parse_csv_lines(records, layout)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.sources.tables import BYTES_PER_TRIGGER
-from calibrant.sources.text_files import TextFiles
+from calibrant.sources.text_files import read_lines
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,10 +16,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def scan_jsonl(spark: SparkSession, path: str, fields: Sequence[str], numbered: bool = False) -> DataFrame:
     """Read a JSON-lines file or a folder of them; see :func:`parse_json_lines`.
 
-    With ``numbered``, one more scan gives every record its ``line_no``, which can serve as its key.
+    With ``numbered``, every record gets its ``line_no``, which can serve as its key.
     """
-    lines = TextFiles(spark, path).numbered_lines() if numbered else spark.read.text(path).toDF("raw_line")
-    return parse_json_lines(lines, fields)
+    return parse_json_lines(read_lines(spark, path, numbered), fields)
 
 
 def stream_jsonl(

@@ -8,47 +8,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calibrant.operators.joins import lookup
-from calibrant.session import materialize
+from calibrant.session import materialize, scratch_folder
+from calibrant.sources.outputs import stored_table
 
 
-class TextFiles:
-    """A text file or a folder of them.
+def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Each ``raw_line`` of a text file or a folder of them.
 
-    One quick scan outlines the blocks that Spark reads: how many lines each has, and which of the
-    expected ``openings`` it starts with.
+    With ``numbered``, ``line_no`` counts from 1 through the files in the order of their numbered
+    names. Positions within blocks are shifted by the lines of earlier blocks, so nothing is sorted.
     """
-
-    def __init__(self, spark: SparkSession, path: str, openings: Sequence[str] = ()):
-        self._lines = spark.read.text(path).selectExpr(
-            "value AS raw_line",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _start",
-            "monotonically_increasing_id() AS _serial",
-        )
-        line, serial = F.col("raw_line"), F.col("_serial")
-        first_content = F.min(F.when(line != "", serial))
-        matches = [F.when(F.min(F.when(line == text, serial)) == first_content, text) for text in openings]
-        self._blocks = materialize(
-            self._lines.groupBy("_file", "_start").agg(
-                F.count("*").alias("_lines"),
-                F.min(serial).alias("_first"),
-                first_content.isNotNull().alias("_has_content"),
-                F.coalesce(*matches, F.lit(None).cast("string")).alias("_opening"),
-            )
-        )
-
-    def openings(self) -> dict[str | None, str]:
-        """For each opening in use, a file whose first non-empty line it is; None stands for any other line."""
-        first_blocks = self._blocks.where("_start = 0 AND _has_content")
-        return dict(first_blocks.groupBy("_opening").agg(F.min("_file")).collect())
-
-    def numbered_lines(self) -> DataFrame:
-        """Each ``raw_line`` with its ``line_no``, from 1 through the files in the order of their numbered names.
-
-        Positions within blocks are shifted by the lines of earlier blocks, so no line has to move.
-        """
-        block = F.xxhash64("_file", "_start").alias("_block")
-        up_to_here = F.sum("_lines").over(Window.orderBy(F.length("_file"), "_file", "_start"))
-        shifts = self._blocks.select(block, (up_to_here - F.expr("_lines + _first - 1")).alias("_shift"))
-        numbered = lookup(self._lines.select("raw_line", "_serial", block), materialize(shifts), ["_block"])
-        return numbered.selectExpr("raw_line", "_serial + _shift AS line_no")
+    if not numbered:
+        return spark.read.text(path).toDF("raw_line")
+    # Spark may cut the files differently in each scan, so both uses must read one stored copy.
+    lines = stored_table(spark, scratch_folder(spark, "lines"), lambda: _placed_lines(spark, path))
+    block = F.xxhash64("_file", "_start").alias("_block")
+    blocks = lines.groupBy("_file", "_start").agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
+    up_to_here = F.sum("_lines").over(Window.orderBy(F.length("_file"), "_file", "_start"))
+    shifts = materialize(blocks.select(block, (up_to_here - F.col("_last")).alias("_shift")))
+    shifted = lookup(lines.select("raw_line", "_serial", block), shifts, ["_block"])
+    return shifted.selectExpr("raw_line", "_serial + _shift AS line_no")
+
+
+def opening_lines(spark: SparkSession, path: str, expected: Sequence[str]) -> dict[str | None, str]:
+    """For each ``expected`` line that opens a file, one such file; under None, a file that opens otherwise."""
+    line, serial = F.col("raw_line"), F.col("_serial")
+    opening = F.coalesce(*[F.when(F.min(F.when(line == text, serial)) == F.min(serial), text) for text in expected])
+    first_blocks = _placed_lines(spark, path).where("_start = 0 AND raw_line != ''")
+    files = first_blocks.groupBy("_file").agg(opening.alias("_opening"))
+    return dict(files.groupBy("_opening").agg(F.min("_file")).collect())
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).selectExpr(
+        "value AS raw_line",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _start",
+        "monotonically_increasing_id() AS _serial",
+    )

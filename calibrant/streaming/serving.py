@@ -40,7 +40,8 @@ def serve_sets(
     well_formed = are_probabilities(probs, F.array_size(labels))
     usable = F.when(F.expr("status = 'scored'"), F.col(probs))
     checked = calibration.attach(cases).withColumn("status", F.when(well_formed, "scored").otherwise("malformed"))
-    answered = with_sets(checked, set_mask(usable), labels).withColumn("pred_label", F.get(labels, most_probable(usable)))
+    best = F.get(labels, most_probable(usable))
+    answered = with_sets(checked, set_mask(usable), labels).withColumn("pred_label", best)
     job = append_rows(answered.drop(labels, "pred_mask"), folder, "cases", interval, "status")
     outputs = {
         "sets": lambda: job.read("cases").where("status = 'scored'").drop("status"),

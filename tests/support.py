@@ -2,16 +2,60 @@
 
 from __future__ import annotations
 
+import contextlib
+import importlib
+import io
 import math
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from calibrant.plans.catalog import SUBJECTS
 from calibrant.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
+STATEMENTS = {
+    name.removesuffix("_SQL").lower(): statement
+    for subject in SUBJECTS
+    for name, statement in vars(importlib.import_module(f"{subject.__name__}.sql")).items()
+    if name.endswith("_SQL")
+}
+
+
+def finite(value: float | None) -> bool:
+    """Whether the value is a real number."""
+    return value is not None and math.isfinite(value)
+
+
+def threshold(scores: list[float], alpha: float) -> float:
+    """The conformal threshold, by sorting."""
+    return [*sorted(scores), INF][math.ceil((len(scores) + 1) * (1 - Fraction(str(alpha)))) - 1]
+
+
+def quantile_bin(rank: int, n_rows: int, n_bins: int) -> int:
+    """The bin of the row with this 0-based rank."""
+    return max(0, math.ceil(Fraction(n_bins * rank, max(n_rows - 1, 1))) - 1)
+
+
+def grouped(rows: list[Row], name: str) -> dict[object, list[Row]]:
+    """The rows by their value in one column."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[name]].append(row)
+    return groups
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as sorted tuples."""
@@ -43,6 +87,25 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def assert_quantile_bins(values_and_bins: list[tuple], n_bins: int) -> None:
+    """The bins have the sizes that the row count dictates, and no clearly larger value is in a lower bin."""
+    ordered = sorted((bin_no, value) for value, bin_no in values_and_bins)
+    assert [pair[0] for pair in ordered] == [quantile_bin(rank, len(ordered), n_bins) for rank in range(len(ordered))]
+    assert all(lower[1] < upper[1] + 1e-5 for lower, upper in pairwise(ordered))
+
+
+def assert_stratified(strata_and_parts: list[tuple], sizes: dict[str, int]) -> None:
+    """Each part in turn has its size, shared among the undrawn strata by largest remainder."""
+    undrawn = Counter(stratum for stratum, _ in strata_and_parts)
+    for name, size in sizes.items():
+        drawn = Counter(stratum for stratum, part in strata_and_parts if part == name)
+        assert drawn.total() == size
+        shares = {stratum: Fraction(n * size, undrawn.total()) for stratum, n in undrawn.items()}
+        extras = [extra for _, extra in sorted((share % 1, drawn[key] - share // 1) for key, share in shares.items())]
+        assert set(extras) <= {0, 1} and extras == sorted(extras)
+        undrawn -= drawn
+
+
 def _close(left, right) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_close, left, right))
