@@ -171,15 +171,16 @@ def calibrate_approximately(
     levels = _levels(alphas)
     if not 0 < rank_error < 1:
         raise ValueError(f"rank_error must lie strictly between 0 and 1, not {rank_error}.")
-    # Grid point i is within n / steps ranks of rank ceil(n * i / steps). The sketch may err either way
-    # and the grid adds one more such margin, which leaves a quarter of the allowance for rounding.
+    # Grid point i is within floor(n / steps) ranks of rank ceil(n * i / steps); the sketch is made finer
+    # than the grid because it rounds its own error up. Erring either way, plus the width of one grid
+    # step, uses three quarters of the allowance.
     steps = math.ceil(4 / rank_error)
     grid = constant_array((i / steps for i in range(steps + 1)), "double")
     scores = rows.select(*by, F.nanvl(column(score).cast("double"), F.lit(None)).alias("_score"))
     sketches = scores.groupBy(*by).agg(
         F.count("_score").alias("n"),
         F.expr("count(*) - count(_score) AS n_skipped"),
-        F.percentile_approx("_score", grid, steps).alias("_grid"),
+        F.percentile_approx("_score", grid, 4 * steps).alias("_grid"),
     )
     wanted = [F.struct(F.lit(a).alias("alpha"), threshold_rank_of("n", a).alias("k")) for a in levels]
     safe_point = f"least(int(ceil((k - 0.999d + n div {steps}) / n * {steps})), {steps})"

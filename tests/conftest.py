@@ -12,21 +12,24 @@ from calibrant.session import CHECKPOINT_SETTING, build_session, small_table
 from tests.made_up_tables import made_up_rows, write_tables
 
 
+# On a few rows, compiling code takes far longer than running it. The jobs on the sample tables turn it back on.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "calibrant tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("calibrant tests", settings | INTERPRETED)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -38,9 +41,11 @@ def table(spark):
     return lambda schema, rows: small_table(spark, rows, schema)
 
 
-@pytest.fixture(scope="session")
-def sample_tables() -> str:
-    """The folder of the supplied sample tables."""
+@pytest.fixture
+def sample_tables(setting) -> str:
+    """The folder of the supplied sample tables, to be read with generated code as in production."""
+    setting("spark.sql.codegen.wholeStage", "true")
+    setting("spark.sql.codegen.factoryMode", "FALLBACK")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

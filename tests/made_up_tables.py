@@ -137,7 +137,7 @@ def _claim_lines(claims: list[tuple]) -> list[tuple]:
 
 def _articles(draw: random.Random) -> list[tuple]:
     """Each category has a few words of its own among many that all share."""
-    rows = []
+    rows, misspelt = [], {1: "café life", 2: "A "}
     for article_id in range(700):
         topic = draw.choices(range(10), [8, 3, 2, 2, 2, 1, 1, 1, 1, 1])[0]
         own = [f"Topic{topic}_{draw.randrange(3)}" for _ in range(draw.choice([0, 2, 2, 3, 3]))]
@@ -147,7 +147,7 @@ def _articles(draw: random.Random) -> list[tuple]:
                 3 * article_id,
                 f"https://news.example/{article_id % 690}",
                 _sometimes(draw, " ".join(own), None, "", "Café ﬁne straße™ 岚屿 🙂 x"),
-                _sometimes(draw, _sometimes(draw, CATEGORIES[topic], None), "café life", "A "),
+                misspelt.get(article_id % 200) or _sometimes(draw, CATEGORIES[topic], None),
                 _sometimes(draw, ", ".join(shared), None, "", "the\tof\nand", "long " * 3000 + "ending"),
                 _sometimes(draw, "A. Writer", None),
                 _sometimes(draw, _START + timedelta(days=draw.choice([0, 29, 30, 61, 130])), None),
@@ -183,6 +183,7 @@ def _forecasts(draw: random.Random) -> list[tuple]:
         model = draw.choices([1, 2, 3, 4, 5], [50, 25, 20, 3, 0.4])[0]
         predicted = float(draw.randint(-1, 1)) if model == 2 else round(draw.gauss(300, 400), 2)
         observed = float(draw.randint(0, 2)) if model == 2 else round(predicted + draw.gauss(0, 90), 2)
+        observed = max(observed, 0.0) if model == 1 else observed
         sample_set = draw.choices(["train", "calib", "valid", "live"], [1, 0 if model == 4 else 4, 4, 2])[0]
         rows.append(
             (
@@ -191,7 +192,7 @@ def _forecasts(draw: random.Random) -> list[tuple]:
                 sample_set,
                 _sometimes(draw, draw.choice(["Z1", "Z2"]), None, "z1"),
                 _sometimes(draw, predicted, None, NAN, INF, -INF),
-                None if sample_set == "live" else _sometimes(draw, max(observed, 0.0 if model == 1 else -INF), None, NAN),
+                None if sample_set == "live" else _sometimes(draw, observed, None, NAN),
                 _START + timedelta(days=draw.choice([0, 20, 45, 70, 130]), hours=draw.randrange(240)),
             )
         )
@@ -202,8 +203,8 @@ def _outcomes(draw: random.Random, forecasts: list[tuple]) -> list[tuple]:
     ids = [row[0] for row in forecasts if draw.random() < (0.8 if row[2] == "live" else 0.02)] + [1]
     deliveries = ids + draw.choices(ids, k=300) + ids[:1] * 400
     return [
-        (forecast_id, _sometimes(draw, float(draw.randrange(0, 600, 50)), None, NAN), _START + timedelta(draw.randrange(3)))
-        for forecast_id in draw.sample(deliveries, len(deliveries))
+        (key, _sometimes(draw, 50.0 * draw.randrange(12), None, NAN), _START + timedelta(draw.randrange(3)))
+        for key in draw.sample(deliveries, len(deliveries))
     ]
 
 

@@ -61,7 +61,7 @@ def test_a_saved_calibration_is_reused(spark, half_width_two, tmp_path):
 
 
 def test_approximate_thresholds_err_only_slightly_and_only_upwards(spark):
-    sizes = [1, 3, 99, 100, 499, 500, 501, 1999, 2000, 2001, 4001, 30_011, 200_003]
+    sizes = [1, 3, 99, 100, 499, 500, 501, 1999, 2000, 2001, 4001, 7999, 12_001, 30_011, 200_003]
     groups = spark.range(1).select(F.explode(F.lit(sizes)).alias("size"))
     scores = groups.selectExpr("size", "explode(sequence(1, size)) AS score").repartition(7)
     for row in calibrate_approximately(scores, "score", [0.001, 0.01, 0.25, 0.9], ["size"]).table.collect():
@@ -79,7 +79,8 @@ def test_approximate_thresholds_err_only_slightly_and_only_upwards(spark):
 )
 def test_interval_bounds(table, half_width_two, options, near_zero, far_below):
     rows = table("id int, y_pred double, y_obs double", [(0, 1.0, 3.0), (1, -5.0, 0.0), (2, NAN, 1.0), (3, 9.0, NAN)])
-    bounds = [row[1:] for row in rows_of(with_intervals(rows, half_width_two, **options), "id", "lb", "ub", "is_covered")]
+    bounded = with_intervals(rows, half_width_two, **options)
+    bounds = [row[1:] for row in rows_of(bounded, "id", "lb", "ub", "is_covered")]
     assert bounds == [near_zero, far_below, (None, None, None), (7.0, 11.0, None)]
 
 
@@ -125,6 +126,7 @@ def test_any_spark_ml_model_gets_its_promised_coverage(table):
     draw = random.Random(3)
     points = [(i % 3, x, x * x + draw.gauss(0, 1)) for i in range(6000) for x in [draw.uniform(-3, 3)]]
     train, calib, valid = (table("part int, x double, y_obs double", points).where(f"part = {i}") for i in range(3))
-    wrong_model = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features"), LinearRegression(labelCol="y_obs")])
+    features = VectorAssembler(inputCols=["x"], outputCol="features")
+    wrong_model = Pipeline(stages=[features, LinearRegression(labelCol="y_obs")])
     regressor = ConformalRegressor.fit(wrong_model.fit, train, calib, 0.1, predicted="prediction")
     assert covered_share(regressor.transform(valid, "y_obs")).first().coverage == pytest.approx(0.9, abs=0.03)

@@ -78,7 +78,8 @@ def test_policy_loss_scoring(spark, made_up, made_up_tables):
 def test_tuning_marks_the_trial_with_the_lowest_error(spark, made_up_tables, job):
     trials = job(spark, made_up_tables).collect()
     assert [trial.trial_no for trial in trials] == list(range(5))
-    assert all(50 <= t.max_rounds <= 500 and 1e-4 <= t.learning_rate <= 0.1 and 1e-3 <= t.l2_penalty <= 0.1 for t in trials)
+    assert all(50 <= t.max_rounds <= 500 for t in trials)
+    assert all(1e-4 <= t.learning_rate <= 0.1 and 1e-3 <= t.l2_penalty <= 0.1 for t in trials)
     [best] = [trial for trial in trials if trial.is_best]
     assert best.rmse == min(trial.rmse for trial in trials) < best.baseline_rmse
 
@@ -138,7 +139,8 @@ def test_the_study_resumes_after_a_stop(spark, made_up_tables, tmp_path, monkeyp
 
     paid = "[amount FOR amount IN claims IF amount > 0]"
     sums = f"count(*), sum(claim_nb), sum(total_loss), sum(len({paid})), sum(list_sum({paid}))"
-    n, count, loss, *severity = sql_over(made_up_tables, f"SELECT {sums} FROM ({MOTOR_CSV_LOAD_SQL}) WHERE exposure > 0").fetchone()
+    insured = f"FROM ({MOTOR_CSV_LOAD_SQL}) WHERE exposure > 0"
+    n, count, loss, *severity = sql_over(made_up_tables, f"SELECT {sums} {insured}").fetchone()
     intervals = grouped(spark.read.parquet(str(tmp_path / "intervals")).collect(), "target_name")
     for name, observed in {"frequency": (n, count), "loss": (n, loss), "severity": severity}.items():
         row = report[name]

@@ -85,7 +85,8 @@ def test_residual_decile_sample(spark, made_up, made_up_tables):
             decile = [value for rank, value in enumerate(ordered) if quantile_bin(rank, len(ordered), 10) == bin_no]
             drawn = [row for row in samples[model] if row.bin_no == bin_no]
             assert len(drawn) == round(len(decile) / 10)
-            assert all(decile[0] - 1e-5 <= row.residual == residuals[row.forecast_id] <= decile[-1] + 1e-5 for row in drawn)
+            assert all(row.residual == residuals[row.forecast_id] for row in drawn)
+            assert all(decile[0] - 1e-5 <= row.residual <= decile[-1] + 1e-5 for row in drawn)
 
 
 def test_interval_diagnostic_sample(spark, made_up_tables):

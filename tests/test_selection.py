@@ -70,8 +70,8 @@ def test_overlapping_groups_share_their_parts(table, monkeypatch):
 
 @pytest.fixture
 def skewed():
-    draw = random.Random(1)
-    return [(draw.choice(["hot"] * 8 + ["cold", None]), key, draw.randint(0, 9)) for key in draw.sample(range(999), 300)]
+    draw, groups = random.Random(1), ["hot"] * 8 + ["cold", None]
+    return [(draw.choice(groups), key, draw.randint(0, 9)) for key in draw.sample(range(999), 300)]
 
 
 def test_row_numbers_continue_across_blocks(table, as_if_huge, skewed):

@@ -54,15 +54,17 @@ def test_lines_keep_their_order_through_many_files_and_blocks(spark, as_if_huge,
 
 
 def test_only_a_single_json_object_is_a_record(table):
-    good = {' {"b": "x", "a": "\\u00e9", "c": 1} ': ("é", "x"), '{"a":true,"b":[1,2]}': ("true", "[1,2]"), "{}": (None,) * 2}
-    bad = ['{"a": "x"', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "3"]
+    good = {' {"b": "x", "a": "\\u00e9", "c": 1} ': ("é", "x"), '{"a":true,"b":[1,2]}': ("true", "[1,2]")}
+    good["{}"] = (None, None)
+    bad = ['{"a": "x"', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '[{"a": 1}]']
+    bad += ["{'a': 1}", '{"a": NaN}', "3"]
     parsed = parse_json_lines(table("raw_line string", zip([*good, "", *bad])), ["a", "b"]).collect()
     expected = [(*fields, "ok", None) for fields in good.values()] + [(None, None, "rejected", line) for line in bad]
     assert list(map(tuple, parsed)) == expected
 
 
 def test_dates_are_cut_to_microseconds_and_otherwise_strict(table):
-    bad = ["2023-02-29", "0000-01-01", "2024-01-05T24:00:00", "2024-01-05T10:00", "2024-01-05T10:00:00Z", "2024-01-05\n"]
+    bad = ["2023-02-29", "0000-01-01", *(f"2024-01-05{time}" for time in ("T24:00:00", "T10:00", "T10:00:00Z", "\n"))]
     texts = table("text string", zip(["2024-02-29", "2024-12-31T23:59:59.999999999", *bad]))
     parsed = [row[0] for row in texts.select(parse_iso_timestamp("text")).collect()]
     assert parsed == [datetime(2024, 2, 29), datetime(2024, 12, 31, 23, 59, 59, 999_999), *[None] * len(bad)]

@@ -100,7 +100,8 @@ def test_late_articles_update_their_month(spark, made_up, made_up_tables, tmp_pa
 
 def test_refreshing_thresholds_counts_no_outcome_twice_and_follows_revisions(spark, table, tmp_path):
     day, later = datetime(2024, 1, 1), datetime(2024, 1, 2)
-    log = [(1, 1, "calib", None, 0.0, 1.0, day), (2, 1, "live", None, 0.0, None, day), (3, 2, "live", None, 0.0, None, day)]
+    live = [(2, 1, "live", None, 0.0, None, day), (3, 2, "live", None, 0.0, None, day)]
+    log = [(1, 1, "calib", None, 0.0, 1.0, day), *live]
 
     def refresh(*outcomes):
         forecasts, delivered = table(SCHEMAS["forecasts"], log), table(SCHEMAS["late_outcomes"], outcomes)

@@ -37,12 +37,13 @@ def planted():
 def test_an_encoding_applies_what_it_learned_and_flags_the_rest(spark, table, tmp_path):
     spec = FeatureSpec(("colour",), ("x", "flat"), ("size",))
     columns = "id int, colour string, x double, flat double, size int"
-    fitted = TabularEncoding.fit(table(columns, [(0, "K2", 1, 0.1, 10), (1, "K10", 3, 0.1, 8), (2, None, INF, 0.1, 8)]), spec)
-    fitted.save(spark, str(tmp_path / "encoding"))
+    fitting = table(columns, [(0, "K2", 1, 0.1, 10), (1, "K10", 3, 0.1, 8), (2, None, INF, 0.1, 8)])
+    TabularEncoding.fit(fitting, spec).save(spark, str(tmp_path / "encoding"))
     encoding = TabularEncoding.load(spark, str(tmp_path / "encoding"))
     assert encoding.feature_names == ["colour=K10", "colour=K2", "colour is null", "x", "flat", "size"]
     assert rows_of(encoding.ordinal.codes("size")) == [(8, 0), (10, 1)]
-    rows = table(columns, [(0, "K2", 4, 0.1, 10), (1, None, NAN, 0.1, None), (2, "new", 2, 0.1, 8), (3, "K10", 1, 0.1, 9)])
+    known = [(0, "K2", 4, 0.1, 10), (1, None, NAN, 0.1, None)]
+    rows = table(columns, [*known, (2, "new", 2, 0.1, 8), (3, "K10", 1, 0.1, 9)])
     assert rows_of(encoding.transform(rows), "id", "features", "has_unseen") == [
         (0, [0, 1, 0, 2, 0, 1], False),
         (1, [0, 0, 1, None, 0, None], False),
@@ -129,7 +130,8 @@ def test_log_linear_fits_agree_with_spark_ml(table, planted, loss, family, obser
 
 
 def test_log_linear_fits_accept_redundant_features_and_notice_a_missing_optimum(table):
-    rows = table("x int, y int", [(0, 1), (0, 3), (1, 0), (1, 4_000_000)]).selectExpr("*", "x * 1e9 AS twin", "7 AS flat")
+    rows = table("x int, y int", [(0, 1), (0, 3), (1, 0), (1, 4_000_000)])
+    rows = rows.selectExpr("*", "x * 1e9 AS twin", "7 AS flat")
     model = fit_log_linear(rows, ["x", "twin", "flat"], POISSON, "y")
     assert [row[0] for row in rows_of(model.transform(rows), "y_pred")] == pytest.approx([2, 2, 2e6, 2e6])
     assert not fit_log_linear(rows.where("y < 9"), ["x"], POISSON, "y").converged

@@ -20,7 +20,8 @@ def test_beta_binomial_probabilities(table):
     cases = [(0, 2, 3, 1), (2, 2, 3, 1), (8, 10, 91, 10), (45, 50, 46, 5), (0, 0, 1, 1), (44_000, 50_000, 901, 100)]
     rows = table("j bigint, m bigint, a bigint, b bigint", [*cases, (-1, 2, 3, 1), (3, 2, 3, 1), (1, 2, 9, 0)])
     found = [row[0] for row in rows.select(beta_binomial_pmf(*map(F.col, "jmab"))).collect()]
-    assert found == pytest.approx([*(float(exact_pmf(*case)) for case in cases), 0.0, 0.0, None], rel=1e-9)
+    assert found[: len(cases)] == pytest.approx([float(exact_pmf(*case)) for case in cases], rel=1e-9)
+    assert found[len(cases) :] == [0.0, 0.0, None]
 
 
 def test_beta_density_inside_and_at_the_ends(spark):
