@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calibrant.functions.text import fold_to_ascii, terms
-from calibrant.operators.joins import Lookup, lookup
+from calibrant.operators.joins import Lookup, lookup, total_bytes
 from calibrant.session import materialize
 
 MAX_SELECTED_TERMS = 1_000_000
@@ -30,16 +30,16 @@ class Vocabulary:
     @classmethod
     def fit(cls, documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> Vocabulary:
         """Count the documents that hold each term, leaving out the one-column table of ``stop_words``."""
-        frequencies = (
-            documents.select(F.explode(F.array_distinct(terms(fold_to_ascii(text)))).alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("doc_freq"))
-        )
+        # Every document is given the empty term, so the same scan also counts the documents.
+        held = F.array_append(F.array_distinct(terms(fold_to_ascii(text))), "")
+        frequencies = documents.select(F.explode(held).alias("term")).groupBy("term").count().toDF("term", "doc_freq")
         if stop_words is not None:
-            frequencies = frequencies.join(stop_words.toDF("term"), "term", "left_anti")
-        n_documents = documents.agg(F.count("*")).scalar()
-        idf = F.log((1 + n_documents) / (1 + F.col("doc_freq"))) + 1
-        return cls(Lookup(materialize(frequencies.withColumn("idf", idf))))
+            frequencies = frequencies.join(stop_words.toDF("term").where("term != ''"), "term", "left_anti")
+        frequencies = materialize(frequencies)
+        with_idf = total_bytes(frequencies) + 8 * F.count("*")
+        n_documents, size_bytes = frequencies.agg(F.max("doc_freq"), with_idf).first()
+        idf = F.log((1 + (n_documents or 0)) / (1 + F.col("doc_freq"))) + 1
+        return cls(Lookup(frequencies.where("term != ''").withColumn("idf", idf), size_bytes))
 
     @property
     def table(self) -> DataFrame:

@@ -33,6 +33,7 @@ from calibrant.plans.motor.models import (
     frequency_early_stopping,
     frequency_model_tuning,
     frequency_rating_baseline,
+    motor_model_lift,
     policy_loss_scoring,
     severity_model_tuning,
     severity_rating_baseline,
@@ -55,6 +56,7 @@ __all__ = [
     "frequency_model_tuning",
     "frequency_rating_baseline",
     "motor_csv_load",
+    "motor_model_lift",
     "motor_set_aside_lines",
     "motor_study_report",
     "orphan_claims",

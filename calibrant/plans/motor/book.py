@@ -10,7 +10,7 @@ from calibrant.operators.binning import jittered_quantile_bins
 from calibrant.operators.profiles import log_histogram, value_counts
 from calibrant.operators.splits import split_by_fractions, stable_split
 from calibrant.plans import SEED
-from calibrant.session import materialize, scratch_folder
+from calibrant.session import materialize, materialize_columns, scratch_folder
 from calibrant.sources.tables import read_table, stream_table
 from calibrant.streaming.policy_ledger import keep_policy_ledger
 
@@ -101,7 +101,8 @@ def split_policies(
     Large losses are rare, and stratifying gives every set its share of them. What the three fractions
     leave over is ``valid``.
     """
-    binned = jittered_quantile_bins(materialize(policies), "total_loss", 10, "policy_id", seed, output="loss_bin")
+    policies = materialize_columns(policies)
+    binned = jittered_quantile_bins(policies, "total_loss", 10, "policy_id", seed, output="loss_bin")
     return split_by_fractions(binned, "policy_id", {"train": train, "test": test, "calib": calib}, seed, ["loss_bin"])
 
 

@@ -51,7 +51,7 @@ class PolicyBook:
         policies: The well-formed policies whose id stands on a single line.
         claims: The well-formed claims of these policies; ``claim_id`` is the line number.
         set_aside: All other lines by ``source`` and ``line_no``, with the ``reason``: ``malformed``,
-            ``repeated_id`` or ``unknown_policy``.
+            ``repeated_id`` or ``unknown_policy``. Line numbers do not count headers.
         findings: How much was set aside for each reason, and how many declared counts were wrong.
     """
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite, is_finite_positive
+from calibrant.functions.randomness import shuffle_key
 from calibrant.models.log_linear import LogLinearModel, fit_log_linear
 from calibrant.models.loss_model import LossModel, fit_frequency, fit_severity
 from calibrant.models.losses import GAMMA, POISSON
 from calibrant.models.tuning import draw_boosting_settings, tune_boosted_model
 from calibrant.operators.claims import with_policy
-from calibrant.operators.metrics import totals
+from calibrant.operators.metrics import lift_table, totals
 from calibrant.operators.splits import part
 from calibrant.plans import SEED
 from calibrant.plans.motor.book import read_book, reconciled_policies, split_policies
@@ -51,9 +52,8 @@ def claim_severity_model(spark: SparkSession, folder: str) -> DataFrame:
 def policy_loss_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the loss model, then score the whole book from the saved copy, without reading claims."""
     policies, claims = read_book(spark, folder)
-    train = materialize(part(split_policies(reconciled_policies(spark, folder)), "train"))
     saved = scratch_folder(spark, "loss-model")
-    LossModel.fit(train, paid_claims(claims, train), RATING_FEATURES).save(spark, saved)
+    fit_loss_model(materialize(split_policies(reconciled_policies(spark, folder))), claims).save(spark, saved)
     scored = LossModel.load(spark, saved).transform(policies)
     return scored.select("policy_id", "exposure", "pred_rate", "pred_severity", "pred_loss")
 
@@ -89,20 +89,71 @@ def frequency_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequency_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's claim rate under a log-linear Poisson model; no rows if that has no finite optimum."""
-    rated = reconciled_policies(spark, folder).where(is_finite_positive("exposure") & is_finite("density"))
-    rated = materialize(rated.select("policy_id", "claim_nb", "exposure", *_LINEAR_FEATURES))
-    model = fit_log_linear(rated, _LINEAR_FEATURES, POISSON, "claim_nb", "exposure")
-    return _rate(model, rated, "pred_rate").selectExpr(
-        "policy_id", "claim_nb", "pred_rate", "exposure * pred_rate AS pred_count"
-    )
+    rated = _rate(*fit_frequency_baseline(spark, folder), "pred_rate")
+    return rated.selectExpr("policy_id", "claim_nb", "pred_rate", "exposure * pred_rate AS pred_count")
 
 
 def severity_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each claim's expected amount under a log-linear gamma model."""
+    rated = _rate(*fit_severity_baseline(spark, folder), "pred_amount")
+    return rated.select("claim_id", "policy_id", "claim_amount", "pred_amount")
+
+
+def motor_model_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the boosted models rank risks: predicted and observed validation totals per prediction decile."""
+    policies, claims = insured_policies(spark, folder), read_table(spark, folder, "motor_claims")
+    cases = scored_cases(fit_loss_model(policies, claims), part(policies, "valid"), claims)
+    return lift_by_target(cases, SEED)
+
+
+def fit_frequency_baseline(spark: SparkSession, folder: str) -> tuple[LogLinearModel, DataFrame]:
+    """The log-linear claim rate, with its coefficients and convergence, and the policies it was fitted to."""
+    rated = reconciled_policies(spark, folder).where(is_finite_positive("exposure") & is_finite("density"))
+    rated = materialize(rated.select("policy_id", "claim_nb", "exposure", *_LINEAR_FEATURES))
+    return fit_log_linear(rated, _LINEAR_FEATURES, POISSON, "claim_nb", "exposure"), rated
+
+
+def fit_severity_baseline(spark: SparkSession, folder: str) -> tuple[LogLinearModel, DataFrame]:
+    """The log-linear claim amount, with its coefficients and convergence, and the claims it was fitted to."""
     policies, claims = read_book(spark, folder)
     rated = paid_claims(claims, policies.where(is_finite("density")).select("policy_id", *_LINEAR_FEATURES))
-    model = fit_log_linear(rated, _LINEAR_FEATURES, GAMMA, "claim_amount")
-    return _rate(model, rated, "pred_amount").select("claim_id", "policy_id", "claim_amount", "pred_amount")
+    return fit_log_linear(rated, _LINEAR_FEATURES, GAMMA, "claim_amount"), rated
+
+
+def fit_loss_model(policies: DataFrame, claims: DataFrame) -> LossModel:
+    """Fit frequency and severity on the same training policies, out of all that were split."""
+    train = part(policies, "train")
+    return LossModel.fit(train, paid_claims(claims, train), RATING_FEATURES)
+
+
+def scored_cases(model: LossModel, policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """``y_obs`` and ``y_pred`` for each ``target_name``: frequency and loss per policy, severity per claim.
+
+    In one table, the three targets can be calibrated and judged in the same scans.
+    """
+    scored = materialize(model.transform(policies).drop(*RATING_FEATURES.names))
+    per_policy = scored.selectExpr(
+        "policy_id AS case_id",
+        "policy_id",
+        "split_name",
+        """stack(2, 'frequency', double(claim_nb), exposure * pred_rate,
+                    'loss', total_loss, pred_loss) AS (target_name, y_obs, y_pred)""",
+    )
+    per_claim = paid_claims(claims, scored.select("policy_id", "split_name", "pred_severity")).selectExpr(
+        "claim_id AS case_id",
+        "policy_id",
+        "split_name",
+        "'severity' AS target_name",
+        "claim_amount AS y_obs",
+        "pred_severity AS y_pred",
+    )
+    return per_policy.unionByName(per_claim)
+
+
+def lift_by_target(cases: DataFrame, seed: int) -> DataFrame:
+    """The lift table of each target. Trees predict few distinct values, so ties are dealt out at random."""
+    shuffled = cases.withColumn("tie_order", shuffle_key("case_id", seed, "lift order"))
+    return lift_table(shuffled, "tie_order", by=["target_name"])
 
 
 def insured_policies(spark: SparkSession, folder: str) -> DataFrame:

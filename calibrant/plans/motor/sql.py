@@ -20,7 +20,11 @@ def _scan(table: str, layout: CsvLayout) -> str:
                [IF(t LIKE '"%"', replace(t[2:-2], '""', '"'), t)
                 FOR t IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f,
                len(f) = {len(fields)} AND {" AND ".join(checks[kind].format(text) for text, _, kind in fields)} AS ok
-        FROM {table} WHERE raw_line NOT IN ('', '{layout.header}')
+        FROM (
+            SELECT raw_line, row_number() OVER (ORDER BY t.line_no) AS line_no
+            FROM {table} t WHERE raw_line != '{layout.header}'
+        )
+        WHERE raw_line != ''
     )"""
 
 

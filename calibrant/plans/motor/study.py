@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import check_alpha
-from calibrant.functions.randomness import shuffle_key
 from calibrant.models.loss_model import LossModel
 from calibrant.operators import metrics
 from calibrant.operators.calibration import Calibration, calibrate, jittered_error
@@ -17,11 +16,10 @@ from calibrant.operators.prediction import with_intervals
 from calibrant.operators.splits import part
 from calibrant.plans import SEED
 from calibrant.plans.motor.book import amount_profile, count_profile, split_policies
-from calibrant.plans.motor.features import RATING_FEATURES
 from calibrant.plans.motor.ingest import land_motor_files, load_policy_book
 from calibrant.plans.motor.intervals import ALPHA
-from calibrant.plans.motor.models import paid_claims
-from calibrant.session import concurrently, materialize, scratch_folder
+from calibrant.plans.motor.models import fit_loss_model, lift_by_target, scored_cases
+from calibrant.session import concurrently, scratch_folder
 from calibrant.sources.outputs import claim_folder, publish, stored_table
 
 _BY_TARGET = ["target_name"]
@@ -49,13 +47,9 @@ def run_motor_study(spark: SparkSession, source: str, output: str, alpha: float
     book = load_policy_book(spark, source, f"{output}/book")
     reconciled = reconcile(book.policies, book.claims)
     policies = stored("split", lambda: split_policies(reconciled.where("exposure > 0"), seed=seed))
-
-    def fit(draft: str) -> None:
-        train = part(policies, "train")
-        LossModel.fit(train, paid_claims(book.claims, train), RATING_FEATURES).save(spark, draft)
-
-    publish(spark, f"{output}/model", fit)
-    cases = stored("cases", lambda: _cases(LossModel.load(spark, f"{output}/model"), policies, book.claims))
+    saved_model = f"{output}/model"
+    publish(spark, saved_model, lambda draft: fit_loss_model(policies, book.claims).save(spark, draft))
+    cases = stored("cases", lambda: scored_cases(LossModel.load(spark, saved_model), policies, book.claims))
     score = jittered_error(["target_name", "case_id"], seed)
     calibration = Calibration.stored(
         spark, f"{output}/thresholds", lambda: calibrate(part(cases, "calib"), score, alpha, _BY_TARGET)
@@ -64,11 +58,10 @@ def run_motor_study(spark: SparkSession, source: str, output: str, alpha: float
 
     modelled = cases.where("target_name != 'loss'")
     valid = part(modelled, "valid")
-    shuffled = valid.withColumn("tie_order", shuffle_key("case_id", seed, "tie order"))
     tables = {
         "report": lambda: _summary(intervals, calibration),
         "intervals": lambda: part(intervals, "valid"),
-        "diagnostics/lift": lambda: metrics.lift_table(shuffled, "tie_order", by=_BY_TARGET),
+        "diagnostics/lift": lambda: lift_by_target(valid, seed),
         "diagnostics/residuals": lambda: valid.withColumn("residual", metrics.residual()),
         "diagnostics/totals": lambda: metrics.totals(part(modelled, "train", "valid"), [*_BY_TARGET, "split_name"]),
         "profiles/claim_counts": lambda: count_profile(reconciled),
@@ -77,27 +70,6 @@ def run_motor_study(spark: SparkSession, source: str, output: str, alpha: float
     return concurrently(spark, [lambda table=table: stored(*table) for table in tables.items()])[0]
 
 
-def _cases(model: LossModel, policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """The cases of all three targets in one table, so that they are calibrated and judged together."""
-    scored = materialize(model.transform(policies).drop(*RATING_FEATURES.names))
-    per_policy = scored.selectExpr(
-        "policy_id AS case_id",
-        "policy_id",
-        "split_name",
-        """stack(2, 'frequency', double(claim_nb), exposure * pred_rate,
-                    'loss', total_loss, pred_loss) AS (target_name, y_obs, y_pred)""",
-    )
-    per_claim = paid_claims(claims, scored.select("policy_id", "split_name", "pred_severity")).selectExpr(
-        "claim_id AS case_id",
-        "policy_id",
-        "split_name",
-        "'severity' AS target_name",
-        "claim_amount AS y_obs",
-        "pred_severity AS y_pred",
-    )
-    return per_policy.unionByName(per_claim)
-
-
 def _summary(intervals: DataFrame, calibration: Calibration) -> DataFrame:
     verdicts = [
         F.expr("count_if(split_name = 'valid') AS n_valid"),

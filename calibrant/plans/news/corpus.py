@@ -9,7 +9,7 @@ from calibrant.operators import profiles
 from calibrant.operators.labels import LabelDictionary
 from calibrant.operators.splits import split_by_counts
 from calibrant.plans import SEED
-from calibrant.session import materialize
+from calibrant.session import materialize_columns
 from calibrant.sources.tables import read_table
 
 N_CATEGORIES = 10
@@ -20,7 +20,7 @@ _TENTHS = {"train": 4, "test": 1, "calib": 1, "valid": 3}
 
 def top_category_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The articles of the ten largest categories, with their text fields joined and their labels encoded."""
-    articles, _ = _labelled_articles(spark, folder)
+    articles, _ = labelled_articles(spark, folder)
     return articles.select("article_id", "category", "published_at", "article_text", "label_code")
 
 
@@ -58,15 +58,22 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _with_text(_read_articles(spark, folder))
 
 
+def labelled_articles(spark: SparkSession, folder: str) -> tuple[DataFrame, LabelDictionary]:
+    """The articles of the ten largest categories with their ``label_code``, and the dictionary of these."""
+    articles = _read_articles(spark, folder)
+    labels = LabelDictionary.most_frequent(articles, "category", N_CATEGORIES)
+    return labels.keep(articles, "category"), labels
+
+
 def labelled_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, LabelDictionary]:
-    """The documents of the ten largest categories, and the dictionary of these."""
-    articles, labels = _labelled_articles(spark, folder)
+    """:func:`labelled_articles`, reduced to the documents that have a text."""
+    articles, labels = labelled_articles(spark, folder)
     return _with_text(articles), labels
 
 
 def split_articles(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """Add a ``split_name`` of train, test, calib, valid or rest, stratified by category."""
-    documents = materialize(documents)
+    documents = materialize_columns(documents)
     n_documents = documents.count()
     if not n_documents:
         return documents.withColumn("split_name", F.lit("rest"))
@@ -78,12 +85,6 @@ def _read_articles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "news_articles").withColumn("article_text", article_text())
 
 
-def _labelled_articles(spark: SparkSession, folder: str) -> tuple[DataFrame, LabelDictionary]:
-    articles = _read_articles(spark, folder)
-    labels = LabelDictionary.most_frequent(articles, "category", N_CATEGORIES)
-    return labels.keep(articles, "category"), labels
-
-
 def _with_text(articles: DataFrame) -> DataFrame:
     complete = articles.where("headline IS NOT NULL AND short_description IS NOT NULL")
     return complete.select("article_id", "category", "article_text")

@@ -54,7 +54,7 @@ def scan_csv(spark: SparkSession, path: str, layout: CsvLayout, numbered: bool =
     headers = opening_lines(spark, path, [layout.header, quoted_header])
     if None in headers:
         raise ValueError(f"{headers[None]} does not open with the header {layout.header}.")
-    records = read_lines(spark, path, numbered).where(~F.col("raw_line").isin("", layout.header, *headers))
+    records = read_lines(spark, path, numbered, [layout.header, *headers]).where("raw_line != ''")
     return parse_csv_lines(records, layout)
 
 

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calibrant.operators.joins import lookup
-from calibrant.session import materialize, scratch_folder
-from calibrant.sources.outputs import stored_table
+from calibrant.session import materialize, materialize_columns
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Each ``raw_line`` of a text file or a folder of them.
+def read_lines(spark: SparkSession, path: str, numbered: bool = False, headers: Sequence[str] = ()) -> DataFrame:
+    """Each ``raw_line`` of a text file or a folder of them, except those that equal one of ``headers``.
 
-    With ``numbered``, ``line_no`` counts from 1 through the files in the order of their numbered
+    With ``numbered``, ``line_no`` counts these from 1, through the files in the order of their numbered
     names. Positions within blocks are shifted by the lines of earlier blocks, so nothing is sorted.
     """
+    lines = _placed_lines(spark, path, headers)
     if not numbered:
-        return spark.read.text(path).toDF("raw_line")
+        return lines.select("raw_line")
     # Spark may cut the files differently in each scan, so both uses must read one stored copy.
-    lines = stored_table(spark, scratch_folder(spark, "lines"), lambda: _placed_lines(spark, path))
+    lines = materialize_columns(lines)
     block = F.xxhash64("_file", "_start").alias("_block")
     blocks = lines.groupBy("_file", "_start").agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
     up_to_here = F.sum("_lines").over(Window.orderBy(F.length("_file"), "_file", "_start"))
@@ -34,13 +34,14 @@ def opening_lines(spark: SparkSession, path: str, expected: Sequence[str]) -> di
     """For each ``expected`` line that opens a file, one such file; under None, a file that opens otherwise."""
     line, serial = F.col("raw_line"), F.col("_serial")
     opening = F.coalesce(*[F.when(F.min(F.when(line == text, serial)) == F.min(serial), text) for text in expected])
-    first_blocks = _placed_lines(spark, path).where("_start = 0 AND raw_line != ''")
+    first_blocks = _placed_lines(spark, path, [""]).where("_start = 0")
     files = first_blocks.groupBy("_file").agg(opening.alias("_opening"))
     return dict(files.groupBy("_opening").agg(F.min("_file")).collect())
 
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).selectExpr(
+def _placed_lines(spark: SparkSession, path: str, skipped: Sequence[str]) -> DataFrame:
+    lines = spark.read.text(path).where(~F.col("value").isin(*skipped))
+    return lines.selectExpr(
         "value AS raw_line",
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _start",

@@ -55,12 +55,16 @@ def test_severity_model_and_intervals(spark, made_up, made_up_tables):
     assert refitted == sorted((row.claim_id, row.y_pred) for row in rows)
 
 
-def test_policy_loss_intervals(spark, made_up_tables, caplog):
+def test_policy_loss_intervals_and_lift(spark, made_up_tables, caplog):
     with caplog.at_level("INFO", "calibrant"):
         rows = motor.policy_loss_intervals(spark, made_up_tables).collect()
     assert_calibrated(rows)
     assert all(row.y_pred == row.exposure * row.pred_rate * row.pred_severity for row in rows)
     assert f"'n_covered': {sum(row.is_covered for row in rows if row.split_name == 'valid')}" in caplog.text
+    lifts = motor.motor_model_lift(spark, made_up_tables).where("target_name = 'loss' AND measure_name = 'Observed'")
+    observed = [total for _, total in rows_of(lifts, "bin_no", "total_value")]
+    assert sum(observed) == pytest.approx(sum(row.y_obs for row in rows if row.split_name == "valid"))
+    assert len(observed) == 10 and sum(observed[5:]) > 3 * sum(observed[:5])
 
 
 def test_policy_loss_scoring(spark, made_up, made_up_tables):
