@@ -168,11 +168,16 @@ def fit_text_classifier(
 
 
 def with_term_lists(documents: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``_terms``, the positions and weights of a document's selected terms; null if it has none."""
+    """Add ``_terms``, the positions and weights of a document's selected terms; null if no term is known."""
+    entry = "IF(term_rank IS NULL, NULL, struct(int(term_rank - 1) AS position, raw_weight))"
     # Single precision hides the last-digit differences that the order of summation leaves in a length.
-    entry = "struct(int(term_rank - 1) AS position, float(weight) AS weight)"
-    selected = vocabulary.weigh(documents, key, text).where("term_rank IS NOT NULL")
-    lists = selected.groupBy(key).agg(F.expr(f"sort_array(collect_list({entry})) AS _terms"))
+    scaled = "struct(entry.position AS position, float(entry.raw_weight / _length) AS weight)"
+    lists = (
+        vocabulary.raw_weights(documents, key, text)
+        .groupBy(key)
+        .agg(F.expr(f"collect_list({entry}) AS _entries"), F.expr("sqrt(sum(raw_weight * raw_weight)) AS _length"))
+        .select(key, F.expr(f"sort_array(transform(_entries, entry -> {scaled})) AS _terms"))
+    )
     return documents.join(lists, key, "left")
 
 

@@ -46,18 +46,23 @@ class Vocabulary:
         """One row per term."""
         return self.entries.table
 
-    def weigh(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
-        """One row per document and known term, with ``term_count``, ``weight`` and the vocabulary's columns.
+    def raw_weights(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
+        """One row per document and known term: ``term_count``, the vocabulary's columns and ``raw_weight``.
 
-        Each document's weights have unit Euclidean length. ``carry`` names document columns to keep.
+        ``carry`` names document columns to keep.
         """
-        # Moving the text once spares both the counting and the norm a shuffle of single terms.
-        folded = documents.select(key, *carry, fold_to_ascii(text).alias("_text")).repartition(key)
+        # Moving the text once spares the counting and the norm a shuffle of single terms. Its width is
+        # fixed, because Spark would merge partitions that look small before their text is exploded.
+        width = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        folded = documents.select(key, *carry, fold_to_ascii(text).alias("_text")).repartition(width, key)
         occurrences = folded.select(key, *carry, F.explode(terms("_text")).alias("term"))
         counts = occurrences.groupBy(key, *carry, "term").agg(F.count("*").alias("term_count"))
-        value = F.expr("term_count * idf")
-        length = F.sqrt(F.sum(value * value).over(Window.partitionBy(key)))
-        return self._with_entries(counts).withColumn("weight", value / length)
+        return self._with_entries(counts).withColumn("raw_weight", F.expr("term_count * idf"))
+
+    def weigh(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
+        """:meth:`raw_weights`, plus ``weight``, scaled to unit Euclidean length within each document."""
+        length = F.sqrt(F.expr("sum(raw_weight * raw_weight)").over(Window.partitionBy(key)))
+        return self.raw_weights(documents, key, text, carry).withColumn("weight", F.col("raw_weight") / length)
 
     def select(self, documents: DataFrame, key: str, text: str, label: str, n_terms: int) -> Vocabulary:
         """Rank the ``n_terms`` most telling terms. The others stay, since they count towards each length."""

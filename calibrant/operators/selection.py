@@ -1,4 +1,4 @@
-"""Exact order statistics per group, without sorting or shuffling the rows.
+"""Exact order statistics per group, without sorting the table.
 
 Thresholds, exact split sizes and quantile bins all come down to "which row has rank k?". The first
 scan counts rows in narrow value cells; those counts tell which cell holds each wanted rank and how
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from calibrant.operators.joins import Lookup, join_on, lookup, total_bytes
 from calibrant.session import materialize
 
-MAX_CELL_ROWS = 500_000
+MAX_CELL_ROWS = 200_000
 _SUBDIVISIONS = 4096
 
 # 16 cells per power of two, on either side of zero: about 4% wide at any scale, with no need to know

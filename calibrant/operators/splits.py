@@ -40,6 +40,7 @@ def draw_parts(
     ``sizes`` maps each part to its size as a function of the group's row count. In every draw a
     stratum gets the floor of its proportional share of the undrawn rows, and leftover places go to
     the largest remainders. Draws into different ``output`` columns are independent of each other.
+    Strata may be of any size, but a group's quotas are settled in one task, with one row per stratum.
     """
     strata, cuts = [*by, *stratify], [f"_cut{i}" for i in range(len(sizes))]
     shuffled = rows.withColumn("_ticket", shuffle_key(key, seed, f"draw of {output}"))

@@ -23,8 +23,9 @@ class RunningJob:
     def wait(self) -> RunningJob:
         """Block until the job has caught up or been stopped, and raise if it failed."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = list(self.queries)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self
