@@ -33,9 +33,14 @@ def threshold_rank_of(n: ColumnOrName, alpha: float) -> Column:
     return F.ceil(exact_share(column(n) + 1, 1 - as_written(alpha))).cast("long")
 
 
+def is_judgeable(predicted: ColumnOrName = "y_pred", observed: ColumnOrName = "y_obs") -> Column:
+    """Whether a row has both a finite prediction and a finite observation."""
+    return is_finite(predicted) & is_finite(observed)
+
+
 def absolute_error(predicted: ColumnOrName = "y_pred", observed: ColumnOrName = "y_obs") -> Column:
     """The regression score ``|observed - predicted|``; null unless both are finite."""
-    return F.when(is_finite(predicted) & is_finite(observed), F.abs(column(observed) - column(predicted)))
+    return F.when(is_judgeable(predicted, observed), F.abs(column(observed) - column(predicted)))
 
 
 def interval_covers(

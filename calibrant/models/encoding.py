@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,7 @@ class OrdinalEncoding:
             ranked = number_rows(rows.select(name).where(F.isnotnull(name)).distinct(), [name])
             return Lookup(ranked.select(name, F.col("row_index").cast("int").alias(f"{name}_code")))
 
-        return cls(dict(zip(columns, concurrently(rows.sparkSession, [lambda n=name: rank(n) for name in columns]))))
+        return cls(dict(zip(columns, concurrently(rows.sparkSession, [partial(rank, name) for name in columns]))))
 
     def codes(self, name: str) -> DataFrame:
         """The table of a column's values and their ``<column>_code``."""

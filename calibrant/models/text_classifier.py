@@ -23,7 +23,9 @@ from calibrant.sources.outputs import read_json, write_json
 _BINS_PER_TERM = 4
 # Spark's trees hold one integer per row and feature; this many make about 256 MB per partition.
 _CELLS_PER_PARTITION = 64_000_000
-_MIN_PARTITIONS = 8
+# Every partition ships statistics for every tree node, which only a fair number of rows repays.
+_ROWS_PER_PARTITION = 2_000
+_FEW_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -129,8 +131,7 @@ class TrainingCorpus:
         weights = [n_rows / len(self.class_sizes) / self.class_sizes.get(code, 1) for code in codes]
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(codes))}}
         # Bootstrap samples follow the layout of the rows, so that is fixed by their keys alone.
-        n_partitions = max(_MIN_PARTITIONS, math.ceil(n_rows * n_features / _CELLS_PER_PARTITION))
-        examples = self.rows.repartition(n_partitions, self.key).sortWithinPartitions(self.key)
+        examples = self.rows.repartition(_partition_count(n_rows, n_features), self.key).sortWithinPartitions(self.key)
         examples = examples.select(
             _sparse_vector(n_features).alias("_features"),
             F.col("label_code").cast("double").alias("_label", metadata=nominal),
@@ -181,6 +182,11 @@ def with_term_lists(documents: DataFrame, key: str, text: str, vocabulary: Vocab
     return documents.join(lists, key, "left")
 
 
+def _partition_count(n_rows: int, n_features: int) -> int:
+    for_speed = min(_FEW_PARTITIONS, n_rows / _ROWS_PER_PARTITION)
+    return math.ceil(max(for_speed, n_rows * n_features / _CELLS_PER_PARTITION))
+
+
 def _sparse_vector(size: int) -> Column:
     """The first ``size`` positions of ``_terms`` as an ML vector.
 

@@ -1,7 +1,7 @@
 """Repeat the whole method on many disjoint trials cut from one table.
 
 A trial has a fixed number of rows, so its work is bounded however large the table or its groups are.
-Rows must hold finite values; an incomplete last trial is left out.
+Rows with a value that is not finite are left out, and so is an incomplete last trial.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calibrant.functions.conformal import threshold_rank
+from calibrant.functions.conformal import is_judgeable, threshold_rank
+from calibrant.functions.numeric import is_finite
 from calibrant.operators.ordering import cut_batches
 
 
@@ -30,7 +31,7 @@ def backtest_predictions(
     Returns ``sample_idx, qhat, num_covered`` per group.
     """
     cases = rows.select(*by, order, predicted, observed).toDF(*by, "_order", "_fitted", "_y")
-    trials = _cut_trials(cases, calib_size + valid_size, by)
+    trials = _cut_trials(cases.where(is_judgeable("_fitted", "_y")), calib_size + valid_size, by)
     return _judge_trials(trials, calib_size, alpha, by)
 
 
@@ -50,7 +51,7 @@ def backtest_polynomial(
     Returns ``sample_idx, qhat, num_covered``; the last two are null where the training points have
     too few distinct inputs for the degree.
     """
-    cases = points.select(order, x, y).toDF("_order", "_x", "_y")
+    cases = points.where(is_finite(x) & is_finite(y)).select(order, x, y).toDF("_order", "_x", "_y")
     trials = _cut_trials(cases, train_size + calib_size + valid_size, ())
     held_out = (
         _fit_each_trial(trials, train_size, degree)

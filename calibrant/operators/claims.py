@@ -19,7 +19,9 @@ from calibrant.operators.ordering import number_rows
 from calibrant.session import materialize
 
 MATCH_STATUSES = ("both", "left_only", "right_only")
-MAX_WINDOW_ROWS = 100_000
+CLAIMS_PER_TASK = 100_000
+
+_KEY = ["policy_id"]
 
 
 def claim_totals(claims: DataFrame) -> DataFrame:
@@ -44,19 +46,25 @@ def reconcile(policies: DataFrame, claims: DataFrame) -> DataFrame:
 def claim_history(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """:func:`reconcile`, with ``claims``, the amounts in order; null for a policy without any.
 
-    A list is one value and has to fit in one task. Only this function builds lists, and only for
-    known policies; use :func:`reconcile` or :func:`claim_rows` where totals or rows will do.
+    A very long list is sorted in pieces across tasks, and only for a known policy. In the end it is
+    still one value, so use :func:`reconcile` or :func:`claim_rows` where totals or rows will do.
     """
-    known = salted_join(claims, policies.select("policy_id"), ["policy_id"], "left_semi")
-    amounts = F.sort_array(F.collect_list(F.struct("claim_id", "claim_amount")))["claim_amount"]
+    crowded = _crowded_ids(claims)
+    in_order = F.expr("sort_array(collect_list(struct(claim_id, claim_amount))).claim_amount AS claims")
+    lists = crowded.attach(claims, _KEY, "left_anti").groupBy(_KEY).agg(in_order)
+    if crowded.size_bytes:
+        known = materialize(crowded.attach(policies.select(_KEY), _KEY, "left_semi"))
+        numbered = number_rows(lookup(claims, known, _KEY, "left_semi"), ["claim_id"], _KEY)
+        pieces = numbered.groupBy(*_KEY, F.expr(f"row_index div {CLAIMS_PER_TASK} AS piece")).agg(in_order)
+        joined = F.expr("flatten(sort_array(collect_list(struct(piece, claims))).claims) AS claims")
+        lists = lists.unionByName(pieces.groupBy(_KEY).agg(joined))
     loss = F.aggregate("claims", F.lit(0.0), lambda total, amount: total + F.zeroifnull(finite_or_null(amount)))
-    lists = known.groupBy("policy_id").agg(amounts.alias("claims"), F.count("*").alias("claim_nb"))
-    return _attach_totals(policies, lists.withColumn("total_loss", loss))
+    return _attach_totals(policies, lists.withColumns({"claim_nb": F.size("claims").cast("long"), "total_loss": loss}))
 
 
 def with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """The claims of known policies, each with its policy's columns."""
-    return salted_join(claims, policies, ["policy_id"])
+    return salted_join(claims, policies, _KEY)
 
 
 def claim_rows(policies: DataFrame, claims: DataFrame) -> DataFrame:
@@ -65,17 +73,16 @@ def claim_rows(policies: DataFrame, claims: DataFrame) -> DataFrame:
     ``claim_pos`` and ``claim_nb`` count all claims of the policy, those without an amount too.
     Ordinary policies are numbered by a window; the few with very many claims are spread over tasks.
     """
-    on, policies = ["policy_id"], policies.drop("claim_nb")
-    crowded = Lookup(materialize(claims.groupBy(on).count().where(f"count > {MAX_WINDOW_ROWS}").select(on)))
-    policy = Window.partitionBy(on)
+    crowded, policies = _crowded_ids(claims), policies.drop("claim_nb")
+    policy = Window.partitionBy(_KEY)
     place = {"row_index": F.row_number().over(policy.orderBy("claim_id")) - 1, "group_size": F.count("*").over(policy)}
-    rows = crowded.attach(claims, on, "left_anti").withColumns(place).join(policies, on)
+    rows = crowded.attach(claims, _KEY, "left_anti").withColumns(place).join(policies, _KEY)
     if crowded.size_bytes:
-        numbered = number_rows(crowded.attach(claims, on, "left_semi"), ["claim_id"], on)
-        rows = rows.unionByName(lookup(numbered, materialize(crowded.attach(policies, on, "left_semi")), on))
-    stated = rows.dropna(subset=["claim_amount"])
+        known = Lookup(materialize(crowded.attach(policies, _KEY, "left_semi")))
+        numbered = number_rows(known.attach(claims, _KEY, "left_semi"), ["claim_id"], _KEY)
+        rows = rows.unionByName(known.attach(numbered, _KEY))
     claim = [F.expr("int(row_index) AS claim_pos"), "claim_amount", F.col("group_size").alias("claim_nb")]
-    return stated.select(*on, *claim, *policies.drop(*on).columns)
+    return rows.dropna(subset=["claim_amount"]).select(*_KEY, *claim, *policies.drop(*_KEY).columns)
 
 
 def orphan_claims(policies: DataFrame, claims: DataFrame) -> DataFrame:
@@ -120,6 +127,11 @@ def match_summary(policies: DataFrame, claims: DataFrame) -> DataFrame:
     return summary.select(F.inline("_lines"))
 
 
+def _crowded_ids(claims: DataFrame) -> Lookup:
+    """The ids with too many claims to be sorted in one task."""
+    return Lookup(materialize(claims.groupBy(_KEY).count().where(f"count > {CLAIMS_PER_TASK}").select(_KEY)))
+
+
 def _attach_totals(policies: DataFrame, totals: DataFrame) -> DataFrame:
     return (
         policies.withColumnRenamed("claim_nb", "declared_nb")

@@ -1,8 +1,13 @@
-"""How often intervals and sets hold the truth, overall and where they fail."""
+"""How often intervals and sets hold the truth, overall and where they fail.
+
+Interval audits leave out rows whose prediction or observation is not finite. Set audits expect
+well-formed probabilities and label codes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +15,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.conformal import (
     absolute_error,
     interval_covers,
+    is_judgeable,
     most_probable,
     per_label_mask,
     set_mask,
@@ -37,7 +43,7 @@ def interval_coverage(
     """Coverage of ``predicted ± qhat`` per group and level, with ``n_calib``, ``k`` and ``qhat``."""
     fields = ["alpha", "n", "k", "qhat"]
     covered = interval_covers("qhat", predicted, observed)
-    rows = calibration.attach(valid, fields)
+    rows = calibration.attach(valid.where(is_judgeable(predicted, observed)), fields)
     return covered_share(rows, covered, [*calibration.by, *fields]).withColumnRenamed("n", "n_calib")
 
 
@@ -83,6 +89,7 @@ def coverage_by_prediction_bin(
         F.count_if(truth < centre - F.col("qhat")).alias("n_below"),
         F.count_if(truth > centre + F.col("qhat")).alias("n_above"),
     ]
+    valid = valid.where(is_judgeable(predicted, observed))
     binned = calibration.attach(quantile_bins(valid, [predicted, key], n_bins, calibration.by), ["alpha", "qhat"])
     return covered_share(binned, interval_covers("qhat", centre, truth), [*calibration.by, "alpha", "bin_no"], extra)
 
@@ -103,7 +110,7 @@ def compare_segment_calibration(
     segments = [*by, segment]
     shared, own = concurrently(
         calib.sparkSession,
-        [lambda keys=keys: calibrate_regressor(calib, alpha, keys, predicted, observed) for keys in (by, segments)],
+        [partial(calibrate_regressor, calib, alpha, keys, predicted, observed) for keys in (by, segments)],
     )
     rows = shared.attach(valid).withColumnRenamed("qhat", "qhat_marginal")
     rows = own.attach(rows, ["n", "qhat"]).withColumnsRenamed({"n": "n_calib", "qhat": "qhat_segment"})
@@ -161,7 +168,7 @@ def compare_label_calibration(
     classes = [*by, label]
     shared, own = concurrently(
         calib.sparkSession,
-        [lambda keys=keys: calibrate_classifier(calib, alpha, keys, probs, label) for keys in (by, classes)],
+        [partial(calibrate_classifier, calib, alpha, keys, probs, label) for keys in (by, classes)],
     )
     masks = {"marginal": set_mask(probs), "per_label": per_label_mask(probs)}
     measures = [
@@ -188,10 +195,13 @@ def compare_label_calibration(
     return rows.select(*labels.columns, *counts, F.expr(f"inline(array({variants}))"))
 
 
-def _side_by_side(rows: DataFrame, by: Sequence[str], variants: Sequence[str], predicted: str, observed: str):
+def _side_by_side(
+    rows: DataFrame, by: Sequence[str], variants: Sequence[str], predicted: str, observed: str
+) -> DataFrame:
     """``coverage_<variant>`` under each of the columns ``qhat_<variant>``, in one aggregation."""
     shares = [
         F.avg(interval_covers(f"qhat_{name}", predicted, observed).cast("double")).alias(f"coverage_{name}")
         for name in variants
     ]
-    return rows.groupBy(*by, *[f"qhat_{name}" for name in variants]).agg(F.count("*").alias("n_valid"), *shares)
+    groups = rows.where(is_judgeable(predicted, observed)).groupBy(*by, *[f"qhat_{name}" for name in variants])
+    return groups.agg(F.count("*").alias("n_valid"), *shares)

@@ -1,4 +1,7 @@
-"""How good the point predictions are, before any interval is put around them."""
+"""How good the point predictions are, before any interval is put around them.
+
+Predictions and observations must be finite; filter with ``functions.conformal.is_judgeable`` first.
+"""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibrant.functions.numeric import is_finite
+from calibrant.functions.conformal import is_judgeable
 from calibrant.operators.calibration import Alphas, Calibration, calibrate_regressor
 from calibrant.operators.joins import lookup
 from calibrant.sources.tables import read_table
@@ -21,7 +21,7 @@ def logged(spark: SparkSession, folder: str, *sample_sets: str) -> DataFrame:
 
 def judged(spark: SparkSession, folder: str, *sample_sets: str) -> DataFrame:
     """Those of :func:`logged` that have a finite prediction and a finite observation."""
-    return logged(spark, folder, *sample_sets).where(is_finite("y_pred") & is_finite("y_obs"))
+    return logged(spark, folder, *sample_sets).where(is_judgeable())
 
 
 def model_thresholds(spark: SparkSession, folder: str, alphas: Alphas) -> Calibration:

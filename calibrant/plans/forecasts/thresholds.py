@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from calibrant.operators.joins import lookup
 from calibrant.operators.keys import latest_values
 from calibrant.plans import ALPHAS, SEED
 from calibrant.plans.forecasts.inputs import BY_MODEL, logged, model_thresholds
-from calibrant.session import concurrently, materialize, scratch_folder
+from calibrant.session import materialize, scratch_folder
 from calibrant.sources.keyed_table import KeyedTable
 from calibrant.sources.outputs import claim_folder
 from calibrant.sources.tables import read_table
@@ -37,17 +35,15 @@ def jittered_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     Where errors tie, the plain threshold admits more than its ``k`` rows and the intervals over-cover.
     """
     is_calib = F.expr("sample_set = 'calib'")
-    scores = logged(spark, folder).select(
-        "model_id",
-        F.when(is_calib, absolute_error()).alias("plain"),
-        F.when(is_calib, jittered_error("forecast_id", SEED)).alias("noisy"),
-    )
-    calib = scores.where("plain IS NOT NULL")
-    calibrations = [partial(calibrate, calib, score, 0.01, BY_MODEL) for score in ("plain", "noisy")]
-    plain, noisy = concurrently(spark, calibrations)
-    rows = noisy.attach(plain.attach(scores).withColumnRenamed("qhat", "qhat_plain"), ["n", "k", "qhat"])
-    return rows.groupBy("model_id", "n", "k", "qhat_plain", "qhat").agg(
-        F.expr("count_if(plain <= qhat_plain) AS n_within_plain"), F.expr("count_if(noisy <= qhat) AS n_within")
+    errors = {"plain": absolute_error(), "noisy": jittered_error("forecast_id", SEED)}
+    kinds = [F.when(is_calib, error).alias(kind) for kind, error in errors.items()]
+    scores = logged(spark, folder).unpivot("model_id", kinds, "kind", "score")
+    judged = calibrate(scores.dropna(), "score", 0.01, ["model_id", "kind"]).attach(scores, ["n", "k", "qhat"])
+    return judged.groupBy("model_id", "n", "k").agg(
+        F.expr("max(qhat) FILTER (WHERE kind = 'plain') AS qhat_plain"),
+        F.expr("max(qhat) FILTER (WHERE kind = 'noisy') AS qhat"),
+        F.expr("count_if(kind = 'plain' AND score <= qhat) AS n_within_plain"),
+        F.expr("count_if(kind = 'noisy' AND score <= qhat) AS n_within"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,8 @@ def run_motor_study(spark: SparkSession, source: str, output: str, alpha: float
         "profiles/claim_counts": lambda: count_profile(reconciled),
         "profiles/claim_amounts": lambda: amount_profile(book.claims),
     }
-    return concurrently(spark, [lambda table=table: stored(*table) for table in tables.items()])[0]
+    report, *_ = concurrently(spark, [partial(stored, name, build) for name, build in tables.items()])
+    return report
 
 
 def _summary(intervals: DataFrame, calibration: Calibration) -> DataFrame:

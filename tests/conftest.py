@@ -80,7 +80,7 @@ def as_if_huge(monkeypatch, setting):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(selection, "MAX_CELL_ROWS", 4)
-    monkeypatch.setattr(claims, "MAX_WINDOW_ROWS", 10)
+    monkeypatch.setattr(claims, "CLAIMS_PER_TASK", 10)
     monkeypatch.setattr(tfidf, "COMMON_TERMS", 15)
     monkeypatch.setattr(row_blocks, "FAN_IN", 2)
     monkeypatch.setattr(row_blocks, "MAX_PARTITION_ROWS", 400)
