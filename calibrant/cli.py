@@ -17,6 +17,8 @@ from calibrant.plans.news.models import SET_ALPHA
 from calibrant.plans.news.study import run_news_study
 from calibrant.session import build_session
 
+_JOB_PARAMETERS = {"state": "output", "alpha": "alpha", "seed": "seed"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, which default to those of the process."""
@@ -25,8 +27,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         print(_listing())
         return
-    if options.command == "run" and options.state and "output" not in inspect.signature(JOBS[options.job]).parameters:
-        parser.error(f"{options.job} keeps no state between runs")
+    if options.command == "run":
+        accepted = inspect.signature(JOBS[options.job]).parameters
+        for flag, parameter in _JOB_PARAMETERS.items():
+            if getattr(options, flag) is not None and parameter not in accepted:
+                parser.error(f"{options.job} does not take --{flag}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("calibrant").setLevel(logging.WARNING if options.quiet else logging.INFO)
     result = options.compute(build_session(f"calibrant {options.command}"), options)
@@ -47,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tables", required=True, help="the folder that holds the Parquet tables")
     run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     run.add_argument("--state", help="the folder from which a load, study or streaming job resumes")
+    run.add_argument("--alpha", type=float, help="the allowed miss rate, in place of the job's default")
+    run.add_argument("--seed", type=int, help="the seed of a split, sample or shuffle")
     run.set_defaults(compute=_run_job)
 
     motor = commands.add_parser("motor-study", help="from policy and claim CSV files to loss intervals")
@@ -72,8 +79,8 @@ def _listing() -> str:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    state = {"output": options.state} if options.state else {}
-    return JOBS[options.job](spark, options.tables, **state)
+    given = {name: value for flag, name in _JOB_PARAMETERS.items() if (value := getattr(options, flag)) is not None}
+    return JOBS[options.job](spark, options.tables, **given)
 
 
 def _run_motor_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -31,7 +31,7 @@ class RowBlocks:
     def pack(cls, rows: DataFrame, n_rows: int, to_block: Callable[[pa.RecordBatch], Block]) -> RowBlocks:
         """Spread the rows evenly over the cluster, and convert each Arrow batch with ``to_block``."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        n_partitions = max(2, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
         packed = _emit(rows.repartition(n_partitions), lambda batches: map(to_block, batches))
         return cls(materialize(packed), n_partitions)
 

@@ -184,7 +184,7 @@ def with_term_lists(documents: DataFrame, key: str, text: str, vocabulary: Vocab
 
 def _partition_count(n_rows: int, n_features: int) -> int:
     for_speed = min(_FEW_PARTITIONS, n_rows / _ROWS_PER_PARTITION)
-    return math.ceil(max(for_speed, n_rows * n_features / _CELLS_PER_PARTITION))
+    return math.ceil(max(2, for_speed, n_rows * n_features / _CELLS_PER_PARTITION))
 
 
 def _sparse_vector(size: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import label_score, most_probable
 from calibrant.operators import coverage
+from calibrant.operators.calibration import Alphas
 from calibrant.operators.metrics import accuracy
 from calibrant.operators.splits import redraw_calibration
 from calibrant.operators.stability import batch_thresholds, judge_thresholds, threshold_coverage
@@ -28,11 +29,11 @@ def class_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return log.labels().join(counts, BY_LABEL, "left").fillna(0).withColumnRenamed("y_true", "label_code")
 
 
-def holdout_resplit(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_resplit(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Pool each classifier's calibration and validation rows and redraw a fifth to calibrate, keeping the label mix."""
     cases = read_table(spark, folder, "class_scores").select("case_id", "model_id", "y_true", "sample_set")
     pool = cases.where("sample_set IN ('calib', 'valid') AND y_true IS NOT NULL")
-    return redraw_calibration(pool, "case_id", 0.2, SEED, ["y_true"], BY_MODEL)
+    return redraw_calibration(pool, "case_id", 0.2, seed, ["y_true"], BY_MODEL)
 
 
 def classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,26 +41,27 @@ def classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return accuracy(ScoreLog(spark, folder).usable(), most_probable(), "y_true", ["model_id", "sample_set"])
 
 
-def set_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def set_coverage(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
     """The trade between coverage and set size for each classifier, at four levels."""
     log = ScoreLog(spark, folder)
-    return coverage.set_coverage(log.usable("valid"), log.shared_thresholds(ALPHAS)).select(
+    return coverage.set_coverage(log.usable("valid"), log.shared_thresholds(alpha)).select(
         "model_id", "alpha", "qhat", "n_valid", "n_covered", "n_empty", "coverage", "avg_set_size"
     )
 
 
-def coverage_by_set_size(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_by_set_size(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
     """How far small 95% sets can be trusted: share of cases, coverage and accuracy for each set size."""
     log = ScoreLog(spark, folder)
-    return coverage.coverage_by_set_size(log.usable("valid"), log.shared_thresholds(0.05)).select(
+    return coverage.coverage_by_set_size(log.usable("valid"), log.shared_thresholds(alpha)).select(
         "model_id", "pred_set_size", "n_valid", "frac", "coverage", "accuracy"
     )
 
 
-def compare_calibrations(spark: SparkSession, folder: str) -> DataFrame:
+def compare_calibrations(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
     """Label by label, one shared 90% threshold against per-label ones: cut-off, coverage and set size."""
     log = ScoreLog(spark, folder)
-    compared = coverage.compare_label_calibration(log.usable("calib"), log.usable("valid"), log.labels(), 0.1, BY_MODEL)
+    calib, valid = log.usable("calib"), log.usable("valid")
+    compared = coverage.compare_label_calibration(calib, valid, log.labels(), alpha, BY_MODEL)
     measures = ["n_calib", "n_valid", "qhat", "prob_cutoff", "coverage", "avg_set_size"]
     return compared.selectExpr("model_id", "y_true AS label_code", "calibration", "label_name", *measures)
 

@@ -6,38 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import label_score, per_label_mask, set_mask
-from calibrant.operators.calibration import LARGEST_LABEL_SCORE, THRESHOLD_FIELDS, calibrate
+from calibrant.operators.calibration import LARGEST_LABEL_SCORE, THRESHOLD_FIELDS, Alphas, calibrate
 from calibrant.operators.prediction import summarize_sets, with_label_thresholds, with_sets
 from calibrant.plans import ALPHAS
 from calibrant.plans.classifiers.inputs import BY_MODEL, ScoreLog, is_usable, is_well_formed
 
 
-def classifier_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def classifier_thresholds(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
     """Each classifier's exact score threshold at four levels, and how many malformed rows were skipped."""
     log = ScoreLog(spark, folder)
     score = F.when(is_usable(), label_score())
-    calibration = calibrate(log.cases("calib"), score, ALPHAS, BY_MODEL, LARGEST_LABEL_SCORE)
+    calibration = calibrate(log.cases("calib"), score, alpha, BY_MODEL, LARGEST_LABEL_SCORE)
     return calibration.attach(log.classifiers.select("model_id"), THRESHOLD_FIELDS)
 
 
-def per_label_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def per_label_thresholds(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
     """A 90% threshold for each label from its own rows, so that rare and hard labels are covered too."""
     log = ScoreLog(spark, folder)
-    thresholds = log.label_thresholds(0.1).attach(log.labels(), ["n", "k", "qhat"])
+    thresholds = log.label_thresholds(alpha).attach(log.labels(), ["n", "k", "qhat"])
     return thresholds.withColumnRenamed("y_true", "label_code").withColumn("prob_cutoff", F.expr("1 - qhat"))
 
 
-def prediction_set_summary(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_set_summary(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
     """The 95% label set of every validation case, beside its point prediction and its truth."""
     log = ScoreLog(spark, folder)
-    cases = log.shared_thresholds(0.05).attach(log.usable("valid"))
+    cases = log.shared_thresholds(alpha).attach(log.usable("valid"))
     return summarize_sets(cases, set_mask(), "class_labels").select(
         "case_id", "model_id", "rounded_probs", "pred_label", "pred_set", "true_label", "pred_set_size", "y_true_in_set"
     )
 
 
-def per_label_prediction_sets(spark: SparkSession, folder: str) -> DataFrame:
+def per_label_prediction_sets(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
     """90% sets for validation and live cases, where each candidate label faces its own threshold."""
     log = ScoreLog(spark, folder)
-    cases = with_label_thresholds(log.cases("valid", "live").where(is_well_formed()), log.label_thresholds(0.1))
+    cases = with_label_thresholds(log.cases("valid", "live").where(is_well_formed()), log.label_thresholds(alpha))
     return with_sets(cases, per_label_mask(), "class_labels").select("case_id", "model_id", "pred_mask", "pred_set")

@@ -11,22 +11,29 @@ from calibrant.functions.conformal import label_score
 from calibrant.operators.calibration import LARGEST_LABEL_SCORE, Calibration
 from calibrant.plans.classifiers.inputs import BY_LABEL, ScoreLog, is_usable
 from calibrant.session import scratch_folder
+from calibrant.sources.outputs import claim_folder
 from calibrant.streaming.recalibration import recalibrate_continuously
 from calibrant.streaming.serving import serve_sets
 
 
-def stream_prediction_sets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_prediction_sets(
+    spark: SparkSession, folder: str, output: str | None = None, alpha: float = 0.05
+) -> DataFrame:
     """Turn live probabilities into 95% label sets as they arrive, and set malformed ones aside."""
     output, log = output or scratch_folder(spark, "live-sets"), ScoreLog(spark, folder)
-    calibration = Calibration.stored(spark, f"{output}/calibration", lambda: log.shared_thresholds(0.05))
+    claim_folder(spark, output, {"source": folder, "alpha": alpha})
+    calibration = Calibration.stored(spark, f"{output}/calibration", lambda: log.shared_thresholds(alpha))
     live = log.cases("live", streaming=True).select("case_id", "model_id", "probs", "class_labels")
     sets = serve_sets(live, calibration, output, "class_labels").wait().read("sets")
     return sets.select("case_id", "model_id", "pred_label", "pred_set", "pred_set_size")
 
 
-def stream_label_recalibration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_label_recalibration(
+    spark: SparkSession, folder: str, output: str | None = None, alpha: float = 0.1
+) -> DataFrame:
     """Keep every label's exact 90% threshold current as labelled calibration cases stream in."""
     output = output or scratch_folder(spark, "label-thresholds")
+    claim_folder(spark, output, {"source": folder, "alpha": alpha})
     calib = ScoreLog(spark, folder).cases("calib", streaming=True).where(is_usable())
-    job = recalibrate_continuously(calib, label_score(), 0.1, BY_LABEL, LARGEST_LABEL_SCORE, output)
+    job = recalibrate_continuously(calib, label_score(), alpha, BY_LABEL, LARGEST_LABEL_SCORE, output)
     return job.wait().read("thresholds").selectExpr("model_id", "y_true AS label_code", "n", "k", "qhat")

@@ -24,8 +24,9 @@ from calibrant.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+BAND_ALPHA = 0.25
+
 _DEGREE = 2
-_BAND_ALPHA = 0.25
 _GRID_POINTS = 100
 _TRIAL = {"calib_size": 100, "valid_size": 10, "alpha": 0.1}
 _INTERVAL_COLUMNS = (
@@ -46,10 +47,10 @@ def polynomial_fit(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, rows, columns)
 
 
-def curve_conformal_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def curve_conformal_intervals(spark: SparkSession, folder: str, alpha: float = BAND_ALPHA) -> DataFrame:
     """Fit a quadratic, calibrate it on held-out points and put a 75% interval around every validation point."""
     nothing = small_table(spark, [], _INTERVAL_COLUMNS)
-    regressor = calibrated_quadratic(spark, folder)
+    regressor = calibrated_quadratic(spark, folder, alpha)
     if regressor is None:
         return nothing
     intervals = regressor.transform(_points(spark, folder, "valid").withColumnRenamed("y", "y_obs"), "y_obs")
@@ -57,10 +58,10 @@ def curve_conformal_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.select(nothing.columns)
 
 
-def prediction_band_grid(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_band_grid(spark: SparkSession, folder: str, alpha: float = BAND_ALPHA) -> DataFrame:
     """The calibrated quadratic and its 75% band at 100 even steps over the range of the validation inputs."""
     nothing = small_table(spark, [], "grid_no int, x double, y_pred double, lb double, ub double")
-    regressor = calibrated_quadratic(spark, folder)
+    regressor = calibrated_quadratic(spark, folder, alpha)
     if regressor is None:
         return nothing
     grid = (
@@ -92,12 +93,12 @@ def backtest_refit(spark: SparkSession, folder: str) -> DataFrame:
     return backtest_polynomial(_points(spark, folder), "point_id", train_size=100, degree=_DEGREE, **_TRIAL)
 
 
-def calibrated_quadratic(spark: SparkSession, folder: str) -> ConformalRegressor | None:
+def calibrated_quadratic(spark: SparkSession, folder: str, alpha: float = BAND_ALPHA) -> ConformalRegressor | None:
     """The quadratic of the training points together with its 75% half-width, for use on any other points."""
     model = _quadratic(spark, folder)
     if model is None:
         return None
-    return ConformalRegressor.calibrate(model, _points(spark, folder, "calib"), _BAND_ALPHA, "y")
+    return ConformalRegressor.calibrate(model, _points(spark, folder, "calib"), alpha, "y")
 
 
 def _points(spark: SparkSession, folder: str, sample_set: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calibrant.functions.randomness import shuffle_key
 from calibrant.operators import coverage
 from calibrant.operators.backtest import backtest_predictions, width_by_covered_count
+from calibrant.operators.calibration import Alphas
 from calibrant.operators.ordering import cut_batches
 from calibrant.operators.theory import covered_counts_beside_law, place_on_law
 from calibrant.plans import ALPHAS, SEED
@@ -15,29 +16,29 @@ from calibrant.plans.forecasts.inputs import BY_MODEL, judged, model_thresholds
 _TRIAL = {"calib_size": 100, "valid_size": 10, "alpha": 0.1}
 
 
-def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def interval_coverage(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
     """How often each model's intervals hold the truth on its validation rows, at four levels."""
-    return coverage.interval_coverage(judged(spark, folder, "valid"), model_thresholds(spark, folder, ALPHAS)).drop("k")
+    return coverage.interval_coverage(judged(spark, folder, "valid"), model_thresholds(spark, folder, alpha)).drop("k")
 
 
-def covered_count_vs_law(spark: SparkSession, folder: str) -> DataFrame:
+def covered_count_vs_law(spark: SparkSession, folder: str, alpha: float = 0.25) -> DataFrame:
     """Each model's covered count at 75% on its beta-binomial law; a tiny lower tail is no mere bad luck."""
-    counts = coverage.interval_coverage(judged(spark, folder, "valid"), model_thresholds(spark, folder, 0.25))
+    counts = coverage.interval_coverage(judged(spark, folder, "valid"), model_thresholds(spark, folder, alpha))
     return place_on_law(counts.select("model_id", "n_calib", "k", "n_valid", "n_covered"), BY_MODEL).drop("k")
 
 
-def coverage_by_prediction_decile(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_by_prediction_decile(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
     """Where a 90% interval of constant width fails: misses on either side in each decile of the prediction."""
-    valid, calibration = judged(spark, folder, "valid"), model_thresholds(spark, folder, 0.1)
+    valid, calibration = judged(spark, folder, "valid"), model_thresholds(spark, folder, alpha)
     return coverage.coverage_by_prediction_bin(valid, calibration, "forecast_id").select(
         "model_id", "bin_no", "min_pred", "max_pred", "n_valid", "n_below", "n_above", "coverage"
     )
 
 
-def region_conditional_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def region_conditional_coverage(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
     """Each zone's 90% coverage under its model's one half-width, and under a half-width of its own."""
     calib, valid = judged(spark, folder, "calib"), judged(spark, folder, "valid")
-    return coverage.compare_segment_calibration(calib, valid, "region_code", 0.1, BY_MODEL).selectExpr(
+    return coverage.compare_segment_calibration(calib, valid, "region_code", alpha, BY_MODEL).selectExpr(
         "model_id",
         "region_code",
         "n_calib",
@@ -49,18 +50,18 @@ def region_conditional_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def monthly_recalibration_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_recalibration_backtest(spark: SparkSession, folder: str, alpha: float = 0.1) -> DataFrame:
     """Each month's 90% coverage under thresholds from the month before and from all earlier ones, to expose drift."""
     calib, valid = judged(spark, folder, "calib"), judged(spark, folder, "valid")
-    return coverage.monthly_recalibration(calib, valid, "scored_at", 0.1, BY_MODEL).select(
+    return coverage.monthly_recalibration(calib, valid, "scored_at", alpha, BY_MODEL).select(
         "model_id", "month_start", "n_valid", "qhat_recent", "qhat_history", "coverage_recent", "coverage_history"
     )
 
 
-def shuffled_calibration_batches(spark: SparkSession, folder: str) -> DataFrame:
+def shuffled_calibration_batches(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Each model's calibration rows dealt at random into disjoint batches of 100; leftovers get no batch."""
     rows = judged(spark, folder, "calib").select("forecast_id", "model_id")
-    batches = cut_batches(rows, [shuffle_key("forecast_id", SEED, "batch order")], 100, BY_MODEL)
+    batches = cut_batches(rows, [shuffle_key("forecast_id", seed, "batch order")], 100, BY_MODEL)
     return batches.select("forecast_id", "model_id", "batch_no")
 
 

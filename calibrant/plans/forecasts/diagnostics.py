@@ -30,7 +30,7 @@ def approx_lift_table(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_lift_table(judged(spark, folder, "valid"), by=BY_MODEL)
 
 
-def residual_decile_sample(spark: SparkSession, folder: str) -> DataFrame:
+def residual_decile_sample(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """A tenth of each model's validation residuals, drawn evenly from their deciles, for a residual plot."""
-    sample = residual_sample(judged(spark, folder, "valid"), "forecast_id", 0.1, SEED, (0, 20000), by=("model_id",))
+    sample = residual_sample(judged(spark, folder, "valid"), "forecast_id", 0.1, seed, (0, 20000), by=("model_id",))
     return sample.select("forecast_id", "model_id", "y_pred", "residual", "bin_no")

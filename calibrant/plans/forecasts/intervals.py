@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import finite_or_null, is_finite
+from calibrant.operators.calibration import Alphas
 from calibrant.operators.plot_samples import interval_sample
 from calibrant.operators.prediction import with_intervals
 from calibrant.plans import ALPHAS, SEED
@@ -14,32 +15,32 @@ from calibrant.plans.forecasts.inputs import judged, logged, model_thresholds, w
 _INTERVAL_COLUMNS = ("forecast_id", "model_id", "y_pred", "y_obs", "lb", "ub")
 
 
-def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_intervals(spark: SparkSession, folder: str, alpha: float = 0.25) -> DataFrame:
     """A 75% interval around every validation and live prediction, with a verdict where the truth is known."""
-    bounded = with_intervals(_predictions(spark, folder, "valid", "live"), model_thresholds(spark, folder, 0.25))
+    bounded = with_intervals(_predictions(spark, folder, "valid", "live"), model_thresholds(spark, folder, alpha))
     return bounded.select(*_INTERVAL_COLUMNS, "is_covered")
 
 
-def nonnegative_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def nonnegative_intervals(spark: SparkSession, folder: str, alpha: float = 0.01) -> DataFrame:
     """99% intervals for the models whose target cannot be negative, with the lower bound held at zero."""
     rows = with_catalog(_predictions(spark, folder, "valid", "live"), folder, "nonnegative").where("nonnegative")
-    bounded = with_intervals(rows, model_thresholds(spark, folder, 0.01), nonnegative=True)
+    bounded = with_intervals(rows, model_thresholds(spark, folder, alpha), nonnegative=True)
     return bounded.select(*_INTERVAL_COLUMNS, "is_covered")
 
 
-def multi_alpha_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def multi_alpha_intervals(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
     """Nested intervals at four levels for every live prediction, clipped at zero for nonnegative targets."""
     rows = with_catalog(_predictions(spark, folder, "live"), folder, "nonnegative")
-    calibration = model_thresholds(spark, folder, ALPHAS)
+    calibration = model_thresholds(spark, folder, alpha)
     bounded = with_intervals(rows, calibration, observed=None, nonnegative=F.col("nonnegative"), clip_upper=True)
     return bounded.select("forecast_id", "alpha", "model_id", "y_pred", "lb", "ub")
 
 
-def interval_diagnostic_sample(spark: SparkSession, folder: str) -> DataFrame:
+def interval_diagnostic_sample(spark: SparkSession, folder: str, alpha: float = 0.01, seed: int = SEED) -> DataFrame:
     """99% loss intervals labelled Covered or Uncovered, with 5% marked for plotting, evenly over the losses."""
     losses = with_catalog(judged(spark, folder, "valid"), folder, "target_kind").where("target_kind = 'loss'")
-    bounded = with_intervals(losses, model_thresholds(spark, folder, 0.01), nonnegative=True)
-    marked = interval_sample(bounded, "forecast_id", 0.05, SEED, (0, 1000), (0, 20000), keep_unsampled=True)
+    bounded = with_intervals(losses, model_thresholds(spark, folder, alpha), nonnegative=True)
+    marked = interval_sample(bounded, "forecast_id", 0.05, seed, (0, 1000), (0, 20000), keep_unsampled=True)
     return marked.select(*_INTERVAL_COLUMNS, "coverage_label", "bin_no", "is_sampled")
 
 

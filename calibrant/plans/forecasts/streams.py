@@ -12,36 +12,43 @@ from calibrant.functions.numeric import finite_or_null
 from calibrant.operators.calibration import Calibration
 from calibrant.plans.forecasts.inputs import model_thresholds, with_catalog
 from calibrant.session import scratch_folder
+from calibrant.sources.outputs import claim_folder
 from calibrant.sources.tables import stream_table
 from calibrant.streaming.monitoring import monitor_outcome_coverage, monitor_weekly_coverage
 from calibrant.streaming.serving import serve_intervals
 
 
-def stream_prediction_intervals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_prediction_intervals(
+    spark: SparkSession, folder: str, output: str | None = None, alpha: float = 0.01
+) -> DataFrame:
     """Attach 99% intervals to live predictions as they arrive, held at zero for nonnegative targets."""
     output = output or scratch_folder(spark, "live-intervals")
     live = _arriving(spark, folder, "live").select(
         "forecast_id", "model_id", "scored_at", finite_or_null("y_pred").alias("y_pred")
     )
-    calibration = _stored_thresholds(spark, folder, output, 0.01)
+    calibration = _stored_thresholds(spark, folder, output, alpha)
     flagged = with_catalog(live, folder, "nonnegative")
     job = serve_intervals(flagged, calibration, output, nonnegative=F.col("nonnegative"))
     return job.wait().read("intervals").select(*live.columns, "lb", "ub")
 
 
-def stream_weekly_coverage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_weekly_coverage(
+    spark: SparkSession, folder: str, output: str | None = None, alpha: float = 0.1
+) -> DataFrame:
     """Monitor each model's 90% coverage week by week; late rows update the week they belong to."""
     output = output or scratch_folder(spark, "weekly-coverage")
-    calibration = _stored_thresholds(spark, folder, output, 0.1)
+    calibration = _stored_thresholds(spark, folder, output, alpha)
     job = monitor_weekly_coverage(_arriving(spark, folder, "valid"), calibration, output, "scored_at")
     return job.wait().read("coverage")
 
 
-def stream_outcome_coverage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_outcome_coverage(
+    spark: SparkSession, folder: str, output: str | None = None, alpha: float = 0.1
+) -> DataFrame:
     """Keep each model's 90% coverage in production current as outcomes arrive, repeat or are revised."""
     output = output or scratch_folder(spark, "outcome-coverage")
     live, outcomes = _arriving(spark, folder, "live"), stream_table(spark, folder, "late_outcomes")
-    calibration = _stored_thresholds(spark, folder, output, 0.1)
+    calibration = _stored_thresholds(spark, folder, output, alpha)
     job = monitor_outcome_coverage(live, outcomes, calibration, output, "forecast_id", "observed_at")
     return job.wait().read("coverage")
 
@@ -51,4 +58,5 @@ def _arriving(spark: SparkSession, folder: str, sample_set: str) -> DataFrame:
 
 
 def _stored_thresholds(spark: SparkSession, folder: str, output: str, alpha: float) -> Calibration:
+    claim_folder(spark, output, {"source": folder, "alpha": alpha})
     return Calibration.stored(spark, f"{output}/calibration", lambda: model_thresholds(spark, folder, alpha))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import absolute_error
-from calibrant.operators.calibration import THRESHOLD_FIELDS, calibrate, calibrate_approximately, jittered_error
+from calibrant.operators.calibration import THRESHOLD_FIELDS, Alphas, calibrate, calibrate_approximately, jittered_error
 from calibrant.operators.joins import lookup
 from calibrant.operators.keys import latest_values
 from calibrant.plans import ALPHAS, SEED
@@ -17,28 +17,28 @@ from calibrant.sources.outputs import claim_folder
 from calibrant.sources.tables import read_table
 
 
-def regression_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def regression_thresholds(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
     """The exact interval half-width of every model at four levels; infinite without enough rows."""
     models = logged(spark, folder).select("model_id").distinct()
-    return model_thresholds(spark, folder, ALPHAS).attach(models, THRESHOLD_FIELDS)
+    return model_thresholds(spark, folder, alpha).attach(models, THRESHOLD_FIELDS)
 
 
-def approx_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def approx_thresholds(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
     """Half-widths from one scan with bounded memory per model, never narrower than the exact ones."""
     score = F.when(F.expr("sample_set = 'calib'"), absolute_error())
-    return calibrate_approximately(logged(spark, folder), score, ALPHAS, BY_MODEL).table.drop("n_skipped")
+    return calibrate_approximately(logged(spark, folder), score, alpha, BY_MODEL).table.drop("n_skipped")
 
 
-def jittered_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def jittered_thresholds(spark: SparkSession, folder: str, alpha: float = 0.01, seed: int = SEED) -> DataFrame:
     """99% half-widths with and without tie-breaking noise, and how many scores each one admits.
 
     Where errors tie, the plain threshold admits more than its ``k`` rows and the intervals over-cover.
     """
     is_calib = F.expr("sample_set = 'calib'")
-    errors = {"plain": absolute_error(), "noisy": jittered_error("forecast_id", SEED)}
+    errors = {"plain": absolute_error(), "noisy": jittered_error("forecast_id", seed)}
     kinds = [F.when(is_calib, error).alias(kind) for kind, error in errors.items()]
     scores = logged(spark, folder).unpivot("model_id", kinds, "kind", "score")
-    judged = calibrate(scores.dropna(), "score", 0.01, ["model_id", "kind"]).attach(scores, ["n", "k", "qhat"])
+    judged = calibrate(scores.dropna(), "score", alpha, ["model_id", "kind"]).attach(scores, ["n", "k", "qhat"])
     return judged.groupBy("model_id", "n", "k").agg(
         F.expr("max(qhat) FILTER (WHERE kind = 'plain') AS qhat_plain"),
         F.expr("max(qhat) FILTER (WHERE kind = 'noisy') AS qhat"),
@@ -47,10 +47,12 @@ def jittered_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def threshold_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_table_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, alpha: float = 0.1
+) -> DataFrame:
     """Store 90% half-widths, merge late outcomes into the calibration data, and report what changed."""
     outcomes = read_table(spark, folder, "late_outcomes")
-    return refresh_thresholds(logged(spark, folder), outcomes, scratch_folder(spark, "thresholds"), alpha=0.1)
+    return refresh_thresholds(logged(spark, folder), outcomes, output or scratch_folder(spark, "thresholds"), alpha)
 
 
 def stored_thresholds(spark: SparkSession, output: str) -> KeyedTable:

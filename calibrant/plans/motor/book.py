@@ -56,21 +56,21 @@ def claim_amount_log_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return amount_profile(materialize(claim_ops.with_policy(claims, policies).select("claim_amount")))
 
 
-def claim_amount_quantile_bins(spark: SparkSession, folder: str) -> DataFrame:
+def claim_amount_quantile_bins(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Put claims into 100 equally filled bins by amount; a flat settlement amount spreads over several."""
     claims = read_table(spark, folder, "motor_claims").where(is_finite("claim_amount"))
-    return jittered_quantile_bins(claims.select("claim_id", "claim_amount"), "claim_amount", 100, "claim_id", SEED)
+    return jittered_quantile_bins(claims.select("claim_id", "claim_amount"), "claim_amount", 100, "claim_id", seed)
 
 
-def policy_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+def policy_stratified_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Divide the policies 30/10/20/40 into train, test, calib and valid, stratified on deciles of their loss."""
-    return split_policies(reconciled_policies(spark, folder).select("policy_id", "total_loss"))
+    return split_policies(reconciled_policies(spark, folder).select("policy_id", "total_loss"), seed=seed)
 
 
-def stable_policy_split(spark: SparkSession, folder: str) -> DataFrame:
+def stable_policy_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Divide the policies about 30/10/20/40 such that new policies never move old ones to another set."""
     policies = read_table(spark, folder, "motor_policies").select("policy_id")
-    return stable_split(policies, "policy_id", {"train": 0.3, "test": 0.1, "calib": 0.2}, SEED)
+    return stable_split(policies, "policy_id", {"train": 0.3, "test": 0.1, "calib": 0.2}, seed)
 
 
 def stream_policy_loss_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -42,10 +42,10 @@ def cumulative_article_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.cumulative_counts(labelled, "published_at").toDF("month_start", "n_articles", "cumulative_articles")
 
 
-def article_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+def article_stratified_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Divide the labelled articles 40/10/10/30/10 into five sets of exact size that keep the category mix."""
     documents, _ = labelled_documents(spark, folder)
-    return split_articles(documents.select("article_id", "category"))
+    return split_articles(documents.select("article_id", "category"), seed)
 
 
 def article_text() -> Column:

@@ -22,6 +22,12 @@ def test_a_job_writes_its_result(spark, made_up_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(output), made_up_tables, STATEMENTS["forecast_rmse"])
 
 
+def test_a_job_takes_another_level(spark, made_up_tables, tmp_path):
+    output = str(tmp_path / "result")
+    main(["--quiet", "run", "approx_thresholds", "--tables", made_up_tables, "--alpha", "0.2", "--output", output])
+    assert {row.alpha for row in spark.read.parquet(output).collect()} == {0.2}
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["forecast_rmse", "--state", "somewhere"]])
 def test_a_wrong_call_is_refused(arguments):
     with pytest.raises(SystemExit):

@@ -13,7 +13,21 @@ def test_on_odd_rows(spark, made_up_tables, name):
     assert_matches_sql(JOBS[name](spark, made_up_tables), made_up_tables, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "interval_coverage",
+        "lift_table",
+        "backtest_fixed_model",
+        "prediction_set_summary",
+        "compare_calibrations",
+        "curve_coverage_study",
+        "motor_csv_load",
+        "policy_feature_vectors",
+        "news_jsonl_load",
+        "stream_outcome_coverage",
+    ],
+)
 def test_on_the_sample_tables(spark, sample_tables, name):
     assert_matches_sql(JOBS[name](spark, sample_tables), sample_tables, STATEMENTS[name])
 

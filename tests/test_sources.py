@@ -29,7 +29,7 @@ def test_csv_lines_are_typed_or_rejected(spark, tmp_path):
     }
     bad = [",1,a", "1.0,1,a", "٣,1,a", " 1,1,a", "1,NaN,a", "1,1e400,a", "1,1f,a", "1,1", "1,1,a,", '1,1,"open', " "]
     path = tmp_path / "things.csv"
-    path.write_bytes("\r\n".join(["﻿" + LAYOUT.header, *good, "", LAYOUT.header, *bad]).encode())
+    path.write_bytes("\r\n".join(["\N{BYTE ORDER MARK}" + LAYOUT.header, *good, "", LAYOUT.header, *bad]).encode())
     scanned = scan_csv(spark, str(path), LAYOUT)
     assert rows_of(scanned.where("line_status = 'ok'"), *LAYOUT.names) == sorted(good.values())
     assert rows_of(scanned.where("line_status = 'rejected'")) == [(None,) * 3 + ("rejected", x) for x in sorted(bad)]
