@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import absolute_error
 from calibrant.operators.calibration import THRESHOLD_FIELDS, Alphas, calibrate, calibrate_approximately, jittered_error
-from calibrant.operators.joins import lookup
 from calibrant.operators.keys import latest_values
 from calibrant.plans import ALPHAS, SEED
 from calibrant.plans.forecasts.inputs import BY_MODEL, logged, model_thresholds
@@ -64,8 +63,8 @@ def refresh_thresholds(forecasts: DataFrame, outcomes: DataFrame, output: str, a
     """Bring the stored thresholds in line with all ``outcomes`` delivered so far.
 
     The first call stores each model's threshold from its calibration rows. Then every live prediction
-    with an outcome adds one score, and the models that have such scores are recalibrated. Thresholds
-    are derived from the inputs and not incremented, so a rerun counts no outcome twice.
+    with an outcome adds one score, and the thresholds that have changed are written. They are
+    derived from the inputs and not incremented, so a rerun counts no outcome twice.
 
     Returns:
         Per model, ``n`` and ``qhat`` before and after this call, and the ``merge_action`` taken.
@@ -88,8 +87,7 @@ def refresh_thresholds(forecasts: DataFrame, outcomes: DataFrame, output: str, a
     live = forecasts.where("sample_set = 'live'").drop("y_obs")
     truths = latest_values(outcomes, "forecast_id", "y_obs", "observed_at")
     added = materialize(scores(live.join(truths, "forecast_id")))
-    affected = lookup(held_out, materialize(added.select("model_id").distinct()), BY_MODEL, "left_semi")
-    changed = materialize(thresholds(affected.unionByName(added)).join(before, before.columns, "left_anti"))
+    changed = materialize(thresholds(held_out.unionByName(added)).join(before, before.columns, "left_anti"))
     if not changed.isEmpty():
         table.upsert(changed, table.next_version())
 

@@ -1,18 +1,39 @@
-"""Exact thresholds that follow a growing calibration set."""
+"""Exact thresholds that follow a growing calibration set.
+
+An exact threshold depends on every score, but only those near it matter one by one. So each group
+keeps a tally of the distinct scores in a band around its threshold, and mere counts below and above
+the band. A batch is merged into these tallies without reading earlier scores. Only when a threshold
+leaves its band, or a band gets crowded, is a new band found from that group's full history.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from calibrant.functions.conformal import check_alpha
-from calibrant.operators.calibration import calibrate
-from calibrant.operators.joins import lookup
+from calibrant.functions.conformal import check_alpha, threshold_rank_of
+from calibrant.operators.calibration import THRESHOLD_FIELDS
+from calibrant.operators.joins import Lookup, join_on, lookup
+from calibrant.operators.selection import order_statistics
 from calibrant.session import materialize
 from calibrant.sources.keyed_table import KeyedTable
 from calibrant.streaming.running import BatchLog, RunningJob, start
 
+BAND_RANKS = 10_000
+MAX_TALLY_ENTRIES = 80_000
+
+_STATE = (
+    "alpha double, n bigint, n_skipped bigint, k bigint, qhat double, "
+    "lo double, hi double, tally array<struct<side: int, score: double, count: bigint>>"
+)
+_SIDE = "CASE WHEN score < lo THEN -1 WHEN score > hi THEN 1 WHEN score IS NOT NULL THEN 0 END"
+_KTH_IN_TALLY = """
+    aggregate(tally, named_struct('seen', 0L, 'score', double(NULL)),
+              (walk, entry) -> IF(entry.side IS NULL OR walk.seen >= k, walk,
+                                  named_struct('seen', walk.seen + entry.count, 'score', entry.score))).score"""
+
 
 def recalibrate_continuously(
     rows: DataFrame,
@@ -25,22 +46,73 @@ def recalibrate_continuously(
 ) -> RunningJob:
     """After every batch, the output ``thresholds`` holds each group's threshold over all rows so far.
 
-    An exact threshold needs every score, which is too much for per-key stream state when one group
-    dominates. Scores go to the table ``scores`` instead, and each batch recalibrates just the groups
-    that it touched.
+    The history is kept in the output ``scores``.
     """
     check_alpha(alpha)
-    spark, scored = rows.sparkSession, rows.select(*by, score.alias("score"))
-    scores = BatchLog(spark, f"{folder}/scores", scored.schema.toDDL())
-    columns = f"{rows.select(*by).schema.toDDL()}, alpha double, n bigint, n_skipped bigint, k bigint, qhat double"
-    thresholds = KeyedTable(spark, f"{folder}/thresholds", by, columns)
+    spark, scored = rows.sparkSession, rows.select(*by, F.nanvl(score.cast("double"), F.lit(None)).alias("score"))
+    history = BatchLog(spark, f"{folder}/scores", scored.schema.toDDL())
+    state = KeyedTable(spark, f"{folder}/thresholds", by, f"{rows.select(*by).schema.toDDL()}, {_STATE}")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        scores.append(batch, batch_id)
-        so_far = scores.read()
-        touched = materialize(so_far.where(f"batch_id = {batch_id}").select(*by).distinct())
-        calibration = calibrate(lookup(so_far, touched, by, "left_semi"), "score", alpha, by, fallback)
-        thresholds.upsert(calibration.table, batch_id)
+        history.append(batch, batch_id)
+        tallies = materialize(_merge(state.read(before=batch_id), history.read_batch(batch_id), by))
+        stale = Lookup(materialize(_stale_groups(tallies, alpha, by)))
+        if stale.size_bytes:
+            renewed = _new_tallies(stale.attach(history.read(), by, "left_semi"), alpha, by)
+            tallies = stale.attach(tallies, by, "left_anti").unionByName(renewed)
+        state.upsert(_thresholds(tallies, alpha, by, fallback), batch_id)
 
     query = start(scored.writeStream.foreachBatch(refresh), f"{folder}/progress/thresholds", interval)
-    return RunningJob([query], {"thresholds": thresholds.read, "scores": scores.read})
+    outputs = {"thresholds": lambda: state.read().select(*by, *THRESHOLD_FIELDS), "scores": history.read}
+    return RunningJob([query], outputs)
+
+
+def _tally(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count scores that carry their band ``lo..hi``, where null is no bound, by value only within it."""
+    placed = scores.withColumn("side", F.expr(_SIDE)).withColumn("score", F.expr("IF(side = 0, score, NULL)"))
+    return placed.groupBy(*by, "lo", "hi", "side", "score").count()
+
+
+def _merge(known: DataFrame, arrived: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The tallies of the groups that got new scores, with these added."""
+    touched = materialize(join_on(known, arrived.select(*by).distinct(), by, "left_semi"))
+    earlier = touched.select(*by, "lo", "hi", F.inline("tally"))
+    added = _tally(lookup(arrived, touched.select(*by, "lo", "hi"), by, "left"), by)
+    return earlier.unionByName(added).groupBy(*by, "lo", "hi", "side", "score").agg(F.sum("count").alias("count"))
+
+
+def _stale_groups(tallies: DataFrame, alpha: float, by: Sequence[str]) -> DataFrame:
+    sides = tallies.groupBy(*by).agg(
+        F.count("*").alias("entries"),
+        _count("side IS NOT NULL").alias("n"),
+        _count("side < 0").alias("below"),
+        _count("side > 0").alias("above"),
+    )
+    stale = f"entries > {MAX_TALLY_ENTRIES} OR k <= below OR (k > n - above AND k <= n)"
+    return sides.withColumn("k", threshold_rank_of("n", alpha)).where(stale).select(*by)
+
+
+def _new_tallies(scores: DataFrame, alpha: float, by: Sequence[str]) -> DataFrame:
+    """Tally whole histories in bands that reach ``BAND_RANKS`` to either side of their thresholds."""
+
+    def band_ends(groups: DataFrame) -> DataFrame:
+        ends = groups.withColumn("_reach", F.explode(F.lit([-BAND_RANKS, BAND_RANKS])))
+        return ends.withColumn("rank", threshold_rank_of("n", alpha) + F.col("_reach"))
+
+    bounds = [F.expr("max(IF(_reach < 0, score, NULL)) AS lo"), F.expr("max(IF(_reach > 0, score, NULL)) AS hi")]
+    bands = order_statistics(scores, ["score"], band_ends, by).condense(lambda ends: ends.groupBy(*by).agg(*bounds))
+    return _tally(bands.attach(scores, by), by)
+
+
+def _thresholds(tallies: DataFrame, alpha: float, by: Sequence[str], fallback: float) -> DataFrame:
+    groups = tallies.groupBy(*by, "lo", "hi").agg(
+        _count("side IS NOT NULL").alias("n"),
+        _count("side IS NULL").alias("n_skipped"),
+        F.expr("sort_array(collect_list(struct(side, score, count))) AS tally"),
+    )
+    ranked = groups.withColumns({"alpha": F.lit(alpha), "k": threshold_rank_of("n", alpha)})
+    return ranked.withColumn("qhat", F.when(F.expr("k <= n"), F.expr(_KTH_IN_TALLY)).otherwise(fallback))
+
+
+def _count(condition: str) -> Column:
+    return F.expr(f"sum(IF({condition}, count, 0))")

@@ -84,6 +84,10 @@ class BatchLog:
         """Store the rows of a batch, unless they already are."""
         publish(self.spark, f"{self.folder}/batch_id={batch_id}", rows.write.parquet)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={batch_id}")
+
     def read(self) -> DataFrame:
         """All rows so far, each with its ``batch_id``."""
         schema = f"{self.schema}, batch_id bigint"

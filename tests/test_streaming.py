@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +13,11 @@ from calibrant.plans.forecasts.thresholds import refresh_thresholds, stored_thre
 from calibrant.plans.news.ingest import count_arriving_articles
 from calibrant.sources.keyed_table import KeyedTable
 from calibrant.sources.tables import SCHEMAS, read_table, stream_table
+from calibrant.streaming import recalibration
 from calibrant.streaming.policy_ledger import keep_policy_ledger
 from calibrant.streaming.serving import serve_sets
 from tests.made_up_tables import SUSPENSE_ID, write_part, write_tables
-from tests.support import INF, STATEMENTS, assert_matches_sql, rows_of
+from tests.support import INF, NAN, STATEMENTS, assert_matches_sql, rows_of, threshold
 
 
 def deliver(folder, made_up, names, share: int) -> None:
@@ -64,6 +66,25 @@ def test_a_resumed_job_neither_loses_nor_doubles_rows(spark, made_up, tmp_path,
     assert_matches_sql(JOBS[name](spark, str(folder), output), folder, STATEMENTS[name])
 
 
+def test_recalibration_stays_exact_and_rereads_history_only_when_it_must(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(recalibration, "BAND_RANKS", 10)
+    monkeypatch.setattr(recalibration, "MAX_TALLY_ENTRIES", 60)
+    searches = Mock(wraps=recalibration.order_statistics)
+    monkeypatch.setattr(recalibration, "order_statistics", searches)
+    inbox, columns, seen = str(tmp_path / "inbox"), "g string, s double", []
+    too_many, alike, higher, lower = range(0, 400, 2), [*range(1, 400, 8), 300, 300], range(900, 990), [5] * 900
+    for batch, n_searches in [(too_many, 1), (alike, 1), (higher, 2), (lower, 3)]:
+        rows = [(None, score) for score in batch] + [(None, NAN), ("few", 1.0)]
+        table(columns, rows).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(columns).parquet(inbox)
+        job = recalibration.recalibrate_continuously(stream, stream.s, 0.25, ["g"], INF, str(tmp_path / "out")).wait()
+        seen.append(batch)
+        scores, few = [score for part in seen for score in part], [1.0] * len(seen)
+        expected = [(None, len(scores), len(seen), threshold(scores, 0.25)), ("few", len(few), 0, threshold(few, 0.25))]
+        assert rows_of(job.read("thresholds"), "g", "n", "n_skipped", "qhat") == expected
+        assert searches.call_count == n_searches
+
+
 def test_claims_of_unknown_policies_are_set_aside_batch_by_batch(spark, made_up, made_up_tables, tmp_path):
     for share in (0, 1):
         deliver(tmp_path, made_up, ["motor_claims"], share)
