@@ -19,8 +19,9 @@ from calibrant.operators.labels import LabelDictionary
 from calibrant.session import concurrently, materialize
 from calibrant.sources.outputs import read_json, write_json
 
-# Whether a term occurs matters far more than its exact weight, so a few bins per term are enough.
-_BINS_PER_TERM = 4
+# Spark cuts features at quantiles. A term's weight is zero in most documents, so further cuts would
+# all fall next to the first.
+_BINS_PER_TERM = 2
 # Spark's trees hold one integer per row and feature; this many make about 256 MB per partition.
 _CELLS_PER_PARTITION = 64_000_000
 # Every partition ships statistics for every tree node, which only a fair number of rows repays.

@@ -75,7 +75,7 @@ def _sometimes(draw: random.Random, value, *odd_values):
 
 
 def _motor(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
-    """Young drivers claim far more often, and diesel cars cost far more."""
+    """Young policyholders claim far more often, and diesel cars cost far more."""
     policies, losses = [], []
     for policy_id in range(10, 6010, 3):
         age, fuel, exposure = draw.randint(18, 80), draw.choice(["Diesel", "Petrol"]), draw.randint(20, 100) / 100
