@@ -81,11 +81,11 @@ def _cut_trials(cases: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
 def _judge_trials(trials: DataFrame, calib_size: int, alpha: float, by: Sequence[str]) -> DataFrame:
     scores = f"sort_array(collect_list(IF(batch_pos < {calib_size}, abs(_y - _fitted), NULL)))"
     qhat = f"coalesce(get({scores}, {threshold_rank(calib_size, alpha) - 1}), double('inf')) AS qhat"
-    checks = f"collect_list(IF(batch_pos < {calib_size}, NULL, struct(_fitted, _y))) AS _checks"
-    covered = "filter(_checks, row -> row._y >= row._fitted - qhat AND row._y <= row._fitted + qhat)"
+    validation = f"collect_list(IF(batch_pos < {calib_size}, NULL, struct(_fitted, _y))) AS _validation"
+    covered = "filter(_validation, row -> row._y >= row._fitted - qhat AND row._y <= row._fitted + qhat)"
     return (
         trials.groupBy(*by, F.col("batch_no").alias("sample_idx"))
-        .agg(F.expr(qhat), F.expr(checks))
+        .agg(F.expr(qhat), F.expr(validation))
         .select(*by, "sample_idx", "qhat", F.expr(f"bigint(size({covered})) AS num_covered"))
     )
 

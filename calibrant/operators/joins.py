@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from calibrant.session import materialize
 
@@ -91,7 +91,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_on(side, F.broadcast(hot_keys), on, "left").withColumn("_salt", salt).drop("_salts")
 
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), salts))
+    # The partition number separates identical rows and, unlike a random salt, survives a retried task.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(dealt, copied, [*on, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ from calibrant.plans.curves.fits import (
     curve_coverage_trials,
     polynomial_fit,
     prediction_band_grid,
+    refit_coverage_study,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "curve_coverage_trials",
     "polynomial_fit",
     "prediction_band_grid",
+    "refit_coverage_study",
 ]

@@ -84,7 +84,7 @@ def curve_coverage_trials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curve_coverage_study(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each covered count occurs in those trials, beside its beta-binomial probability."""
+    """How often each covered count occurs in trials of one quadratic, beside its beta-binomial probability."""
     return covered_counts_beside_law(curve_coverage_trials(spark, folder), **_TRIAL)
 
 
@@ -93,6 +93,11 @@ def backtest_refit(spark: SparkSession, folder: str) -> DataFrame:
     return backtest_polynomial(_points(spark, folder), "point_id", train_size=100, degree=_DEGREE, **_TRIAL)
 
 
+def refit_coverage_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The covered counts of the refitted trials beside the same law, which holds whatever model each one drew."""
+    return covered_counts_beside_law(backtest_refit(spark, folder), **_TRIAL)
+
+
 def calibrated_quadratic(spark: SparkSession, folder: str, alpha: float = BAND_ALPHA) -> ConformalRegressor | None:
     """The quadratic of the training points together with its 75% half-width, for use on any other points."""
     model = _quadratic(spark, folder)

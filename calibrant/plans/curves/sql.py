@@ -51,13 +51,15 @@ widths AS (
 SELECT sample_idx, qhat, count(*) FILTER (r % 110 >= 100 AND y BETWEEN y_pred - qhat AND y_pred + qhat) AS num_covered
 FROM widths JOIN numbered ON r // 110 = sample_idx GROUP BY ALL"""
 
-CURVE_COVERAGE_STUDY_SQL = f"""
-WITH counts AS (SELECT list(num_covered) AS seen FROM ({CURVE_COVERAGE_TRIALS_SQL}))
+_BESIDE_LAW = """
+counts AS (SELECT list(num_covered) AS seen FROM trials WHERE num_covered IS NOT NULL)
 SELECT j AS num_covered, len([c FOR c IN seen IF c = j]) AS n_trials, n_trials / len(seen) AS observed_pmf,
        exp(lgamma(11) - lgamma(j + 1) - lgamma(11 - j) + lgamma(j + 91) + lgamma(20 - j) - lgamma(111)
            - lgamma(91) - lgamma(10) + lgamma(101)) AS theory_pmf
 FROM (SELECT seen, unnest(range(list_min(seen), list_max(seen) + 1)) AS j FROM counts)"""
 
+CURVE_COVERAGE_STUDY_SQL = f"WITH trials AS ({CURVE_COVERAGE_TRIALS_SQL}), {_BESIDE_LAW}"
+
 BACKTEST_REFIT_SQL = f"""
 WITH {_POINTS},
 numbered AS (SELECT x, y, row_number() OVER (ORDER BY point_id) - 1 AS r FROM points),
@@ -70,3 +72,5 @@ verdicts AS (
 )
 SELECT trial AS sample_idx, qhat, num_covered
 FROM (SELECT trial FROM roles GROUP BY trial HAVING count(*) = 210) LEFT JOIN verdicts USING (trial)"""
+
+REFIT_COVERAGE_STUDY_SQL = f"WITH trials AS ({BACKTEST_REFIT_SQL}), {_BESIDE_LAW}"

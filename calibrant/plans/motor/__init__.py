@@ -35,6 +35,7 @@ from calibrant.plans.motor.models import (
     frequency_rating_baseline,
     motor_model_lift,
     policy_loss_scoring,
+    rating_relativities,
     severity_model_tuning,
     severity_rating_baseline,
 )
@@ -70,6 +71,7 @@ __all__ = [
     "policy_ordinal_codes",
     "policy_standardized",
     "policy_stratified_split",
+    "rating_relativities",
     "severity_model_tuning",
     "severity_rating_baseline",
     "stable_policy_split",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from calibrant.plans import SEED
 from calibrant.plans.motor.book import read_book, reconciled_policies, split_policies
 from calibrant.plans.motor.features import RATING_FEATURES
 from calibrant.plans.reporting import report
-from calibrant.session import materialize, scratch_folder, small_table
+from calibrant.session import concurrently, materialize, scratch_folder, small_table
 from calibrant.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -99,6 +100,19 @@ def severity_rating_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("claim_id", "policy_id", "claim_amount", "pred_amount")
 
 
+def rating_relativities(spark: SparkSession, folder: str) -> DataFrame:
+    """The coefficients of both log-linear models, each with the factor by which one more unit scales the mean."""
+    fits = {"frequency": fit_frequency_baseline, "severity": fit_severity_baseline}
+    fitted = concurrently(spark, [partial(fit, spark, folder) for fit in fits.values()])
+    rows = [
+        (target, term, coefficient, model.converged)
+        for target, (model, _) in zip(fits, fitted)
+        for term, coefficient in {"intercept": model.intercept, **model.coefficients}.items()
+    ]
+    table = small_table(spark, rows, "target_name string, term string, coefficient double, converged boolean")
+    return table.withColumn("relativity", F.exp("coefficient"))
+
+
 def motor_model_lift(spark: SparkSession, folder: str) -> DataFrame:
     """How well the boosted models rank risks: predicted and observed validation totals per prediction decile."""
     policies, claims = insured_policies(spark, folder), read_table(spark, folder, "motor_claims")

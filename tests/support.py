@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import importlib
-import io
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -52,9 +50,7 @@ def grouped(rows: list[Row], name: str) -> dict[object, list[Row]]:
 
 def plan_of(frame: DataFrame) -> str:
     """The frame's physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

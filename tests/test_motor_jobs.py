@@ -112,6 +112,18 @@ def test_rating_baselines_solve_their_likelihood_equations(spark, made_up, made_
     assert len(rows) > 1000 and (abs(terms.sum(axis=0)) < 1e-9 * abs(terms).sum(axis=0)).all()
 
 
+def test_relativities_multiply_to_the_baseline_predictions(spark, made_up, made_up_tables):
+    factors = grouped(motor.rating_relativities(spark, made_up_tables).collect(), "target_name")
+    policies = {row[0]: dict(zip(POLICY_CSV.names, row), intercept=1) for row in made_up["motor_policies"]}
+    predictions = {
+        "frequency": rows_of(motor.frequency_rating_baseline(spark, made_up_tables), "policy_id", "pred_rate"),
+        "severity": rows_of(motor.severity_rating_baseline(spark, made_up_tables), "policy_id", "pred_amount"),
+    }
+    for target, rows in predictions.items():
+        products = [math.prod(f.relativity ** policies[key][f.term] for f in factors[target]) for key, _ in rows]
+        assert products == pytest.approx([predicted for _, predicted in rows])
+
+
 def test_the_load_accounts_for_every_line_and_can_be_strict(spark, tmp_path):
     # Made-up export lines, one of them malformed on purpose.
     tail = "A,4,1,30,50,K1,Petrol,1.5,Z1"

@@ -101,8 +101,9 @@ def test_salting_changes_no_result(table, as_if_huge, skewed, how):
     assert rows_of(salted_join(rows, names, ["g"], how)) == rows_of(plain)
 
 
-def test_salting_spreads_a_dominant_key_over_tasks(spark, table, as_if_huge):
-    rows = spark.range(2000).selectExpr("id", "IF(id % 100 = 0, id, 1) AS key")
+@pytest.mark.parametrize(("payload", "n_partitions"), [("id", 1), ("'identical'", 40)])
+def test_salting_spreads_a_dominant_key_over_tasks(spark, table, as_if_huge, payload, n_partitions):
+    rows = spark.range(2000, numPartitions=n_partitions).selectExpr(payload, "IF(id % 100 = 0, id, 1) AS key")
     joined = salted_join(rows, table("key bigint", [(1,)]), ["key"])
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
