@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from calibrant.sources.outputs import file_size
+
 _RAW_LINES = "line_no bigint, raw_line string"
 
 SCHEMAS = {
@@ -33,6 +37,7 @@ SCHEMAS = {
 }
 
 BYTES_PER_TRIGGER = 64 * 2**30
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +45,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows over all cores before costly work, if their files are too few and small to be read that widely."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(file_size(spark, unquote(file)) for file in files) < cores * ROW_GROUP_BYTES:
+        return rows.repartition(cores, key)
+    return rows
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """The same table as a stream of its files, those already there and those that land later."""
     # Written as a glob, the path may name a single file as well as a folder.
