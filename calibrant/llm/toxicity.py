@@ -37,6 +37,8 @@ NGRAM_SIZES = range(3, 6)
 BUCKET_BITS = 20
 EMBEDDING_SIZE = 8
 SLICE_BYTES = 2 * MEGABYTE
+# Every bag also holds this many zero vectors, so that one odd n-gram cannot decide a text of a few words.
+BLANK_SUBWORDS = 200
 EMBEDDING_RATE = 3.0
 OUTPUT_RATE = 0.1
 PSEUDO_COUNT = 2.0
@@ -56,15 +58,19 @@ class SubwordBags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> SubwordBags:
-        """Words are lower-cased and stripped of the punctuation around them."""
+        """Words are lower-cased and stripped of the punctuation around them.
+
+        A repeated word weighs the square root of its count, so that it cannot drown out the others.
+        """
         raw = Words.of(texts)
         plain = pc.ascii_trim(pc.utf8_lower(raw.distinct), string.punctuation).dictionary_encode()
         buckets, word_offsets = subword_buckets(plain.dictionary)
         cells, counts = np.unique(owners(raw.offsets) << 32 | plain.indices.to_numpy()[raw.codes], return_counts=True)
         text, words = cells >> 32, cells.astype(np.int32)
         text_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
-        n_subwords = run_sums(counts * np.diff(word_offsets)[words], text_offsets)
-        return cls(words, counts / n_subwords[text], text_offsets, buckets, word_offsets)
+        weights = np.sqrt(counts)
+        n_subwords = run_sums(weights * np.diff(word_offsets)[words], text_offsets) + BLANK_SUBWORDS
+        return cls(words, weights / n_subwords[text], text_offsets, buckets, word_offsets)
 
     def means(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its subwords; 0 if it has none."""
