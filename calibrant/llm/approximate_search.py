@@ -36,7 +36,7 @@ from calibrant.llm.vectors import (
     ranked,
     usable_vectors,
 )
-from calibrant.session import materialize, materialize_columns, small_table
+from calibrant.session import materialize_columns, small_table
 
 log = logging.getLogger(__name__)
 
@@ -175,7 +175,7 @@ class PostingIndex:
 
         n_shards = max(-(-sizes.sum() // block_rows(router.width)), spark.sparkContext.defaultParallelism)
         lists_per_shard = int(-(-len(sizes) // n_shards))
-        routed = materialize(_with_lists(self._fitting(queries, key, vector), router, choose))
+        routed = materialize_columns(_with_lists(self._fitting(queries, key, vector), router, choose))
         members, visitors = (_by_shard(table, lists_per_shard) for table in (self.postings, routed))
         return ranked(meet_in_blocks(members, visitors, router.width, search_shard, MATCHES.format("double")), k)
 

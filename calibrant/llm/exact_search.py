@@ -34,7 +34,7 @@ from calibrant.llm.vectors import (
     usable_vectors,
 )
 from calibrant.operators.joins import lookup
-from calibrant.session import materialize, small_table
+from calibrant.session import materialize_columns, small_table
 
 ROTATION_SAMPLE = 4096
 LONGEST_VECTORS = 2048
@@ -65,7 +65,7 @@ def exact_top_k(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
     spark, returns = candidates.sparkSession, MATCHES.format("double" if scale is None else "long")
-    stored, asked = (materialize(_measured(rows, scale, key, vector)) for rows in (candidates, queries))
+    stored, asked = (materialize_columns(_measured(rows, scale, key, vector)) for rows in (candidates, queries))
     extents = [table.agg(F.count("*"), F.max(F.size("vector")), F.max("norm")).first() for table in (stored, asked)]
     (n_stored, n_asked), widths, norms = zip(*extents)
     if not n_stored or not n_asked:
@@ -87,10 +87,11 @@ def exact_top_k(
 
     n_bands = max(-(-n_stored // block_rows(width)), spark.sparkContext.defaultParallelism)
     by_length = stored.repartitionByRange(n_bands, F.desc("norm"), "id")
-    bands = materialize(by_length.withColumn("cell", F.spark_partition_id()))
-    reach = materialize(bands.groupBy("cell").agg(F.max("norm").alias("longest")))
-    floored = materialize(asked.mapInArrow(with_floors, asked.withColumn("floor", F.col("norm")).schema))
-    visits = lookup(floored.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))), reach, ["cell"])
+    bands = materialize_columns(by_length.withColumn("cell", F.spark_partition_id()))
+    reach = materialize_columns(bands.groupBy("cell").agg(F.max("norm").alias("longest")))
+    floored = materialize_columns(asked.mapInArrow(with_floors, asked.withColumn("floor", F.col("norm")).schema))
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(reach.agg(F.max("cell")).first()[0])))
+    visits = lookup(floored.withColumn("cell", every_band), reach, ["cell"])
     visits = visits.where(F.col("norm") * F.col("longest") * (1 + SLACK) >= F.col("floor"))
     return ranked(meet_in_blocks(bands.drop("norm"), visits.drop("norm", "longest"), width, search, returns), k)
 

@@ -7,7 +7,7 @@
 4. Each pool's documents are put in a seeded order, once per epoch, and each source takes its stretch.
 
 The outcome is a small table of stretches per pool, so applying a mixture shuffles no text. Nothing is
-collected, and a pool that holds most of the corpus is spread over all tasks.
+collected. A task sees one row per source or per pool, and the documents of a large pool are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -25,21 +25,20 @@ from calibrant.llm.components import connected_components
 from calibrant.llm.flow import route_tokens
 from calibrant.llm.frames import unused_name, with_lookup
 from calibrant.operators.joins import lookup
-from calibrant.operators.ordering import number_rows, running_totals
-from calibrant.session import materialize
+from calibrant.operators.ordering import running_totals
+from calibrant.session import materialize_columns
 
 
 def source_sizes(docs: DataFrame, sources: ColumnOrName = "sources", size: ColumnOrName = "size") -> DataFrame:
     """``(source, source_size)``. A document counts in full for each source in its array; null is a source too."""
     members = docs.select(F.explode(F.array_distinct(sources)).alias("source"), _tokens(size).alias("size"))
-    return materialize(members.groupBy("source").agg(F.sum("size").alias("source_size")))
+    return materialize_columns(members.groupBy("source").agg(F.sum("size").alias("source_size")))
 
 
 def with_cycling_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Add ``weight``: the values of ``cycle`` in turn, over the sources in code point order with null last."""
-    numbered = number_rows(sources, [F.col("source").asc_nulls_last()])
-    weight = F.get(F.lit([float(value) for value in cycle]), (F.col("row_index") % len(cycle)).cast("int"))
-    return numbered.withColumn("weight", weight).drop("row_index", "group_size")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    return sources.withColumn("weight", F.get(F.lit([float(value) for value in cycle]), place % len(cycle)))
 
 
 def source_targets(sources: DataFrame, budget: float, max_repeats: int = 2) -> DataFrame:
@@ -50,11 +49,14 @@ def source_targets(sources: DataFrame, budget: float, max_repeats: int = 2) -> D
     """
     shares = sources.select("source", "source_size", F.greatest("weight", F.lit(0.0)).alias("weight"))
     shares = shares.withColumn("ceiling", F.when(F.col("weight") > 0, max_repeats * F.col("source_size")).otherwise(0))
-    in_filling_order = running_totals(shares, [F.try_divide("ceiling", "weight"), "source"], ["ceiling", "weight"])
+    filling_order = Window.orderBy(F.try_divide("ceiling", "weight"), "source")
+    earlier = filling_order.rowsBetween(Window.unboundedPreceding, -1)
+    everything = filling_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The tokens per unit of weight if just the sources before this one are full. The true level is the highest.
-    level = F.try_divide(budget - F.expr("running_ceiling - ceiling"), F.expr("total_weight - running_weight + weight"))
-    highest = in_filling_order.where("weight > 0").agg(F.coalesce(F.max(level), F.lit(0.0))).scalar()
-    return materialize(shares.withColumn("target", F.least("ceiling", F.col("weight") * highest)).drop("ceiling"))
+    open_weight = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
+    level = F.when(F.col("weight") > 0, F.try_divide(budget - F.zeroifnull(F.sum("ceiling").over(earlier)), open_weight))
+    target = F.least("ceiling", F.col("weight") * F.max("level").over(everything))
+    return materialize_columns(shares.withColumn("level", level).withColumn("target", target).drop("ceiling", "level"))
 
 
 @dataclass(frozen=True)
@@ -92,13 +94,13 @@ class Mixture:
         """
         if max_repeats < 1:
             raise ValueError(f"A document must be allowed at least once, not {max_repeats} times.")
-        tickets = materialize(
+        tickets = materialize_columns(
             docs.select(_pool(sources).alias("pool"), _ticket(key, seed).alias("ticket"), _tokens(size).alias("size"))
             .groupBy("pool", "ticket")
             .agg(F.sum("size").alias("size"))
         )
         flows = _flows(tickets.groupBy("pool").agg(F.sum("size").alias("size")), targets, max_repeats)
-        return cls(flows, materialize(_stretches(tickets, flows, max_repeats)), max_repeats, seed)
+        return cls(flows, materialize_columns(_stretches(tickets, flows, max_repeats)), max_repeats, seed)
 
     def with_draws(
         self, docs: DataFrame, key: str = "doc_id", sources: ColumnOrName = "sources", output: str = "drawn_for"
@@ -148,9 +150,9 @@ def _flows(pools: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
     quotas = targets.groupBy(F.col("source").cast("string").alias("source")).agg(
         F.coalesce(F.round(F.sum("target")).cast("long"), F.lit(0)).alias("quota")
     )
-    routes = materialize(lookup(pools.withColumn("source", F.explode("pool")), materialize(quotas), ["source"]))
+    routes = materialize_columns(lookup(pools.withColumn("source", F.explode("pool")), materialize_columns(quotas), ["source"]))
     overlaps = connected_components(routes.select(F.xxhash64("source"), F.xxhash64(F.get("pool", 0))))
-    return materialize(
+    return materialize_columns(
         lookup(routes.withColumn("node", F.xxhash64("source")), overlaps, ["node"], "left")
         .withColumns({"network": F.coalesce("root", "node"), "pool_name": F.to_json("pool")})
         .groupBy("network")
@@ -167,7 +169,7 @@ def _stretches(tickets: DataFrame, flows: DataFrame, max_repeats: int) -> DataFr
     )
     twice_middle, place = F.expr("2 * (epoch * total_size + running_size) - size"), F.struct("epoch", "ticket")
     return (
-        lookup(places, materialize(ends), ["pool"])
+        lookup(places, materialize_columns(ends), ["pool"])
         .where((twice_middle >= F.expr("2 * (end - tokens)")) & (twice_middle < F.expr("2 * end")))
         .groupBy("pool", "source")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -13,7 +13,7 @@ from calibrant.llm.mixing import Mixture, source_sizes, source_targets, with_cyc
 from calibrant.llm.quality import QualityClassifier
 from calibrant.llm.tables import WORD_BPE_FILE, in_fold, read_corpus_table, tokenizer_file
 from calibrant.llm.toxicity import ToxicityClassifier
-from calibrant.session import materialize
+from calibrant.session import materialize_columns
 
 # A classifier predicts label 1 from this score on.
 SCORE_CUTOFF = 0.3
@@ -60,7 +60,7 @@ class SourceMix:
     @classmethod
     def of(cls, docs: DataFrame, seed: int = 0) -> SourceMix:
         """Plan the mix of all of ``docs``."""
-        sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+        sizes = materialize_columns(docs.select("doc_id", "source", word_count("text").alias("size")))
         sources = with_cycling_weights(source_sizes(sizes, own_source()), SOURCE_WEIGHTS)
         targets = source_targets(sources, MIX_EPOCHS * (sizes.agg(F.sum("size")).first()[0] or 0), MAX_REPEATS)
         return cls(sizes, targets, Mixture.plan(sizes, targets, MAX_REPEATS, seed, sources=own_source()))

@@ -16,7 +16,7 @@ from calibrant.functions.numeric import is_finite
 from calibrant.functions.randomness import shuffle_key
 from calibrant.llm.batches import MEGABYTE, list_parts
 from calibrant.operators.joins import Lookup
-from calibrant.session import materialize
+from calibrant.session import materialize_columns
 
 BLOCK_BYTES = 16 * MEGABYTE
 MATCHES = "query_id long, vec_id long, score {}"
@@ -70,7 +70,7 @@ def meet_in_blocks(
         rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows(width)).alias(f"{side}_blocks"))
         for side, rows in sides.items()
     ]
-    layout = Lookup(materialize(counts[0].join(counts[1], "cell")))
+    layout = Lookup(materialize_columns(counts[0].join(counts[1], "cell")))
 
     def dealt(own: str, other: str):
         blocks = {
