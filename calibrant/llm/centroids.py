@@ -16,8 +16,24 @@ SEARCH_CELLS = 2**20
 def balanced_centroids(points: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:
     """The centres of about ``n_clusters`` clusters of similar size, by hierarchical balanced k-means.
 
+    A centre can attract points from beyond its own branch, so those that end up crowded are split again.
     Clusters from one branch of the hierarchy are neighbours in the result.
     """
+    centres, usual_size = _hierarchy(points, n_clusters, random), len(points) / max(n_clusters, 1)
+    nearest = _nearest(points, centres, 1)[:, 0]
+    cells = np.split(points[np.argsort(nearest, kind="stable")], np.bincount(nearest).cumsum()[:-1])
+    shares = [round(len(cell) / usual_size) for cell in cells]
+    refined = [_hierarchy(cell, n, random) if n > 1 else [centre] for cell, n, centre in zip(cells, shares, centres)]
+    return np.concatenate(refined)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nearest centres of each point, exactly and in no order."""
+    parts = np.array_split(points, -(-len(points) * len(centres) // SEARCH_CELLS))
+    return np.concatenate([np.argpartition(squared_distances(own, centres), count - 1)[:, :count].copy() for own in parts])
+
+
+def _hierarchy(points: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:
     n_clusters = min(n_clusters, len(points))
     if n_clusters <= 1:
         return points.mean(axis=0, keepdims=True)
@@ -26,7 +42,7 @@ def balanced_centroids(points: np.ndarray, n_clusters: int, random: np.random.Ge
     groups = [points[branch == number] for number in np.unique(branch)]
     if are_leaves or len(groups) == 1:
         return np.stack([group.mean(axis=0) for group in groups])
-    return np.concatenate([balanced_centroids(own, round(n_clusters * len(own) / len(points)), random) for own in groups])
+    return np.concatenate([_hierarchy(own, round(n_clusters * len(own) / len(points)), random) for own in groups])
 
 
 def _balanced_split(points: np.ndarray, n_parts: int, random: np.random.Generator) -> np.ndarray:
@@ -50,9 +66,19 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1)
 
 
+def _links_back(centroids: np.ndarray) -> np.ndarray:
+    """For each centroid, some that have it among their very nearest. Without these, outliers are hard to reach."""
+    closest = _nearest(centroids, centroids, min(NEIGHBOURS // 4, len(centroids)))
+    order = np.argsort(closest, axis=None, kind="stable")
+    targets, sources = closest.ravel()[order], order // closest.shape[1]
+    links = np.arange(len(centroids))[:, None].repeat(NEIGHBOURS // 2, axis=1)
+    links[targets, (np.arange(len(targets)) - np.searchsorted(targets, targets)) % links.shape[1]] = sources
+    return links
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, each linked to its nearest ones and to others at doubling steps, which keeps all connected."""
+    """Centroids, each linked to its nearest ones, back to outliers, and at growing steps so that all connect."""
 
     centroids: np.ndarray
     links: np.ndarray
@@ -61,11 +87,9 @@ class CentroidGraph:
     def over(cls, centroids: np.ndarray) -> CentroidGraph:
         """Build the graph. A link that would repeat another points back at its own centroid."""
         own = np.arange(len(centroids))[:, None]
-        n_near = min(NEIGHBOURS + 1, len(centroids))
-        parts = np.array_split(centroids, -(-len(centroids) ** 2 // SEARCH_CELLS))
-        near = [np.argpartition(squared_distances(part, centroids), n_near - 1)[:, :n_near].copy() for part in parts]
+        near = _nearest(centroids, centroids, min(NEIGHBOURS + 1, len(centroids)))
         far = (own + 4 ** np.arange((len(centroids).bit_length() + 1) // 2)) % len(centroids)
-        links = np.sort(np.hstack([np.concatenate(near), far]))
+        links = np.sort(np.hstack([near, _links_back(centroids), far]))
         return cls(centroids, np.where(np.diff(links, prepend=-1) > 0, links, own))
 
     @property
