@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.operators.joins import lookup
-from calibrant.session import materialize
+from calibrant.session import materialize_columns
 
 LINKS_PER_CONTRACTION = 1_000_000
 
@@ -18,18 +18,18 @@ LINKS_PER_CONTRACTION = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links given as two integer columns, the stored table ``(node, root)``.
 
-    ``root`` is the smallest node of the component, and has no row of its own. Between steps each task shrinks
-    the links that it holds to stars, which saves most steps. A node with very many links only ever meets them
-    in an aggregate or a salted join.
+    ``root`` is the smallest node of the component, and has no row of its own. Between steps the links are dealt
+    into tasks of ``LINKS_PER_CONTRACTION``, each of which shrinks its links to stars. That saves most steps. A
+    node with very many links only ever meets them all in an aggregate or a salted join.
     """
     edges = _contracted(links.toDF("node", "root"))
     while not _are_disjoint_stars(edges):
         # Large star: point at the root's own lowest root.
         lifted = lookup(edges, _lowest_roots(edges, "root"), ["root"], "left")
-        lifted = materialize(lifted.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
+        lifted = materialize_columns(lifted.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
         # Small star: a node hands its other roots over to its lowest one.
         handed = lookup(lifted, _lowest_roots(lifted, "node"), ["node"])
-        edges = _contracted(handed.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root"))
+        edges = _contracted(handed.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct())
     return edges
 
 
@@ -60,11 +60,13 @@ def _contracted(edges: DataFrame) -> DataFrame:
         if held:
             yield stars(held)
 
-    return materialize(edges.distinct().mapInArrow(in_partition, "node long, root long"))
+    edges = materialize_columns(edges)
+    n_tasks = edges.count() // LINKS_PER_CONTRACTION + 1
+    return materialize_columns(edges.coalesce(n_tasks).mapInArrow(in_partition, "node long, root long"))
 
 
 def _lowest_roots(edges: DataFrame, name: str) -> DataFrame:
-    return materialize(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest")))
+    return materialize_columns(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest")))
 
 
 def _are_disjoint_stars(edges: DataFrame) -> bool:

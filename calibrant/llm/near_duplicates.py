@@ -41,7 +41,7 @@ from calibrant.llm.shingles import (
     shingle_sequences,
 )
 from calibrant.operators.joins import lookup
-from calibrant.session import materialize, materialize_columns
+from calibrant.session import materialize_columns
 
 BLOCK_TEXTS = 512
 # A text with a longer bitmap than this takes the room of several in a block.
@@ -95,21 +95,18 @@ def duplicate_classes(
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = materialize_columns(texts.select("id", _sketch("text", likeness).alias("of")).select("id", "of.*"))
-    copies = materialize(_exact_copies(sketches.where("id IS NOT NULL")))
-    originals = sketches.where("id IS NOT NULL").join(broadcast_if_small(copies), "id", "left_anti")
+    copies = _with_originals(sketches)
 
-    members = materialize_columns(_in_shared_buckets(originals))
-    in_question = broadcast_if_small(materialize(members.select("id").distinct()))
-    compared = materialize_columns(texts.join(in_question, "id", "left_semi"))
+    members = materialize_columns(_in_shared_buckets(copies.where("id = original")))
+    compared = materialize_columns(texts.join(broadcast_if_small(members.select("id")), "id", "left_semi"))
 
-    proposed = materialize(_pairs(_own_blocks(members), likeness.threshold, closest_only=True))
+    proposed = materialize_columns(_pairs(_own_blocks(members), likeness.threshold, closest_only=True))
     families = connected_components(_verified(proposed, compared, likeness))
     bridges = _pairs(_blocks_across_groups(members, families), likeness.threshold, closest_only=False)
     bridges = _verified(bridges.join(proposed, ["first", "second"], "left_anti"), compared, likeness)
     roots = connected_components(families.union(bridges)).toDF("original", "root")
 
-    classes = sketches.select("id").join(copies, "id", "left").withColumn("original", F.coalesce("original", "id"))
-    classes = lookup(classes, roots, ["original"], "left")
+    classes = lookup(copies.select("id", "original"), roots, ["original"], "left")
     return classes.select(F.col("id").alias(key), F.coalesce("root", "original").alias("class_id"))
 
 
@@ -121,7 +118,7 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows with a null key all stay.
     """
     name = unused_name(docs, "listed")
-    fates = materialize(
+    fates = materialize_columns(
         duplicate_classes(docs.select(key, text).toDF("id", "text"), likeness, "id")
         .groupBy("id")
         .agg(F.count("*").alias("n_rows"), F.expr("min(class_id) = id").alias("stays"))
@@ -152,12 +149,12 @@ def _sketch(text: str, likeness: Likeness) -> Column:
     return map_texts(text, sketch_texts, "fingerprint binary, n_shingles long, bitmap binary, buckets array<long>")
 
 
-def _exact_copies(sketches: DataFrame) -> DataFrame:
-    """``(id, original)`` for each text that has the same words as one with a smaller id."""
+def _with_originals(sketches: DataFrame) -> DataFrame:
+    """Add ``original``, the smallest id of a text with the same words; null for a row without an id."""
     spans = sketches.groupBy("fingerprint").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    copied = materialize(spans.where("last > original").drop("last"))
-    later = lookup(sketches.select("id", "fingerprint"), copied, ["fingerprint"]).where("id > original")
-    return later.groupBy("id").agg(F.min("original").alias("original"))
+    copied = materialize_columns(spans.where("last > original").drop("last"))
+    original = F.when(F.col("id").isNotNull(), F.coalesce("original", "id"))
+    return lookup(sketches, copied, ["fingerprint"], "left").withColumn("original", original)
 
 
 def _room() -> Column:
@@ -174,7 +171,8 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     postings = sketches.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("n_texts"), F.sum(_room()).alias("room"))
     shared = sizes.where("n_texts > 1").select("bucket", F.ceil(F.col("room") / BLOCK_TEXTS).alias("n_blocks"))
-    return lookup(postings, materialize(shared), ["bucket"]).join(sketches.select("id", "bitmap"), "id")
+    bitmaps = sketches.select("id", "bitmap").dropDuplicates(["id"])
+    return lookup(postings, materialize_columns(shared), ["bucket"]).join(bitmaps, "id")
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
@@ -203,7 +201,7 @@ def _blocks_across_groups(members: DataFrame, families: DataFrame) -> DataFrame:
     )
     is_inner, inner, outer = F.col("group") == F.col("largest"), F.col("inner_blocks"), F.col("outer_blocks")
     return (
-        lookup(grouped, materialize(layout), ["bucket"])
+        lookup(grouped, materialize_columns(layout), ["bucket"])
         .withColumn("block", F.when(is_inner, outer + _block(inner)).otherwise(_block(outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
@@ -270,6 +268,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
                 similar = [are_similar(sequences[one], sequences[other], likeness.threshold) for one, other in sides]
                 yield part.select(["first", "second"]).filter(pa.array(similar))
 
+    texts = texts.dropDuplicates(["id"])
     for side in ("first", "second"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), task_text("text").alias(f"{side}_text")), side)
     return pairs.mapInArrow(in_partition, "first long, second long")
