@@ -43,6 +43,17 @@ def local_roots(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarr
     return roots
 
 
+def spanning_forest(links: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Of links that fit in memory, best first, the best ones that connect the same nodes (Borůvka's method)."""
+    forest, roots = links[:0], np.arange(n_nodes)
+    while len(links) > 1:
+        best = np.unique(np.unique(roots[links], return_index=True)[1] // 2)
+        forest = np.concatenate([forest, links[best]])
+        roots = local_roots(*forest.T, n_nodes)
+        links = links[roots[links[:, 0]] != roots[links[:, 1]]]
+    return np.concatenate([forest, links])
+
+
 def _contracted(edges: DataFrame) -> DataFrame:
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([np.column_stack(batch.columns) for batch in held]).astype(np.int64)

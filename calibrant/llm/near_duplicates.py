@@ -5,10 +5,11 @@ is a connected group of links.
 
 1. Each text is sketched in one pass. Texts with the same words are folded into one.
 2. Texts that share a sketch key share a bucket. Buckets are dealt into blocks of bounded size.
-3. First each text proposes its closest partner within its block. That joins up even a huge family of copies
-   with work in proportion to its size.
+3. First each block proposes a spanning forest of its closest pairs. That joins up even a huge family of
+   copies with work in proportion to its size.
 4. Where a bucket still holds several classes, its texts outside the largest class are compared with all of
-   it, block against block. So no link between two classes is lost, and no bucket is capped.
+   it, block against block, each pair in just one of the buckets that it shares. So no link between two
+   classes is lost, and no bucket is capped.
 
 Within a block, lengths and bitmaps give exact lower bounds on the edit distance. Only the pairs that pass
 leave the task, to be verified by alignment of their whole texts.
@@ -17,7 +18,7 @@ leave the task, to be verified by alignment of their whole texts.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.llm.batches import MEGABYTE, byte_lengths, list_array, map_texts, runs_of, task_text
-from calibrant.llm.components import connected_components
+from calibrant.llm.components import connected_components, spanning_forest
 from calibrant.llm.frames import broadcast_if_small, unused_name
 from calibrant.llm.shingles import (
     are_similar,
@@ -72,6 +73,9 @@ class Likeness:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**self.sketch_length)))
 
 
+_Pair = tuple[int, int]
+
+
 class _Member(NamedTuple):
     bucket: int
     low_block: int
@@ -81,6 +85,7 @@ class _Member(NamedTuple):
     bitmap: bytes
     block: int
     group: int
+    earlier_buckets: list[int] | None
 
 
 def duplicate_classes(
@@ -100,9 +105,9 @@ def duplicate_classes(
     members = materialize_columns(_in_shared_buckets(copies.where("id = original")))
     compared = materialize_columns(texts.join(broadcast_if_small(members.select("id")), "id", "left_semi"))
 
-    proposed = materialize_columns(_pairs(_own_blocks(members), likeness.threshold, closest_only=True))
+    proposed = materialize_columns(_pairs(_own_blocks(members), _closest_pairs, likeness.threshold))
     families = connected_components(_verified(proposed, compared, likeness))
-    bridges = _pairs(_blocks_across_groups(members, families), likeness.threshold, closest_only=False)
+    bridges = _pairs(_blocks_across_groups(members, families), _pairs_met_first_here, likeness.threshold)
     bridges = _verified(bridges.join(proposed, ["first", "second"], "left_anti"), compared, likeness)
     roots = connected_components(families.union(bridges)).toDF("original", "root")
 
@@ -167,18 +172,19 @@ def _block(n_blocks: Column) -> Column:
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``(bucket, n_blocks, id, n_shingles, bitmap)`` for each text in each bucket that it shares."""
+    """Each text in each ``bucket`` that it shares, with the bucket's ``n_blocks`` and the text's ``earlier_buckets``."""
     postings = sketches.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("n_texts"), F.sum(_room()).alias("room"))
     shared = sizes.where("n_texts > 1").select("bucket", F.ceil(F.col("room") / BLOCK_TEXTS).alias("n_blocks"))
-    bitmaps = sketches.select("id", "bitmap").dropDuplicates(["id"])
-    return lookup(postings, materialize_columns(shared), ["bucket"]).join(bitmaps, "id")
+    details = sketches.select("id", "bitmap", "buckets").dropDuplicates(["id"])
+    members = lookup(postings, materialize_columns(shared), ["bucket"]).join(details, "id")
+    return members.withColumn("earlier_buckets", F.expr("filter(buckets, other -> other < bucket)")).drop("buckets")
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Every text in one block of each of its buckets, as a group of its own."""
-    block = _block(F.col("n_blocks"))
-    return members.withColumns({"block": block, "low_block": block, "high_block": block, "group": F.col("id")})
+    blocks = dict.fromkeys(["block", "low_block", "high_block"], _block(F.col("n_blocks")))
+    return members.withColumns({**blocks, "group": F.col("id"), "earlier_buckets": F.lit(None).cast("array<long>")})
 
 
 def _blocks_across_groups(members: DataFrame, families: DataFrame) -> DataFrame:
@@ -208,14 +214,14 @@ def _blocks_across_groups(members: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(members: DataFrame, threshold: float, closest_only: bool) -> DataFrame:
-    """The distinct ``(first, second)`` that meet in a pair of blocks and may be similar."""
+def _pairs(members: DataFrame, choose: Callable[[list[_Member], float], list[_Pair]], threshold: float) -> DataFrame:
+    """The distinct ``(first, second)`` that ``choose`` picks among the members of each pair of blocks."""
 
     def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Member(*row) for batch in batches for row in zip(*[values.to_pylist() for values in batch.columns]))
         found = set()
         for _, meeting in groupby(rows, key=lambda member: member[:3]):
-            found.update(_likely_pairs(list(meeting), threshold, closest_only))
+            found.update(choose(list(meeting), threshold))
             if len(found) >= BLOCK_TEXTS**2:
                 yield _pair_batch(found)
                 found = set()
@@ -226,21 +232,31 @@ def _pairs(members: DataFrame, threshold: float, closest_only: bool) -> DataFram
     return ordered.mapInArrow(in_partition, "first long, second long").distinct()
 
 
-def _pair_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+def _pair_batch(pairs: set[_Pair]) -> pa.RecordBatch:
     ids = np.sort(np.array(list(pairs), np.int64).reshape(-1, 2))
     return pa.record_batch({"first": ids[:, 0], "second": ids[:, 1]})
 
 
-def _likely_pairs(members: list[_Member], threshold: float, closest_only: bool) -> Iterator[tuple[int, int]]:
-    """Among members sorted by length, the pairs from different groups that length and bitmap cannot rule out.
+def _closest_pairs(members: list[_Member], threshold: float) -> list[_Pair]:
+    """Just enough likely pairs to connect whatever likely pairs connect, the closest first."""
+    pairs = _likely_pairs(members, threshold)
+    return [(members[one].id, members[other].id) for one, other in spanning_forest(pairs, len(members)).tolist()]
+
+
+def _pairs_met_first_here(members: list[_Member], threshold: float) -> list[_Pair]:
+    """All likely pairs, but for those that an earlier bucket brings together as well."""
+    pairs = ((members[one], members[other]) for one, other in _likely_pairs(members, threshold).tolist())
+    return [(one.id, other.id) for one, other in pairs if set(one.earlier_buckets).isdisjoint(other.earlier_buckets)]
+
+
+def _likely_pairs(members: list[_Member], threshold: float) -> np.ndarray:
+    """Among members sorted by length, the pairs of positions that group, length and bitmap cannot rule out.
 
-    With ``closest_only``, just the nearest of each member's later partners.
+    They are in order of the distance between their bitmaps.
     """
-    if len(members) < 2:
-        return
     sizes, blocks, groups = np.array([(member.n_shingles, member.block, member.group) for member in members]).T
     within_one_block = members[0].low_block == members[0].high_block
-    ends = np.searchsorted(sizes, sizes / threshold + 1e-9, "right")
+    ends, found = np.searchsorted(sizes, sizes / threshold + 1e-9, "right"), [np.empty((3, 0), np.int64)]
     for n_words, run in groupby(range(len(members) - 1), key=lambda at: len(members[at].bitmap) // 8):
         run = list(run)
         bitmaps = np.array([fold(member.bitmap, n_words) for member in members[run[0] : ends[run[-1]]]])
@@ -250,9 +266,9 @@ def _likely_pairs(members: list[_Member], threshold: float, closest_only: bool)
             distances = np.bitwise_count(others ^ bitmaps[at - run[0]]).sum(axis=1, dtype=np.int64)
             open_pairs = (groups[later] != groups[at]) & (within_one_block | (blocks[later] != blocks[at]))
             likely = np.flatnonzero(open_pairs & (distances <= edit_budget(sizes[at] + sizes[later], threshold)))
-            if closest_only and len(likely) > 1:
-                likely = likely[distances[likely].argmin(), None]
-            yield from ((members[at].id, members[at + 1 + step].id) for step in likely.tolist())
+            found.append([np.full(len(likely), at), at + 1 + likely, distances[likely]])
+    found = np.concatenate(found, axis=1)
+    return found[:2, np.argsort(found[2], kind="stable")].T
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
