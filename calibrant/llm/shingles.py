@@ -16,6 +16,7 @@ from calibrant.llm.batches import Words, hash_strings, scramble
 
 BITS_PER_SHINGLE = 4
 NARROW_BAND = 32
+POSITION_BITS = 30
 SKETCH_CELLS = 2**18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -54,10 +55,14 @@ def order_minhash(labelled: np.ndarray, multipliers: np.ndarray, length: int) ->
     permutation picks the same shingles from both and these stand in the same order.
     """
     length, step = min(length, len(labelled)), max(SKETCH_CELLS // len(labelled), 1)
-    picked = [
-        np.sort(np.argpartition(multipliers[first : first + step, None] * labelled, length - 1)[:, :length])
-        for first in range(0, len(multipliers), step)
-    ]
+    # With its position in the low bits of each value, selecting values also tells where they stand.
+    positions, position_mask, picked = np.arange(len(labelled), dtype=np.uint64), np.uint64(2**POSITION_BITS - 1), []
+    for first in range(0, len(multipliers), step):
+        permuted = multipliers[first : first + step, None] * labelled
+        permuted &= ~position_mask
+        permuted |= positions
+        permuted.partition(length - 1)
+        picked.append(np.sort(permuted[:, :length] & position_mask))
     place_weights = np.full(length, _MULTIPLIER, np.uint64).cumprod()
     return ((labelled[np.concatenate(picked)] @ place_weights + 1) * multipliers).view(np.int64)
 
