@@ -30,7 +30,8 @@ def balanced_centroids(points: np.ndarray, n_clusters: int, random: np.random.Ge
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` nearest centres of each point, exactly and in no order."""
     parts = np.array_split(points, -(-len(points) * len(centres) // SEARCH_CELLS))
-    return np.concatenate([np.argpartition(squared_distances(own, centres), count - 1)[:, :count].copy() for own in parts])
+    orders = (np.argpartition(squared_distances(part, centres), count - 1) for part in parts)
+    return np.concatenate([order[:, :count].copy() for order in orders])
 
 
 def _hierarchy(points: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:

@@ -76,7 +76,12 @@ def exact_top_k(
     width = max(*widths, 1)
     sample = draw_vectors(stored, n_stored, min(ROTATION_SAMPLE, block_rows(width)), 0, "rotation")
     scan = NormSortedScan.for_sample(matrix_of(sample["vector"], width), k, skip_own)
-    longest = stored.orderBy(F.desc("norm"), "id").limit(min(LONGEST_VECTORS, block_rows(width))).toArrow()
+    n_bands = max(-(-n_stored // block_rows(width)), spark.sparkContext.defaultParallelism)
+    by_length = stored.repartitionByRange(n_bands, F.desc("norm"), "id")
+    bands = materialize_columns(by_length.withColumn("cell", F.spark_partition_id()))
+    reach = materialize_columns(bands.groupBy("cell").agg(F.max("norm").alias("longest")))
+    first_band = bands.where("cell = 0").orderBy(F.desc("norm"), "id")
+    longest = first_band.limit(min(LONGEST_VECTORS, block_rows(width))).toArrow()
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,10 +90,6 @@ def exact_top_k(
     def search(band: pa.Table, visitors: pa.Table) -> pa.Table:
         return scan.run(band, visitors, visitors["floor"].to_numpy()).table()
 
-    n_bands = max(-(-n_stored // block_rows(width)), spark.sparkContext.defaultParallelism)
-    by_length = stored.repartitionByRange(n_bands, F.desc("norm"), "id")
-    bands = materialize_columns(by_length.withColumn("cell", F.spark_partition_id()))
-    reach = materialize_columns(bands.groupBy("cell").agg(F.max("norm").alias("longest")))
     floored = materialize_columns(asked.mapInArrow(with_floors, asked.withColumn("floor", F.col("norm")).schema))
     every_band = F.explode(F.sequence(F.lit(0), F.lit(reach.agg(F.max("cell")).first()[0])))
     visits = lookup(floored.withColumn("cell", every_band), reach, ["cell"])

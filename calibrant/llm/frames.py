@@ -38,6 +38,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def lowest_tickets(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
+    """Of ``n_rows`` rows, the ``size`` with the lowest ``ticket``, a 64-bit hash. Only the likely ones are sorted."""
+    likely_share = (1.2 * size + 100) / max(n_rows, 1)
+    return rows.where(F.col("ticket") <= 2.0**64 * (likely_share - 0.5)).orderBy("ticket").limit(size)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if its measured size allows. For joins on keys without skew."""
     return F.broadcast(table) if Lookup(table).is_small else table

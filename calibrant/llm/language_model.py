@@ -153,5 +153,6 @@ def _expected_counts(word_counts: DataFrame, lattice: Lattice, log_weights: np.n
             uses += lattice.expected_counts(batch["word"], batch["count"].to_numpy(), log_weights)
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
-    pieces, uses = word_counts.mapInArrow(in_partition, "piece long, uses double").groupBy("piece").sum("uses").toArrow()
+    per_task = word_counts.mapInArrow(in_partition, "piece long, uses double")
+    pieces, uses = per_task.groupBy("piece").sum("uses").toArrow()
     return np.bincount(pieces.to_numpy(), uses.to_numpy(), len(log_weights))

@@ -38,7 +38,7 @@ def read_pieces(path: str | Path) -> dict[bytes, float]:
         if not (file.is_control(piece) or file.is_unknown(piece) or file.is_byte(piece) or file.is_unused(piece))
     }
     are_ranks = all(score.is_integer() for score in scores.values())
-    weights = {piece: 1 / min(1 - score, len(file)) if are_ranks else math.exp(score) for piece, score in scores.items()}
+    weights = {piece: 1 / min(1 - own, len(file)) if are_ranks else math.exp(own) for piece, own in scores.items()}
     weights = dict.fromkeys((bytes([byte]) for byte in range(256)), min(weights.values())) | weights
     del weights[PADDING]
     total = sum(weights.values())

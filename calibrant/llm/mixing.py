@@ -54,7 +54,8 @@ def source_targets(sources: DataFrame, budget: float, max_repeats: int = 2) -> D
     everything = filling_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The tokens per unit of weight if just the sources before this one are full. The true level is the highest.
     open_weight = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    level = F.when(F.col("weight") > 0, F.try_divide(budget - F.zeroifnull(F.sum("ceiling").over(earlier)), open_weight))
+    open_budget = budget - F.zeroifnull(F.sum("ceiling").over(earlier))
+    level = F.when(F.col("weight") > 0, F.try_divide(open_budget, open_weight))
     target = F.least("ceiling", F.col("weight") * F.max("level").over(everything))
     return materialize_columns(shares.withColumn("level", level).withColumn("target", target).drop("ceiling", "level"))
 
@@ -150,7 +151,8 @@ def _flows(pools: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
     quotas = targets.groupBy(F.col("source").cast("string").alias("source")).agg(
         F.coalesce(F.round(F.sum("target")).cast("long"), F.lit(0)).alias("quota")
     )
-    routes = materialize_columns(lookup(pools.withColumn("source", F.explode("pool")), materialize_columns(quotas), ["source"]))
+    memberships = pools.withColumn("source", F.explode("pool"))
+    routes = materialize_columns(lookup(memberships, materialize_columns(quotas), ["source"]))
     overlaps = connected_components(routes.select(F.xxhash64("source"), F.xxhash64(F.get("pool", 0))))
     return materialize_columns(
         lookup(routes.withColumn("node", F.xxhash64("source")), overlaps, ["node"], "left")

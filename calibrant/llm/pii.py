@@ -80,12 +80,18 @@ def with_personal_data(
     return with_lookup(docs, found, identity, materialize(discovered)).withColumn(output, spans).drop(found)
 
 
-def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), key: str = "doc_id", text: str = "text") -> DataFrame:
+def redact(
+    docs: DataFrame,
+    bootstrap: Bootstrap = Bootstrap(),
+    key: str = "doc_id",
+    text: str = "text",
+    length: str | None = None,
+) -> DataFrame:
     """``docs`` with each span of :func:`with_personal_data` replaced by its kind, as in ``[EMAIL]``.
 
     Removing one span can lay bare another, such as a phone number that ran into an IP address, so a changed
-    text is searched again, ``REDACTION_PASSES`` times in all. Every row and column is kept, and a text without
-    personal data, a null one included, stays as it is.
+    text is searched again, ``REDACTION_PASSES`` times in all. Its new length goes to the column ``length``, if
+    one is named. Every row and column is kept, and a row without personal data, or with a null text, stays as it is.
     """
 
     def masked(current: Column, spans: Column) -> Column:
@@ -97,8 +103,10 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), key: str = "doc_
         masked(F.col(text), F.col(name)),
         lambda current, _: masked(current, formatted_spans(current)),
     )
-    changed = F.when(F.size(name) > 0, cleaned).otherwise(F.col(text))
-    return with_personal_data(docs, bootstrap, key, text, name).withColumn(text, changed).drop(name)
+    docs = with_personal_data(docs, bootstrap, key, text, name)
+    for column, changed in [(text, cleaned), *([(length, F.length(text))] if length else [])]:
+        docs = docs.withColumn(column, F.when(F.size(name) > 0, changed).otherwise(F.col(column)))
+    return docs.drop(name)
 
 
 def _context_words(text: Column) -> Column:

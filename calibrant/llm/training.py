@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.randomness import shuffle_key
 from calibrant.llm.batches import task_text
-from calibrant.session import materialize, materialize_columns
+from calibrant.llm.frames import lowest_tickets
+from calibrant.session import materialize_columns
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ def draw_sample(
     The draw depends on keys and seed alone. Rows with a null key or a label other than 0 and 1 are left out,
     and a repeated key counts once per label.
     """
-    labelled = materialize(
+    labelled = materialize_columns(
         labels.where(F.col(label).cast("double").isin(0, 1))
         .select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
         .join(docs.select(F.col(key).alias("key")), "key", "left_semi")
@@ -50,7 +51,9 @@ def draw_sample(
         .withColumn("ticket", shuffle_key("key", seed, "fit sample"))
     )
     totals = dict(labelled.groupBy("label").count().collect())
-    zeros, ones = (labelled.where(F.col("label") == value).orderBy("ticket").limit(max_rows // 2) for value in (0, 1))
+    zeros, ones = (
+        lowest_tickets(labelled.where(F.col("label") == value), totals.get(value, 0), max_rows // 2) for value in (0, 1)
+    )
     drawn = materialize_columns(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .join(F.broadcast(zeros.union(ones)), "key")

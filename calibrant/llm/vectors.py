@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from calibrant.functions.numeric import is_finite
 from calibrant.functions.randomness import shuffle_key
 from calibrant.llm.batches import MEGABYTE, list_parts
+from calibrant.llm.frames import lowest_tickets
 from calibrant.operators.joins import Lookup
 from calibrant.session import materialize_columns
 
@@ -48,9 +49,8 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def draw_vectors(table: DataFrame, n_rows: int, size: int, seed: int, purpose: str) -> pa.Table:
     """A seeded sample of at most ``size`` of the table's ``n_rows`` rows, in a random order."""
-    ticket = F.shiftrightunsigned(shuffle_key("id", seed, purpose), 1)
-    likely = table.where(ticket <= 2.0**63 * (1.2 * size + 100) / max(n_rows, 1))
-    return likely.select("id", "vector", ticket.alias("ticket")).orderBy("ticket").limit(size).toArrow()
+    shuffled = table.select("id", "vector", shuffle_key("id", seed, purpose).alias("ticket"))
+    return lowest_tickets(shuffled, n_rows, size).toArrow()
 
 
 def meet_in_blocks(
