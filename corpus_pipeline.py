@@ -39,8 +39,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders. Every row stays, and a clean or null text leaves it unchanged."""
+    return redact(docs, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
