@@ -19,6 +19,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The one folder that each running application has made for its scratch files, by application id.
+_own_folders: dict[str, str] = {}
+
 
 def build_session(app_name: str = "calibrant", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width are left to ``spark-submit``."""
@@ -45,15 +48,39 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="calibrant-")
+        folder = _removed_at_exit(spark, tempfile.mkdtemp(prefix="calibrant-"))
     if current is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, for the files of one run."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path for intermediate files. They last until :func:`release_scratch` or the end of the application."""
+    unused = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    own = _own_folders.setdefault(spark.sparkContext.applicationId, unused)
+    if own == unused:
+        _removed_at_exit(spark, own)
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch files that this application has made. Results that were not yet written become unreadable."""
+    if folder := _own_folders.pop(spark.sparkContext.applicationId, None):
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _removed_at_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,11 +89,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """:func:`materialize` as Parquet: slower to write, but later scans read only the columns they need."""
+def materialize_columns(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """:func:`materialize` as Parquet: slower to write, but scans read only the columns and partitions they need."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

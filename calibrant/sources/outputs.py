@@ -13,34 +13,31 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+from calibrant.session import locate
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's finished entries; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
     """Have ``write`` produce ``path``, unless it is already there. Returns whether it was written now."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if file_system.exists(target):
         return False
     draft = target.getParent().suffix(f"/.draft-{target.getName()}-{uuid.uuid4().hex}")
@@ -65,7 +62,7 @@ def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document to a new file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(bytearray(json.dumps(content), "ascii"))
@@ -75,7 +72,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
