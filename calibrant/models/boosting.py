@@ -1,40 +1,39 @@
 """Gradient-boosted trees under Poisson and gamma loss, which Spark ML's boosting does not offer.
 
-Rows are binned once and then stay where they are. In each scan, tasks sum gradients per tree node,
-feature and bin, and only these fixed-size sums travel. Three things keep the number of scans low:
-
-* Trees overlap. Every scan adds a level to each of the next few trees and so completes one, which
-  makes a boosting round cost one scan instead of one per level. Upper splits are thus chosen a few
-  rounds early, but leaf values always come from current gradients.
-* A tiny learning rate would regrow nearly the same tree many times, so a tree serves as many
-  consecutive rounds as add up to an ordinary step. Their leaf values follow exactly from its sums.
-* Models with different settings are boosted in the same scans.
+Rows are binned once and then stay where they are. In each scan, tasks sum the current gradients per tree
+node and bin, and only these sums travel. Every round grows a new tree, best-first, in at most one scan per
+level. Models with different settings are boosted in the same scans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from contextlib import closing
+from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite, is_finite_positive
+from calibrant.functions.randomness import uniform
 from calibrant.models.encoding import FeatureSpec
-from calibrant.models.feature_bins import BinnedFeature, bin_matrix, fit_bins
+from calibrant.models.feature_bins import BinnedFeature, bin_matrix, bin_offsets, fit_bins
 from calibrant.models.losses import Loss
 from calibrant.models.row_blocks import Block, RowBlocks
-from calibrant.models.trees import MAX_LEAVES, N_BINS, N_SUMS, Splitter, Tree, histograms, predict
-from calibrant.session import materialize
+from calibrant.models.trees import N_SUMS, Node, Tree, TreeGrower, histograms, leaf_table, predict
 from calibrant.sources.outputs import read_json, write_json
 
-_ORDINARY_STEP = 0.1
+VALIDATION_FRACTION = 0.1
+
 _TREES_PER_CHECKPOINT = 20
 _SMALLEST_RATE = 1e-9
 # Sums of multiples of this unit are exact, so the fit does not depend on the order of the rows.
 _GRADIENT_UNIT = 2.0**-24
+# A scan yields the training and the held-out deviance, the gradient and curvature of all rows, and histograms.
+_N_TOTALS = 4
 
 
 @dataclass(frozen=True)
@@ -42,32 +41,26 @@ class BoostingSettings:
     """How to boost.
 
     Attributes:
-        max_rounds: The most boosting rounds to run.
+        max_rounds: The most boosting rounds to run. Each adds one tree.
         learning_rate: The share of each leaf's Newton step that is taken.
         l2_penalty: Shrinks the values of leaves that hold little evidence.
-        max_leaves: The most leaves in a tree.
-        max_depth: The most levels in a tree.
+        max_leaves: The most leaves in a tree, which may be of any depth.
         min_leaf_rows: The fewest training rows in a leaf.
-        min_gain: A split must cut the deviance by this many times a row's mean deviance, which noise
-            alone rarely does. Without held-out rows, boosting ends when no such split is left.
-        patience: With held-out rows, boosting ends after this many rounds without a better deviance.
+        patience: With held-out rows, boosting ends after this many rounds without a better deviance on them.
     """
 
     max_rounds: int = 100
     learning_rate: float = 0.1
     l2_penalty: float = 0.0
     max_leaves: int = 31
-    max_depth: int = 5
     min_leaf_rows: int = 20
-    min_gain: float = 10.0
     patience: int = 10
 
     def __post_init__(self) -> None:
         if not (
             0 < self.learning_rate <= 1
-            and 1 <= self.max_leaves <= MAX_LEAVES
-            and min(self.max_depth, self.min_leaf_rows, self.patience) >= 1
-            and min(self.max_rounds, self.l2_penalty, self.min_gain) >= 0
+            and min(self.max_leaves, self.min_leaf_rows, self.patience) >= 1
+            and min(self.max_rounds, self.l2_penalty) >= 0
         ):
             raise ValueError(f"Boosting settings out of range: {self}.")
 
@@ -92,23 +85,24 @@ class BoostedModel:
 
     def transform(self, rows: DataFrame, output: str = "y_pred") -> DataFrame:
         """Add the predicted mean per unit of exposure, which is positive for any input."""
+        features, baseline, values = self.features, self.baseline, [tree.values for tree in self.trees]
+        tables = [leaf_table(tree, bin_offsets(features)) for tree in self.trees]
 
         def mean(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.baseline * np.exp(predict(self.trees, bin_matrix(self.features, columns))))
+            return pa.array(baseline * np.exp(predict(tables, values, bin_matrix(features, columns))))
 
-        return rows.withColumn(output, F.arrow_udf(mean, "double")(*[feature.value() for feature in self.features]))
+        return rows.withColumn(output, F.arrow_udf(mean, "double")(*[feature.value() for feature in features]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new JSON file."""
-        trees = [{"splits": tree.splits, "values": tree.values} for tree in self.trees]
-        write_json(spark, path, asdict(self) | {"trees": trees})
+        write_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         """Read what :meth:`save` wrote."""
         saved = read_json(spark, path)
         features = [BinnedFeature(**feature) for feature in saved["features"]]
-        trees = [Tree(len(features), **tree) for tree in saved["trees"]]
+        trees = [Tree(*tree) for tree in saved["trees"]]
         return cls(features, saved["baseline"], trees, [Progress(**progress) for progress in saved["history"]])
 
 
@@ -120,155 +114,148 @@ def fit_boosted_models(
     exposure: str | None = None,
     candidates: Sequence[BoostingSettings] = (BoostingSettings(),),
     held_out: DataFrame | None = None,
+    validation_key: str | None = None,
 ) -> list[BoostedModel]:
     """Fit one model per candidate, for ``observed`` with a mean of ``exposure`` times the prediction.
 
-    Rows outside the loss's range, or without a finite positive exposure, are left out. ``held_out``
-    rows only decide when to stop; each model is then returned as of its best round.
+    Rows outside the loss's range, or without a finite positive exposure, are left out. The inputs are read a
+    few times, so they should be stored. All rounds are run, unless held-out rows say when to stop:
+
+    * ``held_out`` rows do nothing else, and each model is returned as of its best round on them;
+    * otherwise, with ``validation_key``, a tenth of that column's values in ``train`` is held out. The model
+      keeps the rounds that it ran, and its overall level is then set on all of ``train``.
     """
-    examples = _examples(train, spec, loss, observed, exposure).withColumn("_is_train", F.lit(True))
+    validates = held_out is None and validation_key is not None
+    is_train = uniform(validation_key, 0, "early stopping") >= VALIDATION_FRACTION if validates else F.lit(True)
+    examples = _examples(train, spec, loss, observed, exposure, is_train)
     if held_out is not None:
-        monitored = _examples(held_out, spec, loss, observed, exposure).withColumn("_is_train", F.lit(False))
-        examples = examples.unionByName(monitored)
-    examples = materialize(examples)
+        examples = examples.unionByName(_examples(held_out, spec, loss, observed, exposure, F.lit(False)))
     n_train, n_held_out, rate = examples.selectExpr(
         "count_if(_is_train)",
         "count_if(NOT _is_train)",
         "sum(_observed) FILTER (WHERE _is_train) / sum(_exposure) FILTER (WHERE _is_train)",
     ).first()
+    if validates and n_held_out and not rate:
+        return fit_boosted_models(train, spec, loss, observed, exposure, candidates)
     # The last digits of a floating-point sum vary with the order of the rows, so they are dropped.
     baseline = max(float(f"{rate or 0:.11g}"), _SMALLEST_RATE)
-    features = fit_bins(examples.where("_is_train"), spec)
-    ordered = [feature.ordered for feature in features]
-    runs = [_Run(f"mean{i}", settings, loss, ordered, n_train, n_held_out) for i, settings in enumerate(candidates)]
-    slots = [run.state.slot for run in runs]
+    features = fit_bins(examples.where("_is_train"), spec, min(settings.min_leaf_rows for settings in candidates))
+    runs = [_Run(f"mean{i}", settings, loss, features, n_train, n_held_out) for i, settings in enumerate(candidates)]
+    slots = [run.slot for run in runs]
 
     def to_block(batch: pa.RecordBatch) -> Block:
-        observations, exposures, is_train = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
-        block = {"bins": bin_matrix(features, batch.columns[3:]), "observed": observations, "is_train": is_train}
+        observations, exposures, in_train = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
+        block = {"bins": bin_matrix(features, batch.columns[3:]), "observed": observations, "is_train": in_train}
         return block | dict.fromkeys(slots, exposures * baseline)
 
     if n_train:
-        rows = examples.select("_observed", "_exposure", "_is_train", *[feature.value() for feature in features])
-        _boost(RowBlocks.pack(rows, n_train + n_held_out, to_block), runs)
+        inputs = [feature.value().alias(feature.name) for feature in features]
+        rows = examples.select("_observed", "_exposure", "_is_train", *inputs)
+        with closing(RowBlocks(rows, n_train + n_held_out, to_block)) as blocks:
+            _boost(blocks, runs)
+    if validates:
+        return [BoostedModel(features, max(baseline * r.balance, _SMALLEST_RATE), r.trees, r.history) for r in runs]
     return [BoostedModel(features, baseline, run.best_trees(), run.history) for run in runs]
 
 
-def _examples(rows: DataFrame, spec: FeatureSpec, loss: Loss, observed: str, exposure: str | None) -> DataFrame:
+def _examples(
+    rows: DataFrame, spec: FeatureSpec, loss: Loss, observed: str, exposure: str | None, is_train: Column
+) -> DataFrame:
     weight = F.lit(1.0) if exposure is None else F.col(exposure).cast("double")
-    rows = rows.select(*spec.names, F.col(observed).cast("double").alias("_observed"), weight.alias("_exposure"))
+    rows = rows.select(*spec.names, F.col(observed).cast("double"), weight, is_train)
+    rows = rows.toDF(*spec.names, "_observed", "_exposure", "_is_train")
     in_range = F.expr("_observed >= 0" if loss.allows_zero else "_observed > 0")
     return rows.where(is_finite("_observed") & in_range & is_finite_positive("_exposure"))
 
 
 def _boost(blocks: RowBlocks, runs: list[_Run]) -> None:
     while active := [run for run in runs if not run.finished]:
-        states = [run.state for run in active]
-        if any(len(state.unapplied) >= _TREES_PER_CHECKPOINT for state in states):
-            blocks = _store_means(blocks, states)
-        for run, sums in zip(active, _scan(blocks, states)):
-            run.advance(sums)
-
+        if any(len(run.unapplied) >= _TREES_PER_CHECKPOINT for run in active):
+            # The current means are stored with the rows, so that a scan never has to evaluate many trees.
+            blocks.update(partial(_with_means, [run.pending() for run in active]))
+            for run in active:
+                run.unapplied = []
+        wanted, loss, n_bins = [run.grower.wanted() for run in active], active[0].loss, active[0].grower.offsets[-1]
+        sums = blocks.sum(partial(_statistics, loss, n_bins, [run.pending() for run in active], wanted))
+        for run, nodes in zip(active, wanted):
+            totals, own, sums = np.split(sums, [_N_TOTALS, _N_TOTALS + len(nodes) * n_bins * N_SUMS])
+            run.advance(totals, dict(zip(nodes, own.reshape(len(nodes), n_bins, N_SUMS))))
 
-def _scan(blocks: RowBlocks, states: list[_State]) -> list[np.ndarray]:
-    """One pass over the rows, which yields the statistics of every model in progress."""
-    sums = blocks.sum(lambda block: np.concatenate([state.statistics(block) for state in states]))
-    return np.split(sums, np.cumsum([state.n_statistics for state in states[:-1]], dtype=int))
 
+def _mean(block: Block, slot: str, tables: list[np.ndarray], values: list[list[float]]) -> np.ndarray:
+    return block[slot] * np.exp(predict(tables, values, block["bins"]))
 
-def _store_means(blocks: RowBlocks, states: list[_State]) -> RowBlocks:
-    """Store the current means with the rows, so that a scan never has to evaluate many trees."""
-    updated = blocks.map(lambda block: block | {state.slot: state.mean(block) for state in states})
-    for state in states:
-        state.unapplied.clear()
-    return updated
 
+def _with_means(models: list[tuple], block: Block) -> Block:
+    return block | {slot: _mean(block, slot, *trees) for slot, *trees in models}
 
-@dataclass
-class _State:
-    """What tasks need to know of a model in progress.
-
-    Each block stores the model's means under ``slot``. The ``unapplied`` trees were completed after
-    these were stored, and the ``growing`` trees each wait for their next level, the oldest first.
-    """
-
-    slot: str
-    loss: Loss
-    growing: list[Tree]
-    unapplied: list[Tree] = field(default_factory=list)
 
-    @property
-    def n_statistics(self) -> int:
-        return 2 + N_SUMS * sum(tree.reach.size * tree.n_leaves for tree in self.growing)
-
-    def mean(self, block: Block) -> np.ndarray:
-        return block[self.slot] * np.exp(predict(self.unapplied, block["bins"]))
-
-    def statistics(self, block: Block) -> np.ndarray:
-        """The training and the held-out deviance, then the histograms of the growing trees."""
-        observed, is_train, mean = block["observed"], block["is_train"], self.mean(block)
-        deviance = self.loss.deviance(observed, mean)
-        derivatives = self.loss.derivatives(observed[is_train], mean[is_train])
-        gradient, curvature = np.rint(np.divide(derivatives, _GRADIENT_UNIT)) * _GRADIENT_UNIT
-        sums = histograms(self.growing, block["bins"].compress(is_train, axis=1), gradient, curvature)
-        return np.concatenate([[deviance[is_train].sum(), deviance[~is_train].sum()], sums.ravel()])
+def _statistics(loss: Loss, n_bins: int, models: list[tuple], wanted: list[list[Node]], block: Block) -> np.ndarray:
+    observed, is_train, parts = block["observed"], block["is_train"], []
+    bins = block["bins"].compress(is_train, axis=1)
+    for model, nodes in zip(models, wanted):
+        mean = _mean(block, *model)
+        deviance = loss.deviance(observed, mean)
+        gradient, curvature = np.rint(np.divide(loss.derivatives(observed, mean), _GRADIENT_UNIT)) * _GRADIENT_UNIT
+        parts.append([deviance[is_train].sum(), deviance[~is_train].sum(), gradient.sum(), curvature.sum()])
+        parts.append(histograms(nodes, bins, n_bins, gradient[is_train], curvature[is_train]).ravel())
+    return np.concatenate(parts)
 
 
 class _Run:
-    """Turns the statistics of each scan into the next tree of one model, and decides when to stop."""
+    """Turns the sums of each scan into the trees of one model, and decides when to stop.
+
+    Each block stores the model's means under ``slot``; ``unapplied`` has the leaf tables of the trees that came
+    after. ``balance`` is the factor on the current means that fits training and held-out rows together best.
+    """
 
     def __init__(
-        self, slot: str, settings: BoostingSettings, loss: Loss, ordered: list[bool], n_train: int, n_held_out: int
+        self,
+        slot: str,
+        settings: BoostingSettings,
+        loss: Loss,
+        features: list[BinnedFeature],
+        n_train: int,
+        n_held_out: int,
     ):
-        self.settings, self.n_train, self.n_held_out, self.n_features = settings, n_train, n_held_out, len(ordered)
-        self.splitter = Splitter(ordered, settings.max_leaves, settings.min_leaf_rows, settings.l2_penalty)
-        self.state = _State(slot, loss, [Tree(self.n_features)])
+        self.slot, self.settings, self.loss, self.n_train, self.n_held_out = slot, settings, loss, n_train, n_held_out
+        offsets, ordered = bin_offsets(features), [feature.ordered for feature in features]
+        self.grower = TreeGrower(offsets, ordered, settings.max_leaves, settings.min_leaf_rows, settings.l2_penalty)
         self.trees: list[Tree] = []
+        self.unapplied: list[np.ndarray] = []
         self.history: list[Progress] = []
-        self.n_rounds = 0
+        self.balance = 1.0
         self.finished = False
 
-    def advance(self, sums: np.ndarray) -> None:
+    def pending(self) -> tuple[str, list[np.ndarray], list[list[float]]]:
+        """What tasks need in order to bring the stored means up to date."""
+        return self.slot, self.unapplied, [tree.values for tree in self.trees[len(self.trees) - len(self.unapplied) :]]
+
+    def advance(self, totals: np.ndarray, sums: dict[Node, np.ndarray]) -> None:
         if len(self.history) == len(self.trees):
-            held_out_deviance = float(sums[1]) / self.n_held_out if self.n_held_out else None
-            self.history.append(Progress(self.n_rounds, float(sums[0]) / self.n_train, held_out_deviance))
-            self.finished = self._should_stop()
-            if self.finished:
-                return
-        waiting, growing = sums[2:].reshape(-1, self.n_features, N_BINS, N_SUMS), self.state.growing
-        min_gain = max(self.settings.min_gain * self.history[-1].train_deviance, _GRADIENT_UNIT)
-        for tree in list(growing):
-            histogram, waiting = np.split(waiting, [tree.n_leaves])
-            leaf_sums = self.splitter.add_level(tree, histogram, min_gain)
-            if len(growing) == self.settings.max_depth:
-                self._complete(growing.pop(0), leaf_sums[:, 0], leaf_sums[:, 1])
-        growing.append(Tree(self.n_features))
+            self._record(*totals.tolist())
+        if not self.finished and (grown := self.grower.advance(sums)):
+            splits, leaf_sums = grown
+            self.trees.append(Tree(splits, self._leaf_values(leaf_sums[:, 0], leaf_sums[:, 1]).tolist()))
+            self.unapplied.append(leaf_table(self.trees[-1], self.grower.offsets))
 
     def best_trees(self) -> list[Tree]:
-        return self.trees[: self.history.index(self._best())] if self.history and self.n_held_out else self.trees
-
-    def _best(self) -> Progress:
-        return min(self.history, key=lambda progress: progress.held_out_deviance)
-
-    def _should_stop(self) -> bool:
-        if self.n_rounds >= self.settings.max_rounds:
-            return True
-        if self.n_held_out:
-            return self.n_rounds - self._best().round_no >= self.settings.patience
-        return bool(self.trees) and self.trees[-1].n_leaves == 1
-
-    def _complete(self, tree: Tree, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Give the tree the leaf values of all the rounds that it serves."""
-        rate, growth = self.settings.learning_rate, self.state.loss.growth
-        repeats = min(max(1, round(_ORDINARY_STEP / rate)), self.settings.max_rounds - self.n_rounds)
-        values = np.zeros_like(gradient)
-        for _ in range(repeats):
-            newton = -growth * gradient / np.maximum(curvature + self.settings.l2_penalty, _GRADIENT_UNIT)
-            # For an extreme leaf the Newton step overshoots; never go past the leaf's exact optimum.
-            step = np.minimum(rate * newton, np.log1p(np.maximum(newton, 0)))
-            change = curvature * np.expm1(step)
-            values, gradient, curvature = values + growth * step, gradient + growth * change, curvature + change
-        tree.values = values.tolist()
-        self.trees.append(tree)
-        self.state.unapplied.append(tree)
-        self.n_rounds += repeats
+        return self.trees[: self._best_round()]
+
+    def _best_round(self) -> int:
+        if not self.n_held_out or not self.history:
+            return len(self.trees)
+        return min(self.history, key=lambda progress: progress.held_out_deviance).round_no
+
+    def _record(self, train_deviance: float, held_out_deviance: float, gradient: float, curvature: float) -> None:
+        n_rounds, growth = len(self.trees), self.loss.growth
+        on_held_out = held_out_deviance / self.n_held_out if self.n_held_out else None
+        self.history.append(Progress(n_rounds, train_deviance / self.n_train, on_held_out))
+        self.balance = (1 - growth * gradient / curvature) ** growth if curvature else 1.0
+        self.finished = n_rounds >= min(self.settings.max_rounds, self._best_round() + self.settings.patience)
+
+    def _leaf_values(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        growth = self.loss.growth
+        newton = -growth * gradient / np.maximum(curvature + self.settings.l2_penalty, _GRADIENT_UNIT)
+        # For an extreme leaf the Newton step overshoots; never go past the leaf's exact optimum.
+        return growth * np.minimum(self.settings.learning_rate * newton, np.log1p(np.maximum(newton, 0)))

@@ -1,4 +1,4 @@
-"""Turning raw tabular features into the small integers that trees split on."""
+"""Turning raw tabular features into the integers that trees split on."""
 
 from __future__ import annotations
 
@@ -8,23 +8,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow.compute import index_in
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import finite_or_null
 from calibrant.models.encoding import FeatureSpec
-from calibrant.models.trees import N_BINS
-from calibrant.operators.selection import order_statistics
-from calibrant.session import concurrently
+from calibrant.operators.ordering import running_totals
 
-_VALUE_BINS = N_BINS - 1
+ORDERED_BINS = 255
 
 
 @dataclass(frozen=True)
 class BinnedFeature:
     """One input column. Its ``marks`` are upper bin edges if it is ``ordered``, or else its levels.
 
-    Bin 0 takes missing values, and levels too rare or too new to have a bin of their own.
+    Bin 0 takes missing values. An unordered feature has one more bin at the end, for all other levels.
     """
 
     name: str
@@ -32,55 +30,61 @@ class BinnedFeature:
     is_text: bool
     marks: list
 
+    @property
+    def n_bins(self) -> int:
+        """The number of bins."""
+        return 1 + len(self.marks) + (not self.ordered)
+
     def value(self) -> Column:
         """The column in the form that :meth:`bins` expects."""
-        return _value(self.name, self.is_text)
+        return F.col(self.name).cast("string") if self.is_text else finite_or_null(self.name).cast("double")
 
     def bins(self, values: pa.Array) -> np.ndarray:
         """The bin of each value."""
-        if not self.ordered:
-            return index_in(values, pa.array(self.marks, values.type)).fill_null(-1).to_numpy() + 1
-        present = values.fill_null("" if self.is_text else 0.0).to_numpy(zero_copy_only=False)
-        below = np.array(self.marks, present.dtype).searchsorted(present)
-        return np.minimum(below + 1, _VALUE_BINS) * values.is_valid().to_numpy(zero_copy_only=False)
-
+        if self.ordered:
+            present = values.fill_null("" if self.is_text else 0.0).to_numpy(zero_copy_only=False)
+            place = np.array(self.marks, present.dtype).searchsorted(present)
+        else:
+            place = index_in(values, pa.array(self.marks, values.type)).fill_null(len(self.marks)).to_numpy()
+        return np.minimum(place + 1, self.n_bins - 1) * values.is_valid().to_numpy(zero_copy_only=False)
 
-def fit_bins(rows: DataFrame, spec: FeatureSpec) -> list[BinnedFeature]:
-    """Cut numbers at exact quantiles, and text at its most frequent values."""
-    types = dict(rows.dtypes)
-    text = [name for name in spec.names if name in spec.unordered or types[name] == "string"]
-    numbers = [name for name in spec.names if name not in text]
-    levels, edges = concurrently(rows.sparkSession, [lambda: _top_levels(rows, text), lambda: _edges(rows, numbers)])
-    marks = {name: sorted({row.value for row in levels + edges if row.feature == name}) for name in spec.names}
-    return [BinnedFeature(name, name not in spec.unordered, name in text, marks[name]) for name in spec.names]
 
+def fit_bins(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int = 1) -> list[BinnedFeature]:
+    """Give each ordered value a bin, or cut them at exact quantiles if there are over ``ORDERED_BINS``.
 
-def bin_matrix(features: Sequence[BinnedFeature], columns: Sequence[pa.Array]) -> np.ndarray:
-    """The bins of a batch of rows, in shape (features, rows)."""
-    return np.array([feature.bins(column) for feature, column in zip(features, columns)], np.uint8)
-
-
-def _value(name: str, is_text: bool) -> Column:
-    return (F.col(name).cast("string") if is_text else finite_or_null(name).cast("double")).alias(name)
+    Every level gets a bin, however many there are, unless it has fewer than ``min_leaf_rows`` rows. No split
+    could set such a level apart, so leaving it out changes no tree.
+    """
+    types = dict(rows.dtypes)
+    features = [
+        BinnedFeature(name, name not in spec.unordered, name in spec.unordered or types[name] == "string", [])
+        for name in spec.names
+    ]
 
+    def entry(number: int, feature: BinnedFeature) -> Column:
+        kinds = {"text": F.lit(None).cast("string"), "number": F.lit(None).cast("double")}
+        kinds["text" if feature.is_text else "number"] = feature.value()
+        fields = {"feature": F.lit(number), "ordered": F.lit(feature.ordered), **kinds}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-def _top_levels(rows: DataFrame, names: list[str]) -> list[Row]:
-    if not names:
-        return []
-    values = rows.unpivot([], [_value(name, True) for name in names], "feature", "value").dropna()
-    # With a constant limit, Spark trims each partition to its own leaders before it shuffles them.
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "value"))
-    ranked = values.groupBy("feature", "value").count().withColumn("place", place)
-    return ranked.where(f"place <= {_VALUE_BINS}").collect()
+    values = rows.select(F.inline(F.array(*[entry(*numbered) for numbered in enumerate(features)])))
+    counts = values.dropna("all", subset=["text", "number"]).groupBy(values.columns).agg(F.count("*").alias("rows"))
+    totals = running_totals(counts.withColumn("values", F.lit(1)), ["text", "number"], ["rows", "values"], ["feature"])
+    after, before = (f"{ORDERED_BINS} * ({rank}) div total_rows" for rank in ("running_rows", "running_rows - rows"))
+    ends_a_quantile = f"{after} > {before}"
+    marks = totals.where(f"IF(ordered, total_values <= {ORDERED_BINS} OR {ends_a_quantile}, rows >= {min_leaf_rows})")
+    for number, text, value in sorted(marks.select("feature", "text", "number").collect()):
+        features[number].marks.append(value if text is None else text)
+    return features
 
 
-def _edges(rows: DataFrame, names: list[str]) -> list[Row]:
-    if not names:
-        return []
+def bin_offsets(features: Sequence[BinnedFeature]) -> np.ndarray:
+    """Where each feature's bins start when all are numbered in one sequence, followed by their total."""
+    return np.cumsum([0, *(feature.n_bins for feature in features)])
 
-    def quantile_ranks(features: DataFrame) -> DataFrame:
-        ranks = f"transform(sequence(1, {_VALUE_BINS - 1}), edge -> edge * n div {_VALUE_BINS} + 1)"
-        return features.withColumn("rank", F.expr(f"explode({ranks})"))
 
-    values = rows.unpivot([], [_value(name, False) for name in names], "feature", "value")
-    return order_statistics(values, ["value"], quantile_ranks, ["feature"]).table.dropna().collect()
+def bin_matrix(features: Sequence[BinnedFeature], columns: Sequence[pa.Array]) -> np.ndarray:
+    """The bins of a batch of rows in that sequence, in shape (features, rows)."""
+    offsets = bin_offsets(features)
+    bins = [offset + feature.bins(column) for offset, feature, column in zip(offsets, features, columns)]
+    return np.array(bins, np.min_scalar_type(-offsets[-1]))

@@ -1,17 +1,23 @@
-"""Rows packed into blocks of NumPy arrays, for fits that scan them many times."""
+"""Rows packed into blocks of NumPy arrays, for fits that scan them many times.
+
+This is the library's one use of an RDD: a fit makes hundreds of short scans, and planning a query for each
+would take longer than running it.
+"""
 
 from __future__ import annotations
 
+import gc
 import math
+import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from calibrant.session import materialize
+from calibrant.session import shared_folder
 
 Block = dict[str, np.ndarray]
 
@@ -19,49 +25,47 @@ FAN_IN = 32
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 
+_OBJECTS_OF_IMPORTS = 10_000
 
-@dataclass(frozen=True)
-class RowBlocks:
-    """A checkpointed table with one block per row, so that a scan pays no cost per original row."""
 
-    blocks: DataFrame
-    n_partitions: int
+class RowBlocks:
+    """Blocks that are cached for speed, and checkpointed so that they outlive any executor."""
 
-    @classmethod
-    def pack(cls, rows: DataFrame, n_rows: int, to_block: Callable[[pa.RecordBatch], Block]) -> RowBlocks:
+    def __init__(self, rows: DataFrame, n_rows: int, to_block: Callable[[pa.RecordBatch], Block]):
         """Spread the rows evenly over the cluster, and convert each Arrow batch with ``to_block``."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"packed": [pickle.dumps(to_block(batch))]}) for batch in batches)
+
+        shared_folder(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(2, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
-        packed = _emit(rows.repartition(n_partitions), lambda batches: map(to_block, batches))
-        return cls(materialize(packed), n_partitions)
+        packed = rows.repartition(n_partitions).mapInArrow(pack, "packed binary")
+        self._depth = math.ceil(math.log(n_partitions, FAN_IN))
+        self._blocks = _stored(packed.rdd.map(lambda row: pickle.loads(row.packed)))
 
-    def map(self, change: Callable[[Block], Block]) -> RowBlocks:
-        """Checkpoint a changed copy of every block."""
-        changed = _emit(self.blocks, lambda batches: map(change, _values(batches)))
-        return RowBlocks(materialize(changed), self.n_partitions)
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block by a changed copy."""
+        outdated, self._blocks = self._blocks, _stored(self._blocks.map(change))
+        outdated.unpersist()
 
     def sum(self, statistics: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """Add up an array of fixed size that is computed from every block.
-
-        Each task emits one array. These are merged in stages of ``FAN_IN``, so no process receives
-        many more than that, however many partitions there are.
-        """
-        partials = _emit(self.blocks, lambda batches: [sum(map(statistics, _values(batches)))])
-        n_partials = self.n_partitions
-        while n_partials > FAN_IN:
-            n_partials = math.ceil(n_partials / FAN_IN)
-            partials = _emit(partials.repartition(n_partials), lambda batches: [sum(_values(batches))])
-        return sum(pickle.loads(row.packed) for row in partials.collect())
-
+        """Add up an array of fixed size from every block, in stages so that no process receives over ``FAN_IN``."""
 
-def _emit(rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> DataFrame:
-    """Run ``produce`` on each partition, and hold every value that it yields in one binary cell."""
+        def in_partition(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+            # A worker collects garbage after every task. Walking its imported modules each time doubles a short scan.
+            if gc.get_freeze_count() < _OBJECTS_OF_IMPORTS:
+                gc.freeze()
+            return map(statistics, blocks)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"packed": [pickle.dumps(value)]}) for value in produce(batches))
+        return self._blocks.mapPartitions(in_partition).treeReduce(operator.add, self._depth)
 
-    return rows.mapInArrow(run, "packed binary")
+    def close(self) -> None:
+        """Free the cache."""
+        self._blocks.unpersist()
 
 
-def _values(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["packed"])
+def _stored(blocks: RDD) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks

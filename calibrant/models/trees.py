@@ -1,111 +1,197 @@
-"""Regression trees over binned features, grown a level at a time from summed gradients.
+"""Regression trees over binned features, grown best-first from summed gradients.
 
-Features are integers below ``N_BINS``, with 0 for a missing value, in an array of shape (features,
-rows). Tasks use the trees to route their rows; splits are chosen from the sums alone.
+The bins of all features are numbered in one sequence, in which feature ``f`` has those from ``offsets[f]``
+up to ``offsets[f + 1]`` and the first of them takes missing values. Rows are an array of such numbers, in
+shape (features, rows). Tasks use trees to route their rows; splits are chosen from the sums alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
-N_BINS = 64
 N_SUMS = 3
-MAX_LEAVES = 63
 # Routing a few trees at a time keeps the intermediate arrays within the processor's cache.
 _TREES_AT_ONCE = 4
+_LEAST_GAIN = 1e-7
 
 
-class Tree:
-    """A tree as the list of its ``splits``, and one of its ``values`` per leaf.
+class Split(NamedTuple):
+    """Moves the rows with a bin from ``first`` to ``last``: one level, or all above a threshold.
 
-    A split (leaf, feature, mask) moves those rows of a leaf whose bin is set in the mask to a new
-    leaf. For routing, ``reach`` holds the set of leaves that each bin of each feature allows, as bits.
-    A row's bins leave exactly one bit standing (after Lucchese et al., 2015).
+    ``missing`` is the feature's bin of missing values if these move too, else -1.
     """
 
-    def __init__(self, n_features: int, splits: Iterable[Sequence[int]] = (), values: Iterable[float] = ()):
-        self.reach = np.ones((n_features, N_BINS), np.int64)
-        self.splits: list[tuple[int, int, int]] = []
-        self.values = list(values)
-        for split in splits:
-            self.split(*split)
-
-    @property
-    def n_leaves(self) -> int:
-        """The number of leaves."""
-        return len(self.splits) + 1
-
-    def split(self, leaf: int, feature: int, mask: int) -> None:
-        """Add a split."""
-        old, new = 1 << leaf, 1 << self.n_leaves
-        self.reach |= np.where(self.reach & old, new, 0)
-        self.reach[feature] &= ~np.where(mask >> np.arange(N_BINS) & 1, old, new)
-        self.splits.append((leaf, feature, mask))
-
-
-def route(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    """Each row's leaf in each tree, in shape (rows, trees), with leaves numbered through all the trees."""
-    reach = np.stack([tree.reach for tree in trees], axis=-1)
-    allowed = reach[0].take(bins[0], axis=0)
-    for table, column in zip(reach[1:], bins[1:]):
-        allowed &= table.take(column, axis=0)
-    return np.bitwise_count(allowed - 1) + np.cumsum([0, *(tree.n_leaves for tree in trees[:-1])])
-
-
-def predict(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    """Each row's leaf values, summed over the trees."""
-    total = np.zeros(bins.shape[1])
-    for start in range(0, len(trees), _TREES_AT_ONCE):
-        some = trees[start : start + _TREES_AT_ONCE]
-        total += np.concatenate([tree.values for tree in some]).take(route(some, bins)).sum(axis=1)
-    return total
+    feature: int
+    first: int
+    last: int
+    missing: int
+
+
+class Tree(NamedTuple):
+    """Each of the ``splits``, a leaf followed by a :class:`Split`, moves rows from that leaf to a new one."""
+
+    splits: list[Sequence[int]]
+    values: list[float]
+
+
+# A node is the way to it from the root: each step is a split, and whether the node is on the side that moves.
+Node = tuple[tuple[tuple[int, ...], bool], ...]
 
 
-def histograms(trees: Sequence[Tree], bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """Gradient, curvature and row count, summed into shape (leaves of all trees, features, bins, sums)."""
-    first_cell, n_cells = route(trees, bins) * N_BINS, N_BINS * sum(tree.n_leaves for tree in trees)
-    measures = gradient.repeat(len(trees)), curvature.repeat(len(trees)), None
-    cells = ((first_cell + column[:, None]).ravel() for column in bins)
-    sums = [[np.bincount(cell, weights, n_cells) for weights in measures] for cell in cells]
-    return np.reshape(sums, (len(bins), N_SUMS, -1, N_BINS)).transpose(2, 0, 3, 1)
+def moves(bins: np.ndarray, first: int, last: int, missing: int) -> np.ndarray:
+    """Which of these bins of its feature a split moves."""
+    return (bins >= first) & (bins <= last) | (bins == missing)
 
 
-class Splitter:
-    """Chooses each leaf's split by its second-order gain (Chen and Guestrin, 2016).
+def leaf_table(tree: Tree, offsets: np.ndarray) -> np.ndarray:
+    """For each bin, the leaves that it allows, as bits. A row's bins leave one standing (Lucchese et al., 2015)."""
+    table = np.ones(offsets[-1], np.int64 if len(tree.values) < 64 else object)
+    for new, (old, feature, *moved) in enumerate(tree.splits, 1):
+        own = np.arange(offsets[feature], offsets[feature + 1])
+        is_moved = moves(own, *moved)
+        table |= (table >> old & 1) << new
+        table[own[is_moved]] &= ~(1 << old)
+        table[own[~is_moved]] &= ~(1 << new)
+    return table
 
-    An unordered feature sets one level apart from the others. An ordered one is cut at a threshold,
-    with missing values on whichever side fits better.
+
+def predict(tables: Sequence[np.ndarray], values: Sequence[list[float]], bins: np.ndarray) -> np.ndarray:
+    """Each row's leaf values summed over trees, which are given by their leaf tables and their values."""
+    total = np.zeros(bins.shape[1])
+    for start in range(0, len(tables), _TREES_AT_ONCE):
+        table = np.stack(tables[start : start + _TREES_AT_ONCE], axis=1)
+        allowed = table.take(bins[0], axis=0)
+        for column in bins[1:]:
+            allowed &= table.take(column, axis=0)
+        for leaves, own in zip(np.bitwise_count(allowed - 1).T, values[start : start + _TREES_AT_ONCE]):
+            total += np.take(own, leaves.astype(np.intp))
+    return total
+
+
+def histograms(
+    nodes: Sequence[Node], bins: np.ndarray, n_bins: int, gradient: np.ndarray, curvature: np.ndarray
+) -> np.ndarray:
+    """Gradient, curvature and row count, summed into shape (nodes, bins, sums)."""
+    members: dict[Node, np.ndarray] = {(): np.arange(bins.shape[1])}
+    for node in nodes:
+        for depth, ((feature, *moved), side) in enumerate(node, 1):
+            if node[:depth] not in members:
+                rows = members[node[: depth - 1]]
+                members[node[:depth]] = rows[moves(bins[feature].take(rows), *moved) == side]
+    rows = np.concatenate([members[node] for node in nodes])
+    first_cell = np.repeat(np.arange(len(nodes)) * n_bins, [len(members[node]) for node in nodes])
+    cells = (bins.take(rows, axis=1) + first_cell).ravel()
+    measures = np.tile(gradient[rows], len(bins)), np.tile(curvature[rows], len(bins)), None
+    sums = [np.bincount(cells, weights, len(nodes) * n_bins) for weights in measures]
+    return np.stack(sums, axis=1).reshape(len(nodes), n_bins, N_SUMS)
+
+
+class _Choice(NamedTuple):
+    gain: float
+    split: tuple[int, ...]
+    moves_fewer: bool
+
+
+@dataclass
+class TreeGrower:
+    """Grows one tree after another, always splitting the leaf with the largest gain (Chen and Guestrin, 2016).
+
+    An unordered feature sets one level apart from the others; its last bin holds the levels that are too rare
+    for that. An ordered one is cut at a threshold, with missing values on whichever side fits better.
+
+    Each scan of the rows brings the histograms of the :meth:`wanted` nodes. Of two siblings only the smaller
+    is summed, as the other is the rest of their parent. Where an earlier tree went on from a node, the same
+    way is requested in advance, which saves scans when it turns out to be the best again.
     """
 
-    def __init__(self, ordered: Sequence[bool], max_leaves: int, min_leaf_rows: int, l2_penalty: float):
-        self.max_leaves, self.min_leaf_rows, self.l2_penalty = max_leaves, min_leaf_rows, l2_penalty
-        self._ordered = np.array(ordered)[:, None, None]
-        memberships = self._moved_sums(np.eye(N_BINS)) > 0
-        self._masks = np.packbits(memberships, axis=-1, bitorder="little").view("<i8").ravel()
-
-    def add_level(self, tree: Tree, histogram: np.ndarray, min_gain: float) -> np.ndarray:
-        """Split the tree's leaves, the most useful first, and return the sums of the leaves it then has."""
-        whole = histogram[:, 0].sum(axis=1, keepdims=True)
-        moved = self._moved_sums(histogram).reshape(len(histogram), -1, N_SUMS)
-        kept = whole - moved
-        gains = self._score(kept) + self._score(moved) - self._score(whole)
-        gains[np.minimum(kept[..., 2], moved[..., 2]) < self.min_leaf_rows] = -np.inf
-        leaf_sums = list(whole[:, 0])
-        for leaf in np.argsort(-gains.max(axis=1), kind="stable")[: self.max_leaves - tree.n_leaves].tolist():
-            best = int(gains[leaf].argmax())
-            if gains[leaf, best] > min_gain:
-                tree.split(leaf, best // (2 * N_BINS), int(self._masks[best]))
-                leaf_sums[leaf] = kept[leaf, best]
-                leaf_sums.append(moved[leaf, best])
-        return np.array(leaf_sums)
-
-    def _moved_sums(self, histogram: np.ndarray) -> np.ndarray:
-        """What each candidate split would move: two per bin, leaving or taking the missing values."""
-        above = histogram.sum(axis=-2, keepdims=True) - histogram.cumsum(axis=-2)
-        thresholds = np.concatenate([above, above + histogram[..., :1, :]], axis=-2)
-        return np.where(self._ordered, thresholds, np.concatenate([histogram, histogram], axis=-2))
+    offsets: np.ndarray
+    ordered: Sequence[bool]
+    max_leaves: int
+    min_leaf_rows: int
+    l2_penalty: float
+    _missing: list[Node] = field(default_factory=lambda: [()])
+    _sums: dict[Node, np.ndarray] = field(default_factory=dict)
+    _choices: dict[Node, _Choice] = field(default_factory=dict)
+    _earlier: dict[frozenset, _Choice] = field(default_factory=dict)
+
+    def wanted(self) -> list[Node]:
+        """The nodes that the next scan should sum."""
+        nodes = list(self._missing)
+        unexplored = nodes + [(*node[:-1], (node[-1][0], not node[-1][1])) for node in nodes if node]
+        for node in unexplored:
+            if (choice := self._earlier.get(frozenset(node))) and len(nodes) < len(self._missing) + self.max_leaves:
+                smaller, larger = _children(node, choice)
+                nodes.append(smaller)
+                unexplored += [smaller, larger]
+        return nodes
+
+    def advance(self, sums: dict[Node, np.ndarray]) -> tuple[list[Sequence[int]], np.ndarray] | None:
+        """Take in a scan. Once the tree is certain, return its splits and its leaves' sums, and start the next."""
+        self._sums |= sums
+        leaves, splits, self._missing = [()], [], []
+        choices = [self._choose(())]
+        while len(leaves) < self.max_leaves:
+            leaf = max(range(len(leaves)), key=lambda number: choices[number].gain)
+            node, choice = leaves[leaf], choices[leaf]
+            if choice.gain <= _LEAST_GAIN:
+                break
+            smaller, larger = _children(node, choice)
+            if smaller in self._sums:
+                self._sums[larger] = self._sums[node] - self._sums[smaller]
+            elif len(leaves) + 1 < self.max_leaves:
+                self._missing.append(smaller)
+            kept, moved = (larger, smaller) if choice.moves_fewer else (smaller, larger)
+            leaves[leaf], choices[leaf] = kept, self._choose(kept)
+            leaves.append(moved)
+            choices.append(self._choose(moved))
+            splits.append((leaf, *choice.split))
+            self._earlier[frozenset(node)] = choice
+        if self._missing:
+            return None
+        leaf_sums = np.array([self._totals(leaf) for leaf in leaves])
+        self._missing, self._sums, self._choices = [()], {}, {}
+        return splits, leaf_sums
+
+    def _totals(self, node: Node) -> np.ndarray:
+        if not node:
+            return self._sums[node][: self.offsets[1]].sum(axis=0)
+        (feature, *moved), side = node[-1]
+        own = np.arange(self.offsets[feature], self.offsets[feature + 1])
+        return self._sums[node[:-1]][own[moves(own, *moved) == side]].sum(axis=0)
+
+    def _choose(self, node: Node) -> _Choice:
+        """The node's best split, the first on ties. A node that has not been summed yet offers none for now."""
+        if node not in self._sums:
+            return _Choice(0.0, (), False)
+        if node not in self._choices:
+            self._choices[node] = self._best_split(self._sums[node])
+        return self._choices[node]
+
+    def _best_split(self, histogram: np.ndarray) -> _Choice:
+        feature = np.repeat(np.arange(len(self.ordered)), np.diff(self.offsets))
+        missing, last, ordered = self.offsets[feature], self.offsets[feature + 1] - 1, np.take(self.ordered, feature)
+        running = histogram.cumsum(axis=0)
+        whole, above = running[last[0]], running[last] - running
+        level = histogram * (np.arange(len(histogram)) < last)[:, None]
+        # Two candidates per bin: without and with the missing values.
+        moved = np.where(ordered[:, None, None], np.stack([above, above + histogram[missing]], axis=1), level[:, None])
+        gains = self._score(whole - moved) + self._score(moved) - self._score(whole)
+        gains[np.minimum(whole[2] - moved[..., 2], moved[..., 2]) < self.min_leaf_rows] = -np.inf
+        at, with_missing = divmod(int(gains.argmax()), 2)
+        if ordered[at]:
+            split = Split(feature[at], at + 1, last[at], missing[at] if with_missing else -1)
+        else:
+            split = Split(feature[at], at, at, -1)
+        return _Choice(gains.max(), tuple(map(int, split)), bool(2 * moved[at, with_missing, 2] <= whole[2]))
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return sums[..., 0] ** 2 / np.maximum(sums[..., 1] + self.l2_penalty, 1e-9)
+
+
+def _children(node: Node, choice: _Choice) -> tuple[Node, Node]:
+    """The smaller and the larger child."""
+    return (*node, (choice.split, choice.moves_fewer)), (*node, (choice.split, not choice.moves_fewer))
