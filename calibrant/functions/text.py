@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,16 +15,18 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 _MICROSECOND_LENGTH = len("2000-01-01T00:00:00.000000")
 
 
-def _fold(text: pd.Series) -> pd.Series:
-    return text.str.lower().str.normalize("NFKD").str.encode("ascii", "ignore").str.decode("ascii")
+def _fold(texts: pa.Array) -> pa.Array:
+    decomposed = (text and unicodedata.normalize("NFKD", text.lower()) for text in texts.to_pylist())
+    return pa.array([text and text.encode("ascii", "ignore") for text in decomposed], pa.string())
 
 
 def fold_to_ascii(text: ColumnOrName) -> Column:
     """Lower-case, take accents and ligatures apart, and drop what is still not ASCII.
 
-    Spark has no Unicode normalisation, so this one step runs in Arrow batches.
+    Spark has no Unicode normalisation, so the texts that need it, and only these, go to Python in Arrow batches.
     """
-    return F.pandas_udf(_fold, "string")(text)
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), column(text))
+    return F.coalesce(F.arrow_udf(_fold, "string")(beyond_ascii), F.lower(text))
 
 
 def terms(folded_text: ColumnOrName) -> Column:

@@ -14,14 +14,17 @@ from pyspark.sql.types import StructType
 
 from calibrant.functions.arrays import constant_array
 from calibrant.functions.conformal import most_probable
-from calibrant.models.tfidf import Vocabulary
+from calibrant.models.tfidf import Vocabulary, tokenized
 from calibrant.operators.labels import LabelDictionary
+from calibrant.operators.splits import draw_parts
 from calibrant.session import concurrently, materialize
 from calibrant.sources.outputs import read_json, write_json
 
-# Spark cuts features at quantiles. A term's weight is zero in most documents, so further cuts would
-# all fall next to the first.
-_BINS_PER_TERM = 2
+MAX_FIT_ROWS = 50_000
+
+# Spark cuts a feature at its quantiles, which for a term that most documents lack all lie next to zero. So the
+# weights, which are at most 1, are rounded up to this many steps, and Spark can cut between any two of them.
+_WEIGHT_STEPS = 8
 # Spark's trees hold one integer per row and feature; this many make about 256 MB per partition.
 _CELLS_PER_PARTITION = 64_000_000
 # Every partition ships statistics for every tree node, which only a fair number of rows repays.
@@ -36,16 +39,17 @@ class ForestSettings:
     Attributes:
         n_features: How many terms to select.
         n_trees: The size of the forest.
-        min_split_rows: No node with fewer rows is split.
+        min_split_rows: No node with fewer rows is split. Spark has no such setting, so leaves are held
+            to at least half of it.
         min_leaf_rows: The fewest rows in a leaf.
-        max_depth: The most levels in a tree. Each level costs at least one scan of the training rows.
+        max_depth: The most levels in a tree; Spark allows up to 30.
     """
 
     n_features: int = 5000
     n_trees: int = 100
     min_split_rows: int = 2
     min_leaf_rows: int = 1
-    max_depth: int = 10
+    max_depth: int = 30
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,9 @@ class TextClassifier:
 class TrainingCorpus:
     """Labelled documents with their terms weighed and ranked once, ready for any number of forests.
 
-    ``max_features`` is the largest selection that a forest may ask for.
+    ``max_features`` is the largest selection that a forest may ask for. Vocabulary and term ranks are learned
+    from all documents. The trees are grown on ``rows``, a sample of at most ``max_fit_rows`` of them that is drawn
+    by key and ``seed`` and stratified by label, because Spark's forest holds an integer for every row and term.
     """
 
     def __init__(
@@ -104,8 +110,13 @@ class TrainingCorpus:
         labels: LabelDictionary,
         stop_words: DataFrame | None = None,
         max_features: int = ForestSettings.n_features,
+        max_fit_rows: int = MAX_FIT_ROWS,
+        seed: int = 0,
     ):
-        documents = materialize(labels.keep(train, label).select(key, text, "label_code"))
+        documents = sample = tokenized(labels.keep(train, label).select(key, text, "label_code"), key, text)
+        if documents.count() > max_fit_rows:
+            size = {"in": lambda _: F.lit(max_fit_rows)}
+            sample = draw_parts(documents, key, size, "out", seed, ["label_code"], output="_fit").where("_fit = 'in'")
         self.key, self.labels = key, labels
         self.vocabulary = Vocabulary.fit(documents, text, stop_words).select(
             documents, key, text, "label_code", max_features
@@ -113,9 +124,9 @@ class TrainingCorpus:
         self.rows, self.n_selected, self.class_sizes = concurrently(
             train.sparkSession,
             [
-                lambda: materialize(with_term_lists(documents, key, text, self.vocabulary).drop(text)),
+                lambda: materialize(with_term_lists(sample, key, text, self.vocabulary).drop(text)),
                 lambda: self.vocabulary.table.where("term_rank IS NOT NULL").count(),
-                lambda: dict(documents.groupBy("label_code").count().collect()),
+                lambda: dict(sample.groupBy("label_code").count().collect()),
             ],
         )
 
@@ -147,7 +158,8 @@ class TrainingCorpus:
             predictionCol="_winner",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
-            maxBins=_BINS_PER_TERM,
+            maxBins=_WEIGHT_STEPS + 1,
+            cacheNodeIds=True,
             # Both children must reach this size, so half of min_split_rows keeps smaller nodes whole.
             minInstancesPerNode=max(settings.min_leaf_rows, math.ceil(settings.min_split_rows / 2)),
             seed=seed,
@@ -164,16 +176,19 @@ def fit_text_classifier(
     seed: int,
     stop_words: DataFrame | None = None,
     settings: ForestSettings = ForestSettings(),
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> TextClassifier:
-    """Learn vocabulary, term selection and forest from ``train`` alone."""
-    return TrainingCorpus(train, key, text, label, labels, stop_words, settings.n_features).fit(settings, seed)
+    """Learn vocabulary, term selection and forest from ``train`` alone; see :class:`TrainingCorpus`."""
+    corpus = TrainingCorpus(train, key, text, label, labels, stop_words, settings.n_features, max_fit_rows, seed)
+    return corpus.fit(settings, seed)
 
 
 def with_term_lists(documents: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
     """Add ``_terms``, the positions and weights of a document's selected terms; null if no term is known."""
     entry = "IF(term_rank IS NULL, NULL, struct(int(term_rank - 1) AS position, raw_weight))"
     # Single precision hides the last-digit differences that the order of summation leaves in a length.
-    scaled = "struct(entry.position AS position, float(entry.raw_weight / _length) AS weight)"
+    steps = f"ceil({_WEIGHT_STEPS} * float(entry.raw_weight / _length))"
+    scaled = f"struct(entry.position AS position, float({steps} / {_WEIGHT_STEPS}) AS weight)"
     lists = (
         vocabulary.raw_weights(documents, key, text)
         .groupBy(key)

@@ -1,7 +1,8 @@
 """TF-IDF term weights, and the terms that say most about a label.
 
 The vocabulary grows with the corpus, so it is a table that documents are joined with, not a list held
-in one process. Documents need a unique ``key`` and non-null text.
+in one process. Documents need a unique ``key`` and non-null text. Where they are read more than once,
+pass them through :func:`tokenized` first.
 """
 
 from __future__ import annotations
@@ -10,17 +11,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calibrant.functions.text import fold_to_ascii, terms
 from calibrant.operators.joins import Lookup, lookup, total_bytes
-from calibrant.session import materialize
+from calibrant.operators.ordering import number_rows
+from calibrant.session import materialize, materialize_columns
+from calibrant.sources.tables import spread
 
-MAX_SELECTED_TERMS = 1_000_000
+MAX_SORTED_TERMS = 1_000_000
 COMMON_TERMS = 250_000
 
 
+def tokenized(documents: DataFrame, key: str, text: str, *partition_by: str) -> DataFrame:
+    """The documents stored with the array of their terms in place of ``text``, which serves wherever text does."""
+    if dict(documents.dtypes)[text] != "string":
+        return documents
+    return materialize_columns(spread(documents, key).withColumn(text, _terms(documents, text)), *partition_by)
+
+
+def _terms(documents: DataFrame, text: str) -> Column:
+    return terms(fold_to_ascii(text)) if dict(documents.dtypes)[text] == "string" else F.col(text)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The learned ``term``, ``doc_freq`` and ``idf``, and after :meth:`select` also ``chi2`` and ``term_rank``."""
@@ -31,7 +45,7 @@ class Vocabulary:
     def fit(cls, documents: DataFrame, text: str, stop_words: DataFrame | None = None) -> Vocabulary:
         """Count the documents that hold each term, leaving out the one-column table of ``stop_words``."""
         # Every document is given the empty term, so the same scan also counts the documents.
-        held = F.array_append(F.array_distinct(terms(fold_to_ascii(text))), "")
+        held = F.array_append(F.array_distinct(_terms(documents, text)), "")
         frequencies = documents.select(F.explode(held).alias("term")).groupBy("term").count().toDF("term", "doc_freq")
         if stop_words is not None:
             frequencies = frequencies.join(stop_words.toDF("term").where("term != ''"), "term", "left_anti")
@@ -54,8 +68,8 @@ class Vocabulary:
         # Moving the text once spares the counting and the norm a shuffle of single terms. Its width is
         # fixed, because Spark would merge partitions that look small before their text is exploded.
         width = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        folded = documents.select(key, *carry, fold_to_ascii(text).alias("_text")).repartition(width, key)
-        occurrences = folded.select(key, *carry, F.explode(terms("_text")).alias("term"))
+        moved = documents.select(key, *carry, text).repartition(width, key)
+        occurrences = moved.select(key, *carry, F.explode(_terms(documents, text)).alias("term"))
         counts = occurrences.groupBy(key, *carry, "term").agg(F.count("*").alias("term_count"))
         return self._with_entries(counts).withColumn("raw_weight", F.expr("term_count * idf"))
 
@@ -72,8 +86,8 @@ class Vocabulary:
 
     def top_terms(self, documents: DataFrame, key: str, text: str, label: str, n_terms: int) -> DataFrame:
         """``term, doc_freq, chi2, term_rank`` of the terms whose weight is spread least like the labels."""
-        if not 0 < n_terms <= MAX_SELECTED_TERMS:
-            raise ValueError(f"Between 1 and {MAX_SELECTED_TERMS:,} terms can be selected, not {n_terms}.")
+        if n_terms < 1:
+            raise ValueError(f"At least one term must be selected, not {n_terms}.")
         weights = self.weigh(documents, key, text, [label])
         observed = weights.groupBy("term", "doc_freq", label).agg(F.sum("weight").alias("_observed"))
         class_sizes = materialize(documents.groupBy(label).agg(F.count("*").alias("_class_size")))
@@ -88,6 +102,9 @@ class Vocabulary:
         scores = cells.groupBy("term", "doc_freq").agg(F.expr(f"{present} + {absent} AS chi2"))
         # Rounding keeps terms with equal scores in a fixed order, whatever order their sums were taken in.
         order = [F.round("chi2", 8).desc(), F.col("term")]
+        if n_terms > MAX_SORTED_TERMS:
+            leading = number_rows(materialize(scores), order).where(F.col("row_index") < n_terms)
+            return leading.select(*scores.columns, F.expr("row_index + 1 AS term_rank"))
         rank = F.row_number().over(Window.orderBy(*order)).cast("long")
         return scores.orderBy(*order).limit(n_terms).withColumn("term_rank", rank)
 

@@ -73,7 +73,11 @@ def labelled_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, Lab
 
 def split_articles(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """Add a ``split_name`` of train, test, calib, valid or rest, stratified by category."""
-    documents = materialize_columns(documents)
+    return divide_articles(materialize_columns(documents), seed)
+
+
+def divide_articles(documents: DataFrame, seed: int = SEED) -> DataFrame:
+    """:func:`split_articles` for documents that are stored already."""
     n_documents = documents.count()
     if not n_documents:
         return documents.withColumn("split_name", F.lit("rest"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calibrant.models.tfidf import Vocabulary
+from calibrant.models.tfidf import Vocabulary, tokenized
 from calibrant.plans.news.corpus import DOCUMENT, labelled_documents, read_documents
 from calibrant.sources.tables import read_table
 
@@ -13,20 +13,20 @@ N_TERMS = 5000
 
 def article_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Every article's terms with their TF-IDF weights, normalised to unit length per article."""
-    documents = read_documents(spark, folder)
+    documents = tokenized(read_documents(spark, folder).drop("category"), *DOCUMENT)
     weights = _vocabulary(documents, folder).weigh(documents, *DOCUMENT)
     return weights.select("article_id", "term", "term_count", "doc_freq", "weight")
 
 
 def chi2_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The 5,000 terms most associated with the ten largest categories."""
-    documents, _ = labelled_documents(spark, folder)
+    documents = tokenized(labelled_documents(spark, folder)[0], *DOCUMENT)
     return _vocabulary(documents, folder).top_terms(documents, *DOCUMENT, "category", N_TERMS)
 
 
 def unlabelled_article_features(spark: SparkSession, folder: str) -> DataFrame:
     """The selected terms of articles without a category, weighed by what was learned from labelled ones."""
-    documents, _ = labelled_documents(spark, folder)
+    documents = tokenized(labelled_documents(spark, folder)[0], *DOCUMENT)
     vocabulary = _vocabulary(documents, folder).select(documents, *DOCUMENT, "category", N_TERMS)
     weights = vocabulary.weigh(read_documents(spark, folder).where("category IS NULL"), *DOCUMENT)
     return weights.where("term_rank IS NOT NULL").select("article_id", "term", "weight")
