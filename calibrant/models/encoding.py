@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibrant.functions.arrays import constant_array
 from calibrant.functions.numeric import finite_or_null
-from calibrant.operators.joins import Lookup
+from calibrant.operators.joins import Lookup, total_bytes
 from calibrant.operators.ordering import number_rows
-from calibrant.session import concurrently
+from calibrant.session import concurrently, materialize, small_table
 from calibrant.sources.outputs import read_json, write_json
 
-MAX_INDICATORS = 100_000
-
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -35,45 +33,45 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class OneHotEncoding:
-    """One indicator per level. Each column's ``levels`` are in code point order, with null last if seen."""
+    """One indicator per level, in code point order within each column, with null last if it was seen.
+
+    ``levels`` is the table ``column, level, place``, and ``sizes`` has each column's number of levels.
+    """
 
-    levels: dict[str, list[str | None]]
+    levels: Lookup
+    sizes: dict[str, int]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OneHotEncoding:
-        """Learn the levels. Every encoded row has an entry for each, so too many of them are refused."""
-        if not columns:
-            return cls({})
-        values = rows.unpivot([], [F.col(name).cast("string") for name in columns], "name", "level")
-        found = values.distinct().take(MAX_INDICATORS + 1)
-        if len(found) > MAX_INDICATORS:
-            raise ValueError(f"{list(columns)} have over {MAX_INDICATORS:,} levels; use OrdinalEncoding for them.")
-        found.sort(key=lambda row: (row.level is None, row.level))
-        return cls({name: [row.level for row in found if row.name == name] for name in columns})
-
-    @property
-    def positions(self) -> list[tuple[str, str | None]]:
-        """The column and level of each indicator."""
-        return [(name, level) for name, levels in self.levels.items() for level in levels]
-
-    def indicators(self, element_type: str = "int") -> Column:
-        """The 0/1 array of a row; a column whose level was not seen has only zeros."""
-        blocks = [constant_array([], element_type)]
-        for name, levels in self.levels.items():
-            # Each block is a window onto one constant strip, placed so that its 1 falls on the level.
-            strip = constant_array([0] * len(levels) + [1] + [0] * len(levels), element_type)
-            blocks.append(F.slice(strip, len(levels) + 2 - self._place(name), len(levels)))
-        return F.concat(*blocks)
-
-    def unseen(self) -> list[Column]:
-        """For each column, whether the row's level is new."""
-        return [self._place(name) == 0 for name in self.levels]
-
-    def _place(self, name: str) -> Column:
-        """The 1-based place of the row's level, or 0 if it is new."""
-        levels, value = self.levels[name], F.col(name).cast("string")
-        of_null = F.lit(len(levels) if None in levels else 0)
-        return F.coalesce(F.array_position(constant_array(levels, "string"), value), of_null).cast("int")
+        """Number the levels. Their table stays distributed, so there may be any number of them."""
+        pairs = F.array(*[F.struct(F.lit(name), F.col(name).cast("string").alias("level")) for name in columns])
+        values = rows.select(F.inline(pairs.cast("array<struct<column: string, level: string>>"))).distinct()
+        numbered = number_rows(values, [F.col("level").asc_nulls_last()], ["column"])
+        levels = materialize(numbered.select("column", "level", F.col("row_index").cast("int").alias("place")))
+        found = levels.groupBy("column").agg(F.count("*").alias("size"), total_bytes(levels).alias("bytes")).collect()
+        sizes = dict.fromkeys(columns, 0) | {row["column"]: row["size"] for row in found}
+        return cls(Lookup(levels, sum(row["bytes"] for row in found)), sizes)
+
+    def positions(self) -> DataFrame:
+        """The ``position``, ``column`` and ``level`` of each indicator."""
+        starts = zip(self.sizes, accumulate(self.sizes.values(), initial=0))
+        start = F.coalesce(*[F.when(F.col("column") == name, first) for name, first in starts], F.lit(0))
+        return self.levels.table.select((start + F.col("place")).alias("position"), "column", "level")
+
+    def transform(self, rows: DataFrame, output: str = "indicators") -> DataFrame:
+        """Add each row's 0/1 array. A column whose level was not seen has only zeros."""
+        blocks, places = ["CAST(array() AS array<int>)"], [f"_place{i}" for i in range(len(self.sizes))]
+        for place, (name, size) in zip(places, self.sizes.items()):
+            own = self.levels.table.where(F.col("column") == name).select("level", "place").toDF("_level", place)
+            rows = rows.withColumn("_level", F.col(name).cast("string"))
+            rows = Lookup(own, self.levels.size_bytes).attach(rows, ["_level"], "left")
+            marked = f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {size - 1} - {place}))"
+            blocks.append(f"coalesce({marked}, array_repeat(0, {size}))")
+        return rows.withColumn(output, F.concat(*map(F.expr, blocks))).drop("_level", *places)
+
+    def unseen(self, indicators: str = "indicators") -> Column:
+        """After :meth:`transform`: whether any of the row's levels is new."""
+        return F.array_size(F.array_remove(indicators, 0)) < len(self.sizes)
 
 
 @dataclass(frozen=True)
@@ -152,35 +150,43 @@ class TabularEncoding:
         ]
         return cls(*concurrently(rows.sparkSession, parts))
 
+    def positions(self) -> DataFrame:
+        """The ``position`` and ``name`` of each entry of the array."""
+        indicator = F.expr("concat(`column`, coalesce(concat('=', level), ' is null')) AS name")
+        names = enumerate([*self.standardization.means, *self.ordinal.dictionaries], sum(self.one_hot.sizes.values()))
+        others = small_table(self.one_hot.levels.table.sparkSession, names, "position int, name string")
+        return self.one_hot.positions().select("position", indicator).union(others)
+
     @property
     def feature_names(self) -> list[str]:
-        """The name of each position in the array."""
-        positions = self.one_hot.positions
-        indicators = [f"{name} is null" if level is None else f"{name}={level}" for name, level in positions]
-        return [*indicators, *self.standardization.means, *self.ordinal.dictionaries]
+        """The names of :meth:`positions` as a list, which is as long as one encoded row."""
+        return [name for _, name in sorted(self.positions().collect())]
 
     def transform(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """Add ``features`` and ``has_unseen``. With ``strict``, a row with a new level fails the job."""
         codes = [f"{name}_code" for name in self.ordinal.dictionaries]
         values = F.array(*map(self.standardization.scaled, self.standardization.means), *codes)
-        features = F.concat(self.one_hot.indicators().cast("array<double>"), values.cast("array<double>"))
-        has_unseen = F.array_contains(F.array(F.lit(False), *self.one_hot.unseen(), *self.ordinal.unseen()), True)
+        features = F.concat(F.col("_indicators").cast("array<double>"), values.cast("array<double>"))
+        has_unseen = F.array_contains(F.array(self.one_hot.unseen("_indicators"), *self.ordinal.unseen()), True)
         if strict:
-            levels = F.to_json(F.struct(*self.one_hot.levels, *self.ordinal.dictionaries))
+            levels = F.to_json(F.struct(*self.one_hot.sizes, *self.ordinal.dictionaries))
             refusal = F.raise_error(F.concat(F.lit("A level was not seen in fitting: "), levels))
             features = F.when(has_unseen, refusal).otherwise(features)
-        return self.ordinal.transform(rows).withColumns({"features": features, "has_unseen": has_unseen}).drop(*codes)
+        encoded = self.one_hot.transform(self.ordinal.transform(rows), "_indicators")
+        return encoded.withColumns({"features": features, "has_unseen": has_unseen}).drop("_indicators", *codes)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoding to a new folder."""
+        self.one_hot.levels.table.write.parquet(f"{folder}/levels")
         for i, dictionary in enumerate(self.ordinal.dictionaries.values()):
             dictionary.table.write.parquet(f"{folder}/ordinal-{i}")
-        parts = {"levels": self.one_hot.levels, "moments": vars(self.standardization)}
+        parts = {"sizes": self.one_hot.sizes, "moments": vars(self.standardization)}
         write_json(spark, f"{folder}/encoding.json", parts | {"ordinal": list(self.ordinal.dictionaries)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TabularEncoding:
         """Read what :meth:`save` wrote."""
         saved = read_json(spark, f"{folder}/encoding.json")
+        one_hot = OneHotEncoding(Lookup(spark.read.parquet(f"{folder}/levels")), saved["sizes"])
         ranks = {name: Lookup(spark.read.parquet(f"{folder}/ordinal-{i}")) for i, name in enumerate(saved["ordinal"])}
-        return cls(OneHotEncoding(saved["levels"]), Standardization(**saved["moments"]), OrdinalEncoding(ranks))
+        return cls(one_hot, Standardization(**saved["moments"]), OrdinalEncoding(ranks))

@@ -29,6 +29,9 @@ _CELL = """
          ELSE int(signum(_v0) * (least(rint(16 * log2(abs(double(_v0)))), 20000) + 20000))
     END"""
 
+# Hashes are spread evenly over the 64-bit integers, so their top ten bits make 1,024 equally full cells.
+_HASH_CELL = "int(shiftright(_v0, 54))"
+
 # Walks a group's ordered cells up to the one that holds `rank`.
 _WALK = """
     aggregate(_cells._size, named_struct('seen', _before, 'before', _before, 'position', 0),
@@ -45,6 +48,7 @@ def order_statistics(
     ranks: Callable[[DataFrame], DataFrame],
     by: Sequence[str] = (),
     pools: DataFrame | None = None,
+    hashed: bool = False,
 ) -> Lookup:
     """Find the values that stand at given ranks of each group.
 
@@ -59,13 +63,14 @@ def order_statistics(
         pools: For groups that overlap. Each row names a part of ``rows``, by the columns that the
             two share, and a group that this part belongs to, by the ``by`` columns. Parts are counted
             once, however many groups they serve.
+        hashed: Whether the first ``order`` column is a 64-bit hash, for which finer cells are known.
 
     Returns:
         The rows that ``ranks`` made, with the ``order`` columns of the row at each rank. These are
         null where the rank lies outside ``1..n``. The table's size is known, but its last scan is
         yet to run.
     """
-    search = _CellSearch(rows, order, by, pools)
+    search = _CellSearch(rows, order, by, pools, _HASH_CELL if hashed else _CELL)
     cells = search.locate(ranks(search.histograms()))
     while True:
         cells = materialize(cells)
@@ -83,14 +88,14 @@ class _CellSearch:
     rows ``_before`` them. ``_cell`` is its number in the grid of the first scan.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str], pools: DataFrame | None):
+    def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str], pools: DataFrame | None, grid: str):
         self.order, self.by, self.pools = list(order), list(by), pools
         self.part = self.by if pools is None else [name for name in pools.columns if name in rows.columns]
         self.axes = range(len(self.order))
         self.values = [f"_v{i}" for i in self.axes]
         self.bounds = [f"_{side}{i}" for i in self.axes for side in ("lo", "hi")]
         self.rows = rows.select(*self.part, *self.order).toDF(*self.part, *self.values)
-        self.rows = self.rows.withColumn("_cell", F.expr(_CELL))
+        self.rows = self.rows.withColumn("_cell", F.expr(grid))
         divisible = " OR ".join(f"double(_lo{i}) < double(_hi{i})" for i in self.axes)
         self.crowded = F.expr(f"coalesce(_size > {MAX_CELL_ROWS} AND ({divisible}), false)")
 

@@ -53,7 +53,8 @@ def draw_parts(
         tickets = [f"max(IF(_part = {i}, _ticket, NULL)) AS {cut}" for i, cut in enumerate(cuts)]
         return found.groupBy(*strata).agg(*map(F.expr, tickets))
 
-    last_tickets = order_statistics(shuffled, ["_ticket"], last_rank_of_each_part, strata).condense(one_row_per_stratum)
+    at_cuts = order_statistics(shuffled, ["_ticket"], last_rank_of_each_part, strata, hashed=True)
+    last_tickets = at_cuts.condense(one_row_per_stratum)
     choices = [F.when(F.expr(f"_ticket <= {cut}"), name) for cut, name in zip(cuts, sizes)]
     assigned = last_tickets.attach(shuffled, strata).withColumn(output, F.coalesce(*choices, F.lit(rest)))
     return assigned.drop("_ticket", *cuts)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import label_score, threshold_rank
 from calibrant.functions.numeric import ColumnOrName
-from calibrant.operators.calibration import LARGEST_LABEL_SCORE
+from calibrant.operators.calibration import LARGEST_LABEL_SCORE, calibrate
 from calibrant.operators.ordering import batch_number, number_rows, running_totals
 
-MAX_BATCH_ROWS = 1_000_000
+MAX_SORTED_ROWS = 1_000_000
 
 
 def batch_thresholds(
@@ -26,10 +26,9 @@ def batch_thresholds(
 ) -> DataFrame:
     """Cut each group, in ``order``, into disjoint batches of each size, and calibrate on every batch.
 
-    Returns ``calib_size, batch_no, qhat``. An incomplete last batch is left out.
+    Returns ``calib_size, batch_no, qhat``. An incomplete last batch is left out. Batches are sorted whole,
+    unless they are too large for that and need exact selection.
     """
-    if max(sizes) > MAX_BATCH_ROWS:
-        raise ValueError(f"Batches are sorted whole; calibrate more than {MAX_BATCH_ROWS:,} rows as groups instead.")
     scores = calib.select(*by, order, label_score(probs, label)).toDF(*by, "_order", "_score")
     memberships = [
         F.struct(
@@ -39,14 +38,12 @@ def batch_thresholds(
         )
         for size in sizes
     ]
-    return (
-        number_rows(scores, ["_order"], by)
-        .select(*by, "_score", F.inline(F.array(*memberships)))
-        .where("batch_no IS NOT NULL")
-        .groupBy(*by, "calib_size", "batch_no", "_k")
-        .agg(F.expr(f"coalesce(get(sort_array(collect_list(_score)), _k - 1), {LARGEST_LABEL_SCORE}d) AS qhat"))
-        .drop("_k")
-    )
+    numbered = number_rows(scores, ["_order"], by).select(*by, "_score", F.inline(F.array(*memberships)))
+    batched, batch = numbered.where("batch_no IS NOT NULL"), [*by, "calib_size", "batch_no"]
+    if max(sizes) > MAX_SORTED_ROWS:
+        return calibrate(batched, "_score", alpha, batch, LARGEST_LABEL_SCORE).table.select(*batch, "qhat")
+    qhat = F.expr(f"coalesce(get(sort_array(collect_list(_score)), _k - 1), {LARGEST_LABEL_SCORE}d) AS qhat")
+    return batched.groupBy(*batch, "_k").agg(qhat).drop("_k")
 
 
 def judge_thresholds(

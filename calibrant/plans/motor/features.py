@@ -19,8 +19,7 @@ RATING_FEATURES = FeatureSpec(
 def policy_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's brand, fuel and region as one indicator per level."""
     policies = read_table(spark, folder, "motor_policies")
-    encoding = OneHotEncoding.fit(policies, RATING_FEATURES.unordered)
-    return policies.select("policy_id", encoding.indicators().alias("indicators"))
+    return OneHotEncoding.fit(policies, RATING_FEATURES.unordered).transform(policies).select("policy_id", "indicators")
 
 
 def policy_standardized(spark: SparkSession, folder: str) -> DataFrame:
