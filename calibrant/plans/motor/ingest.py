@@ -13,8 +13,8 @@ from calibrant.operators import claims as claim_ops
 from calibrant.operators.joins import lookup
 from calibrant.operators.keys import repeated_keys
 from calibrant.session import concurrently, materialize, scratch_folder
-from calibrant.sources.csv import CsvLayout, scan_csv
-from calibrant.sources.landing import land_lines
+from calibrant.sources.csv import CsvLayout, scan_csv, stored_csv
+from calibrant.sources.landing import land_lines, with_archive_numbers
 from calibrant.sources.outputs import claim_folder, stored_json, stored_table
 from calibrant.sources.tables import read_table
 
@@ -50,8 +50,8 @@ class PolicyBook:
     Attributes:
         policies: The well-formed policies whose id stands on a single line.
         claims: The well-formed claims of these policies; ``claim_id`` is the line number.
-        set_aside: All other lines by ``source`` and ``line_no``, with the ``reason``: ``malformed``,
-            ``repeated_id`` or ``unknown_policy``. Line numbers do not count headers.
+        set_aside: All other lines by ``source`` and ``line_no``, with their ``raw_line`` and the
+            ``reason``: ``malformed``, ``repeated_id`` or ``unknown_policy``.
         findings: How much was set aside for each reason, and how many declared counts were wrong.
     """
 
@@ -63,7 +63,7 @@ class PolicyBook:
 
 def policy_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the policy CSV file with its declared types, telling good lines from malformed ones."""
-    return scan_csv(spark, _land_policies(spark, folder, scratch_folder(spark, "motor-files")), POLICY_CSV)
+    return scan_csv(spark, land_policy_file(spark, folder, scratch_folder(spark, "motor-files")), POLICY_CSV)
 
 
 def claim_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,14 +84,22 @@ def motor_csv_load(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def motor_set_aside_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every raw policy or claim line that the load does not use, with the reason, for repair at the source."""
+    """Every raw policy or claim line that the load does not use, with the reason, for repair at the source.
+
+    ``line_no`` and ``raw_line`` are those of the line in the table ``policy_lines`` or ``claim_lines``.
+    """
     output = output or scratch_folder(spark, "motor-load")
-    return load_policy_book(spark, land_motor_files(spark, folder, f"{output}/input"), output).set_aside
+    unused = load_policy_book(spark, land_motor_files(spark, folder, f"{output}/input"), output).set_aside
+    policies, claims = (
+        with_archive_numbers(unused.where(F.col("source") == file), read_table(spark, folder, table))
+        for file, table in ((POLICY_FILE, "policy_lines"), (CLAIM_FILE, "claim_lines"))
+    )
+    return policies.union(claims)
 
 
 def land_motor_files(spark: SparkSession, folder: str, target: str) -> str:
     """Restore both CSV exports from their archived lines into ``target``, unless they are there already."""
-    concurrently(spark, [lambda: _land_policies(spark, folder, target), lambda: _land_claims(spark, folder, target)])
+    concurrently(spark, [lambda: land_policy_file(spark, folder, target), lambda: _land_claims(spark, folder, target)])
     return target
 
 
@@ -113,7 +121,7 @@ def load_policy_book(spark: SparkSession, source: str, output: str, strict: bool
     claim_folder(spark, output, {"source": source})
 
     def parsed(table: str, file: str, layout: CsvLayout) -> DataFrame:
-        return stored_table(spark, f"{output}/{table}", lambda: scan_csv(spark, f"{source}/{file}", layout, True))
+        return stored_csv(spark, f"{source}/{file}", layout, f"{output}/{table}")
 
     scans = [("policy_lines", POLICY_FILE, POLICY_CSV), ("claim_lines", CLAIM_FILE, CLAIM_CSV)]
     policy_lines, claim_lines = concurrently(spark, [partial(parsed, *scan) for scan in scans])
@@ -131,6 +139,23 @@ def load_policy_book(spark: SparkSession, source: str, output: str, strict: bool
     return PolicyBook(policies, claims, set_aside, findings)
 
 
+def load_new_policies(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """The policies of a CSV export that can be priced: well-formed, on a single line, and with a positive exposure.
+
+    All other lines go to the table ``set_aside`` in ``output``, with their ``line_no``, ``reason`` and ``raw_line``.
+    """
+    claim_folder(spark, output, {"source": path})
+    lines = stored_csv(spark, path, POLICY_CSV, f"{output}/policy_lines")
+    repeated = materialize(repeated_keys(lines.where("line_status = 'ok'").select("policy_id"), "policy_id"))
+    reason = """CASE WHEN line_status != 'ok' THEN 'malformed'
+                     WHEN n_rows > 1 THEN 'repeated_id'
+                     WHEN exposure IS NULL OR exposure <= 0 THEN 'no_exposure' END"""
+    judged = lookup(lines, repeated, ["policy_id"], "left").withColumn("reason", F.expr(reason))
+    unused = judged.where("reason IS NOT NULL").select("line_no", "reason", "policy_id", "raw_line")
+    log.info("Set aside %d line(s) of %s", stored_table(spark, f"{output}/set_aside", lambda: unused).count(), path)
+    return judged.where("reason IS NULL").select(POLICY_CSV.names)
+
+
 def _unusable_lines(policy_lines: DataFrame, claim_lines: DataFrame) -> DataFrame:
     def lines_per_id(lines: DataFrame, as_policy: int) -> DataFrame:
         return lines.where("line_status = 'ok'").select("policy_id", F.lit(as_policy).alias("as_policy"))
@@ -167,9 +192,10 @@ def _findings(policies: DataFrame, claims: DataFrame, set_aside: DataFrame) -> d
     return counts.withColumn("corrected_counts", corrected).first().asDict()
 
 
-def _land_policies(spark: SparkSession, folder: str, target: str) -> str:
-    return land_lines(read_table(spark, folder, "policy_lines"), f"{target}/{POLICY_FILE}", POLICY_CSV.header)
+def land_policy_file(spark: SparkSession, folder: str, target: str) -> str:
+    """Restore the policy export alone into ``target``, and return its path."""
+    return land_lines(read_table(spark, folder, "policy_lines"), f"{target}/{POLICY_FILE}")
 
 
 def _land_claims(spark: SparkSession, folder: str, target: str) -> str:
-    return land_lines(read_table(spark, folder, "claim_lines"), f"{target}/{CLAIM_FILE}", CLAIM_CSV.header)
+    return land_lines(read_table(spark, folder, "claim_lines"), f"{target}/{CLAIM_FILE}")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite
-from calibrant.sources.text_files import opening_lines, read_lines
+from calibrant.sources.landing import is_in_pieces
+from calibrant.sources.outputs import stored_table
+from calibrant.sources.text_files import first_line, opening_lines, placed_lines, read_lines, with_line_numbers
 
 # What a field of each type may look like. Spark's own conversion would also let through padded
 # numbers, "NaN", "Inf" and suffixes such as "1d".
@@ -35,31 +38,66 @@ class CsvLayout:
         """The first line of each file."""
         return ",".join(title for title, _, _ in self.columns)
 
+    @property
+    def quoted_header(self) -> str:
+        """The header as tools write it that quote every name."""
+        return ",".join(f'"{title}"' for title, _, _ in self.columns)
+
     @property
     def names(self) -> list[str]:
         """The names of the typed columns."""
         return [name for _, name, _ in self.columns]
 
 
-def scan_csv(spark: SparkSession, path: str, layout: CsvLayout, numbered: bool = False) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read a CSV file or a folder of them, one record per line, skipping headers and empty lines.
 
-    Returns the typed columns with ``line_status`` and ``raw_line``, and ``line_no`` if ``numbered``.
-    An ``ok`` line has its fields and no raw line; a ``rejected`` one has the reverse.
+    Returns the typed columns with ``line_status`` and ``raw_line``. An ``ok`` line has its fields and no
+    raw line; a ``rejected`` one has the reverse.
 
     Raises:
-        ValueError: A file does not open with the layout's header.
+        ValueError: A file does not open with the layout's header. An export that was restored from its
+            archived lines may also open with a record, but not with other column names.
+    """
+    records = read_lines(spark, path).where(~F.col("raw_line").isin(_skipped_lines(spark, path, layout)))
+    return parse_csv_lines(records, layout).withColumn("raw_line", F.expr("IF(line_status = 'ok', NULL, raw_line)"))
+
+
+def stored_csv(spark: SparkSession, path: str, layout: CsvLayout, table: str) -> DataFrame:
+    """:func:`scan_csv`, written once to ``table``, with every record's ``raw_line`` and ``line_no``.
+
+    Headers and empty lines are counted too, so a number leads to its line in an editor.
     """
-    quoted_header = ",".join(f'"{title}"' for title in layout.header.split(","))
-    headers = opening_lines(spark, path, [layout.header, quoted_header])
+
+    def parse() -> DataFrame:
+        is_record = ~F.col("raw_line").isin(_skipped_lines(spark, path, layout))
+        lines = parse_csv_lines(placed_lines(spark, path), layout)
+        return lines.withColumn("line_status", F.when(is_record, F.col("line_status")))
+
+    return with_line_numbers(stored_table(spark, table, parse)).where("line_status IS NOT NULL")
+
+
+def _skipped_lines(spark: SparkSession, path: str, layout: CsvLayout) -> list[str]:
+    """The lines that are no records, after a check of the headers."""
+    accepted = [layout.header, layout.quoted_header]
+    if is_in_pieces(spark, path):
+        opening = first_line(spark, path)
+        headers = {opening if opening in accepted else None: path} if _names_columns(opening, layout) else {}
+    else:
+        headers = opening_lines(spark, path, accepted)
     if None in headers:
         raise ValueError(f"{headers[None]} does not open with the header {layout.header}.")
-    records = read_lines(spark, path, numbered, [layout.header, *headers]).where("raw_line != ''")
-    return parse_csv_lines(records, layout)
+    return ["", layout.header, *headers]
+
+
+def _names_columns(line: str, layout: CsvLayout) -> bool:
+    """Whether a line is meant as a header: it has one of the layout's titles, or nothing but words."""
+    fields, titles = [field.strip('" ').lower() for field in line.split(",")], layout.header.lower().split(",")
+    return any(field in titles for field in fields) or all(re.match(r"[^\W\d]", field) for field in fields)
 
 
 def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Type or reject each ``raw_line``, keeping any other columns."""
+    """Put the typed fields of each ``raw_line`` and its ``line_status`` before the columns of ``lines``."""
     pattern = ",".join(f"(?:{_FIELD_PATTERNS[kind]})" for _, _, kind in layout.columns)
     schema = ", ".join(f"`{name}` {kind}" for _, name, kind in layout.columns)
     line, record = F.col("raw_line"), F.col("_record")
@@ -72,9 +110,4 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             in_range &= F.coalesce(is_finite(record[name]), F.lit(True))
     # Behind a generator the line is parsed once, and not again inside every later filter.
     checked = lines.withColumn("_record", F.explode(F.array(parsed))).withColumn("_record", F.when(in_range, record))
-    return checked.select(
-        "_record.*",
-        F.expr("IF(_record IS NULL, 'rejected', 'ok') AS line_status"),
-        F.expr("IF(_record IS NULL, raw_line, NULL) AS raw_line"),
-        *[name for name in lines.columns if name != "raw_line"],
-    )
+    return checked.select("_record.*", F.expr("IF(_record IS NULL, 'rejected', 'ok') AS line_status"), *lines.columns)

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from calibrant.sources.outputs import publish
+from calibrant.operators.ordering import number_rows
+from calibrant.sources.outputs import exists, publish, write_json
 
-# monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
-_ROWS_PER_PARTITION = 2**33
+_MARKER = "_pieces.json"
 
 
-def land_lines(lines: DataFrame, folder: str, header: str | None = None) -> str:
+def land_lines(lines: DataFrame, folder: str) -> str:
     """Write each ``raw_line``, in ``line_no`` order, to numbered text files in ``folder`` and return it.
 
-    Files that are already in place are reused. A ``header`` opens every file, so that each part of a
-    large CSV export can be read on its own.
+    The files are consecutive pieces of one export, with nothing added. Those already in place are reused.
     """
-    line = F.col("raw_line")
-    if header is not None:
-        opens_file = (F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0) & (line != header)
-        line = F.when(opens_file, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
-    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    publish(lines.sparkSession, folder, ordered.select(line.alias("value")).write.text)
+
+    def write(draft: str) -> None:
+        lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("raw_line").write.text(draft)
+        write_json(lines.sparkSession, f"{draft}/{_MARKER}", "These files are consecutive pieces of one file.")
+
+    publish(lines.sparkSession, folder, write)
     return folder
+
+
+def is_in_pieces(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that :func:`land_lines` wrote."""
+    return exists(spark, f"{path}/{_MARKER}")
+
+
+def with_archive_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Turn each row's ``line_no``, a position in the landed file, into the number that the archive gives that line."""
+    places = number_rows(lines.select("line_no"), ["line_no"]).selectExpr("row_index + 1", "line_no")
+    joined = rows.withColumnRenamed("line_no", "_position").join(places.toDF("_position", "line_no"), "_position")
+    return joined.select(rows.columns)

@@ -9,41 +9,55 @@ from pyspark.sql import functions as F
 
 from calibrant.operators.joins import lookup
 from calibrant.session import materialize, materialize_columns
+from calibrant.sources.outputs import list_names
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False, headers: Sequence[str] = ()) -> DataFrame:
-    """Each ``raw_line`` of a text file or a folder of them, except those that equal one of ``headers``.
+def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Each ``raw_line`` of a text file or a folder of them, and with ``numbered`` its ``line_no``."""
+    lines = placed_lines(spark, path)
+    return with_line_numbers(materialize_columns(lines)) if numbered else lines.select("raw_line")
 
-    With ``numbered``, ``line_no`` counts these from 1, through the files in the order of their numbered
-    names. Positions within blocks are shifted by the lines of earlier blocks, so nothing is sorted.
+
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line``, with the columns from which :func:`with_line_numbers` can tell its number."""
+    return _placed(spark.read.text(path))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "value AS raw_line",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _start",
+        "monotonically_increasing_id() AS _serial",
+    )
+
+
+def with_line_numbers(stored: DataFrame) -> DataFrame:
+    """Add ``line_no``, which counts all lines from 1, through the files in the order of their numbered names.
+
+    Positions within blocks are shifted by the lines of earlier blocks, so nothing is sorted. Spark may cut the
+    files differently in each scan, so the input must be a stored table with a row for each of :func:`placed_lines`.
     """
-    lines = _placed_lines(spark, path, headers)
-    if not numbered:
-        return lines.select("raw_line")
-    # Spark may cut the files differently in each scan, so both uses must read one stored copy.
-    lines = materialize_columns(lines)
     block = F.xxhash64("_file", "_start").alias("_block")
-    blocks = lines.groupBy("_file", "_start").agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
+    blocks = stored.groupBy("_file", "_start").agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
     up_to_here = F.sum("_lines").over(Window.orderBy(F.length("_file"), "_file", "_start"))
     shifts = materialize(blocks.select(block, (up_to_here - F.col("_last")).alias("_shift")))
-    shifted = lookup(lines.select("raw_line", "_serial", block), shifts, ["_block"])
-    return shifted.selectExpr("raw_line", "_serial + _shift AS line_no")
+    shifted = lookup(stored.select("*", block).drop("_file", "_start"), shifts, ["_block"])
+    return shifted.withColumn("line_no", F.expr("_serial + _shift")).drop("_serial", "_block", "_shift")
 
 
 def opening_lines(spark: SparkSession, path: str, expected: Sequence[str]) -> dict[str | None, str]:
     """For each ``expected`` line that opens a file, one such file; under None, a file that opens otherwise."""
     line, serial = F.col("raw_line"), F.col("_serial")
     opening = F.coalesce(*[F.when(F.min(F.when(line == text, serial)) == F.min(serial), text) for text in expected])
-    first_blocks = _placed_lines(spark, path, [""]).where("_start = 0")
+    first_blocks = _placed(spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''"))
     files = first_blocks.groupBy("_file").agg(opening.alias("_opening"))
     return dict(files.groupBy("_opening").agg(F.min("_file")).collect())
 
 
-def _placed_lines(spark: SparkSession, path: str, skipped: Sequence[str]) -> DataFrame:
-    lines = spark.read.text(path).where(~F.col("value").isin(*skipped))
-    return lines.selectExpr(
-        "value AS raw_line",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _start",
-        "monotonically_increasing_id() AS _serial",
-    )
+def first_line(spark: SparkSession, folder: str) -> str:
+    """The first line that is not empty in a folder of numbered files, if there is any."""
+    for name in sorted(list_names(spark, folder), key=len):
+        if found := spark.read.text(f"{folder}/{name}").where("value != ''").first():
+            return found.value
+    return ""
