@@ -14,6 +14,7 @@ BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 MAX_SALTED_KEYS = 10_000
+STREAM_SALTS = 32
 
 
 def total_bytes(table: DataFrame) -> Column:
@@ -55,8 +56,10 @@ class Lookup:
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), on, how)
         if rows.isStreaming:
-            # The trigger's size limit already bounds how many rows one key can bring.
-            return join_on(rows, self.table, on, how)
+            # A stream's frequent keys cannot be counted in advance, so every key gets a few salts.
+            copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+            dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*on, *_numeric_columns(rows)), F.lit(STREAM_SALTS)))
+            return join_on(dealt, copied, [*on, "_salt"], how).drop("_salt")
         return salted_join(rows, self.table, on, how)
 
 
@@ -92,7 +95,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
         return join_on(side, F.broadcast(hot_keys), on, "left").withColumn("_salt", salt).drop("_salts")
 
     # The partition number separates identical rows and, unlike a random salt, survives a retried task.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *_numeric_columns(rows)), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(dealt, copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

@@ -42,7 +42,11 @@ class ScoreLog:
         rows = (stream_table if streaming else read_table)(self._spark, self._folder, "class_scores")
         if sample_sets:
             rows = rows.where(F.col("sample_set").isin(*sample_sets))
-        return self._labels.attach(rows, BY_MODEL, "left")
+        return self.with_labels(rows)
+
+    def with_labels(self, cases: DataFrame) -> DataFrame:
+        """Add the ``class_labels`` of each case's model; null for a model that is not a listed classifier."""
+        return self._labels.attach(cases, BY_MODEL, "left")
 
     def usable(self, *sample_sets: str) -> DataFrame:
         """Those of :meth:`cases` that can be scored against their truth."""

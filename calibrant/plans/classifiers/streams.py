@@ -12,6 +12,7 @@ from calibrant.operators.calibration import LARGEST_LABEL_SCORE, Calibration
 from calibrant.plans.classifiers.inputs import BY_LABEL, ScoreLog, is_usable
 from calibrant.session import scratch_folder
 from calibrant.sources.outputs import claim_folder
+from calibrant.sources.tables import stream_table
 from calibrant.streaming.recalibration import recalibrate_continuously
 from calibrant.streaming.serving import serve_sets
 
@@ -23,8 +24,8 @@ def stream_prediction_sets(
     output, log = output or scratch_folder(spark, "live-sets"), ScoreLog(spark, folder)
     claim_folder(spark, output, {"source": folder, "alpha": alpha})
     calibration = Calibration.stored(spark, f"{output}/calibration", lambda: log.shared_thresholds(alpha))
-    live = log.cases("live", streaming=True).select("case_id", "model_id", "probs", "class_labels")
-    sets = serve_sets(live, calibration, output, "class_labels").wait().read("sets")
+    live = stream_table(spark, folder, "class_scores").where("sample_set = 'live'").drop("sample_set", "y_true")
+    sets = serve_sets(live, calibration, output, "class_labels", enrich=log.with_labels).wait().read("sets")
     return sets.select("case_id", "model_id", "pred_label", "pred_set", "pred_set_size")
 
 

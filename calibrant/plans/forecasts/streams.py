@@ -27,8 +27,11 @@ def stream_prediction_intervals(
         "forecast_id", "model_id", "scored_at", finite_or_null("y_pred").alias("y_pred")
     )
     calibration = _stored_thresholds(spark, folder, output, alpha)
-    flagged = with_catalog(live, folder, "nonnegative")
-    job = serve_intervals(flagged, calibration, output, nonnegative=F.col("nonnegative"))
+
+    def flag(batch: DataFrame) -> DataFrame:
+        return with_catalog(batch, folder, "nonnegative")
+
+    job = serve_intervals(live, calibration, output, nonnegative=F.col("nonnegative"), enrich=flag)
     return job.wait().read("intervals").select(*live.columns, "lb", "ub")
 
 

@@ -54,6 +54,7 @@ def news_jsonl_load(spark: SparkSession, folder: str, output: str | None = None)
 def stream_news_monthly_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ingest JSON-lines files as they land and keep the article counts per month and category current."""
     output = output or scratch_folder(spark, "news-counts")
+    claim_folder(spark, output, {"source": folder})
     job = count_arriving_articles(spark, land_news_file(spark, folder, f"{output}/input"), output)
     return job.wait().read("counts").withColumnRenamed("n_rows", "n_articles")
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from calibrant.operators.joins import join_on
-from calibrant.session import small_table
+from calibrant.session import materialize, small_table
 from calibrant.sources.outputs import list_names, publish
 
 VERSIONS_PER_SNAPSHOT = 16
+KEY_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,17 @@ class KeyedTable:
         newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "_version").alias("_row"))
         return join_on(base, changes.select(*self.key), self.key, "left_anti").unionByName(newest.select("_row.*"))
 
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose key is among ``keys``, which should be stored.
+
+        Versions are written in key order. With one integer key, the scan is told which key ranges are wanted,
+        and skips the parts of files that hold none of them.
+        """
+        rows, keys = self.read(before), keys.select(*self.key)
+        if len(self.key) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+            rows = rows.where(_within_ranges(keys))
+        return join_on(rows, keys, self.key, "left_semi")
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, one per key, as ``version``; does nothing if that has been reached."""
         if version < self.next_version():
@@ -63,8 +77,10 @@ class KeyedTable:
         current = self.read()
         rows, kind = rows.to(current.schema), "changes"
         if len(self._since_snapshot(None)) % VERSIONS_PER_SNAPSHOT == 0:
-            rows, kind = join_on(current, rows.select(*self.key), self.key, "left_anti").unionByName(rows), "snapshot"
-        stamped = rows.withColumn("_version", F.lit(version).cast("long"))
+            rows = materialize(rows)
+            merged = join_on(current, rows.select(*self.key), self.key, "left_anti").unionByName(rows)
+            rows, kind = merged.repartitionByRange(*self.key), "snapshot"
+        stamped = rows.sortWithinPartitions(*self.key).withColumn("_version", F.lit(version).cast("long"))
         publish(self.spark, f"{self.folder}/{version:012d}-{kind}", stamped.write.parquet)
 
     def plus(self, increments: DataFrame) -> DataFrame:
@@ -81,3 +97,12 @@ class KeyedTable:
         names = [name for version, name in self._versions().items() if before is None or version < before]
         start = max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
         return [f"{self.folder}/{name}" for name in names[start:]]
+
+
+def _within_ranges(keys: DataFrame) -> Column:
+    """A filter of at most ``KEY_RANGES`` ranges that admits all of these integer keys."""
+    key = F.col(keys.columns[0])
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    part = F.floor((key.cast("double") - (low or 0)) / (((high or 0) - (low or 0) + 1) / KEY_RANGES))
+    ranges = keys.dropna().groupBy(part).agg(F.min(key), F.max(key)).collect()
+    return reduce(Column.__or__, [key.between(first, last) for _, first, last in ranges], key.isNull())

@@ -78,7 +78,7 @@ def monitor_outcome_coverage(
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.groupBy(key).agg(F.max("bounds").alias("new_bounds"), F.max("outcome").alias("new_outcome"))
         arrived = materialize(arrived)
-        known = join_on(matches.read(before=batch_id), arrived.select(key), [key], "left_semi")
+        known = matches.read_keys(arrived, before=batch_id)
         before = materialize(join_on(arrived, known, [key], "left"))
         after = before.select(key, *[F.greatest(name, f"new_{name}").alias(name) for name in ("bounds", "outcome")])
         changed = coverage.plus(contribution(after, 1).unionByName(contribution(before, -1)))

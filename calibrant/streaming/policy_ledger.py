@@ -27,9 +27,9 @@ def keep_policy_ledger(policies: DataFrame, claims: DataFrame, folder: str, inte
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        added = claim_totals(batch).toDF("policy_id", "added_nb", "added_loss")
+        added = materialize(claim_totals(batch).toDF("policy_id", "added_nb", "added_loss"))
         sums = {"claim_nb": F.expr("claim_nb + added_nb"), "total_loss": F.expr("total_loss + added_loss")}
-        changed = materialize(ledger.read(before=version).join(added, "policy_id").withColumns(sums))
+        changed = materialize(ledger.read_keys(added, before=version).join(added, "policy_id").withColumns(sums))
         unknown.append(salted_join(batch, changed.select("policy_id"), ["policy_id"], "left_anti"), batch_id)
         ledger.upsert(changed.withColumn("frequency", yearly_frequency()), version)
 

@@ -46,14 +46,28 @@ def start(writer: DataStreamWriter, progress_folder: str, interval: str | None)
     return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
 
 
-def append_rows(rows: DataFrame, folder: str, name: str, interval: str | None, *partition_by: str) -> RunningJob:
+def append_rows(rows: DataFrame, folder: str, name: str, interval: str | None) -> RunningJob:
     """Append a stream to the Parquet table ``name``, exactly once."""
     path = f"{folder}/{name}"
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").option("path", path)
     query = start(writer, f"{folder}/progress/{name}", interval)
     return RunningJob([query], {name: lambda: rows.sparkSession.read.schema(rows.schema).parquet(path)})
 
 
+def append_batches(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], folder: str, name: str, interval: str | None
+) -> RunningJob:
+    """Append what ``step`` makes of each micro-batch to the Parquet table ``name``, exactly once.
+
+    The step gets an ordinary table, so it can do what a stream cannot, such as salt the frequent keys of a join.
+    """
+    nothing = small_table(rows.sparkSession, [], rows.schema.toDDL())
+    log = BatchLog(rows.sparkSession, f"{folder}/{name}", step(nothing).schema.toNullable().toDDL())
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: log.append(step(batch), batch_id))
+    query = start(writer, f"{folder}/progress/{name}", interval)
+    return RunningJob([query], {name: lambda: log.read().drop("batch_id")})
+
+
 def upsert_aggregate(
     aggregate: DataFrame, key: Sequence[str], folder: str, name: str, interval: str | None
 ) -> RunningJob:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import are_probabilities, most_probable, set_mask
 from calibrant.operators.calibration import Calibration
 from calibrant.operators.prediction import with_intervals, with_sets
-from calibrant.streaming.running import RunningJob, append_rows
+from calibrant.streaming.running import RunningJob, append_batches
 
 
 def serve_intervals(
@@ -18,10 +20,17 @@ def serve_intervals(
     predicted: str = "y_pred",
     nonnegative: Column | bool = False,
     interval: str | None = None,
+    enrich: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> RunningJob:
-    """Append every prediction with its ``lb`` and ``ub`` to the output ``intervals``."""
-    bounded = with_intervals(predictions, calibration, predicted, None, nonnegative)
-    return append_rows(bounded, folder, "intervals", interval)
+    """Append every prediction with its ``lb`` and ``ub`` to the output ``intervals``.
+
+    ``enrich`` is applied to each micro-batch first, for instance to look up what ``nonnegative`` needs.
+    """
+
+    def bound(batch: DataFrame) -> DataFrame:
+        return with_intervals(enrich(batch), calibration, predicted, None, nonnegative)
+
+    return append_batches(predictions, bound, folder, "intervals", interval)
 
 
 def serve_sets(
@@ -31,18 +40,23 @@ def serve_sets(
     labels: str,
     probs: str = "probs",
     interval: str | None = None,
+    enrich: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> RunningJob:
     """Append every case with ``pred_label``, ``pred_set`` and ``pred_set_size`` to the output ``sets``.
 
     A case without one probability per entry of the array column ``labels`` goes to ``malformed``
-    instead. The two outputs are partitions of one table, so a batch commits to both or to neither.
+    instead. The two outputs are parts of one table, so a batch commits to both or to neither.
+    ``enrich`` is applied to each micro-batch first, for instance to look up the labels.
     """
     well_formed = are_probabilities(probs, F.array_size(labels))
     usable = F.when(F.expr("status = 'scored'"), F.col(probs))
-    checked = calibration.attach(cases).withColumn("status", F.when(well_formed, "scored").otherwise("malformed"))
-    best = F.get(labels, most_probable(usable))
-    answered = with_sets(checked, set_mask(usable), labels).withColumn("pred_label", best)
-    job = append_rows(answered.drop(labels, "pred_mask"), folder, "cases", interval, "status")
+    status, best = F.when(well_formed, "scored").otherwise("malformed"), F.get(labels, most_probable(usable))
+
+    def answer(batch: DataFrame) -> DataFrame:
+        checked = calibration.attach(enrich(batch)).withColumn("status", status)
+        return with_sets(checked, set_mask(usable), labels).withColumn("pred_label", best).drop(labels, "pred_mask")
+
+    job = append_batches(cases, answer, folder, "cases", interval)
     outputs = {
         "sets": lambda: job.read("cases").where("status = 'scored'").drop("status"),
         "malformed": lambda: job.read("cases").where("status = 'malformed'").select(cases.drop(labels).columns),
