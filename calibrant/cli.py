@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from calibrant.models.boosting import BoostingSettings
 from calibrant.plans import SEED
 from calibrant.plans.catalog import JOBS, SUBJECTS
 from calibrant.plans.motor.intervals import ALPHA
@@ -17,7 +20,15 @@ from calibrant.plans.news.models import SET_ALPHA
 from calibrant.plans.news.study import run_news_study
 from calibrant.session import build_session
 
-_JOB_PARAMETERS = {"state": "output", "alpha": "alpha", "seed": "seed"}
+_SIZES = {
+    "n_trials": "how many random settings a search tries",
+    "train_size": "the training rows of a backtest trial",
+    "calib_size": "the calibration rows of a backtest trial or batch",
+    "valid_size": "the validation rows of a backtest trial",
+    "max_fit_rows": "the most training articles that a forest is grown on",
+}
+_SETTINGS = ("settings", "frequency_settings", "severity_settings")
+_JOB_PARAMETERS = {"state": "output", **{name: name for name in ("alpha", "seed", *_SIZES, *_SETTINGS)}}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         accepted = inspect.signature(JOBS[options.job]).parameters
         for flag, parameter in _JOB_PARAMETERS.items():
             if getattr(options, flag) is not None and parameter not in accepted:
-                parser.error(f"{options.job} does not take --{flag}")
+                parser.error(f"{options.job} does not take {_flag(flag)}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("calibrant").setLevel(logging.WARNING if options.quiet else logging.INFO)
     result = options.compute(build_session(f"calibrant {options.command}"), options)
@@ -43,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="calibrant", description="Split conformal prediction on Spark.")
-    parser.add_argument("--quiet", action="store_true", help="skip the figures that jobs report on the side")
+    parser.add_argument("--quiet", action="store_true", help="do not log the figures that jobs report")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the ready-made jobs")
 
@@ -54,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--state", help="the folder from which a load, study or streaming job resumes")
     run.add_argument("--alpha", type=float, help="the allowed miss rate, in place of the job's default")
     run.add_argument("--seed", type=int, help="the seed of a split, sample or shuffle")
+    for name, meaning in _SIZES.items():
+        run.add_argument(_flag(name), type=int, help=meaning)
+    for name in _SETTINGS:
+        run.add_argument(_flag(name), type=json.loads, help='model settings as JSON, such as {"max_rounds": 300}')
     run.set_defaults(compute=_run_job)
 
     motor = commands.add_parser("motor-study", help="from policy and claim CSV files to loss intervals")
@@ -70,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _listing() -> str:
     lines = []
     for subject in SUBJECTS:
@@ -80,6 +99,9 @@ def _listing() -> str:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     given = {name: value for flag, name in _JOB_PARAMETERS.items() if (value := getattr(options, flag)) is not None}
+    for name in given.keys() & _SETTINGS:
+        defaults = inspect.signature(JOBS[options.job]).parameters[name].default or BoostingSettings()
+        given[name] = replace(defaults, **given[name])
     return JOBS[options.job](spark, options.tables, **given)
 
 

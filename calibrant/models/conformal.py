@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from calibrant.functions.conformal import set_mask
+from calibrant.functions.conformal import per_label_mask, set_mask, set_members
 from calibrant.models.text_classifier import TextClassifier
 from calibrant.operators.calibration import Alphas, Calibration, calibrate_classifier, calibrate_regressor
-from calibrant.operators.prediction import with_intervals, with_sets
-from calibrant.session import materialize
+from calibrant.operators.prediction import with_intervals, with_label_thresholds, with_sets
+from calibrant.session import concurrently, materialize
+from calibrant.sources.outputs import read_json, write_json
 
 
 class PointModel(Protocol):
@@ -56,32 +62,117 @@ class ConformalRegressor:
         return with_intervals(self.model.transform(rows), self.calibration, self.predicted, observed, nonnegative)
 
 
+@dataclass(frozen=True)
+class SetThresholds:
+    """A classifier's threshold that all labels share, and one for each label from its own rows."""
+
+    shared: Calibration
+    per_label: Calibration
+
+    @classmethod
+    def calibrate(cls, scored: DataFrame, alpha: float) -> SetThresholds:
+        """Calibrate on the ``probs`` and the label code ``y_true`` of rows that the classifier has not seen."""
+        scored = materialize(scored.select("probs", "y_true"))
+        kinds = [partial(calibrate_classifier, scored, alpha, by) for by in ([], ["y_true"])]
+        return cls(*concurrently(scored.sparkSession, kinds))
+
+    def with_sets(self, scored: DataFrame, labels: Column) -> DataFrame:
+        """Add ``qhat, pred_mask, pred_set, pred_set_size``, and per label ``label_qhats`` and ``label_pred_set``."""
+        both = with_label_thresholds(with_sets(self.shared.attach(scored), set_mask(), labels), self.per_label)
+        both = both.withColumn("label_pred_set", set_members(per_label_mask(), labels))
+        return both.withColumnRenamed("qhats", "label_qhats")
+
+    def save(self, folder: str) -> None:
+        """Write both kinds into a folder."""
+        self.shared.save(f"{folder}/threshold")
+        self.per_label.save(f"{folder}/label_thresholds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SetThresholds:
+        """Read what :meth:`save` wrote."""
+        return cls(*(Calibration.load(spark, f"{folder}/{name}") for name in ("threshold", "label_thresholds")))
+
+
+@dataclass(frozen=True)
+class ConformalClassifier:
+    """Any fitted classifier, made to answer with sets of labels.
+
+    The model adds the column ``probs``, an array or Spark ML vector with a probability for each of the ``labels``.
+    """
+
+    model: PointModel
+    labels: Sequence[str | int]
+    probs: str
+    thresholds: SetThresholds
+
+    @classmethod
+    def calibrate(
+        cls,
+        model: PointModel,
+        calib: DataFrame,
+        labels: Sequence[str | int],
+        alpha: float,
+        label: str = "label",
+        probs: str = "probability",
+    ) -> ConformalClassifier:
+        """Calibrate on rows that the model has not seen. Those whose ``label`` is not in ``labels`` are left out."""
+        code = F.nullif(F.array_position(F.lit(list(labels)), F.col(label)), F.lit(0)).cast("int") - 1
+        scored = _with_probs(model, calib, probs).withColumn("y_true", code)
+        return cls(model, list(labels), probs, SetThresholds.calibrate(scored, alpha))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``probs`` and the columns of :meth:`SetThresholds.with_sets`, to a table or a stream."""
+        return self.thresholds.with_sets(_with_probs(self.model, rows, self.probs), F.lit(list(self.labels)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write model, labels and thresholds to a new folder. Outside Spark ML, a model needs ``save(spark, path)``."""
+        if isinstance(self.model, Transformer):
+            PipelineModel([self.model]).save(f"{folder}/model")
+        else:
+            self.model.save(spark, f"{folder}/model")
+        self.thresholds.save(folder)
+        write_json(spark, f"{folder}/labels.json", {"labels": self.labels, "probs": self.probs})
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: str, load_model: Callable[[SparkSession, str], PointModel] | None = None
+    ) -> ConformalClassifier:
+        """Read what :meth:`save` wrote. A model from outside Spark ML is read by ``load_model``."""
+        model = load_model(spark, f"{folder}/model") if load_model else PipelineModel.load(f"{folder}/model").stages[0]
+        return cls(model, **read_json(spark, f"{folder}/labels.json"), thresholds=SetThresholds.load(spark, folder))
+
+
 @dataclass(frozen=True)
 class ConformalTextClassifier:
-    """A text classifier that answers with a set of labels."""
+    """A text classifier that answers with sets of labels."""
 
     model: TextClassifier
-    calibration: Calibration
+    thresholds: SetThresholds
 
     @classmethod
     def calibrate(
         cls, model: TextClassifier, calib: DataFrame, key: str, text: str, label: str, alpha: float
     ) -> ConformalTextClassifier:
         """Calibrate on labelled documents that the model has not seen."""
-        scored = model.transform(calib, key, text).select("probs", model.labels.encode(label).alias("y_true"))
-        return cls(model, calibrate_classifier(materialize(scored), alpha))
+        scored = model.transform(calib, key, text).withColumn("y_true", model.labels.encode(label))
+        return cls(model, SetThresholds.calibrate(scored, alpha))
 
     def transform(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        """Add ``probs``, ``y_pred``, ``qhat``, ``pred_mask``, ``pred_set`` and ``pred_set_size``."""
-        scored = self.calibration.attach(self.model.transform(documents, key, text))
-        return with_sets(scored, set_mask(), self.model.labels.as_array())
+        """Add ``probs``, ``y_pred`` and the columns of :meth:`SetThresholds.with_sets`."""
+        return self.thresholds.with_sets(self.model.transform(documents, key, text), self.model.labels.as_array())
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write model, label dictionary and threshold together to a new folder."""
+        """Write model, label dictionary and thresholds together to a new folder."""
         self.model.save(spark, f"{folder}/model")
-        self.calibration.save(f"{folder}/threshold")
+        self.thresholds.save(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ConformalTextClassifier:
         """Read what :meth:`save` wrote."""
-        return cls(TextClassifier.load(spark, f"{folder}/model"), Calibration.load(spark, f"{folder}/threshold"))
+        return cls(TextClassifier.load(spark, f"{folder}/model"), SetThresholds.load(spark, folder))
+
+
+def _with_probs(model: PointModel, rows: DataFrame, name: str) -> DataFrame:
+    scored = model.transform(rows)
+    is_vector = isinstance(scored.schema[name].dataType, VectorUDT)
+    return scored.withColumn("probs", vector_to_array(F.col(name)) if is_vector else F.col(name))

@@ -15,13 +15,17 @@ from calibrant.functions.numeric import is_finite
 
 @dataclass(frozen=True)
 class PolynomialModel:
-    """A polynomial whose ``weights`` apply to powers of ``(x - centre) / scale``, for numerical safety."""
+    """A polynomial whose ``weights`` apply to powers of ``(x - centre) / scale``, for numerical safety.
+
+    ``leverage_weights`` are those of the polynomial ``v' (X'X)^-1 v`` in the same variable.
+    """
 
     x: str
     centre: float
     scale: float
     weights: tuple[float, ...]
     n_train: int
+    leverage_weights: tuple[float, ...]
 
     @property
     def coefficients(self) -> list[float]:
@@ -31,15 +35,22 @@ class PolynomialModel:
 
     def prediction(self) -> Column:
         """The fitted value at each row's ``x``."""
-        z, value = (F.col(self.x) - self.centre) / self.scale, F.lit(self.weights[-1])
-        for weight in reversed(self.weights[:-1]):
-            value = value * z + weight
-        return value
+        return self._evaluate(self.weights)
+
+    def leverage(self) -> Column:
+        """The variance of the fitted value at each row's ``x``, in units of the variance of the noise."""
+        return self._evaluate(self.leverage_weights)
 
     def transform(self, rows: DataFrame, output: str = "y_pred") -> DataFrame:
         """Add the fitted value."""
         return rows.withColumn(output, self.prediction())
 
+    def _evaluate(self, weights: Sequence[float]) -> Column:
+        z, value = (F.col(self.x) - self.centre) / self.scale, F.lit(weights[-1])
+        for weight in reversed(weights[:-1]):
+            value = value * z + weight
+        return value
+
 
 def fit_polynomials(train: DataFrame, degrees: Sequence[int], x: str = "x", y: str = "y") -> dict[int, PolynomialModel]:
     """Fit each degree to the finite points, all from the same two scans.
@@ -67,6 +78,8 @@ def fit_polynomials(train: DataFrame, degrees: Sequence[int], x: str = "x", y: s
     def solve(degree: int) -> PolynomialModel:
         gram = [moments[row : row + degree + 1] for row in range(degree + 1)]
         weights = np.linalg.lstsq(gram, projections[: degree + 1])[0]
-        return PolynomialModel(x, centre, scale, tuple(weights.tolist()), n_train)
+        mirrored = np.linalg.pinv(gram)[::-1]
+        leverage = tuple(float(mirrored.trace(power - degree)) for power in range(2 * degree + 1))
+        return PolynomialModel(x, centre, scale, tuple(weights.tolist()), n_train, leverage)
 
     return {degree: solve(degree) for degree in degrees}

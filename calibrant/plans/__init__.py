@@ -4,8 +4,9 @@ A job is a function of ``(spark, folder)`` that reads the tables described in
 :mod:`calibrant.sources.tables` from ``folder`` and returns its result. The steps behind a job take
 DataFrames or paths and can be used on their own.
 
-The levels that descriptions mention are defaults: a job with an ``alpha`` parameter takes any other
-miss rate. A job with an ``output`` parameter keeps its files there and resumes from them.
+The levels and sizes that descriptions mention are the defaults of parameters. A job with an ``output``
+parameter keeps its files there and resumes from them. What a job "reports" is read from its result
+with :func:`calibrant.plans.reporting.reports`.
 """
 
 SEED = 42

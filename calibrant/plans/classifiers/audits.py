@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,6 @@ from calibrant.plans import ALPHAS, SEED
 from calibrant.plans.classifiers.inputs import BY_LABEL, BY_MODEL, ScoreLog
 from calibrant.sources.tables import read_table
 
-_BATCH_ALPHA = 0.1
-_BATCH_SIZE = 100
-_CALIBRATION_SIZES = (10, 100, 1_000, 10_000)
-
 
 def class_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Each label's calibration and validation rows, to see where calibrating it alone has enough data."""
@@ -66,28 +64,30 @@ def compare_calibrations(spark: SparkSession, folder: str, alpha: float = 0.1) -
     return compared.selectExpr("model_id", "y_true AS label_code", "calibration", "label_name", *measures)
 
 
-def calibration_stability(spark: SparkSession, folder: str) -> DataFrame:
+def calibration_stability(spark: SparkSession, folder: str, alpha: float = 0.1, calib_size: int = 100) -> DataFrame:
     """One 90% threshold per batch of 100 calibration rows, each judged on all validation rows of its model."""
     log = ScoreLog(spark, folder)
-    judged = judge_thresholds(_batches(log, [_BATCH_SIZE]), log.usable("valid"), BY_MODEL)
+    judged = judge_thresholds(_batches(log, [calib_size], alpha), log.usable("valid"), BY_MODEL)
     return judged.drop("calib_size")
 
 
-def coverage_density_audit(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_density_audit(spark: SparkSession, folder: str, alpha: float = 0.1, calib_size: int = 100) -> DataFrame:
     """The histogram of coverage over batches of 100 calibration rows, beside the density theory predicts."""
-    judged = _batch_coverage(ScoreLog(spark, folder), [_BATCH_SIZE])
-    return coverage_density(judged, _BATCH_SIZE, _BATCH_ALPHA, by=BY_MODEL)
+    judged = _batch_coverage(ScoreLog(spark, folder), [calib_size], alpha)
+    return coverage_density(judged, calib_size, alpha, by=BY_MODEL)
 
 
-def coverage_by_calibration_size(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_by_calibration_size(
+    spark: SparkSession, folder: str, alpha: float = 0.1, calib_sizes: Sequence[int] = (10, 100, 1_000, 10_000)
+) -> DataFrame:
     """How coverage tightens from 10 to 10,000 calibration rows, beside its Beta law, to choose a size."""
-    judged = _batch_coverage(ScoreLog(spark, folder), list(_CALIBRATION_SIZES))
-    return with_beta_density(judged, _CALIBRATION_SIZES, _BATCH_ALPHA).drop("n_valid", "n_covered")
+    judged = _batch_coverage(ScoreLog(spark, folder), calib_sizes, alpha)
+    return with_beta_density(judged, calib_sizes, alpha).drop("n_valid", "n_covered")
 
 
-def _batches(log: ScoreLog, sizes: list[int]) -> DataFrame:
-    return batch_thresholds(log.usable("calib"), "case_id", sizes, _BATCH_ALPHA, BY_MODEL)
+def _batches(log: ScoreLog, sizes: Sequence[int], alpha: float) -> DataFrame:
+    return batch_thresholds(log.usable("calib"), "case_id", sizes, alpha, BY_MODEL)
 
 
-def _batch_coverage(log: ScoreLog, sizes: list[int]) -> DataFrame:
-    return threshold_coverage(_batches(log, sizes), log.usable("valid"), label_score(), BY_MODEL)
+def _batch_coverage(log: ScoreLog, sizes: Sequence[int], alpha: float) -> DataFrame:
+    return threshold_coverage(_batches(log, sizes, alpha), log.usable("valid"), label_score(), BY_MODEL)

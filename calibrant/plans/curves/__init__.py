@@ -2,6 +2,7 @@
 
 from calibrant.plans.curves.fits import (
     backtest_refit,
+    conformal_vs_classical,
     curve_conformal_intervals,
     curve_coverage_study,
     curve_coverage_trials,
@@ -12,6 +13,7 @@ from calibrant.plans.curves.fits import (
 
 __all__ = [
     "backtest_refit",
+    "conformal_vs_classical",
     "curve_conformal_intervals",
     "curve_coverage_study",
     "curve_coverage_trials",

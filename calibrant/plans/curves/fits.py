@@ -6,29 +6,27 @@ training points do not determine it.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite
+from calibrant.models.classical import compare_with_classical
 from calibrant.models.conformal import ConformalRegressor
 from calibrant.models.polynomial import PolynomialModel, fit_polynomials
 from calibrant.operators.backtest import backtest_polynomial, backtest_predictions
+from calibrant.operators.calibration import Alphas
 from calibrant.operators.coverage import covered_share
 from calibrant.operators.metrics import rmse
 from calibrant.operators.theory import covered_counts_beside_law
-from calibrant.plans.reporting import report
+from calibrant.plans import ALPHAS
+from calibrant.plans.reporting import with_report
 from calibrant.session import small_table
 from calibrant.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 BAND_ALPHA = 0.25
 
 _DEGREE = 2
 _GRID_POINTS = 100
-_TRIAL = {"calib_size": 100, "valid_size": 10, "alpha": 0.1}
 _INTERVAL_COLUMNS = (
     "point_id bigint, x double, y_obs double, y_pred double, qhat double, lb double, ub double, is_covered boolean"
 )
@@ -48,14 +46,25 @@ def polynomial_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curve_conformal_intervals(spark: SparkSession, folder: str, alpha: float = BAND_ALPHA) -> DataFrame:
-    """Fit a quadratic, calibrate it on held-out points and put a 75% interval around every validation point."""
+    """Fit a quadratic, calibrate it on held-out points and put a 75% interval around every validation point.
+
+    Reports their ``coverage``.
+    """
     nothing = small_table(spark, [], _INTERVAL_COLUMNS)
     regressor = calibrated_quadratic(spark, folder, alpha)
     if regressor is None:
         return nothing
     intervals = regressor.transform(_points(spark, folder, "valid").withColumnRenamed("y", "y_obs"), "y_obs")
-    report(log, "Coverage of the validation points", covered_share(intervals))
-    return intervals.select(nothing.columns)
+    return with_report(intervals.select(nothing.columns), "coverage", covered_share(intervals))
+
+
+def conformal_vs_classical(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
+    """Coverage and width of conformal beside normal-theory intervals, around the fits of degree 1 to 3.
+
+    The classical interval assumes the right degree and normal noise of constant size. The conformal one does not.
+    """
+    train, calib, valid = (_points(spark, folder, name) for name in ("train", "calib", "valid"))
+    return compare_with_classical(fit_polynomials(train, [1, 2, 3]), train, calib, valid, alpha)
 
 
 def prediction_band_grid(spark: SparkSession, folder: str, alpha: float = BAND_ALPHA) -> DataFrame:
@@ -74,28 +83,48 @@ def prediction_band_grid(spark: SparkSession, folder: str, alpha: float = BAND_A
     return regressor.transform(grid).select(nothing.columns)
 
 
-def curve_coverage_trials(spark: SparkSession, folder: str) -> DataFrame:
+def curve_coverage_trials(
+    spark: SparkSession, folder: str, alpha: float = 0.1, calib_size: int = 100, valid_size: int = 10
+) -> DataFrame:
     """Disjoint trials of one fitted quadratic: calibrate at 90% on 100 points and validate on the next 10."""
     model = _quadratic(spark, folder)
     if model is None:
         return small_table(spark, [], "sample_idx bigint, qhat double, num_covered bigint")
     held_out = _points(spark, folder).where("sample_set != 'train'")
-    return backtest_predictions(model.transform(held_out), "point_id", observed="y", **_TRIAL)
+    return backtest_predictions(model.transform(held_out), "point_id", calib_size, valid_size, alpha, observed="y")
 
 
-def curve_coverage_study(spark: SparkSession, folder: str) -> DataFrame:
+def curve_coverage_study(
+    spark: SparkSession, folder: str, alpha: float = 0.1, calib_size: int = 100, valid_size: int = 10
+) -> DataFrame:
     """How often each covered count occurs in trials of one quadratic, beside its beta-binomial probability."""
-    return covered_counts_beside_law(curve_coverage_trials(spark, folder), **_TRIAL)
-
-
-def backtest_refit(spark: SparkSession, folder: str) -> DataFrame:
+    trials = curve_coverage_trials(spark, folder, alpha, calib_size, valid_size)
+    return covered_counts_beside_law(trials, calib_size, valid_size, alpha)
+
+
+def backtest_refit(
+    spark: SparkSession,
+    folder: str,
+    alpha: float = 0.1,
+    calib_size: int = 100,
+    valid_size: int = 10,
+    train_size: int = 100,
+) -> DataFrame:
     """Disjoint trials that each fit a quadratic on 100 points, calibrate on 100 and validate on 10."""
-    return backtest_polynomial(_points(spark, folder), "point_id", train_size=100, degree=_DEGREE, **_TRIAL)
+    return backtest_polynomial(_points(spark, folder), "point_id", train_size, calib_size, valid_size, alpha, _DEGREE)
 
 
-def refit_coverage_study(spark: SparkSession, folder: str) -> DataFrame:
+def refit_coverage_study(
+    spark: SparkSession,
+    folder: str,
+    alpha: float = 0.1,
+    calib_size: int = 100,
+    valid_size: int = 10,
+    train_size: int = 100,
+) -> DataFrame:
     """The covered counts of the refitted trials beside the same law, which holds whatever model each one drew."""
-    return covered_counts_beside_law(backtest_refit(spark, folder), **_TRIAL)
+    trials = backtest_refit(spark, folder, alpha, calib_size, valid_size, train_size)
+    return covered_counts_beside_law(trials, calib_size, valid_size, alpha)
 
 
 def calibrated_quadratic(spark: SparkSession, folder: str, alpha: float = BAND_ALPHA) -> ConformalRegressor | None:

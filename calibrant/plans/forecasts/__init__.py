@@ -1,6 +1,7 @@
 """Jobs on the logged numeric predictions of outside models."""
 
 from calibrant.plans.forecasts.audits import (
+    adaptive_level_backtest,
     backtest_fixed_model,
     backtest_vs_law,
     coverage_by_prediction_decile,
@@ -37,6 +38,7 @@ from calibrant.plans.forecasts.thresholds import (
 )
 
 __all__ = [
+    "adaptive_level_backtest",
     "approx_lift_table",
     "approx_thresholds",
     "backtest_fixed_model",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calibrant.functions.randomness import shuffle_key
 from calibrant.operators import coverage
+from calibrant.operators.adaptive import adaptive_levels
 from calibrant.operators.backtest import backtest_predictions, width_by_covered_count
 from calibrant.operators.calibration import Alphas
 from calibrant.operators.ordering import cut_batches
@@ -13,8 +14,6 @@ from calibrant.operators.theory import covered_counts_beside_law, place_on_law
 from calibrant.plans import ALPHAS, SEED
 from calibrant.plans.forecasts.inputs import BY_MODEL, judged, model_thresholds
 
-_TRIAL = {"calib_size": 100, "valid_size": 10, "alpha": 0.1}
-
 
 def interval_coverage(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
     """How often each model's intervals hold the truth on its validation rows, at four levels."""
@@ -58,23 +57,39 @@ def monthly_recalibration_backtest(spark: SparkSession, folder: str, alpha: floa
     )
 
 
-def shuffled_calibration_batches(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+def adaptive_level_backtest(spark: SparkSession, folder: str, alpha: float = 0.1, step: float = 0.2) -> DataFrame:
+    """Hold 90% coverage under drift: each week's misses move the level at which the next week is calibrated."""
+    calib, valid = judged(spark, folder, "calib"), judged(spark, folder, "valid")
+    return adaptive_levels(calib, valid, "scored_at", alpha, step, BY_MODEL)
+
+
+def shuffled_calibration_batches(
+    spark: SparkSession, folder: str, seed: int = SEED, calib_size: int = 100
+) -> DataFrame:
     """Each model's calibration rows dealt at random into disjoint batches of 100; leftovers get no batch."""
     rows = judged(spark, folder, "calib").select("forecast_id", "model_id")
-    batches = cut_batches(rows, [shuffle_key("forecast_id", seed, "batch order")], 100, BY_MODEL)
+    batches = cut_batches(rows, [shuffle_key("forecast_id", seed, "batch order")], calib_size, BY_MODEL)
     return batches.select("forecast_id", "model_id", "batch_no")
 
 
-def backtest_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_fixed_model(
+    spark: SparkSession, folder: str, alpha: float = 0.1, calib_size: int = 100, valid_size: int = 10
+) -> DataFrame:
     """Disjoint trials along each model's log: calibrate at 90% on 100 rows and validate on the next 10."""
-    return backtest_predictions(judged(spark, folder, "calib", "valid"), "forecast_id", by=BY_MODEL, **_TRIAL)
+    held_out = judged(spark, folder, "calib", "valid")
+    return backtest_predictions(held_out, "forecast_id", calib_size, valid_size, alpha, BY_MODEL)
 
 
-def width_vs_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def width_vs_coverage(
+    spark: SparkSession, folder: str, alpha: float = 0.1, calib_size: int = 100, valid_size: int = 10
+) -> DataFrame:
     """How the half-width relates to the covered count across each model's backtest trials."""
-    return width_by_covered_count(backtest_fixed_model(spark, folder), BY_MODEL)
+    return width_by_covered_count(backtest_fixed_model(spark, folder, alpha, calib_size, valid_size), BY_MODEL)
 
 
-def backtest_vs_law(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_vs_law(
+    spark: SparkSession, folder: str, alpha: float = 0.1, calib_size: int = 100, valid_size: int = 10
+) -> DataFrame:
     """How often each covered count occurs in a model's backtest, beside its beta-binomial probability."""
-    return covered_counts_beside_law(backtest_fixed_model(spark, folder), by=BY_MODEL, **_TRIAL)
+    trials = backtest_fixed_model(spark, folder, alpha, calib_size, valid_size)
+    return covered_counts_beside_law(trials, calib_size, valid_size, alpha, BY_MODEL)

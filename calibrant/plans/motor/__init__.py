@@ -13,6 +13,7 @@ from calibrant.plans.motor.book import (
     stable_policy_split,
     stream_policy_loss_upsert,
 )
+from calibrant.plans.motor.classes import claim_class_sets
 from calibrant.plans.motor.features import (
     policy_feature_vectors,
     policy_one_hot,
@@ -26,7 +27,12 @@ from calibrant.plans.motor.ingest import (
     motor_set_aside_lines,
     policy_csv_scan,
 )
-from calibrant.plans.motor.intervals import claim_frequency_intervals, claim_severity_intervals, policy_loss_intervals
+from calibrant.plans.motor.intervals import (
+    claim_frequency_intervals,
+    claim_severity_intervals,
+    new_policy_intervals,
+    policy_loss_intervals,
+)
 from calibrant.plans.motor.models import (
     claim_frequency_model,
     claim_severity_model,
@@ -40,10 +46,12 @@ from calibrant.plans.motor.models import (
     severity_rating_baseline,
 )
 from calibrant.plans.motor.study import motor_study_report
+from calibrant.plans.motor.tuned_study import motor_tuned_study
 
 __all__ = [
     "claim_amount_log_histogram",
     "claim_amount_quantile_bins",
+    "claim_class_sets",
     "claim_count_distribution",
     "claim_count_mismatches",
     "claim_csv_scan",
@@ -60,6 +68,8 @@ __all__ = [
     "motor_model_lift",
     "motor_set_aside_lines",
     "motor_study_report",
+    "motor_tuned_study",
+    "new_policy_intervals",
     "orphan_claims",
     "policy_claim_history",
     "policy_claim_match_summary",

@@ -11,6 +11,7 @@ from calibrant.operators.profiles import log_histogram, value_counts
 from calibrant.operators.splits import split_by_fractions, stable_split
 from calibrant.plans import SEED
 from calibrant.session import materialize, materialize_columns, scratch_folder
+from calibrant.sources.outputs import claim_folder
 from calibrant.sources.tables import read_table, stream_table
 from calibrant.streaming.policy_ledger import keep_policy_ledger
 
@@ -79,7 +80,9 @@ def stream_policy_loss_upsert(spark: SparkSession, folder: str, output: str | No
     Pass the same ``output`` folder again to resume, reading only new files.
     """
     policies, claims = read_table(spark, folder, "motor_policies"), stream_table(spark, folder, "motor_claims")
-    job = keep_policy_ledger(policies, claims, output or scratch_folder(spark, "policy-ledger"))
+    output = output or scratch_folder(spark, "policy-ledger")
+    claim_folder(spark, output, {"source": folder})
+    job = keep_policy_ledger(policies, claims, output)
     return job.wait().read("ledger").drop("exposure")
 
 
@@ -106,6 +109,12 @@ def split_policies(
     return split_by_fractions(binned, "policy_id", {"train": train, "test": test, "calib": calib}, seed, ["loss_bin"])
 
 
+def stored_split(policies: DataFrame, seed: int = SEED) -> DataFrame:
+    """The policies with the ``split_name`` of :func:`split_policies`, written once so that each set is read alone."""
+    names = split_policies(policies.select("policy_id", "total_loss"), seed=seed).select("policy_id", "split_name")
+    return materialize_columns(policies.join(names, "policy_id"), "split_name")
+
+
 def count_profile(policies: DataFrame) -> DataFrame:
     """The number of reconciled policies per ``claim_nb``."""
     return value_counts(policies, "claim_nb").toDF("claim_nb", "n_policies", "log10_policies")

@@ -10,77 +10,92 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite, is_finite_positive
 from calibrant.functions.randomness import shuffle_key
+from calibrant.models.boosting import BoostedModel, BoostingSettings
 from calibrant.models.log_linear import LogLinearModel, fit_log_linear
 from calibrant.models.loss_model import LossModel, fit_frequency, fit_severity
 from calibrant.models.losses import GAMMA, POISSON
-from calibrant.models.tuning import draw_boosting_settings, tune_boosted_model
+from calibrant.models.tuning import Search, draw_boosting_settings, tune_boosted_model
 from calibrant.operators.claims import with_policy
 from calibrant.operators.metrics import lift_table, totals
 from calibrant.operators.splits import part
 from calibrant.plans import SEED
-from calibrant.plans.motor.book import read_book, reconciled_policies, split_policies
+from calibrant.plans.motor.book import read_book, reconciled_policies, stored_split
 from calibrant.plans.motor.features import RATING_FEATURES
-from calibrant.plans.reporting import report
-from calibrant.session import concurrently, materialize, scratch_folder, small_table
+from calibrant.plans.reporting import with_report
+from calibrant.session import concurrently, materialize, materialize_columns, scratch_folder, small_table
 from calibrant.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+DEFAULT_SETTINGS = BoostingSettings()
+TUNING_TRIALS = 5
+
 _LINEAR_FEATURES = ("veh_power", "veh_age", "driv_age", "bonus_malus", "density")
-_TUNING_TRIALS = 5
 
 
-def claim_frequency_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each insured policy's yearly claim rate, from trees boosted on the training policies under Poisson loss."""
-    policies = insured_policies(spark, folder)
-    scored = fit_frequency(part(policies, "train"), RATING_FEATURES).transform(policies, "pred_rate")
+def claim_frequency_model(
+    spark: SparkSession, folder: str, seed: int = SEED, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each insured policy's yearly claim rate, from trees boosted on the training policies under Poisson loss.
+
+    Reports the predicted and observed ``totals`` of the training and validation policies.
+    """
+    policies = insured_policies(spark, folder, seed)
+    scored = fit_frequency(part(policies, "train"), RATING_FEATURES, settings).transform(policies, "pred_rate")
     scored = scored.selectExpr(
         "policy_id", "split_name", "exposure", "claim_nb", "pred_rate", "pred_rate * exposure AS pred_count"
     )
-    report(log, "Claim counts", totals(part(scored, "train", "valid"), ["split_name"], "pred_count", "claim_nb"))
-    return scored
+    return _stored_with_totals(scored, "pred_count", "claim_nb")
+
 
+def claim_severity_model(
+    spark: SparkSession, folder: str, seed: int = SEED, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each claim's expected amount, from trees boosted on the training policies' claims under gamma loss.
 
-def claim_severity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each claim's expected amount, from trees boosted on the training policies' claims under gamma loss."""
-    claims = _claims_of_all_policies(spark, folder)
-    scored = fit_severity(part(claims, "train"), RATING_FEATURES).transform(claims, "pred_amount")
+    Reports the predicted and observed ``totals`` of the training and validation claims.
+    """
+    claims = _claims_of_all_policies(spark, folder, seed)
+    scored = fit_severity(part(claims, "train"), RATING_FEATURES, settings).transform(claims, "pred_amount")
     scored = scored.select("claim_id", "policy_id", "split_name", "claim_amount", "pred_amount")
-    report(log, "Claim amounts", totals(part(scored, "train", "valid"), ["split_name"], "pred_amount", "claim_amount"))
-    return scored
+    return _stored_with_totals(scored, "pred_amount", "claim_amount")
 
 
-def policy_loss_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def policy_loss_scoring(
+    spark: SparkSession,
+    folder: str,
+    seed: int = SEED,
+    frequency_settings: BoostingSettings = DEFAULT_SETTINGS,
+    severity_settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Fit and save the loss model, then score the whole book from the saved copy, without reading claims."""
     policies, claims = read_book(spark, folder)
-    saved = scratch_folder(spark, "loss-model")
-    fit_loss_model(materialize(split_policies(reconciled_policies(spark, folder))), claims).save(spark, saved)
+    split, saved = stored_split(reconciled_policies(spark, folder), seed), scratch_folder(spark, "loss-model")
+    fit_loss_model(split, claims, frequency_settings, severity_settings).save(spark, saved)
     scored = LossModel.load(spark, saved).transform(policies)
     return scored.select("policy_id", "exposure", "pred_rate", "pred_severity", "pred_loss")
 
 
-def frequency_model_tuning(spark: SparkSession, folder: str) -> DataFrame:
+def frequency_model_tuning(
+    spark: SparkSession, folder: str, seed: int = SEED, n_trials: int = TUNING_TRIALS
+) -> DataFrame:
     """Five random boosting settings for the frequency model, with each one's error on the test policies."""
-    policies, candidates = insured_policies(spark, folder), draw_boosting_settings(_TUNING_TRIALS, SEED)
-    train, test = part(policies, "train"), part(policies, "test")
-    search = tune_boosted_model(train, test, RATING_FEATURES, POISSON, "claim_nb", "exposure", candidates)
-    log.info("Best frequency settings: %s", search.best_settings)
-    return search.trials
+    return tune_frequency(insured_policies(spark, folder, seed), seed, n_trials).trials
 
 
-def severity_model_tuning(spark: SparkSession, folder: str) -> DataFrame:
+def severity_model_tuning(
+    spark: SparkSession, folder: str, seed: int = SEED, n_trials: int = TUNING_TRIALS
+) -> DataFrame:
     """Five random boosting settings for the severity model, with each one's error on the test claims."""
-    claims, candidates = _claims_of_all_policies(spark, folder), draw_boosting_settings(_TUNING_TRIALS, SEED)
-    train, test = part(claims, "train"), part(claims, "test")
-    search = tune_boosted_model(train, test, RATING_FEATURES, GAMMA, "claim_amount", None, candidates)
-    log.info("Best severity settings: %s", search.best_settings)
-    return search.trials
+    return tune_severity(_claims_of_all_policies(spark, folder, seed), seed, n_trials).trials
 
 
-def frequency_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+def frequency_early_stopping(
+    spark: SparkSession, folder: str, seed: int = SEED, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The frequency model's deviance after each boosting round, until ten bring no gain on the test policies."""
-    policies = insured_policies(spark, folder)
-    history = fit_frequency(part(policies, "train"), RATING_FEATURES, held_out=part(policies, "test")).history
+    policies = insured_policies(spark, folder, seed)
+    history = fit_frequency(part(policies, "train"), RATING_FEATURES, settings, part(policies, "test")).history
     sizes = policies.selectExpr("count_if(split_name = 'train')", "count_if(split_name = 'test')").first()
     best = min(history, key=lambda step: step.held_out_deviance or 0.0, default=None)
     rows = [(step.round_no, *sizes, step.train_deviance, step.held_out_deviance, step is best) for step in history]
@@ -113,11 +128,33 @@ def rating_relativities(spark: SparkSession, folder: str) -> DataFrame:
     return table.withColumn("relativity", F.exp("coefficient"))
 
 
-def motor_model_lift(spark: SparkSession, folder: str) -> DataFrame:
+def motor_model_lift(
+    spark: SparkSession,
+    folder: str,
+    seed: int = SEED,
+    frequency_settings: BoostingSettings = DEFAULT_SETTINGS,
+    severity_settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """How well the boosted models rank risks: predicted and observed validation totals per prediction decile."""
-    policies, claims = insured_policies(spark, folder), read_table(spark, folder, "motor_claims")
-    cases = scored_cases(fit_loss_model(policies, claims), part(policies, "valid"), claims)
-    return lift_by_target(cases, SEED)
+    policies, claims = insured_policies(spark, folder, seed), read_table(spark, folder, "motor_claims")
+    model = fit_loss_model(policies, claims, frequency_settings, severity_settings)
+    return lift_by_target(scored_cases(model, part(policies, "valid"), claims), seed)
+
+
+def tune_frequency(policies: DataFrame, seed: int, n_trials: int) -> Search[BoostingSettings, BoostedModel]:
+    """The trials of the frequency model on split policies, with the best settings and their model."""
+    train, test, candidates = part(policies, "train"), part(policies, "test"), draw_boosting_settings(n_trials, seed)
+    search = tune_boosted_model(train, test, RATING_FEATURES, POISSON, "claim_nb", "exposure", candidates, "policy_id")
+    log.info("Best frequency settings: %s", search.best_settings)
+    return search
+
+
+def tune_severity(claims: DataFrame, seed: int, n_trials: int) -> Search[BoostingSettings, BoostedModel]:
+    """The trials of the severity model on :func:`paid_claims`, with the best settings and their model."""
+    train, test, candidates = part(claims, "train"), part(claims, "test"), draw_boosting_settings(n_trials, seed)
+    search = tune_boosted_model(train, test, RATING_FEATURES, GAMMA, "claim_amount", None, candidates, "policy_id")
+    log.info("Best severity settings: %s", search.best_settings)
+    return search
 
 
 def fit_frequency_baseline(spark: SparkSession, folder: str) -> tuple[LogLinearModel, DataFrame]:
@@ -134,10 +171,15 @@ def fit_severity_baseline(spark: SparkSession, folder: str) -> tuple[LogLinearMo
     return fit_log_linear(rated, _LINEAR_FEATURES, GAMMA, "claim_amount"), rated
 
 
-def fit_loss_model(policies: DataFrame, claims: DataFrame) -> LossModel:
+def fit_loss_model(
+    policies: DataFrame,
+    claims: DataFrame,
+    frequency_settings: BoostingSettings = DEFAULT_SETTINGS,
+    severity_settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> LossModel:
     """Fit frequency and severity on the same training policies, out of all that were split."""
     train = part(policies, "train")
-    return LossModel.fit(train, paid_claims(claims, train), RATING_FEATURES)
+    return LossModel.fit(train, paid_claims(claims, train), RATING_FEATURES, frequency_settings, severity_settings)
 
 
 def scored_cases(model: LossModel, policies: DataFrame, claims: DataFrame) -> DataFrame:
@@ -170,9 +212,9 @@ def lift_by_target(cases: DataFrame, seed: int) -> DataFrame:
     return lift_table(shuffled, "tie_order", by=["target_name"])
 
 
-def insured_policies(spark: SparkSession, folder: str) -> DataFrame:
+def insured_policies(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """The reconciled policies with a finite positive exposure, split into the four sets."""
-    return materialize(split_policies(reconciled_policies(spark, folder).where(is_finite_positive("exposure"))))
+    return stored_split(reconciled_policies(spark, folder).where(is_finite_positive("exposure")), seed)
 
 
 def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -183,9 +225,14 @@ def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return materialize(with_policy(claims.where(is_finite_positive("claim_amount")), policies))
 
 
-def _claims_of_all_policies(spark: SparkSession, folder: str) -> DataFrame:
+def _claims_of_all_policies(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     policies = reconciled_policies(spark, folder).select("policy_id", "total_loss", *RATING_FEATURES.names)
-    return paid_claims(read_table(spark, folder, "motor_claims"), split_policies(policies))
+    return paid_claims(read_table(spark, folder, "motor_claims"), stored_split(policies, seed))
+
+
+def _stored_with_totals(scored: DataFrame, predicted: str, observed: str) -> DataFrame:
+    scored = materialize_columns(scored, "split_name")
+    return with_report(scored, "totals", totals(part(scored, "train", "valid"), ["split_name"], predicted, observed))
 
 
 def _rate(model: LogLinearModel, rows: DataFrame, output: str) -> DataFrame:

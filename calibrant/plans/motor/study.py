@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.conformal import check_alpha
+from calibrant.models.boosting import BoostingSettings
 from calibrant.models.loss_model import LossModel
 from calibrant.operators import metrics
 from calibrant.operators.calibration import Calibration, calibrate, jittered_error
@@ -19,20 +20,37 @@ from calibrant.plans import SEED
 from calibrant.plans.motor.book import amount_profile, count_profile, split_policies
 from calibrant.plans.motor.ingest import land_motor_files, load_policy_book
 from calibrant.plans.motor.intervals import ALPHA
-from calibrant.plans.motor.models import fit_loss_model, lift_by_target, scored_cases
+from calibrant.plans.motor.models import DEFAULT_SETTINGS, fit_loss_model, lift_by_target, scored_cases
 from calibrant.session import concurrently, scratch_folder
 from calibrant.sources.outputs import claim_folder, publish, stored_table
 
 _BY_TARGET = ["target_name"]
 
 
-def motor_study_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def motor_study_report(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    alpha: float = ALPHA,
+    seed: int = SEED,
+    frequency_settings: BoostingSettings = DEFAULT_SETTINGS,
+    severity_settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Run the motor study on the archived CSV lines: totals and 99% coverage for frequency, severity and loss."""
     output = output or scratch_folder(spark, "motor-study")
-    return run_motor_study(spark, land_motor_files(spark, folder, f"{output}/input"), output)
+    source = land_motor_files(spark, folder, f"{output}/input")
+    return run_motor_study(spark, source, output, alpha, seed, frequency_settings, severity_settings)
 
 
-def run_motor_study(spark: SparkSession, source: str, output: str, alpha: float = ALPHA, seed: int = SEED) -> DataFrame:
+def run_motor_study(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    alpha: float = ALPHA,
+    seed: int = SEED,
+    frequency_settings: BoostingSettings = DEFAULT_SETTINGS,
+    severity_settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """From ``policies.csv`` and ``claims.csv`` in ``source`` to saved models, diagnostics and intervals.
 
     ``output`` receives the validated ``book``, two ``profiles``, the ``split``, the ``model``, all
@@ -40,7 +58,8 @@ def run_motor_study(spark: SparkSession, source: str, output: str, alpha: float
     ``report``, which is also returned. Run again after a stop, the study reuses whatever was finished.
     """
     check_alpha(alpha)
-    claim_folder(spark, output, {"source": source, "alpha": alpha, "seed": seed})
+    settings = [frequency_settings, severity_settings]
+    claim_folder(spark, output, {"source": source, "alpha": alpha, "seed": seed, "boosting": [*map(vars, settings)]})
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return stored_table(spark, f"{output}/{name}", build)
@@ -49,7 +68,7 @@ def run_motor_study(spark: SparkSession, source: str, output: str, alpha: float
     reconciled = reconcile(book.policies, book.claims)
     policies = stored("split", lambda: split_policies(reconciled.where("exposure > 0"), seed=seed))
     saved_model = f"{output}/model"
-    publish(spark, saved_model, lambda draft: fit_loss_model(policies, book.claims).save(spark, draft))
+    publish(spark, saved_model, lambda draft: fit_loss_model(policies, book.claims, *settings).save(spark, draft))
     cases = stored("cases", lambda: scored_cases(LossModel.load(spark, saved_model), policies, book.claims))
     score = jittered_error(["target_name", "case_id"], seed)
     calibration = Calibration.stored(

@@ -18,6 +18,7 @@ from calibrant.plans.news.models import (
     news_stability_study,
     unlabelled_article_sets,
 )
+from calibrant.plans.news.serving import stream_article_label_sets
 from calibrant.plans.news.study import news_study_report
 
 __all__ = [
@@ -36,6 +37,7 @@ __all__ = [
     "news_prediction_sets",
     "news_stability_study",
     "news_study_report",
+    "stream_article_label_sets",
     "stream_news_monthly_counts",
     "top_category_articles",
     "unlabelled_article_features",
