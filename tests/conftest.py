@@ -7,7 +7,7 @@ import os
 import pytest
 
 from calibrant.models import row_blocks, tfidf
-from calibrant.operators import claims, joins, selection
+from calibrant.operators import claims, joins, selection, stability
 from calibrant.session import CHECKPOINT_SETTING, build_session, small_table
 from tests.made_up_tables import made_up_rows, write_tables
 
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.explainMode": "simple",
@@ -43,6 +43,8 @@ def table(spark):
 @pytest.fixture
 def sample_tables(setting) -> str:
     """The folder of the supplied sample tables, to be read with generated code as in production."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     setting("spark.sql.codegen.wholeStage", "true")
     setting("spark.sql.codegen.factoryMode", "FALLBACK")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -81,7 +83,9 @@ def as_if_huge(monkeypatch, setting):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(selection, "MAX_CELL_ROWS", 4)
     monkeypatch.setattr(claims, "CLAIMS_PER_TASK", 10)
+    monkeypatch.setattr(stability, "MAX_SORTED_ROWS", 50)
     monkeypatch.setattr(tfidf, "COMMON_TERMS", 15)
+    monkeypatch.setattr(tfidf, "MAX_SORTED_TERMS", 15)
     monkeypatch.setattr(row_blocks, "FAN_IN", 2)
     monkeypatch.setattr(row_blocks, "MAX_PARTITION_ROWS", 400)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

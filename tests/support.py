@@ -13,7 +13,6 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 from calibrant.plans.catalog import SUBJECTS
-from calibrant.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
@@ -61,11 +60,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def sql_over(folder: str | Path, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over the tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.execute(sql)
 
 

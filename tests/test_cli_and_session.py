@@ -1,12 +1,13 @@
 """The command line, and where scratch files go."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from calibrant.cli import main
 from calibrant.plans.catalog import JOBS
-from calibrant.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from calibrant.session import CHECKPOINT_SETTING, materialize_columns, release_scratch, scratch_folder, shared_folder
 from tests.support import STATEMENTS, assert_matches_sql
 
 
@@ -28,6 +29,13 @@ def test_a_job_takes_another_level(spark, made_up_tables, tmp_path):
     assert {row.alpha for row in spark.read.parquet(output).collect()} == {0.2}
 
 
+def test_a_job_takes_model_settings(spark, made_up_tables, tmp_path):
+    output, settings = str(tmp_path / "result"), '{"max_rounds": 2, "max_leaves": 2}'
+    job = ["--quiet", "run", "frequency_early_stopping", "--tables", made_up_tables]
+    main([*job, "--settings", settings, "--output", output])
+    assert spark.read.parquet(output).count() == 3
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["forecast_rmse", "--state", "somewhere"]])
 def test_a_wrong_call_is_refused(arguments):
     with pytest.raises(SystemExit):
@@ -39,6 +47,16 @@ def test_scratch_files_go_to_the_folder_that_the_session_names(spark):
     assert first != second and first.startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_releasing_scratch_files_removes_those_of_this_run_and_no_others(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    (shared / "someone else's").mkdir()
+    materialize_columns(spark.range(3))
+    assert list(shared.glob("scratch-*/table-*"))
+    release_scratch(spark)
+    assert not list(shared.glob("scratch-*")) and (shared / "someone else's").exists()
+    assert materialize_columns(spark.range(3)).count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -2,16 +2,44 @@
 
 import math
 import statistics
+from functools import partial
 
 import numpy as np
 import pytest
 
+from calibrant.models.boosting import BoostingSettings
+from calibrant.models.loss_model import LossModel
 from calibrant.plans import motor
-from calibrant.plans.motor import study
+from calibrant.plans.motor import models, study
 from calibrant.plans.motor.ingest import CLAIM_CSV, POLICY_CSV, load_policy_book, write_policy_table
 from calibrant.plans.motor.sql import MOTOR_CSV_LOAD_SQL
+from calibrant.plans.motor.tuned_study import run_tuned_study
+from calibrant.plans.reporting import reports
+from calibrant.session import concurrently
+from calibrant.sources.tables import read_table
+from tests.made_up_tables import write_tables
 from tests.support import finite, grouped, rows_of, sql_over, threshold
 
+QUICK = BoostingSettings(max_rounds=4, learning_rate=0.6, max_leaves=3)
+
+
+@pytest.fixture(scope="module")
+def results(spark, made_up_tables):
+    """The jobs that boost with their default settings. Each leaves most cores idle, so they run side by side."""
+    jobs = [
+        motor.frequency_model_tuning,
+        motor.severity_model_tuning,
+        motor.claim_frequency_model,
+        motor.claim_frequency_intervals,
+        motor.claim_severity_model,
+        motor.claim_severity_intervals,
+        motor.policy_loss_intervals,
+        motor.policy_loss_scoring,
+        motor.motor_model_lift,
+        motor.frequency_early_stopping,
+    ]
+    return dict(zip(jobs, concurrently(spark, [partial(job, spark, made_up_tables) for job in jobs])))
+
 
 def lift(rows, predicted: str, observed: str) -> float:
     """How many times larger the observations are above the median prediction than below it."""
@@ -30,46 +58,64 @@ def assert_calibrated(rows) -> None:
     assert lift(splits["valid"], "y_pred", "y_obs") > 3
 
 
+def collected_with_coverage(result) -> list:
+    """The rows, after a check that the reported figures are theirs."""
+    rows = result.collect()
+    splits = grouped(rows, "split_name")
+    hits = [row.is_covered for row in splits["valid"]]
+    sizes = {"n_calib": len(splits["calib"]), "n_valid": len(hits), "n_covered": sum(hits)}
+    assert reports(result)["coverage"] == [sizes | {"coverage": sum(hits) / len(hits)}]
+    return rows
+
+
+def assert_totals_reported(result, rows) -> None:
+    reported = {figures.pop("split_name"): figures for figures in reports(result)["totals"]}
+    for name in ("train", "valid"):
+        own = grouped(rows, "split_name")[name]
+        totals = {"predicted_total": sum(row.y_pred for row in own), "observed_total": sum(row.y_obs for row in own)}
+        assert reported[name] == pytest.approx(totals | {"n_rows": len(own)})
+
+
 def insured_ids(made_up) -> list[int]:
     return sorted(row[0] for row in made_up["motor_policies"] if finite(row[2]) and row[2] > 0)
 
 
-def test_frequency_model_and_intervals(spark, made_up, made_up_tables):
-    rows = motor.claim_frequency_intervals(spark, made_up_tables).collect()
+def test_frequency_model_and_intervals(results, made_up):
+    rows = collected_with_coverage(results[motor.claim_frequency_intervals])
     assert sorted(row.policy_id for row in rows) == insured_ids(made_up)
     assert_calibrated(rows)
     train = grouped(rows, "split_name")["train"]
     assert sum(row.y_pred for row in train) == pytest.approx(sum(row.y_obs for row in train), rel=0.05)
-    refitted = rows_of(motor.claim_frequency_model(spark, made_up_tables), "policy_id", "pred_count")
-    assert refitted == sorted((row.policy_id, row.y_pred) for row in rows)
+    refitted = results[motor.claim_frequency_model]
+    assert rows_of(refitted, "policy_id", "pred_count") == sorted((row.policy_id, row.y_pred) for row in rows)
+    assert_totals_reported(refitted, rows)
 
 
-def test_severity_model_and_intervals(spark, made_up, made_up_tables):
-    rows = motor.claim_severity_intervals(spark, made_up_tables).collect()
+def test_severity_model_and_intervals(results, made_up):
+    rows = collected_with_coverage(results[motor.claim_severity_intervals])
     known = {policy[0] for policy in made_up["motor_policies"]}
     paid = [key for key, policy, amount in made_up["motor_claims"] if policy in known and finite(amount) and amount > 0]
     assert sorted(row.claim_id for row in rows) == paid
     assert_calibrated(rows)
     assert all(len({(row.split_name, row.y_pred) for row in own}) == 1 for own in grouped(rows, "policy_id").values())
-    refitted = rows_of(motor.claim_severity_model(spark, made_up_tables), "claim_id", "pred_amount")
-    assert refitted == sorted((row.claim_id, row.y_pred) for row in rows)
+    refitted = results[motor.claim_severity_model]
+    assert rows_of(refitted, "claim_id", "pred_amount") == sorted((row.claim_id, row.y_pred) for row in rows)
+    assert_totals_reported(refitted, rows)
 
 
-def test_policy_loss_intervals_and_lift(spark, made_up_tables, caplog):
-    with caplog.at_level("INFO", "calibrant"):
-        rows = motor.policy_loss_intervals(spark, made_up_tables).collect()
+def test_policy_loss_intervals_and_lift(results):
+    rows = collected_with_coverage(results[motor.policy_loss_intervals])
     assert_calibrated(rows)
     assert all(row.y_pred == row.exposure * row.pred_rate * row.pred_severity for row in rows)
-    assert f"'n_covered': {sum(row.is_covered for row in rows if row.split_name == 'valid')}" in caplog.text
-    lifts = motor.motor_model_lift(spark, made_up_tables).where("target_name = 'loss' AND measure_name = 'Observed'")
+    lifts = results[motor.motor_model_lift].where("target_name = 'loss' AND measure_name = 'Observed'")
     observed = [total for _, total in rows_of(lifts, "bin_no", "total_value")]
     assert sum(observed) == pytest.approx(sum(row.y_obs for row in rows if row.split_name == "valid"))
     assert len(observed) == 10 and sum(observed[5:]) > 3 * sum(observed[:5])
 
 
-def test_policy_loss_scoring(spark, made_up, made_up_tables):
+def test_policy_loss_scoring(spark, results, made_up, made_up_tables):
     losses = motor.policy_claim_history(spark, made_up_tables).select("policy_id", "total_loss")
-    scored = motor.policy_loss_scoring(spark, made_up_tables)
+    scored = results[motor.policy_loss_scoring]
     rows = scored.join(losses, "policy_id").collect()
     assert len(rows) == len(made_up["motor_policies"]) and "motor_claims" not in str(scored.inputFiles())
     assert all((row.pred_loss is not None) == (finite(row.exposure) and row.exposure >= 0) for row in rows)
@@ -79,8 +125,8 @@ def test_policy_loss_scoring(spark, made_up, made_up_tables):
 
 
 @pytest.mark.parametrize("job", [motor.frequency_model_tuning, motor.severity_model_tuning])
-def test_tuning_marks_the_trial_with_the_lowest_error(spark, made_up_tables, job):
-    trials = job(spark, made_up_tables).collect()
+def test_tuning_marks_the_trial_with_the_lowest_error(results, job):
+    trials = results[job].collect()
     assert [trial.trial_no for trial in trials] == list(range(5))
     assert all(50 <= t.max_rounds <= 500 for t in trials)
     assert all(1e-4 <= t.learning_rate <= 0.1 and 1e-3 <= t.l2_penalty <= 0.1 for t in trials)
@@ -88,8 +134,8 @@ def test_tuning_marks_the_trial_with_the_lowest_error(spark, made_up_tables, job
     assert best.rmse == min(trial.rmse for trial in trials) < best.baseline_rmse
 
 
-def test_early_stopping_waits_ten_rounds_after_the_best(spark, made_up_tables):
-    steps = motor.frequency_early_stopping(spark, made_up_tables).collect()
+def test_early_stopping_waits_ten_rounds_after_the_best(results):
+    steps = results[motor.frequency_early_stopping].collect()
     assert [step.round_no for step in steps] == list(range(len(steps)))
     waited = [end - min(steps[: end + 1], key=lambda step: step.test_deviance).round_no for end in range(len(steps))]
     assert max(waited[:-1]) < 10 and (waited[-1] == 10 or len(steps) == 101)
@@ -167,3 +213,104 @@ def test_the_study_resumes_after_a_stop(spark, made_up_tables, tmp_path, monkeyp
     for name in ("diagnostics/lift", "diagnostics/residuals", "diagnostics/totals", "profiles/claim_amounts"):
         assert not spark.read.parquet(str(tmp_path / name)).isEmpty()
     assert sorted(motor.motor_study_report(spark, made_up_tables, str(tmp_path)).collect()) == sorted(report.values())
+
+
+def test_the_features_of_held_out_policies_affect_no_model(spark, made_up, made_up_tables, tmp_path):
+    def fitted(folder: str) -> tuple[LossModel, list]:
+        policies = models.insured_policies(spark, folder)
+        return models.fit_loss_model(policies, read_table(spark, folder, "motor_claims"), QUICK, QUICK), policies
+
+    model, policies = fitted(made_up_tables)
+    train = {row.policy_id for row in policies.where("split_name = 'train'").collect()}
+    other = ("Z", 99, 99, 99, 999, "other", "other", 1e9, "other")
+    changed = [row if row[0] in train else (*row[:3], *other) for row in made_up["motor_policies"]]
+    refitted, _ = fitted(write_tables(tmp_path, made_up | {"motor_policies": changed}))
+    assert rows_of(refitted.transform(policies), "pred_loss") == rows_of(model.transform(policies), "pred_loss")
+
+
+def test_the_tuned_study_chooses_on_test_cases_and_delivers_its_models(spark, made_up_tables, monkeypatch):
+    monkeypatch.setattr(models, "draw_boosting_settings", lambda *_: [BoostingSettings(1, 0.001, max_leaves=2), QUICK])
+    policies, claims = models.insured_policies(spark, made_up_tables), read_table(spark, made_up_tables, "motor_claims")
+    outcome = run_tuned_study(policies, claims, alpha=0.1, severity_settings=BoostingSettings(0))
+    rows = {row[:2]: row for row in outcome.comparison.collect()}
+    assert outcome.searches["frequency"].best_settings == QUICK
+    assert list(reports(outcome.comparison)) == ["frequency_trials"]
+    assert [rows["tuned", target][2:4] for target in outcome.chosen] == [(4, 0.6), (0, 0.1), (None, None)]
+    assert rows["tuned", "severity"].valid_rmse == pytest.approx(rows["tuned", "severity"].baseline_rmse)
+
+    for target in ("frequency", "severity", "loss"):
+        default, tuned = rows["default", target], rows["tuned", target]
+        assert default.is_chosen != tuned.is_chosen == (tuned.test_rmse < default.test_rmse)
+        chosen = tuned if tuned.is_chosen else default
+        assert chosen.valid_rmse < chosen.baseline_rmse and chosen.coverage > 0.8 and default[4:7] == tuned[4:7]
+    served = outcome.chosen["loss"].transform(policies).where("split_name = 'valid' AND target_name = 'loss'").collect()
+    assert {row.qhat for row in served} == {chosen.qhat} and len(served) == chosen.n_valid
+    assert statistics.mean(row.lb <= row.total_loss <= row.ub for row in served) == pytest.approx(chosen.coverage)
+    assert statistics.mean((row.total_loss - row.y_pred) ** 2 for row in served) == pytest.approx(chosen.valid_rmse**2)
+
+
+def test_new_policies_are_priced_from_the_saved_models(spark, made_up_tables, tmp_path, monkeypatch):
+    arguments = spark, made_up_tables, str(tmp_path), 0.1, 1, QUICK, QUICK
+    rows = sorted(motor.new_policy_intervals(*arguments).collect())
+    insured = f"SELECT policy_id, total_loss FROM ({MOTOR_CSV_LOAD_SQL}) WHERE exposure > 0"
+    losses, targets = dict(sql_over(made_up_tables, insured).fetchall()), grouped(rows, "target_name")
+    for own in targets.values():
+        assert [row.policy_id for row in own] == sorted(losses) and len({row.qhat for row in own}) == 1
+    assert all((row.lb, row.ub) == (max(0, row.y_pred - row.qhat), row.y_pred + row.qhat) for row in rows)
+    products = [count.y_pred * amount.y_pred for count, amount in zip(targets["frequency"], targets["severity"])]
+    assert [row.y_pred for row in targets["loss"]] == pytest.approx(products)
+    assert statistics.mean(row.lb <= losses[row.policy_id] <= row.ub for row in targets["loss"]) > 0.85
+    reasons = spark.read.parquet(str(tmp_path / "new" / "set_aside")).select("reason").distinct()
+    assert rows_of(reasons) == [("malformed",), ("no_exposure",), ("repeated_id",)]
+    monkeypatch.setattr(LossModel, "fit", lambda *_: pytest.fail("The saved model should be reused."))
+    assert sorted(motor.new_policy_intervals(*arguments).collect()) == rows
+
+
+def test_a_spark_ml_classifier_is_calibrated_per_class_saved_and_served(spark, made_up, made_up_tables):
+    result = motor.claim_class_sets(spark, made_up_tables)
+    rows = result.collect()
+    splits = grouped(rows, "split_name")
+    scores = [[1 - row.probs[label] for row in splits["calib"] if row.y_true == label] for label in range(3)]
+    shared, own = threshold(sum(scores, []), 0.1), [threshold(some, 0.1) for some in scores]
+    assert sorted(row.policy_id for row in rows) == insured_ids(made_up)
+    for row in rows:
+        assert (row.qhat, row.label_qhats) == (shared, own) and sum(row.probs) == pytest.approx(1)
+        assert row.pred_set == [label for label in range(3) if 1 - row.probs[label] <= shared]
+        assert row.label_pred_set == [label for label in range(3) if 1 - row.probs[label] <= own[label]]
+    assert lift([{"risk": -row.probs[0], "claims": row.y_true > 0} for row in splits["valid"]], "risk", "claims") > 2
+    reported = {(own["calibration"], own["y_true"]): own["coverage"] for own in reports(result)["coverage"]}
+    for label, valid in grouped(splits["valid"], "y_true").items():
+        assert 0.75 < reported["per_label", label] == sum(label in row.label_pred_set for row in valid) / len(valid)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "header"),
+    [
+        (motor.claim_csv_scan, "claim_lines", "ClaimAmount,IDpol"),
+        (motor.claim_csv_scan, "claim_lines", '"Policy","Amount paid"'),
+        (motor.policy_csv_scan, "policy_lines", POLICY_CSV.header.replace("VehAge,DrivAge", "DrivAge,VehAge")),
+        (motor.motor_csv_load, "claim_lines", "ClaimAmount,IDpol"),
+    ],
+)
+def test_an_export_whose_header_names_other_columns_is_refused(spark, tmp_path, job, name, header):
+    with pytest.raises(ValueError, match="does not open with the header"):
+        job(spark, write_tables(tmp_path, {name: list(enumerate(["", header, "1200,77"]))}))
+
+
+def test_an_export_may_open_with_a_record_and_its_later_pieces_with_anything(spark, tmp_path, as_if_huge):
+    # Made-up lines, all but the first malformed on purpose.
+    folder = write_tables(tmp_path, {"claim_lines": list(enumerate(["77,1200", *["IDpol,Claim"] * 9]))})
+    assert rows_of(motor.claim_csv_scan(spark, folder)) == [
+        *[(None, None, "rejected", "IDpol,Claim")] * 9,
+        (77, 1200, "ok", None),
+    ]
+
+
+def test_every_line_that_is_set_aside_can_be_found_at_its_source(spark, made_up, tmp_path, as_if_huge):
+    files = {"policies.csv": "policy_lines", "claims.csv": "claim_lines"}
+    archive = {name: [(3 * number + 10, line) for number, line in made_up[name]] for name in files.values()}
+    rows = motor.motor_set_aside_lines(spark, write_tables(tmp_path, archive), str(tmp_path / "out")).collect()
+    assert len(list((tmp_path / "out" / "input" / "claims.csv").glob("part-*"))) > 1
+    assert {row.reason for row in rows} == {"malformed", "repeated_id", "unknown_policy"}
+    assert all((row.line_no, row.raw_line) in archive[files[row.source]] for row in rows)
+    assert len(rows) == spark.read.parquet(str(tmp_path / "out" / "set_aside")).count()

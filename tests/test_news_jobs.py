@@ -1,5 +1,6 @@
 """Text features match a plain calculation, and the classifier's sets keep their level on held-out articles."""
 
+import json
 import math
 import re
 import statistics
@@ -9,14 +10,17 @@ from collections import Counter
 import pytest
 
 from calibrant.models.conformal import ConformalTextClassifier
-from calibrant.models.text_classifier import ForestSettings, fit_text_classifier
+from calibrant.models.text_classifier import ForestSettings, TrainingCorpus, fit_text_classifier
 from calibrant.operators.labels import LabelDictionary
 from calibrant.plans import news
 from calibrant.plans.news import study
 from calibrant.plans.news.ingest import land_news_file, load_corpus, read_articles
-from tests.made_up_tables import CATEGORIES, STOP_WORDS
+from calibrant.plans.reporting import reports
+from tests.made_up_tables import CATEGORIES, STOP_WORDS, write_part, write_tables
 from tests.support import assert_same_rows, grouped, rows_of, threshold
 
+SMALL_FOREST = ForestSettings(n_trees=20, max_depth=8)
+
 
 def term_counts(made_up, wanted=lambda category: True) -> dict[int, Counter]:
     documents = {}
@@ -68,7 +72,10 @@ def test_article_tfidf(spark, made_up, made_up_tables, request, huge):
     assert_same_rows(rows_of(news.article_tfidf(spark, made_up_tables)), expected)
 
 
-def test_chi2_top_terms(spark, made_up, made_up_tables):
+@pytest.mark.parametrize("huge", [False, True])
+def test_chi2_top_terms(spark, made_up, made_up_tables, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
     assert_same_rows(rows_of(news.chi2_top_terms(spark, made_up_tables)), plain_ranking(made_up))
 
 
@@ -104,7 +111,8 @@ def assert_sets_follow_probabilities(rows) -> None:
 
 
 def test_classifier_and_prediction_sets(spark, made_up_tables):
-    rows = news.news_prediction_sets(spark, made_up_tables).collect()
+    sets, scored = news.news_prediction_sets(spark, made_up_tables), news.news_forest_classifier(spark, made_up_tables)
+    rows = sets.collect()
     assert_sets_follow_probabilities(rows)
     splits = grouped(rows, "split_name")
     scores = [1 - row.probs[sorted(CATEGORIES).index(row.y_true)] for row in splits["calib"]]
@@ -112,7 +120,11 @@ def test_classifier_and_prediction_sets(spark, made_up_tables):
     assert all(row.y_true_in_set == (row.y_true in row.pred_set) for row in rows)
     assert statistics.mean(row.y_pred == row.y_true for row in splits["valid"]) > 0.65
     assert statistics.mean(row.y_true_in_set for row in splits["valid"]) > 0.85
-    assert rows_of(news.news_forest_classifier(spark, made_up_tables)) == sorted(row[:5] for row in rows)
+    assert rows_of(scored) == sorted(row[:5] for row in rows)
+    n_correct = {name: sum(row.y_pred == row.y_true for row in splits[name]) for name in ("train", "test", "valid")}
+    for result in (sets, scored):
+        assert {figures["split_name"]: figures["n_correct"] for figures in reports(result)["accuracy"]} == n_correct
+    assert reports(sets)["coverage"][0]["n_covered"] == sum(row.y_true_in_set for row in splits["valid"])
 
 
 def test_unlabelled_article_sets(spark, made_up, made_up_tables):
@@ -183,3 +195,50 @@ def test_a_classifier_with_nothing_to_learn_still_answers(table, train):
     model = fit_text_classifier(table(columns, train), "id", "text", "label", labels, 1, settings=settings)
     answer = model.transform(table(columns, [(9, "unknown words", None)]), "id", "text").first()
     assert len(answer.probs) == 3 and sum(answer.probs) == pytest.approx(1) and answer.y_pred == "a"
+
+
+def test_classes_that_differ_only_in_a_terms_weight_are_learnt_from_a_stratified_sample(table):
+    wet, dry = ("rain " * 6 + "sun", "wet"), ("rain " + "sun " * 6, "dry")
+    rows = [(key, *(wet if key % 4 else dry)) for key in range(200)]
+    documents, labels = table("id int, text string, label string", rows), LabelDictionary.of(["dry", "wet"])
+    corpus, again = (
+        TrainingCorpus(layout, "id", "text", "label", labels, max_fit_rows=40, seed=3)
+        for layout in (documents, documents.repartition(3))
+    )
+    assert corpus.class_sizes == {0: 10, 1: 30} and rows_of(corpus.rows, "id") == rows_of(again.rows, "id")
+    assert rows_of(corpus.vocabulary.table, "term", "doc_freq") == [("rain", 200), ("sun", 200)]
+    scored = corpus.fit(ForestSettings(n_trees=10), 1).transform(documents, "id", "text")
+    assert rows_of(scored, "id", "y_pred") == [(key, label) for key, _, label in rows]
+
+
+def test_the_texts_of_held_out_articles_affect_no_model(spark, made_up, made_up_tables, tmp_path):
+    def on_train(folder: str) -> dict:
+        scored = news.news_forest_classifier(spark, folder, settings=SMALL_FOREST)
+        return dict(rows_of(scored.where("split_name = 'train'"), "article_id", "probs"))
+
+    probs = on_train(made_up_tables)
+    rewritten = [
+        row if row[0] in probs or row[2] is None else (*row[:2], f"word1 word2 {row[3]}", *row[3:])
+        for row in made_up["news_articles"]
+    ]
+    assert on_train(write_tables(tmp_path, made_up | {"news_articles": rewritten})) == probs
+
+
+def test_arriving_articles_get_sets_from_the_saved_classifier_across_a_restart(spark, made_up, tmp_path, monkeypatch):
+    folder, output, lines = tmp_path / "tables", str(tmp_path / "output"), made_up["article_lines"]
+    for name in ("news_articles", "stop_words"):
+        write_part(folder / f"{name}.parquet", name, made_up[name])
+    for share in (0, 1):
+        write_part(folder / "article_lines.parquet" / f"{share}.parquet", "article_lines", lines[share::2])
+        rows = sorted(news.stream_article_label_sets(spark, str(folder), output, 0.25, settings=SMALL_FOREST).collect())
+        monkeypatch.setattr(study.Experiment, "fit", lambda *_: pytest.fail("The saved model should be reused."))
+
+    records = {number: json.loads(line) for number, line in [*lines[:-10], lines[-1]]}
+    with_text = [key for key, own in records.items() if None not in (own["headline"], own.get("short_description"))]
+    assert [row.line_no for row in rows] == with_text and rows[0].probs == rows[-1].probs
+    for row in rows:
+        assert row.category == records[row.line_no]["category"] and row.label_qhats == rows[0].label_qhats
+        candidates = zip(sorted(CATEGORIES), row.probs, row.label_qhats)
+        assert row.pred_set == [name for name, p, qhat in candidates if 1 - p <= qhat]
+    assert statistics.mean(row.category in row.pred_set for row in rows if row.category in CATEGORIES) > 0.7
+    assert spark.read.parquet(f"{output}/answers").where("raw_line IS NOT NULL").count() == 7

@@ -12,6 +12,7 @@ from calibrant.plans.catalog import JOBS
 from calibrant.plans.forecasts.thresholds import refresh_thresholds, stored_thresholds
 from calibrant.plans.news.ingest import count_arriving_articles
 from calibrant.sources.keyed_table import KeyedTable
+from calibrant.sources.outputs import claim_folder
 from calibrant.sources.tables import SCHEMAS, read_table, stream_table
 from calibrant.streaming import recalibration
 from calibrant.streaming.policy_ledger import keep_policy_ledger
@@ -66,6 +67,13 @@ def test_a_resumed_job_neither_loses_nor_doubles_rows(spark, made_up, tmp_path,
     assert_matches_sql(JOBS[name](spark, str(folder), output), folder, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", ["stream_policy_loss_upsert", "stream_news_monthly_counts"])
+def test_a_state_folder_is_not_resumed_with_other_tables(spark, made_up_tables, tmp_path, name):
+    claim_folder(spark, str(tmp_path), {"source": "other tables"})
+    with pytest.raises(ValueError, match="other settings"):
+        JOBS[name](spark, made_up_tables, str(tmp_path))
+
+
 def test_recalibration_stays_exact_and_rereads_history_only_when_it_must(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(recalibration, "BAND_RANKS", 10)
     monkeypatch.setattr(recalibration, "MAX_TALLY_ENTRIES", 60)

@@ -11,7 +11,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 
 from calibrant.models import boosting, trees
 from calibrant.models.boosting import BoostedModel, BoostingSettings, fit_boosted_models
-from calibrant.models.encoding import FeatureSpec, TabularEncoding
+from calibrant.models.encoding import FeatureSpec, OneHotEncoding, TabularEncoding
+from calibrant.models.feature_bins import fit_bins
 from calibrant.models.log_linear import fit_log_linear
 from calibrant.models.losses import GAMMA, POISSON
 from calibrant.models.polynomial import fit_polynomials
@@ -20,7 +21,7 @@ from tests.support import INF, NAN, rows_of
 
 SPEC = FeatureSpec(unordered=("colour",), numeric=("x",), ordinal=("grade",))
 COLUMNS = "id int, colour string, x double, grade string, exposure double, count double, amount double"
-FEW_ROUNDS = BoostingSettings(max_rounds=6, learning_rate=0.5, max_depth=3)
+FEW_ROUNDS = BoostingSettings(max_rounds=6, learning_rate=0.5, max_leaves=8)
 
 
 @pytest.fixture(scope="module")
@@ -55,20 +56,39 @@ def test_an_encoding_applies_what_it_learned_and_flags_the_rest(spark, table, tm
         encoding.transform(rows, strict=True).collect()
 
 
-def test_bitwise_routing_agrees_with_walking_the_splits():
-    draw = np.random.default_rng(0)
-    bins, tree, leaves = draw.integers(0, trees.N_BINS, (3, 500)), trees.Tree(3), np.zeros(500, int)
-    for new in range(1, trees.MAX_LEAVES):
-        leaf, feature, mask = int(draw.integers(new)), int(draw.integers(3)), int(draw.integers(-(2**63), 2**63))
-        tree.split(leaf, feature, mask)
-        leaves[(leaves == leaf) & np.array([mask >> int(b) & 1 == 1 for b in bins[feature]])] = new
-    assert (trees.route([tree], bins)[:, 0] == leaves).all()
+def test_one_hot_levels_may_be_too_many_to_broadcast(spark, as_if_huge):
+    rows = spark.range(120_000).selectExpr("id", "IF(id = 7, NULL, lpad(id, 6, '0')) AS code", "string(id % 2) AS odd")
+    encoding = OneHotEncoding.fit(rows, ["code", "odd"])
+    encoded = dict(rows_of(encoding.transform(rows.where("id IN (7, 8)")), "id", "indicators"))
+    assert [np.flatnonzero(encoded[key]).tolist() for key in (7, 8)] == [[119_999, 120_001], [7, 120_000]]
+    last = [(119_999, "code", None), (120_000, "odd", "0"), (120_001, "odd", "1")]
+    assert rows_of(encoding.positions().where("position >= 119999")) == last and len(encoded[7]) == 120_002
+
+
+@pytest.mark.parametrize("n_leaves", [63, 100])
+def test_bitwise_routing_agrees_with_walking_the_splits(n_leaves):
+    draw, offsets = np.random.default_rng(0), np.array([0, 5, 300, 340])
+    bins, splits, leaves = draw.integers(offsets[:-1, None], offsets[1:, None], (3, 500)), [], np.zeros(500, int)
+    for new in range(1, n_leaves):
+        leaf, feature = int(draw.choice(leaves)), int(draw.integers(3))
+        first, last = sorted(draw.integers(*offsets[feature : feature + 2], 2).tolist())
+        splits.append((leaf, feature, first, last, int(draw.choice([-1, offsets[feature]]))))
+        leaves[(leaves == leaf) & np.isin(bins[feature], [*range(first, last + 1), splits[-1][-1]])] = new
+    tree = trees.Tree(splits, list(range(n_leaves)))
+    assert (trees.predict([trees.leaf_table(tree, offsets)], [tree.values], bins) == leaves).all()
+
+
+def test_numbers_get_255_equally_filled_bins_or_one_per_value(spark):
+    rows = spark.range(2550).selectExpr("id AS many", "IF(id < 200, id, 0) AS few", "string(id % 300) AS word")
+    many, few, word = fit_bins(rows, FeatureSpec(numeric=("many", "few"), ordinal=("word",)))
+    assert many.marks == list(range(9, 2550, 10)) and few.marks == list(range(200)) and len(word.marks) == 255
 
 
 @pytest.mark.parametrize(("loss", "observed", "exposure"), [(POISSON, "count", "exposure"), (GAMMA, "amount", None)])
 def test_boosting_recovers_planted_means(spark, table, planted, tmp_path, loss, observed, exposure):
     unusable = [(-1, "red", 0.1, "A", 0.0, 500.0, -1.0), (-2, "red", 0.1, "A", 1.0, NAN, INF)]
-    [model] = fit_boosted_models(table(COLUMNS, planted + unusable), SPEC, loss, observed, exposure)
+    rows = table(COLUMNS, planted + unusable)
+    [model] = fit_boosted_models(rows, SPEC, loss, observed, exposure, validation_key="id")
     cases = [(0, "blue", 0.2), (1, "blue", 0.8), (2, "red", 0.2), (3, "red", NAN), (4, "unseen", -1e9)]
     questions = table("id int, colour string, x double, grade string", [(*case, "Z") for case in cases])
     predictions = rows_of(model.transform(questions), "id", "y_pred")
@@ -90,18 +110,53 @@ def test_boosting_gives_the_same_trees_for_any_layout_and_company(table, planted
     assert spread.trees[-1].values == pytest.approx(alone.trees[-1].values)
 
 
-def test_leaf_limits_and_reused_trees_match_plain_boosting(table, planted):
-    settings = BoostingSettings(30, 0.001, l2_penalty=5.0, max_leaves=7, min_leaf_rows=100, min_gain=0)
-    rows = table(COLUMNS, planted)
-    [model] = fit_boosted_models(rows, SPEC, POISSON, "count", "exposure", [settings])
-    leaves = model.transform(rows).groupBy("y_pred").agg({"*": "count", "count": "sum", "exposure": "sum"}).collect()
-    assert len(model.trees) == 1 and len(leaves) == 7
-    for leaf in leaves:
-        rate = model.baseline
-        for _ in range(30):
-            expected = rate * leaf["sum(exposure)"]
-            rate *= math.exp(0.001 * (leaf["sum(count)"] - expected) / (expected + 5.0))
-        assert leaf["count(1)"] >= 100 and leaf.y_pred == pytest.approx(rate)
+def plain_boosting(tests: list[np.ndarray], count: np.ndarray, exposure: np.ndarray, settings) -> np.ndarray:
+    """Poisson boosting row by row, where a split is any one of ``tests``."""
+    rate = np.full(len(count), count.sum() / exposure.sum())
+
+    def step(rows):
+        return (count - rate * exposure)[rows].sum() / ((rate * exposure)[rows].sum() + settings.l2_penalty)
+
+    def score(rows):
+        return step(rows) * (count - rate * exposure)[rows].sum()
+
+    def with_best_split(rows):
+        halves = [(rows & test, rows & ~test) for test in tests]
+        allowed = [pair for pair in halves if min(map(np.sum, pair)) >= settings.min_leaf_rows]
+        best = max(allowed, key=lambda pair: sum(map(score, pair)), default=[rows])
+        return sum(map(score, best)) - score(rows), rows, best
+
+    for _ in range(settings.max_rounds):
+        leaves = [with_best_split(np.ones(len(count), bool))]
+        while len(leaves) < settings.max_leaves and leaves[-1][0] > 0:
+            leaves = sorted([*leaves[:-1], *map(with_best_split, leaves[-1][2])], key=lambda leaf: leaf[0])
+        for _, rows, _ in leaves:
+            rate[rows] *= math.exp(settings.learning_rate * step(rows))
+    return rate
+
+
+def test_every_round_grows_the_tree_of_a_plain_booster_at_any_learning_rate(table, planted):
+    rows = [(key, colour, x and round(x, 1), *rest) for key, colour, x, *rest in planted]
+    _, colour, x, grade, exposure, count, _ = map(np.array, zip(*rows))
+    x = x.astype(float)
+    tests = [colour == level for level in (None, "red", "blue")] + [grade == "B"]
+    tests += [test for cut in np.arange(-1, 11) / 10 for test in (x > cut, x <= cut)]
+    slow = BoostingSettings(12, 0.001, l2_penalty=5.0, max_leaves=7, min_leaf_rows=100)
+    candidates = [slow, BoostingSettings(4, 0.3, max_leaves=20, min_leaf_rows=15)]
+    models = fit_boosted_models(table(COLUMNS, rows), SPEC, POISSON, "count", "exposure", candidates)
+    for settings, model in zip(candidates, models):
+        assert [len(tree.values) for tree in model.trees] == [settings.max_leaves] * settings.max_rounds
+        rates = [rate for _, rate in rows_of(model.transform(table(COLUMNS, rows)), "id", "y_pred")]
+        assert rates == pytest.approx(plain_boosting(tests, count, exposure, settings), rel=1e-6)
+
+
+def test_one_tree_sets_apart_the_rarest_of_many_levels_however_deep_that_takes(table):
+    counts = {f"zone {number}": (1, 30) for number in range(300)} | {f"rare {n}": (2 * n, 20) for n in range(9)}
+    rows = table("zone string, count int", [(zone, count) for zone, (count, n) in counts.items() for _ in range(n)])
+    [model] = fit_boosted_models(rows, FeatureSpec(("zone",)), POISSON, "count", None, [BoostingSettings(1)])
+    rates = dict(model.transform(table("zone string", zip([*counts, "unseen"]))).collect())
+    rare = [rates[f"rare {n}"] for n in range(9)]
+    assert rare == sorted(set(rare)) and rare[0] < rates["zone 299"] == rates["unseen"] < rare[1]
 
 
 def test_boosting_survives_no_rows_no_events_and_one_enormous_count(table, planted):
