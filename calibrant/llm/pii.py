@@ -149,11 +149,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 def _occurrences(texts: DataFrame, cues: DataFrame) -> DataFrame:
     """How often the words of each cue stand anywhere in the corpus."""
-    pairs = let(
-        _context_words(F.col("text")),
-        lambda words: F.arrays_zip(words, F.slice(words, 2, F.size(words))).cast("array<struct<a string, b string>>"),
-    )
-    everywhere = texts.select(F.inline(pairs)).select(
+    pairs = F.arrays_zip("a", F.slice("a", 2, F.size("a")).alias("b"))
+    everywhere = texts.select(_context_words(F.col("text")).alias("a")).select(F.inline(pairs)).select(
         F.explode(F.array(F.xxhash64("a"), F.xxhash64("a", F.coalesce("b", F.lit(" "))))).alias("cue")
     )
     if Lookup(cues).is_small:
