@@ -103,7 +103,8 @@ def duplicate_classes(
     copies = _with_originals(sketches)
 
     members = materialize_columns(_in_shared_buckets(copies.where("id = original")))
-    compared = materialize_columns(texts.join(broadcast_if_small(members.select("id")), "id", "left_semi"))
+    in_question = texts.join(broadcast_if_small(members.select("id")), "id", "left_semi")
+    compared = materialize_columns(in_question.dropDuplicates(["id"]))
 
     proposed = materialize_columns(_pairs(_own_blocks(members), _closest_pairs, likeness.threshold))
     families = connected_components(_verified(proposed, compared, likeness))
@@ -172,7 +173,7 @@ def _block(n_blocks: Column) -> Column:
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each text in each ``bucket`` that it shares, with the bucket's ``n_blocks`` and the text's ``earlier_buckets``."""
+    """Each text in each ``bucket`` that it shares, with that bucket's ``n_blocks`` and its ``earlier_buckets``."""
     postings = sketches.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("n_texts"), F.sum(_room()).alias("room"))
     shared = sizes.where("n_texts > 1").select("bucket", F.ceil(F.col("room") / BLOCK_TEXTS).alias("n_blocks"))
@@ -284,7 +285,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
                 similar = [are_similar(sequences[one], sequences[other], likeness.threshold) for one, other in sides]
                 yield part.select(["first", "second"]).filter(pa.array(similar))
 
-    texts = texts.dropDuplicates(["id"])
     for side in ("first", "second"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), task_text("text").alias(f"{side}_text")), side)
     return pairs.mapInArrow(in_partition, "first long, second long")
