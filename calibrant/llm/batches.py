@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -101,6 +102,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def plain_forms(words: pa.Array) -> pa.Array:
+    """The words in lower case, without the ASCII punctuation around them. One of punctuation alone stays whole."""
+    trimmed = pc.ascii_trim(pc.utf8_lower(words), string.punctuation)
+    return pc.if_else(pc.equal(trimmed, ""), words, trimmed)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)

@@ -93,10 +93,10 @@ def duplicate_classes(
 ) -> DataFrame:
     """One row per row of ``docs``: its integer key, and ``class_id``, the smallest key among its near duplicates.
 
-    Whole texts are compared, however long, without regard to case and spacing. A similarity of exactly the
-    threshold links. A text shorter than a shingle is linked only to its copies, and all null and empty texts
-    form one class. Repeated rows each keep a row; a row with a null key takes no part and has a null class.
-    An empty table gives an empty one, and other columns are ignored.
+    Whole texts are compared, however long, without regard to case, spacing and the punctuation around words.
+    A similarity of exactly the threshold links. A text shorter than a shingle is linked only to its copies, and
+    all null and empty texts form one class. Repeated rows each keep a row; a row with a null key takes no part
+    and has a null class. An empty table gives an empty one, and other columns are ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = materialize_columns(texts.select("id", _sketch("text", likeness).alias("of")).select("id", "of.*"))

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from calibrant.llm.batches import Words, hash_strings, scramble
+from calibrant.llm.batches import Words, hash_strings, plain_forms, scramble
 
 BITS_PER_SHINGLE = 4
 NARROW_BAND = 32
@@ -23,9 +22,9 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def shingle_sequences(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """The hashes of each text's runs of ``size`` lower-cased words. A shorter text, even an empty one, is one run."""
+    """The hashes of each text's runs of ``size`` plain words. A shorter text, even an empty one, is one run."""
     words = Words.of(texts)
-    hashes = hash_strings(pc.utf8_lower(words.distinct))[words.codes]
+    hashes = hash_strings(plain_forms(words.distinct))[words.codes]
     missing = np.maximum(size - np.diff(words.offsets), 0)
     hashes = np.insert(hashes, np.repeat(words.offsets[1:], missing), 0)
     ends = (words.offsets[1:] + missing.cumsum()).tolist()

@@ -68,7 +68,7 @@ def test_odd_rows_keep_their_columns_and_one_of_each_class_stays(table):
     texts = [
         (1, None),
         (2, " "),
-        (3, "Short  Text"),
+        (3, "Short,  Text!"),
         (4, "short\ntext"),
         (5, "short text too"),
         *[(6, " ".join(long))] * 2,
