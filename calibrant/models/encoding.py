@@ -61,13 +61,14 @@ class OneHotEncoding:
     def transform(self, rows: DataFrame, output: str = "indicators") -> DataFrame:
         """Add each row's 0/1 array. A column whose level was not seen has only zeros."""
         blocks, places = ["CAST(array() AS array<int>)"], [f"_place{i}" for i in range(len(self.sizes))]
+        encoded = rows
         for place, (name, size) in zip(places, self.sizes.items()):
             own = self.levels.table.where(F.col("column") == name).select("level", "place").toDF("_level", place)
-            rows = rows.withColumn("_level", F.col(name).cast("string"))
-            rows = Lookup(own, self.levels.size_bytes).attach(rows, ["_level"], "left")
+            encoded, keys = (frame.withColumn("_level", F.col(name).cast("string")) for frame in (encoded, rows))
+            encoded = Lookup(own, self.levels.size_bytes).attach(encoded, ["_level"], "left", keys)
             marked = f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {size - 1} - {place}))"
             blocks.append(f"coalesce({marked}, array_repeat(0, {size}))")
-        return rows.withColumn(output, F.concat(*map(F.expr, blocks))).drop("_level", *places)
+        return encoded.withColumn(output, F.concat(*map(F.expr, blocks))).drop("_level", *places)
 
     def unseen(self, indicators: str = "indicators") -> Column:
         """After :meth:`transform`: whether any of the row's levels is new."""
@@ -123,9 +124,10 @@ class OrdinalEncoding:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for each column; null for a null or unseen value."""
+        encoded = rows
         for name, dictionary in self.dictionaries.items():
-            rows = dictionary.attach(rows, [name], "left")
-        return rows
+            encoded = dictionary.attach(encoded, [name], "left", rows)
+        return encoded
 
     def unseen(self) -> list[Column]:
         """After :meth:`transform`: for each column, whether the row's value is new."""

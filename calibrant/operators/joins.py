@@ -48,8 +48,13 @@ class Lookup:
         """Materialize a form of the table that is no larger, and so needs no new measurement."""
         return Lookup(materialize(reshape(self.table)), self.size_bytes)
 
-    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the table to ``rows``. Without key columns it may hold at most one row."""
+    def attach(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the table to ``rows``. Without key columns it may hold at most one row.
+
+        ``keys`` serves :func:`salted_join`, should that be needed.
+        """
         if not on:
             only_row = self.table.select(F.struct("*")).scalar()
             return rows.withColumn("_only_row", only_row).select("*", "_only_row.*").drop("_only_row")
@@ -60,7 +65,7 @@ class Lookup:
             copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
             dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*on, *_numeric_columns(rows)), F.lit(STREAM_SALTS)))
             return join_on(dealt, copied, [*on, "_salt"], how).drop("_salt")
-        return salted_join(rows, self.table, on, how)
+        return salted_join(rows, self.table, on, how, keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -75,15 +80,19 @@ def join_on(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
     """:func:`join_on` for two large inputs where some keys dominate ``rows``.
 
     The rows of each frequent key are dealt over several tasks, and only the matching rows of
     ``table`` are copied to them. All other keys are joined as they are, so the result is the same
-    whichever keys are salted.
+    whichever keys are salted. They are found in a scan of the key columns of ``rows``, or of ``keys``
+    if the same keys are cheaper to get there, as before a chain of joins.
     """
     hot_keys = (
-        rows.groupBy(*on)
+        (rows if keys is None else keys)
+        .groupBy(*on)
         .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT})").alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *on)
