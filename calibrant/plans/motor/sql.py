@@ -20,11 +20,7 @@ def _scan(table: str, layout: CsvLayout) -> str:
                [IF(t LIKE '"%"', replace(t[2:-2], '""', '"'), t)
                 FOR t IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f,
                len(f) = {len(fields)} AND {" AND ".join(checks[kind].format(text) for text, _, kind in fields)} AS ok
-        FROM (
-            SELECT raw_line, row_number() OVER (ORDER BY t.line_no) AS line_no
-            FROM {table} t WHERE raw_line != '{layout.header}'
-        )
-        WHERE raw_line != ''
+        FROM {table} WHERE raw_line NOT IN ('', '{layout.header}')
     )"""
 
 
@@ -83,11 +79,11 @@ FROM kept LEFT JOIN lists USING (policy_id)"""
 MOTOR_SET_ASIDE_LINES_SQL = f"""
 WITH {_LINES}
 SELECT 'policies.csv' AS source, line_no, IF(line_status = 'ok', 'repeated_id', 'malformed') AS reason,
-       policy_id, raw_line
-FROM policy_scan ANTI JOIN kept USING (policy_id)
+       policy_id, policy_lines.raw_line
+FROM policy_scan JOIN policy_lines USING (line_no) ANTI JOIN kept USING (policy_id)
 UNION ALL
-SELECT 'claims.csv', line_no, IF(line_status = 'ok', 'unknown_policy', 'malformed'), policy_id, raw_line
-FROM claim_scan ANTI JOIN kept USING (policy_id)"""
+SELECT 'claims.csv', line_no, IF(line_status = 'ok', 'unknown_policy', 'malformed'), policy_id, claim_lines.raw_line
+FROM claim_scan JOIN claim_lines USING (line_no) ANTI JOIN kept USING (policy_id)"""
 
 POLICY_CLAIM_HISTORY_SQL = f"""
 WITH {_TOTALS}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import importlib
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from fractions import Fraction
 from itertools import pairwise
 from pathlib import Path
@@ -24,6 +26,12 @@ STATEMENTS = {
 }
 
 
+def side_by_side(tasks: dict[object, Callable]) -> dict[object, Future]:
+    """Finish tasks that each leave most cores idle. A failure is raised only where its result is asked for."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
+
+
 def finite(value: float | None) -> bool:
     """Whether the value is a real number."""
     return value is not None and math.isfinite(value)

@@ -1,50 +1,60 @@
 """Every job with a fixed result returns what its SQL statement says."""
 
+from functools import partial
+
 import pytest
 
 from calibrant.plans.catalog import JOBS
-from tests.support import STATEMENTS, assert_matches_sql
+from calibrant.session import concurrently
+from tests.support import STATEMENTS, assert_matches_sql, side_by_side
 
 pytestmark = pytest.mark.filterwarnings("ignore::UserWarning")
 
+ON_SAMPLE_TABLES = [
+    "interval_coverage",
+    "lift_table",
+    "backtest_fixed_model",
+    "prediction_set_summary",
+    "compare_calibrations",
+    "curve_coverage_study",
+    "motor_csv_load",
+    "policy_feature_vectors",
+    "news_jsonl_load",
+    "stream_outcome_coverage",
+]
+AS_IF_HUGE = [
+    "coverage_by_prediction_decile",
+    "monthly_recalibration_backtest",
+    "calibration_stability",
+    "claim_level_rows",
+    "policy_claim_history",
+    "motor_csv_load",
+    "policy_feature_vectors",
+    "stream_prediction_intervals",
+    "stream_weekly_coverage",
+]
+
+
+def check(spark, folder: str, name: str) -> None:
+    try:
+        assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+    except AssertionError as error:
+        raise AssertionError(f"{name} differs from its SQL.") from error
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, made_up_tables):
+    return side_by_side({name: partial(check, spark, made_up_tables, name) for name in STATEMENTS})
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, made_up_tables, name):
-    assert_matches_sql(JOBS[name](spark, made_up_tables), made_up_tables, STATEMENTS[name])
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "interval_coverage",
-        "lift_table",
-        "backtest_fixed_model",
-        "prediction_set_summary",
-        "compare_calibrations",
-        "curve_coverage_study",
-        "motor_csv_load",
-        "policy_feature_vectors",
-        "news_jsonl_load",
-        "stream_outcome_coverage",
-    ],
-)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(JOBS[name](spark, sample_tables), sample_tables, STATEMENTS[name])
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "coverage_by_prediction_decile",
-        "monthly_recalibration_backtest",
-        "calibration_stability",
-        "claim_level_rows",
-        "policy_claim_history",
-        "motor_csv_load",
-        "policy_feature_vectors",
-        "stream_prediction_intervals",
-        "stream_weekly_coverage",
-    ],
-)
-def test_on_the_paths_for_very_large_tables(spark, made_up_tables, as_if_huge, name):
-    assert_matches_sql(JOBS[name](spark, made_up_tables), made_up_tables, STATEMENTS[name])
+def test_on_odd_rows(outcomes, name):
+    outcomes[name].result()
+
+
+def test_on_the_sample_tables(spark, sample_tables):
+    concurrently(spark, [partial(check, spark, sample_tables, name) for name in ON_SAMPLE_TABLES])
+
+
+def test_on_the_paths_for_very_large_tables(spark, made_up_tables, as_if_huge):
+    concurrently(spark, [partial(check, spark, made_up_tables, name) for name in AS_IF_HUGE])

@@ -6,6 +6,7 @@ import re
 import statistics
 import unicodedata
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -16,6 +17,7 @@ from calibrant.plans import news
 from calibrant.plans.news import study
 from calibrant.plans.news.ingest import land_news_file, load_corpus, read_articles
 from calibrant.plans.reporting import reports
+from calibrant.session import concurrently
 from tests.made_up_tables import CATEGORIES, STOP_WORDS, write_part, write_tables
 from tests.support import assert_same_rows, grouped, rows_of, threshold
 
@@ -102,6 +104,21 @@ def test_articles_are_chosen_by_list_or_by_size_but_not_both(spark, made_up_tabl
     assert load_corpus(spark, source, str(tmp_path / "corpus")).articles.count() == corpus.articles.count()
 
 
+@pytest.fixture(scope="module")
+def results(spark, made_up_tables):
+    """The jobs that grow forests with their default settings. Each leaves most cores idle, so they run side by side."""
+    jobs = [
+        news.news_classifier_tuning,
+        news.news_prediction_sets,
+        news.news_forest_classifier,
+        news.unlabelled_article_sets,
+        news.news_stability_study,
+        news.news_coverage_density,
+        news.news_label_conditional_study,
+    ]
+    return dict(zip(jobs, concurrently(spark, [partial(job, spark, made_up_tables) for job in jobs])))
+
+
 def assert_sets_follow_probabilities(rows) -> None:
     names = sorted(CATEGORIES)
     for row in rows:
@@ -110,8 +127,8 @@ def assert_sets_follow_probabilities(rows) -> None:
         assert row.pred_set_size == len(row.pred_set)
 
 
-def test_classifier_and_prediction_sets(spark, made_up_tables):
-    sets, scored = news.news_prediction_sets(spark, made_up_tables), news.news_forest_classifier(spark, made_up_tables)
+def test_classifier_and_prediction_sets(results):
+    sets, scored = results[news.news_prediction_sets], results[news.news_forest_classifier]
     rows = sets.collect()
     assert_sets_follow_probabilities(rows)
     splits = grouped(rows, "split_name")
@@ -127,8 +144,8 @@ def test_classifier_and_prediction_sets(spark, made_up_tables):
     assert reports(sets)["coverage"][0]["n_covered"] == sum(row.y_true_in_set for row in splits["valid"])
 
 
-def test_unlabelled_article_sets(spark, made_up, made_up_tables):
-    rows = news.unlabelled_article_sets(spark, made_up_tables).collect()
+def test_unlabelled_article_sets(results, made_up):
+    rows = results[news.unlabelled_article_sets].collect()
     documents = term_counts(made_up, lambda category: category is None)
     assert sorted(row.article_id for row in rows) == list(documents)
     assert_sets_follow_probabilities(rows)
@@ -137,8 +154,8 @@ def test_unlabelled_article_sets(spark, made_up, made_up_tables):
     assert statistics.mean(right) > 0.9
 
 
-def test_tuning_marks_the_first_most_accurate_trial(spark, made_up_tables):
-    trials = news.news_classifier_tuning(spark, made_up_tables).collect()
+def test_tuning_marks_the_first_most_accurate_trial(results):
+    trials = results[news.news_classifier_tuning].collect()
     assert [trial.trial_no for trial in trials] == list(range(10))
     assert all(100 <= t.n_features <= 10_000 and 50 <= t.n_trees <= 200 and 2 <= t.min_split_rows <= 10 for t in trials)
     best = max(trials, key=lambda trial: trial.accuracy)
@@ -146,21 +163,21 @@ def test_tuning_marks_the_first_most_accurate_trial(spark, made_up_tables):
     assert best.accuracy == best.n_correct / best.n_test > 0.65
 
 
-def test_stability_study_and_its_histogram(spark, made_up_tables):
-    batches = sorted(news.news_stability_study(spark, made_up_tables).collect(), key=lambda row: row.qhat)
+def test_stability_study_and_its_histogram(spark, results, made_up_tables):
+    batches = sorted(results[news.news_stability_study].collect(), key=lambda row: row.qhat)
     pool = news.article_stratified_split(spark, made_up_tables).where("split_name NOT IN ('train', 'test')").count()
     assert sorted(row.batch_no for row in batches) == list(range(pool // 115))
     assert {row.n_valid for row in batches} == {pool - 100 * len(batches)}
     for measure in ("coverage", "avg_set_size"):
         assert [row[measure] for row in batches] == sorted(row[measure] for row in batches)
     assert statistics.mean(row.coverage for row in batches) > 0.8
-    bins = sorted(news.news_coverage_density(spark, made_up_tables).collect())
+    bins = sorted(results[news.news_coverage_density].collect())
     assert len(bins) == 20 and sum(row.n_batches for row in bins) == len(batches)
     assert sum(row.observed_density * (row.bin_end - row.bin_start) for row in bins) == pytest.approx(1)
 
 
-def test_label_conditional_study(spark, made_up, made_up_tables):
-    variants = grouped(news.news_label_conditional_study(spark, made_up_tables).collect(), "calibration")
+def test_label_conditional_study(results, made_up):
+    variants = grouped(results[news.news_label_conditional_study].collect(), "calibration")
     n = len(term_counts(made_up, CATEGORIES.__contains__))
     pool = n - 4 * n // 10 - n // 10
     for rows in (variants["marginal"], variants["per_label"]):

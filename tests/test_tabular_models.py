@@ -87,8 +87,8 @@ def test_numbers_get_255_equally_filled_bins_or_one_per_value(spark):
 @pytest.mark.parametrize(("loss", "observed", "exposure"), [(POISSON, "count", "exposure"), (GAMMA, "amount", None)])
 def test_boosting_recovers_planted_means(spark, table, planted, tmp_path, loss, observed, exposure):
     unusable = [(-1, "red", 0.1, "A", 0.0, 500.0, -1.0), (-2, "red", 0.1, "A", 1.0, NAN, INF)]
-    rows = table(COLUMNS, planted + unusable)
-    [model] = fit_boosted_models(rows, SPEC, loss, observed, exposure, validation_key="id")
+    rows, one_leaf_per_mean = table(COLUMNS, planted + unusable), BoostingSettings(max_leaves=4)
+    [model] = fit_boosted_models(rows, SPEC, loss, observed, exposure, [one_leaf_per_mean], validation_key="id")
     cases = [(0, "blue", 0.2), (1, "blue", 0.8), (2, "red", 0.2), (3, "red", NAN), (4, "unseen", -1e9)]
     questions = table("id int, colour string, x double, grade string", [(*case, "Z") for case in cases])
     predictions = rows_of(model.transform(questions), "id", "y_pred")

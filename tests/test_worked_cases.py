@@ -7,7 +7,7 @@ import pytest
 
 from calibrant.plans.catalog import JOBS
 from tests.made_up_tables import write_tables
-from tests.support import INF, NAN, assert_same_rows, rows_of
+from tests.support import INF, NAN, assert_same_rows, rows_of, side_by_side
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 FEATURES = ("A", 4, 1, 30, 50, None, "Petrol", 1.5, "Z1")
@@ -143,9 +143,14 @@ def folder(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("worked"), TABLES)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return side_by_side({name: lambda job=JOBS[name]: rows_of(job(spark, folder)) for name in EXPECTED})
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_worked_case(spark, folder, name):
-    assert_same_rows(rows_of(JOBS[name](spark, folder)), EXPECTED[name])
+def test_worked_case(results, name):
+    assert_same_rows(results[name].result(), EXPECTED[name])
 
 
 @pytest.mark.parametrize(
