@@ -135,8 +135,9 @@ class PostingIndex:
         def choose(block: np.ndarray) -> pa.Array:
             return _as_lists(*router.post(block, max_copies, copy_ratio))
 
-        postings = materialize_columns(_with_lists(stored.distinct(), router, choose))
-        lists, sizes = postings.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
+        postings = materialize_columns(_with_lists(stored, router, choose))
+        entries = postings.select(F.explode("lists").alias("list"), "id").distinct()
+        lists, sizes = entries.groupBy("list").count().toArrow()
         return cls(postings, np.bincount(lists.to_numpy(), sizes.to_numpy(), len(graph.centroids)), router)
 
     def search(
@@ -229,7 +230,7 @@ class PostingIndex:
         nearest = ranked(self.postings.drop("lists").mapInArrow(brute_force, MATCHES.format("double")), k)
         rows = small_table(spark, enumerate(sample["id"].to_pylist()), "row int, query_id long")
         wanted = F.broadcast(nearest.join(F.broadcast(rows), "query_id").select("row", F.col("vec_id").alias("id")))
-        found = self.postings.join(wanted, "id").select("row", "lists").toArrow()
+        found = self.postings.join(wanted, "id").select("row", "id", "lists").distinct().toArrow()
         return found["row"].to_numpy(), found["lists"].combine_chunks()
 
     def _ratios_needed(self, sample: np.ndarray, beam: int, query: np.ndarray, homes: pa.Array) -> np.ndarray:
