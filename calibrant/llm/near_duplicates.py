@@ -7,7 +7,9 @@ is a connected group of links.
 2. Texts that share a sketch key share a bucket. Buckets are dealt into blocks of bounded size.
 3. First each block proposes a spanning forest of its closest pairs. That joins up even a huge family of
    copies with work in proportion to its size.
-4. Where a bucket still holds several classes, its texts outside the largest class are compared with all of
+4. Where many unlinked texts crowd a bucket, as when they share a passage, their shingles are counted. A text
+   with too many that no other class has can link to none, and leaves the bucket.
+5. Where a bucket still holds several classes, its texts outside the largest class are compared with all of
    it, block against block, each pair in just one of the buckets that it shares. So no link between two
    classes is lost, and no bucket is capped.
 
@@ -29,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calibrant.llm.batches import MEGABYTE, byte_lengths, list_array, map_texts, runs_of, task_text
+from calibrant.llm.batches import MEGABYTE, byte_lengths, list_array, map_texts, offsets_of, runs_of, task_text
 from calibrant.llm.components import connected_components, spanning_forest
 from calibrant.llm.frames import broadcast_if_small, unused_name
 from calibrant.llm.shingles import (
@@ -108,7 +110,14 @@ def duplicate_classes(
 
     proposed = materialize_columns(_pairs(_own_blocks(members), _closest_pairs, likeness.threshold))
     families = connected_components(_verified(proposed, compared, likeness))
-    bridges = _pairs(_blocks_across_groups(members, families), _pairs_met_first_here, likeness.threshold)
+
+    grouped = members.join(broadcast_if_small(families.toDF("id", "group")), "id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "id"))
+    layout = _layout(grouped)
+    if not (crowded := layout.where("outer_blocks > 1").select("bucket")).isEmpty():
+        grouped = _without_loners(grouped, crowded, compared, likeness)
+        layout = _layout(grouped)
+    bridges = _pairs(_blocks_across_groups(grouped, layout), _pairs_met_first_here, likeness.threshold)
     bridges = _verified(bridges.join(proposed, ["first", "second"], "left_anti"), compared, likeness)
     roots = connected_components(families.union(bridges)).toDF("original", "root")
 
@@ -188,14 +197,9 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return members.withColumns({**blocks, "group": F.col("id"), "earlier_buckets": F.lit(None).cast("array<long>")})
 
 
-def _blocks_across_groups(members: DataFrame, families: DataFrame) -> DataFrame:
-    """For buckets with several groups, the pairs of blocks in which texts of different groups can meet.
-
-    The texts outside a bucket's largest group fill its first blocks. Blocks of that group never meet each other.
-    """
-    grouped = members.join(broadcast_if_small(families.toDF("id", "group")), "id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "id"))
-    layout = (
+def _layout(grouped: DataFrame) -> DataFrame:
+    """For buckets with several groups, the ``largest``, and how many blocks it and the others fill."""
+    return materialize_columns(
         grouped.groupBy("bucket", "group")
         .agg(F.sum(_room()).alias("room"))
         .groupBy("bucket")
@@ -206,9 +210,45 @@ def _blocks_across_groups(members: DataFrame, families: DataFrame) -> DataFrame:
         )
         .where("outer_blocks > 0")
     )
+
+
+def _without_loners(grouped: DataFrame, crowded: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take out of the ``crowded`` buckets the texts that even the partner with most slack could not link to."""
+    crowd = lookup(grouped.select("bucket", "id", "group"), crowded, ["bucket"], "left_semi")
+    groups = materialize_columns(crowd.select("id", "group").distinct())
+    slacks = materialize_columns(_slacks(texts.join(broadcast_if_small(groups), "id"), likeness))
+    crowd = crowd.join(broadcast_if_small(slacks), "id")
+    most = materialize_columns(crowd.groupBy("bucket").agg(F.max("slack").alias("most")))
+    loners = materialize_columns(lookup(crowd, most, ["bucket"]).where("slack + most < -1e-6").select("bucket", "id"))
+    return grouped.join(broadcast_if_small(loners), ["bucket", "id"], "left_anti")
+
+
+def _slacks(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's ``slack``. Two texts of different groups can be linked only if theirs add up to zero or more.
+
+    At threshold ``t``, a link must align the share ``2t / (1 + t)`` of all shingles of its two texts. The slack
+    is the number of a text's shingles that some other group has too, less that share of its own.
+    """
+
+    def labelled(batch: pa.Array) -> pa.Array:
+        sequences = [label_occurrences(shingles) for shingles in shingle_sequences(batch, likeness.shingle_words)]
+        return list_array(np.concatenate(sequences).view(np.int64), offsets_of([len(own) for own in sequences]))
+
+    held = texts.select("id", "group", F.explode_outer(map_texts("text", labelled, "array<long>")).alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
+    marked = lookup(held, materialize_columns(spread.where("is_shared")), ["shingle"], "left")
+    needed = 2 * likeness.threshold / (1 + likeness.threshold)
+    return marked.groupBy("id").agg((F.count("is_shared") - needed * F.count("*")).alias("slack"))
+
+
+def _blocks_across_groups(grouped: DataFrame, layout: DataFrame) -> DataFrame:
+    """The pairs of blocks in which texts of different groups can meet.
+
+    The texts outside a bucket's largest group fill its first blocks. Blocks of that group never meet each other.
+    """
     is_inner, inner, outer = F.col("group") == F.col("largest"), F.col("inner_blocks"), F.col("outer_blocks")
     return (
-        lookup(grouped, materialize_columns(layout), ["bucket"])
+        lookup(grouped, layout, ["bucket"])
         .withColumn("block", F.when(is_inner, outer + _block(inner)).otherwise(_block(outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})

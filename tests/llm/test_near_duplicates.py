@@ -62,6 +62,22 @@ def test_no_link_is_lost_in_buckets_that_span_many_blocks(docs, monkeypatch, as_
     assert rows_of(duplicate_classes(docs(texts))) == expected and 20 < len({own for _, own in expected}) < 120
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_pairwise(docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    draw, dealt, deal = random.Random(11), [], near_duplicates._blocks_across_groups
+
+    def counted(*tables):
+        dealt.append(deal(*tables).count())
+        return deal(*tables)
+
+    monkeypatch.setattr(near_duplicates, "_blocks_across_groups", counted)
+    passage = prose(draw, 80)
+    tails = [[f"w{number}x{at}" for at in range(25 if number >= 5 else 4 * number)] for number in range(400)]
+    texts = [" ".join(passage + tail) for tail in tails]
+    assert rows_of(duplicate_classes(docs(texts))) == [(key, key if key >= 5 else 0) for key in range(len(texts))]
+    assert dealt[0] < len(texts)
+
+
 def test_odd_rows_keep_their_columns_and_one_of_each_class_stays(table):
     long = prose(random.Random(9), 100_000)
     numbered = [f"w{number}" for number in range(14)]
