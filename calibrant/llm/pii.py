@@ -1,7 +1,7 @@
 """Personal data by bootstrapped contextual extraction (after Brin, 1998, and Agichtein and Gravano, 2000).
 
-1. Whatever has a known format (:mod:`calibrant.llm.pii_formats`) is a *seed*. Any other token that looks
-   like an identifier is a *candidate*. Both are *instances*.
+1. Whatever has a known format (:mod:`calibrant.llm.pii_formats`) is a *seed*, as is any identifier that the
+   caller names. Any other token that looks like an identifier is a *candidate*. Both are *instances*.
 2. The one or two words on either side of a mention are its *patterns*, such as ``reach me at _``.
 3. On the graph of patterns and instances, a pattern's confidence is the share of all its occurrences in the
    corpus that are next to a believed instance. A trusted pattern lends its confidence to its candidates,
@@ -45,6 +45,9 @@ class Bootstrap:
     believed instances. A candidate is believed if at least ``min_share`` of its mentions have a trusted
     pattern. It then scores ``decay`` times the best of their confidences, so belief fades with every step
     away from the seeds. Discovery goes at most ``steps`` steps.
+
+    ``seeds`` are a few known identifiers without a fixed format, such as member numbers, from which others of
+    their kind are to be found. They match whole candidates, without regard to case.
     """
 
     min_confidence: float = 0.5
@@ -52,6 +55,7 @@ class Bootstrap:
     min_share: float = 0.25
     decay: float = 0.95
     steps: int = 4
+    seeds: tuple[str, ...] = ()
 
 
 def with_personal_data(
@@ -109,6 +113,10 @@ def redact(
     return docs.drop(name)
 
 
+def _instance(value: Column) -> Column:
+    return F.xxhash64(F.lower(value))
+
+
 def _context_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_CONTEXT_WORD), 0)
 
@@ -124,7 +132,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
                 one["start"].alias("start"),
                 one["end"].alias("end"),
                 F.lit(is_seed).alias("is_seed"),
-                F.xxhash64(F.lower(cut(one["start"], one["end"]))).alias("instance"),
+                _instance(cut(one["start"], one["end"])).alias("instance"),
                 cut(F.greatest(one["start"] - CONTEXT_CHARACTERS, F.lit(0)), one["start"]).alias("before"),
                 cut(one["end"], one["end"] + CONTEXT_CHARACTERS).alias("after"),
             ),
@@ -160,8 +168,9 @@ def _occurrences(texts: DataFrame, cues: DataFrame) -> DataFrame:
 
 def _discover(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The mentions of candidates that bootstrapping finds to be personal data."""
+    is_named = F.col("instance").isin([_instance(F.lit(seed)) for seed in bootstrap.seeds])
     edges = materialize(
-        mentions.select("instance", "is_seed", F.inline("patterns"))
+        mentions.select("instance", (F.col("is_seed") | is_named).alias("is_seed"), F.inline("patterns"))
         .groupBy("side", "cue", "instance")
         .agg(F.count("*").alias("mentions"), F.max("is_seed").alias("is_seed"))
     )
@@ -192,7 +201,7 @@ def _discover(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> Da
     for _ in range(bootstrap.steps):
         trusted = Lookup(materialize(trusted_patterns(scored)))
         if not trusted.size_bytes:
-            return mentions.limit(0)
+            return mentions.where(is_named & ~F.col("is_seed"))
         judged = materialize(
             trusted.attach(candidates, ["side", "cue"], "left")
             .groupBy("doc", "start", "end", "instance")
@@ -200,4 +209,5 @@ def _discover(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> Da
         )
         believed = materialize(believed_instances(judged))
         scored = lookup(edges, believed, ["instance"], "left")
-    return lookup(judged, believed, ["instance"], "left").where("confidence IS NOT NULL OR belief IS NOT NULL")
+    is_found = is_named | F.expr("confidence IS NOT NULL OR belief IS NOT NULL")
+    return lookup(judged, believed, ["instance"], "left").where(is_found)

@@ -1,4 +1,4 @@
-"""Personal data that is known by its format: email and IP addresses, card and phone numbers."""
+"""Personal data that is known by its format: email and IP addresses, card and phone numbers, and credentials."""
 
 from __future__ import annotations
 
@@ -60,8 +60,21 @@ FORMATS = (
     Format("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: text.contains("+"), _is_phone_number),
 )
 
+# The endings of names that credentials are usually assigned to, and the characters of their values.
+_SECRET_NAME = r"(?i:token|secret|password|passwd|(?:api|access|secret)[\x20_-]?key)"
+_SECRET_CHARACTER = "[A-Za-z0-9_+/-]"
+_ASSIGNMENT = r"""[=:]\x20{0,3}["']?"""
+SECRET = Format(
+    "secret",
+    rf"""(?<!{_SECRET_CHARACTER})(?={_SECRET_CHARACTER}{{12}})(?<={_SECRET_NAME}["']?\x20{{0,3}}{_ASSIGNMENT})"""
+    rf"{_SECRET_CHARACTER}++(?:\.{_SECRET_CHARACTER}++)*+=*+",
+    lambda text: (text.contains("=") | text.contains(":")) & text.rlike(f"{_ASSIGNMENT}{_SECRET_CHARACTER}{{12}}"),
+    lambda value: value.rlike("[0-9]"),
+)
+SEED_FORMATS = (*FORMATS, SECRET)
+
 DISCOVERED = "identifier"
-KINDS = [*(known.kind for known in FORMATS), DISCOVERED]
+KINDS = [*(known.kind for known in SEED_FORMATS), DISCOVERED]
 
 
 def formatted_spans(text: Column) -> Column:
@@ -72,7 +85,7 @@ def formatted_spans(text: Column) -> Column:
         spans = F.transform(valid, lambda match: span(match["start"], match["end"], F.lit(known.kind)))
         return F.when(known.may_occur(text), spans).otherwise(F.array())
 
-    return in_order(F.concat(*map(of, FORMATS)))
+    return in_order(F.concat(*map(of, SEED_FORMATS)))
 
 
 def span(start: Column, end: Column, kind: Column) -> Column:

@@ -16,7 +16,7 @@ from calibrant.llm.lattice import read_pieces
 from calibrant.llm.licenses import scan_licenses
 from calibrant.llm.near_duplicates import duplicate_classes
 from calibrant.llm.pii import with_personal_data
-from calibrant.llm.pii_formats import DISCOVERED, FORMATS
+from calibrant.llm.pii_formats import FORMATS
 from calibrant.llm.tables import PIECES_FILE, in_fold, read_corpus_table, read_documents, tokenizer_file
 from calibrant.operators.joins import lookup
 
@@ -66,7 +66,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Locate the personal data in every document: that of a known format, and what its contexts lead to.
 
-    Spans are written ``kind:start:end``. The counts and ``base_sha256`` cover the known formats.
+    Spans are written ``kind:start:end``. The counts and ``base_sha256`` cover email and IP addresses, cards and
+    phones; ``spans`` also has credentials and discovered identifiers.
     """
 
     def written(spans: Column) -> Column:
@@ -76,10 +77,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+    base_kinds = [known.kind for known in FORMATS]
     return with_personal_data(read_documents(spark, folder)).select(
         "doc_id",
-        *[count(known.kind) for known in FORMATS],
-        F.sha2(written(F.filter("spans", lambda one: one["kind"] != DISCOVERED)), 256).alias("base_sha256"),
+        *map(count, base_kinds),
+        F.sha2(written(F.filter("spans", lambda one: one["kind"].isin(base_kinds))), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
 

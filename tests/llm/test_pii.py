@@ -70,6 +70,28 @@ def test_later_steps_reach_further_and_everyday_words_are_never_trusted(docs, re
     assert sorted(found) == ["QX-4471"] * (steps > 1) + [f"handle_{n // 2}" for n in range(12)]
 
 
+def test_assigned_credentials_are_seeds_that_lead_to_unassigned_ones(docs):
+    # The credentials are made up for the test.
+    values = [hashlib.sha1(bytes([number])).hexdigest() for number in range(10)]
+    cases = {f'token = "{value}"': 'token = "[SECRET]"' for value in values[:8]} | {
+        "{'API_KEY': 'made+up/value42=='}": "{'API_KEY': '[SECRET]'}",
+        "db_password:made-up-1234.second-part. Next": "db_password:[SECRET]. Next",
+        f"paste the token {values[8]} there": "paste the token [IDENTIFIER] there",
+    }
+    clean = [f"commit: {values[9]}", "the secret: incomprehensible", "a token of thanks"]
+    redacted = [text for _, text in rows_of(redact(docs([*cases, *clean]), Bootstrap(steps=1)), "doc_id", "text")]
+    assert redacted == [*cases.values(), *clean]
+
+
+@pytest.mark.parametrize(("n_seeds", "n_found"), [(1, 1), (5, 7)])
+def test_named_seeds_are_found_and_enough_of_them_lead_to_others(docs, n_seeds, n_found):
+    members = [f"QX-447{number}" for number in range(7)]
+    texts = [*(f"member id {member}" for member in members), "order QX-9000"]
+    bootstrap = Bootstrap(steps=1, seeds=tuple(member.lower() for member in members[:n_seeds]))
+    rows = with_personal_data(docs(texts), bootstrap).collect()
+    assert sorted(row.text[one.start : one.end] for row in rows for one in row.spans) == members[:n_found]
+
+
 def test_redaction_keeps_rows_and_columns_and_leaves_nothing_behind(table):
     cases = {
         None: None,
