@@ -94,6 +94,7 @@ class _Choice(NamedTuple):
     gain: float
     split: tuple[int, ...]
     moves_fewer: bool
+    runner_up: _Choice | None = None
 
 
 @dataclass
@@ -105,7 +106,8 @@ class TreeGrower:
 
     Each scan of the rows brings the histograms of the :meth:`wanted` nodes. Of two siblings only the smaller
     is summed, as the other is the rest of their parent. Where an earlier tree went on from a node, the same
-    way is requested in advance, which saves scans when it turns out to be the best again.
+    way is requested in advance, which saves scans when it turns out to be the best again. So is, for the larger
+    child of a node, that node's best split on another feature.
     """
 
     offsets: np.ndarray
@@ -127,7 +129,10 @@ class TreeGrower:
                 smaller, larger = _children(node, choice)
                 nodes.append(smaller)
                 unexplored += [smaller, larger]
-        return nodes
+        for parent in (node[:-1] for node in self._missing if node):
+            if (choice := self._choices[parent]).runner_up.gain > _LEAST_GAIN:
+                nodes.append(_children(_children(parent, choice)[1], choice.runner_up)[0])
+        return list(dict.fromkeys(nodes))
 
     def advance(self, sums: dict[Node, np.ndarray]) -> tuple[list[Sequence[int]], np.ndarray] | None:
         """Take in a scan. Once the tree is certain, return its splits and its leaves' sums, and start the next."""
@@ -181,12 +186,17 @@ class TreeGrower:
         moved = np.where(ordered[:, None, None], np.stack([above, above + histogram[missing]], axis=1), level[:, None])
         gains = self._score(whole - moved) + self._score(moved) - self._score(whole)
         gains[np.minimum(whole[2] - moved[..., 2], moved[..., 2]) < self.min_leaf_rows] = -np.inf
-        at, with_missing = divmod(int(gains.argmax()), 2)
-        if ordered[at]:
-            split = Split(feature[at], at + 1, last[at], missing[at] if with_missing else -1)
-        else:
-            split = Split(feature[at], at, at, -1)
-        return _Choice(gains.max(), tuple(map(int, split)), bool(2 * moved[at, with_missing, 2] <= whole[2]))
+
+        def best_of(allowed: np.ndarray) -> _Choice:
+            at, with_missing = divmod(int(allowed.argmax()), 2)
+            if ordered[at]:
+                split = Split(feature[at], at + 1, last[at], missing[at] if with_missing else -1)
+            else:
+                split = Split(feature[at], at, at, -1)
+            return _Choice(allowed.max(), tuple(map(int, split)), bool(2 * moved[at, with_missing, 2] <= whole[2]))
+
+        best = best_of(gains)
+        return best._replace(runner_up=best_of(np.where((feature == best.split[0])[:, None], -np.inf, gains)))
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return sums[..., 0] ** 2 / np.maximum(sums[..., 1] + self.l2_penalty, 1e-9)
