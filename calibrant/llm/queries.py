@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from calibrant.llm import recipes
 from calibrant.llm.approximate_search import PostingIndex
 from calibrant.llm.exact_search import exact_top_k
+from calibrant.llm.language_id import LanguageIdentifier
 from calibrant.llm.language_model import LanguageModel
 from calibrant.llm.lattice import read_pieces
 from calibrant.llm.licenses import scan_licenses
 from calibrant.llm.near_duplicates import duplicate_classes
+from calibrant.llm.periodic import most_repeated, periodic_runs
+from calibrant.llm.phrases import collocations, frequent_phrases, strongest
 from calibrant.llm.pii import with_personal_data
 from calibrant.llm.pii_formats import FORMATS
 from calibrant.llm.tables import PIECES_FILE, in_fold, read_corpus_table, read_documents, tokenizer_file
@@ -133,6 +136,46 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_classes(read_documents(spark, folder)).withColumn("is_kept", F.expr("doc_id = class_id"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each language's 2,000 most cohesive phrases of two to four words, of those that occur 30 times or more."""
+    best = strongest(collocations(frequent_phrases(read_documents(spark, folder))), per_language=2000)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """For each of the given documents, count its periodic runs, and describe the one that is repeated most often."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    lines = F.expr("transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))")
+    return found.withColumn("top", most_repeated("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Name every document's closest language, with models that have seen neither text nor label of held-out ones.
+
+    ``is_rejected`` marks the documents that even this language fits too badly.
+    """
+    docs, held_out = read_documents(spark, folder), in_fold(*recipes.LANGUAGE_ID_HOLDOUT)
+    return (
+        LanguageIdentifier.fit(docs.where(~held_out))
+        .transform(docs)
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            F.col("language.closest").alias("lang_pred"),
+            F.col("language.confidence").alias("score"),
+            "language.cross_entropy",
+            "language.is_rejected",
+        )
+    )
+
+
 def _predictions(docs: DataFrame, score: Column, holdout: tuple[int, int]) -> DataFrame:
     scored = docs.select("doc_id", in_fold(*holdout).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= recipes.SCORE_CUTOFF).cast("int"))

@@ -21,6 +21,7 @@ SCORE_CUTOFF = 0.3
 QUALITY_HOLDOUT = (0, 5)
 TOXICITY_HOLDOUT = (2, 4)
 LANGUAGE_MODEL_HOLDOUT = (0, 10)
+LANGUAGE_ID_HOLDOUT = (0, 5)
 # The mix: weights that the sources get in turn, its size in corpora, and how often a document may be taken.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_EPOCHS = 1.5

@@ -55,3 +55,38 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 5
 """
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+),
+places AS (SELECT *, generate_subscripts(words, 1) AS place FROM pieces),
+frequent AS (
+    SELECT lang, array_to_string(words[place:place + size - 1], ' ') AS phrase, size, count(*) AS a
+    FROM places, range(1, 5) AS sizes(size)
+    WHERE place + size - 1 <= len(words)
+    GROUP BY ALL HAVING a >= 30
+),
+cuts AS (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM frequent),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.size, cuts.a, head.a AS l, tail.a AS r,
+           (2000000::HUGEINT * cuts.a // (head.a + tail.a))::BIGINT AS score
+    FROM cuts
+    JOIN frequent AS head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN frequent AS tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+),
+standing AS (
+    FROM scored WHERE NOT EXISTS (
+        FROM frequent AS longer
+        WHERE longer.lang = scored.lang AND longer.size > scored.size AND 100 * longer.a >= 80 * scored.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' ')
+    )
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM standing JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
