@@ -1,8 +1,9 @@
-"""Gradient-boosted trees under Poisson and gamma loss, which Spark ML's boosting does not offer.
+"""Gradient-boosted trees under Poisson, gamma and quantile loss, which Spark ML's boosting does not offer.
 
-Rows are binned once and then stay where they are. In each scan, tasks sum the current gradients per tree
-node and bin, and only these sums travel. Every round grows a new tree, best-first, in at most one scan per
-level. Models with different settings are boosted in the same scans.
+Rows are binned once and then stay where they are. Every round grows a new tree, best-first, in at most one
+:mod:`scan <calibrant.models.tree_scans>` per level. Splits are chosen in tasks, and the driver only puts them in
+order, so its memory follows the size of the trees and not the number of rows or levels. Models with different
+settings are boosted in the same scans.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite, is_finite_positive
-from calibrant.functions.randomness import uniform
+from calibrant.functions.randomness import Key, uniform
 from calibrant.models.encoding import FeatureSpec
-from calibrant.models.feature_bins import BinnedFeature, bin_matrix, bin_offsets, fit_bins
+from calibrant.models.feature_bins import BinnedFeature, Binning, bin_matrix, bin_offsets, fit_bins
+from calibrant.models.histograms import Choice, SplitRule
 from calibrant.models.losses import Loss
-from calibrant.models.row_blocks import Block, RowBlocks
-from calibrant.models.trees import N_SUMS, Node, Tree, TreeGrower, histograms, leaf_table, predict
+from calibrant.models.tree_scans import GRADIENT_UNIT, Answer, Request, TreeScans
+from calibrant.models.trees import ROOT, Tree, best_first, leaf_table, predict
 from calibrant.sources.outputs import read_json, write_json
 
-VALIDATION_FRACTION = 0.1
+# Below the root, a node with at most this many rows is finished in one task, which spares the table further scans.
+SUBTREE_ROWS = 50_000
 
-_TREES_PER_CHECKPOINT = 20
 _SMALLEST_RATE = 1e-9
-# Sums of multiples of this unit are exact, so the fit does not depend on the order of the rows.
-_GRADIENT_UNIT = 2.0**-24
-# A scan yields the training and the held-out deviance, the gradient and curvature of all rows, and histograms.
-_N_TOTALS = 4
 
 
 @dataclass(frozen=True)
@@ -47,6 +44,8 @@ class BoostingSettings:
         max_leaves: The most leaves in a tree, which may be of any depth.
         min_leaf_rows: The fewest training rows in a leaf.
         patience: With held-out rows, boosting ends after this many rounds without a better deviance on them.
+        held_out_share: The share of the training keys that is held out if no other rows are. With 0, all rows
+            train and all rounds are run.
     """
 
     max_rounds: int = 100
@@ -55,10 +54,12 @@ class BoostingSettings:
     max_leaves: int = 31
     min_leaf_rows: int = 20
     patience: int = 10
+    held_out_share: float = 0.1
 
     def __post_init__(self) -> None:
         if not (
             0 < self.learning_rate <= 1
+            and 0 <= self.held_out_share < 1
             and min(self.max_leaves, self.min_leaf_rows, self.patience) >= 1
             and min(self.max_rounds, self.l2_penalty) >= 0
         ):
@@ -114,48 +115,49 @@ def fit_boosted_models(
     exposure: str | None = None,
     candidates: Sequence[BoostingSettings] = (BoostingSettings(),),
     held_out: DataFrame | None = None,
-    validation_key: str | None = None,
+    validation_key: Key | None = None,
+    baseline: float | None = None,
 ) -> list[BoostedModel]:
     """Fit one model per candidate, for ``observed`` with a mean of ``exposure`` times the prediction.
 
-    Rows outside the loss's range, or without a finite positive exposure, are left out. The inputs are read a
-    few times, so they should be stored. All rounds are run, unless held-out rows say when to stop:
+    Boosting starts from ``baseline``, by default the mean per unit of exposure. Rows outside the loss's range, or
+    without a finite positive exposure, are left out. The inputs are read a few times, so they should be stored. All
+    rounds are run, unless held-out rows say when to stop:
 
     * ``held_out`` rows do nothing else, and each model is returned as of its best round on them;
-    * otherwise, with ``validation_key``, a tenth of that column's values in ``train`` is held out. The model
-      keeps the rounds that it ran, and its overall level is then set on all of ``train``.
+    * otherwise, with ``validation_key``, a candidate's ``held_out_share`` of that column's values in ``train`` is
+      held out. The model keeps the rounds that it ran, and its overall level is then set on all of ``train``.
     """
-    validates = held_out is None and validation_key is not None
-    is_train = uniform(validation_key, 0, "early stopping") >= VALIDATION_FRACTION if validates else F.lit(True)
-    examples = _examples(train, spec, loss, observed, exposure, is_train)
-    if held_out is not None:
-        examples = examples.unionByName(_examples(held_out, spec, loss, observed, exposure, F.lit(False)))
-    n_train, n_held_out, rate = examples.selectExpr(
-        "count_if(_is_train)",
-        "count_if(NOT _is_train)",
-        "sum(_observed) FILTER (WHERE _is_train) / sum(_exposure) FILTER (WHERE _is_train)",
-    ).first()
-    if validates and n_held_out and not rate:
-        return fit_boosted_models(train, spec, loss, observed, exposure, candidates)
-    # The last digits of a floating-point sum vary with the order of the rows, so they are dropped.
-    baseline = max(float(f"{rate or 0:.11g}"), _SMALLEST_RATE)
-    features = fit_bins(examples.where("_is_train"), spec, min(settings.min_leaf_rows for settings in candidates))
-    runs = [_Run(f"mean{i}", settings, loss, features, n_train, n_held_out) for i, settings in enumerate(candidates)]
-    slots = [run.slot for run in runs]
-
-    def to_block(batch: pa.RecordBatch) -> Block:
-        observations, exposures, in_train = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
-        block = {"bins": bin_matrix(features, batch.columns[3:]), "observed": observations, "is_train": in_train}
-        return block | dict.fromkeys(slots, exposures * baseline)
-
-    if n_train:
-        inputs = [feature.value().alias(feature.name) for feature in features]
-        rows = examples.select("_observed", "_exposure", "_is_train", *inputs)
-        with closing(RowBlocks(rows, n_train + n_held_out, to_block)) as blocks:
-            _boost(blocks, runs)
-    if validates:
-        return [BoostedModel(features, max(baseline * r.balance, _SMALLEST_RATE), r.trees, r.history) for r in runs]
-    return [BoostedModel(features, baseline, run.best_trees(), run.history) for run in runs]
+
+    def fit_together(company: Sequence[BoostingSettings], share: float | None) -> list[BoostedModel]:
+        is_train = F.lit(True) if share is None else uniform(validation_key, 0, "early stopping") >= share
+        examples = _examples(train, spec, loss, observed, exposure, is_train)
+        if held_out is not None:
+            examples = examples.unionByName(_examples(held_out, spec, loss, observed, exposure, F.lit(False)))
+        n_train, n_held_out, rate = examples.selectExpr(
+            "count_if(_is_train)",
+            "count_if(NOT _is_train)",
+            "sum(_observed) FILTER (WHERE _is_train) / sum(_exposure) FILTER (WHERE _is_train)",
+        ).first()
+        if share and n_held_out and not rate:
+            return fit_together(company, None)
+        # The last digits of a floating-point sum vary with the order of the rows, so they are dropped.
+        start = baseline or max(float(f"{rate or 0:.11g}"), _SMALLEST_RATE)
+        binning = fit_bins(examples.where("_is_train"), spec, min(settings.min_leaf_rows for settings in company))
+        runs = [_Run(slot, settings, loss, binning, n_train, n_held_out) for slot, settings in enumerate(company)]
+        if n_train:
+            rules = [run.rule for run in runs]
+            with closing(TreeScans(examples, n_train + n_held_out, binning, loss, rules, start)) as scans:
+                _boost(scans, runs)
+        return [run.model(start, binning, is_rebalanced=share is not None) for run in runs]
+
+    if held_out is not None or validation_key is None:
+        return fit_together(candidates, None)
+    models = {}
+    for share in sorted({settings.held_out_share for settings in candidates}):
+        company = [settings for settings in candidates if settings.held_out_share == share]
+        models.update(zip(company, fit_together(company, share)))
+    return [models[settings] for settings in candidates]
 
 
 def _examples(
@@ -168,79 +170,72 @@ def _examples(
     return rows.where(is_finite("_observed") & in_range & is_finite_positive("_exposure"))
 
 
-def _boost(blocks: RowBlocks, runs: list[_Run]) -> None:
+def _boost(scans: TreeScans, runs: list[_Run]) -> None:
     while active := [run for run in runs if not run.finished]:
-        if any(len(run.unapplied) >= _TREES_PER_CHECKPOINT for run in active):
-            # The current means are stored with the rows, so that a scan never has to evaluate many trees.
-            blocks.update(partial(_with_means, [run.pending() for run in active]))
-            for run in active:
-                run.unapplied = []
-        wanted, loss, n_bins = [run.grower.wanted() for run in active], active[0].loss, active[0].grower.offsets[-1]
-        sums = blocks.sum(partial(_statistics, loss, n_bins, [run.pending() for run in active], wanted))
-        for run, nodes in zip(active, wanted):
-            totals, own, sums = np.split(sums, [_N_TOTALS, _N_TOTALS + len(nodes) * n_bins * N_SUMS])
-            run.advance(totals, dict(zip(nodes, own.reshape(len(nodes), n_bins, N_SUMS))))
-
-
-def _mean(block: Block, slot: str, tables: list[np.ndarray], values: list[list[float]]) -> np.ndarray:
-    return block[slot] * np.exp(predict(tables, values, block["bins"]))
-
-
-def _with_means(models: list[tuple], block: Block) -> Block:
-    return block | {slot: _mean(block, slot, *trees) for slot, *trees in models}
-
-
-def _statistics(loss: Loss, n_bins: int, models: list[tuple], wanted: list[list[Node]], block: Block) -> np.ndarray:
-    observed, is_train, parts = block["observed"], block["is_train"], []
-    bins = block["bins"].compress(is_train, axis=1)
-    for model, nodes in zip(models, wanted):
-        mean = _mean(block, *model)
-        deviance = loss.deviance(observed, mean)
-        gradient, curvature = np.rint(np.divide(loss.derivatives(observed, mean), _GRADIENT_UNIT)) * _GRADIENT_UNIT
-        parts.append([deviance[is_train].sum(), deviance[~is_train].sum(), gradient.sum(), curvature.sum()])
-        parts.append(histograms(nodes, bins, n_bins, gradient[is_train], curvature[is_train]).ravel())
-    return np.concatenate(parts)
+        for answer in scans.serve([run.request() for run in active]):
+            runs[answer.slot].take(answer)
 
 
 class _Run:
-    """Turns the sums of each scan into the trees of one model, and decides when to stop.
+    """Turns the splits that each scan has chosen into the trees of one model, and decides when to stop.
 
-    Each block stores the model's means under ``slot``; ``unapplied`` has the leaf tables of the trees that came
-    after. ``balance`` is the factor on the current means that fits training and held-out rows together best.
+    ``balance`` is the factor on the current means that fits training and held-out rows together best.
     """
 
     def __init__(
-        self,
-        slot: str,
-        settings: BoostingSettings,
-        loss: Loss,
-        features: list[BinnedFeature],
-        n_train: int,
-        n_held_out: int,
+        self, slot: int, settings: BoostingSettings, loss: Loss, binning: Binning, n_train: int, n_held_out: int
     ):
         self.slot, self.settings, self.loss, self.n_train, self.n_held_out = slot, settings, loss, n_train, n_held_out
-        offsets, ordered = bin_offsets(features), [feature.ordered for feature in features]
-        self.grower = TreeGrower(offsets, ordered, settings.max_leaves, settings.min_leaf_rows, settings.l2_penalty)
+        ordered = np.array([feature.ordered for feature in binning.features])
+        self.rule = SplitRule(binning.offsets, ordered, settings.min_leaf_rows, settings.l2_penalty)
         self.trees: list[Tree] = []
-        self.unapplied: list[np.ndarray] = []
         self.history: list[Progress] = []
         self.balance = 1.0
         self.finished = False
-
-    def pending(self) -> tuple[str, list[np.ndarray], list[list[float]]]:
-        """What tasks need in order to bring the stored means up to date."""
-        return self.slot, self.unapplied, [tree.values for tree in self.trees[len(self.trees) - len(self.unapplied) :]]
-
-    def advance(self, totals: np.ndarray, sums: dict[Node, np.ndarray]) -> None:
-        if len(self.history) == len(self.trees):
-            self._record(*totals.tolist())
-        if not self.finished and (grown := self.grower.advance(sums)):
-            splits, leaf_sums = grown
-            self.trees.append(Tree(splits, self._leaf_values(leaf_sums[:, 0], leaf_sums[:, 1]).tolist()))
-            self.unapplied.append(leaf_table(self.trees[-1], self.grower.offsets))
-
-    def best_trees(self) -> list[Tree]:
-        return self.trees[: self._best_round()]
+        # Of the growing tree: what is known of each node, and the nodes that the blocks have split already.
+        self._choices: dict[int, Choice | None] = {}
+        self._root_sums: list[float] = []
+        self._applied: set[int] = set()
+
+    def request(self) -> Request:
+        """What the next scan is to do: go on with the tree or, if that is certain by now, start the next."""
+        if not self._choices:
+            return Request(self.slot, {}, {ROOT: 0.0}, [ROOT], {})
+        unknown = []
+
+        def gain_of(node: int) -> float:
+            if node not in self._choices and self._sums(node)[2] >= 2 * self.settings.min_leaf_rows:
+                unknown.append(node)
+            return self._choices[node][0] if self._choices.get(node) else 0.0
+
+        leaves, splits = best_first(ROOT, gain_of, self.settings.max_leaves)
+        new_splits = {node: self._choices[node][1] for _, node in splits if node not in self._applied}
+        if unknown:
+            self._applied.update(new_splits)
+            small = [node for node in unknown if self._sums(node)[2] <= SUBTREE_ROWS]
+            room = {node: self.settings.max_leaves + 1 - node.bit_length() for node in small}
+            return Request(self.slot, new_splits, {}, unknown, room)
+        values = self._leaf_values(*np.array([self._sums(leaf)[:2] for leaf in leaves]).T).tolist()
+        self.trees.append(Tree([(leaf, *self._choices[node][1]) for leaf, node in splits], values))
+        self._choices, self._applied = {}, set()
+        return Request(self.slot, new_splits, dict(zip(leaves, values)), [ROOT], {})
+
+    def take(self, answer: Answer) -> None:
+        """Keep the best of the choices that the ranges of a node's bins have made, the first on ties."""
+        for node, choice in answer.choices.items():
+            rivals = filter(None, [choice, self._choices.get(node)])
+            self._choices[node] = min(rivals, key=lambda rival: (-rival[0], rival[1]), default=None)
+        if answer.progress:
+            self._root_sums = answer.totals
+            self._record(*answer.progress)
+
+    def model(self, baseline: float, binning: Binning, is_rebalanced: bool) -> BoostedModel:
+        features, trees = binning.for_scoring(self.trees if is_rebalanced else self.trees[: self._best_round()])
+        level = max(baseline * self.balance, _SMALLEST_RATE) if is_rebalanced else baseline
+        return BoostedModel(features, level, trees, self.history)
+
+    def _sums(self, node: int) -> list[float]:
+        return self._root_sums if node == ROOT else self._choices[node // 2][2 + node % 2]
 
     def _best_round(self) -> int:
         if not self.n_held_out or not self.history:
@@ -255,7 +250,9 @@ class _Run:
         self.finished = n_rounds >= min(self.settings.max_rounds, self._best_round() + self.settings.patience)
 
     def _leaf_values(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        growth = self.loss.growth
-        newton = -growth * gradient / np.maximum(curvature + self.settings.l2_penalty, _GRADIENT_UNIT)
+        growth, rate = self.loss.growth, self.settings.learning_rate
+        newton = -gradient / np.maximum(curvature + self.settings.l2_penalty, GRADIENT_UNIT)
+        if not growth:
+            return rate * newton
         # For an extreme leaf the Newton step overshoots; never go past the leaf's exact optimum.
-        return growth * np.minimum(self.settings.learning_rate * newton, np.log1p(np.maximum(newton, 0)))
+        return growth * np.minimum(rate * growth * newton, np.log1p(np.maximum(growth * newton, 0)))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.compute import index_in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from calibrant.functions.numeric import finite_or_null
 from calibrant.models.encoding import FeatureSpec
+from calibrant.models.trees import Tree
+from calibrant.operators.joins import Lookup, total_bytes
 from calibrant.operators.ordering import running_totals
+from calibrant.session import materialize, small_table
 
 ORDERED_BINS = 255
 
@@ -49,33 +53,95 @@ class BinnedFeature:
         return np.minimum(place + 1, self.n_bins - 1) * values.is_valid().to_numpy(zero_copy_only=False)
 
 
-def fit_bins(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int = 1) -> list[BinnedFeature]:
+@dataclass(frozen=True)
+class Binning:
+    """The bins that a fit works with. Levels stay in a distributed table, so there may be any number of them.
+
+    Attributes:
+        features: The ordered features with their edges, and the unordered ones still without levels.
+        levels: The ``feature`` number, ``text`` and ``place`` from 1 of each level that has a bin.
+        n_levels: How many levels each feature has in that table.
+    """
+
+    features: list[BinnedFeature]
+    levels: Lookup
+    n_levels: list[int]
+
+    @property
+    def offsets(self) -> np.ndarray:
+        """As :func:`bin_offsets`, with a bin for every level."""
+        return bin_offsets(self.features) + np.cumsum([0, *self.n_levels])
+
+    def inputs(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The columns ``others``, followed by the value of each ordered feature and the bin of each unordered one."""
+        columns, joined = [], rows
+        for number, feature in enumerate(self.features):
+            column = feature.value()
+            if not feature.ordered:
+                place = f"_place{number}"
+                own = self.levels.table.where(f"feature = {number}").select("text", "place").toDF("_level", place)
+                joined, keys = (frame.withColumn("_level", column) for frame in (joined, rows))
+                joined = Lookup(own, self.levels.size_bytes).attach(joined, ["_level"], "left", keys)
+                column = F.when(column.isNull(), 0).otherwise(F.coalesce(place, F.lit(self.n_levels[number] + 1)))
+            columns.append(column.alias(f"_input{number}"))
+        return joined.select(*others, *columns)
+
+    def for_scoring(self, trees: Sequence[Tree]) -> tuple[list[BinnedFeature], list[Tree]]:
+        """Features that know just the levels which these trees set apart, and the trees in terms of their bins."""
+        offsets = self.offsets.tolist()
+        firsts = {(feature, first) for tree in trees for _, feature, first, _, _ in tree.splits}
+        used = [(number, first - offsets[number]) for number, first in firsts if not self.features[number].ordered]
+        keys = F.broadcast(small_table(self.levels.table.sparkSession, used, "feature int, place bigint"))
+        found = self.levels.table.join(keys, ["feature", "place"]).select("feature", "place", "text").collect()
+        features, places = [replace(feature, marks=list(feature.marks)) for feature in self.features], {}
+        for number, place, text in sorted(found):
+            features[number].marks.append(text)
+            places[offsets[number] + place] = len(features[number].marks)
+        new_offsets = bin_offsets(features).tolist()
+
+        def renumbered(leaf: int, number: int, *bins: int) -> tuple[int, ...]:
+            moved = (old if old < 0 else new_offsets[number] + places.get(old, old - offsets[number]) for old in bins)
+            return leaf, number, *moved
+
+        return features, [Tree([renumbered(*split) for split in tree.splits], tree.values) for tree in trees]
+
+
+def fit_bins(rows: DataFrame, spec: FeatureSpec, min_leaf_rows: int = 1) -> Binning:
     """Give each ordered value a bin, or cut them at exact quantiles if there are over ``ORDERED_BINS``.
 
     Every level gets a bin, however many there are, unless it has fewer than ``min_leaf_rows`` rows. No split
     could set such a level apart, so leaving it out changes no tree.
     """
-    types = dict(rows.dtypes)
+    types = {field.name: field.dataType for field in rows.schema}
     features = [
-        BinnedFeature(name, name not in spec.unordered, name in spec.unordered or types[name] == "string", [])
+        BinnedFeature(name, name not in spec.unordered, name in spec.unordered or types[name] == StringType(), [])
         for name in spec.names
     ]
 
     def entry(number: int, feature: BinnedFeature) -> Column:
-        kinds = {"text": F.lit(None).cast("string"), "number": F.lit(None).cast("double")}
+        kinds = {"number": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
+        if isinstance(types[feature.name], NumericType):
+            kinds["number"] = F.col(feature.name).cast("double")
         kinds["text" if feature.is_text else "number"] = feature.value()
         fields = {"feature": F.lit(number), "ordered": F.lit(feature.ordered), **kinds}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     values = rows.select(F.inline(F.array(*[entry(*numbered) for numbered in enumerate(features)])))
-    counts = values.dropna("all", subset=["text", "number"]).groupBy(values.columns).agg(F.count("*").alias("rows"))
-    totals = running_totals(counts.withColumn("values", F.lit(1)), ["text", "number"], ["rows", "values"], ["feature"])
+    counts = values.dropna("all", subset=["number", "text"]).groupBy(values.columns).agg(F.count("*").alias("rows"))
+    counts = counts.where(f"ordered OR rows >= {min_leaf_rows}").withColumn("values", F.lit(1))
+    totals = running_totals(counts, ["number", "text"], ["rows", "values"], ["feature"])
     after, before = (f"{ORDERED_BINS} * ({rank}) div total_rows" for rank in ("running_rows", "running_rows - rows"))
-    ends_a_quantile = f"{after} > {before}"
-    marks = totals.where(f"IF(ordered, total_values <= {ORDERED_BINS} OR {ends_a_quantile}, rows >= {min_leaf_rows})")
-    for number, text, value in sorted(marks.select("feature", "text", "number").collect()):
-        features[number].marks.append(value if text is None else text)
-    return features
+    marks = totals.where(f"NOT ordered OR total_values <= {ORDERED_BINS} OR {after} > {before}")
+    marks = materialize(marks.selectExpr("feature", "ordered", "number", "text", "running_values AS place"))
+
+    edges = F.expr("sort_array(collect_list(IF(ordered, struct(number, text), NULL)))")
+    summary = marks.groupBy("feature").agg(edges, F.expr("count_if(NOT ordered)"), total_bytes(marks)).collect()
+    n_levels = [0] * len(features)
+    for number, own_edges, count, _ in summary:
+        n_levels[number] = count
+        features[number].marks.extend(value if text is None else text for value, text in own_edges)
+    levels = marks.where("NOT ordered").select("feature", "text", "place")
+    return Binning(features, Lookup(levels, sum(row[-1] for row in summary)), n_levels)
 
 
 def bin_offsets(features: Sequence[BinnedFeature]) -> np.ndarray:

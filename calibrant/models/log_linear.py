@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.functions.arrays import constant_array
-from calibrant.models.losses import Loss
+from calibrant.models.losses import Likelihood
 
 _MAX_SCANS = 100
 _STEP_TOLERANCE = 1e-7
@@ -38,7 +38,7 @@ class LogLinearModel:
 
 
 def fit_log_linear(
-    rows: DataFrame, features: Sequence[str], loss: Loss, observed: str, exposure: str | None = None
+    rows: DataFrame, features: Sequence[str], loss: Likelihood, observed: str, exposure: str | None = None
 ) -> LogLinearModel:
     """Minimise ``loss`` for ``observed``, whose mean is ``exposure`` times the prediction.
 
@@ -65,7 +65,7 @@ def fit_log_linear(
 class _Objective:
     """The summed loss with its gradient and Hessian, at any weights."""
 
-    def __init__(self, rows: DataFrame, design: list[Column], loss: Loss, observed: Column, exposure: Column):
+    def __init__(self, rows: DataFrame, design: list[Column], loss: Likelihood, observed: Column, exposure: Column):
         self.size = len(design)
         self.rows = rows.select(observed, exposure, *design).toDF("_y", "_exposure", *self._terms("_x{0}"))
         self.log_mean = F.expr(" + ".join(self._terms("_weights[{0}] * _x{0}")))

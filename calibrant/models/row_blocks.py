@@ -1,4 +1,4 @@
-"""Rows packed into blocks of NumPy arrays, for fits that scan them many times.
+"""Rows packed into blocks of NumPy arrays, for fits that scan and change them many times.
 
 This is the library's one use of an RDD: a fit makes hundreds of short scans, and planning a query for each
 would take longer than running it.
@@ -6,66 +6,108 @@ would take longer than running it.
 
 from __future__ import annotations
 
-import gc
 import math
-import operator
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, Protocol
 
-import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from calibrant.session import shared_folder
 
-Block = dict[str, np.ndarray]
+Block = dict[str, Any]
 
-FAN_IN = 32
-MIN_PARTITION_ROWS = 10_000
+FAN_IN = 128
+BLOCK_ROWS = 250_000
+MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
+SCANS_PER_CHECKPOINT = 25
 
-_OBJECTS_OF_IMPORTS = 10_000
+
+class Scanner(Protocol):
+    """What tasks do in a scan. ``orders`` are plain data that say what this scan is for."""
+
+    def advance(self, orders: Any, block: Block) -> Block:
+        """The block as it is from now on."""
+
+    def pieces(self, orders: Any, block: Block) -> Iterable[tuple[int, Any]]:
+        """What the advanced block contributes, by key."""
+
+    def merge(self, one: Any, other: Any) -> Any:
+        """Two pieces with the same key as one."""
+
+    def finish(self, orders: Any, key: int, piece: Any) -> Any:
+        """What the driver gets once all of a key's pieces are merged."""
 
 
 class RowBlocks:
-    """Blocks that are cached for speed, and checkpointed so that they outlive any executor."""
+    """Blocks that are cached for speed. What a lost executor held is computed anew from the last checkpoint."""
 
-    def __init__(self, rows: DataFrame, n_rows: int, to_block: Callable[[pa.RecordBatch], Block]):
-        """Spread the rows evenly over the cluster, and convert each Arrow batch with ``to_block``."""
+    def __init__(self, rows: DataFrame, n_rows: int, to_block: Callable[[pa.RecordBatch], Block], scanner: Scanner):
+        """Spread the rows evenly over the cluster, and convert about ``BLOCK_ROWS`` at a time with ``to_block``."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"packed": [pickle.dumps(to_block(batch))]}) for batch in batches)
+            return (pa.record_batch({"packed": [pickle.dumps(to_block(batch))]}) for batch in _enlarged(batches))
 
         shared_folder(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(2, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
         packed = rows.repartition(n_partitions).mapInArrow(pack, "packed binary")
-        self._depth = math.ceil(math.log(n_partitions, FAN_IN))
-        self._blocks = _stored(packed.rdd.map(lambda row: pickle.loads(row.packed)))
-
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by a changed copy."""
-        outdated, self._blocks = self._blocks, _stored(self._blocks.map(change))
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.packed))
+        self._scanner = _PickledOnce(scanner)
+        self._n_partitions, self._most_tasks, self._n_scans = n_partitions, max(cores, n_partitions), 0
+
+    def scan(self, orders: Any, n_keys: int) -> list:
+        """Advance every block, and return what the scanner makes of each key in ``range(n_keys)`` that has pieces.
+
+        Pieces are merged in stages, so that no task gets over ``FAN_IN`` of one key.
+        """
+        scanner, outdated = self._scanner, self._blocks
+        self._blocks = outdated.map(lambda block: scanner.advance(orders, block)).persist(StorageLevel.MEMORY_AND_DISK)
+        if self._n_scans % SCANS_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+        self._n_scans += 1
+
+        def numbered(partition: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Any]]:
+            for block in blocks:
+                yield from ((partition * n_keys + key, piece) for key, piece in scanner.pieces(orders, block))
+
+        def in_larger_group(entry: tuple[int, Any]) -> tuple[int, Any]:
+            group, key = divmod(entry[0], n_keys)
+            return group // FAN_IN * n_keys + key, entry[1]
+
+        merged, n_groups = self._blocks.mapPartitionsWithIndex(numbered), self._n_partitions
+        while n_groups > 1:
+            n_groups = math.ceil(n_groups / FAN_IN)
+            n_tasks = min(n_groups * n_keys, self._most_tasks)
+            merged = merged.map(in_larger_group).reduceByKey(lambda *pair: scanner.merge(*pair), n_tasks)
+        results = merged.map(lambda entry: scanner.finish(orders, *entry)).collect()
         outdated.unpersist()
-
-    def sum(self, statistics: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """Add up an array of fixed size from every block, in stages so that no process receives over ``FAN_IN``."""
-
-        def in_partition(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
-            # A worker collects garbage after every task. Walking its imported modules each time doubles a short scan.
-            if gc.get_freeze_count() < _OBJECTS_OF_IMPORTS:
-                gc.freeze()
-            return map(statistics, blocks)
-
-        return self._blocks.mapPartitions(in_partition).treeReduce(operator.add, self._depth)
+        return results
 
     def close(self) -> None:
         """Free the cache."""
         self._blocks.unpersist()
 
 
-def _stored(blocks: RDD) -> RDD:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
-    return blocks
+class _PickledOnce:
+    """Arrives in tasks as the given value. Pickling its code anew for every scan would slow a short one by a fifth."""
+
+    def __init__(self, value: Any):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BLOCK_ROWS:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()

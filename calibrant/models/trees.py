@@ -1,47 +1,32 @@
-"""Regression trees over binned features, grown best-first from summed gradients.
+"""Regression trees over binned features: the order in which they grow, and how rows find their leaves.
 
 The bins of all features are numbered in one sequence, in which feature ``f`` has those from ``offsets[f]``
-up to ``offsets[f + 1]`` and the first of them takes missing values. Rows are an array of such numbers, in
-shape (features, rows). Tasks use trees to route their rows; splits are chosen from the sums alone.
+up to ``offsets[f + 1]``. Rows are an array of such numbers, in shape (features, rows). While a tree grows, its
+root is node 1, and a split of node ``n`` keeps some rows in ``2n`` and moves the others to ``2n + 1``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-N_SUMS = 3
+from calibrant.models.histograms import Choice, Histogram, Split, SplitRule, subtracted, summed
+
+ROOT = 1
 # Routing a few trees at a time keeps the intermediate arrays within the processor's cache.
 _TREES_AT_ONCE = 4
-_LEAST_GAIN = 1e-7
-
-
-class Split(NamedTuple):
-    """Moves the rows with a bin from ``first`` to ``last``: one level, or all above a threshold.
-
-    ``missing`` is the feature's bin of missing values if these move too, else -1.
-    """
-
-    feature: int
-    first: int
-    last: int
-    missing: int
 
 
 class Tree(NamedTuple):
-    """Each of the ``splits``, a leaf followed by a :class:`Split`, moves rows from that leaf to a new one."""
+    """Each of the ``splits``, a leaf followed by a ``Split``, moves rows from that leaf to a new one."""
 
     splits: list[Sequence[int]]
     values: list[float]
 
 
-# A node is the way to it from the root: each step is a split, and whether the node is on the side that moves.
-Node = tuple[tuple[tuple[int, ...], bool], ...]
-
-
 def moves(bins: np.ndarray, first: int, last: int, missing: int) -> np.ndarray:
     """Which of these bins of its feature a split moves."""
     return (bins >= first) & (bins <= last) | (bins == missing)
@@ -72,136 +57,80 @@ def predict(tables: Sequence[np.ndarray], values: Sequence[list[float]], bins: n
     return total
 
 
-def histograms(
-    nodes: Sequence[Node], bins: np.ndarray, n_bins: int, gradient: np.ndarray, curvature: np.ndarray
-) -> np.ndarray:
-    """Gradient, curvature and row count, summed into shape (nodes, bins, sums)."""
-    members: dict[Node, np.ndarray] = {(): np.arange(bins.shape[1])}
-    for node in nodes:
-        for depth, ((feature, *moved), side) in enumerate(node, 1):
-            if node[:depth] not in members:
-                rows = members[node[: depth - 1]]
-                members[node[:depth]] = rows[moves(bins[feature].take(rows), *moved) == side]
-    rows = np.concatenate([members[node] for node in nodes])
-    first_cell = np.repeat(np.arange(len(nodes)) * n_bins, [len(members[node]) for node in nodes])
-    cells = (bins.take(rows, axis=1) + first_cell).ravel()
-    measures = np.tile(gradient[rows], len(bins)), np.tile(curvature[rows], len(bins)), None
-    sums = [np.bincount(cells, weights, len(nodes) * n_bins) for weights in measures]
-    return np.stack(sums, axis=1).reshape(len(nodes), n_bins, N_SUMS)
-
+def best_first(root: int, gain_of: Callable[[int], float], max_leaves: int) -> tuple[list[int], list[tuple[int, int]]]:
+    """Always split the leaf with the largest gain, the first on ties, while any gains and there is room.
 
-class _Choice(NamedTuple):
-    gain: float
-    split: tuple[int, ...]
-    moves_fewer: bool
-    runner_up: _Choice | None = None
+    Returns the leaves' nodes, and the leaf number and node of each split.
+    """
+    leaves, gains, splits = [root], [gain_of(root)], []
+    while len(leaves) < max_leaves and max(gains) > 0:
+        leaf = gains.index(max(gains))
+        splits.append((leaf, leaves[leaf]))
+        leaves[leaf] *= 2
+        leaves.append(leaves[leaf] + 1)
+        if len(leaves) < max_leaves:
+            gains[leaf] = gain_of(leaves[leaf])
+            gains.append(gain_of(leaves[-1]))
+    return leaves, splits
+
+
+def compacted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows as ``cells``, their places among the ``bins`` that they occupy, and those bins."""
+    if rows.max(initial=0) > rows.size:
+        bins, cells = np.unique(rows, return_inverse=True)
+    else:
+        occupied = np.bincount(rows.ravel()) > 0
+        bins, cells = np.flatnonzero(occupied), (occupied.cumsum() - 1)[rows]
+    return cells.reshape(rows.shape).astype(np.min_scalar_type(len(bins))), bins.astype(np.int64)
 
 
 @dataclass
-class TreeGrower:
-    """Grows one tree after another, always splitting the leaf with the largest gain (Chen and Guestrin, 2016).
-
-    An unordered feature sets one level apart from the others; its last bin holds the levels that are too rare
-    for that. An ordered one is cut at a threshold, with missing values on whichever side fits better.
+class NodeRows:
+    """Rows while a tree grows on them: the ``members`` of each open node, and those ``histograms`` that are known.
 
-    Each scan of the rows brings the histograms of the :meth:`wanted` nodes. Of two siblings only the smaller
-    is summed, as the other is the rest of their parent. Where an earlier tree went on from a node, the same
-    way is requested in advance, which saves scans when it turns out to be the best again. So is, for the larger
-    child of a node, that node's best split on another feature.
+    Training rows come first. Any others follow the splits, but have no gradient and enter no sum.
     """
 
-    offsets: np.ndarray
-    ordered: Sequence[bool]
-    max_leaves: int
-    min_leaf_rows: int
-    l2_penalty: float
-    _missing: list[Node] = field(default_factory=lambda: [()])
-    _sums: dict[Node, np.ndarray] = field(default_factory=dict)
-    _choices: dict[Node, _Choice] = field(default_factory=dict)
-    _earlier: dict[frozenset, _Choice] = field(default_factory=dict)
-
-    def wanted(self) -> list[Node]:
-        """The nodes that the next scan should sum."""
-        nodes = list(self._missing)
-        unexplored = nodes + [(*node[:-1], (node[-1][0], not node[-1][1])) for node in nodes if node]
-        for node in unexplored:
-            if (choice := self._earlier.get(frozenset(node))) and len(nodes) < len(self._missing) + self.max_leaves:
-                smaller, larger = _children(node, choice)
-                nodes.append(smaller)
-                unexplored += [smaller, larger]
-        for parent in (node[:-1] for node in self._missing if node):
-            if (choice := self._choices[parent]).runner_up.gain > _LEAST_GAIN:
-                nodes.append(_children(_children(parent, choice)[1], choice.runner_up)[0])
-        return list(dict.fromkeys(nodes))
-
-    def advance(self, sums: dict[Node, np.ndarray]) -> tuple[list[Sequence[int]], np.ndarray] | None:
-        """Take in a scan. Once the tree is certain, return its splits and its leaves' sums, and start the next."""
-        self._sums |= sums
-        leaves, splits, self._missing = [()], [], []
-        choices = [self._choose(())]
-        while len(leaves) < self.max_leaves:
-            leaf = max(range(len(leaves)), key=lambda number: choices[number].gain)
-            node, choice = leaves[leaf], choices[leaf]
-            if choice.gain <= _LEAST_GAIN:
-                break
-            smaller, larger = _children(node, choice)
-            if smaller in self._sums:
-                self._sums[larger] = self._sums[node] - self._sums[smaller]
-            elif len(leaves) + 1 < self.max_leaves:
-                self._missing.append(smaller)
-            kept, moved = (larger, smaller) if choice.moves_fewer else (smaller, larger)
-            leaves[leaf], choices[leaf] = kept, self._choose(kept)
-            leaves.append(moved)
-            choices.append(self._choose(moved))
-            splits.append((leaf, *choice.split))
-            self._earlier[frozenset(node)] = choice
-        if self._missing:
-            return None
-        leaf_sums = np.array([self._totals(leaf) for leaf in leaves])
-        self._missing, self._sums, self._choices = [()], {}, {}
-        return splits, leaf_sums
-
-    def _totals(self, node: Node) -> np.ndarray:
-        if not node:
-            return self._sums[node][: self.offsets[1]].sum(axis=0)
-        (feature, *moved), side = node[-1]
-        own = np.arange(self.offsets[feature], self.offsets[feature + 1])
-        return self._sums[node[:-1]][own[moves(own, *moved) == side]].sum(axis=0)
-
-    def _choose(self, node: Node) -> _Choice:
-        """The node's best split, the first on ties. A node that has not been summed yet offers none for now."""
-        if node not in self._sums:
-            return _Choice(0.0, (), False)
-        if node not in self._choices:
-            self._choices[node] = self._best_split(self._sums[node])
-        return self._choices[node]
-
-    def _best_split(self, histogram: np.ndarray) -> _Choice:
-        feature = np.repeat(np.arange(len(self.ordered)), np.diff(self.offsets))
-        missing, last, ordered = self.offsets[feature], self.offsets[feature + 1] - 1, np.take(self.ordered, feature)
-        running = histogram.cumsum(axis=0)
-        whole, above = running[last[0]], running[last] - running
-        level = histogram * (np.arange(len(histogram)) < last)[:, None]
-        # Two candidates per bin: without and with the missing values.
-        moved = np.where(ordered[:, None, None], np.stack([above, above + histogram[missing]], axis=1), level[:, None])
-        gains = self._score(whole - moved) + self._score(moved) - self._score(whole)
-        gains[np.minimum(whole[2] - moved[..., 2], moved[..., 2]) < self.min_leaf_rows] = -np.inf
-
-        def best_of(allowed: np.ndarray) -> _Choice:
-            at, with_missing = divmod(int(allowed.argmax()), 2)
-            if ordered[at]:
-                split = Split(feature[at], at + 1, last[at], missing[at] if with_missing else -1)
-            else:
-                split = Split(feature[at], at, at, -1)
-            return _Choice(allowed.max(), tuple(map(int, split)), bool(2 * moved[at, with_missing, 2] <= whole[2]))
-
-        best = best_of(gains)
-        return best._replace(runner_up=best_of(np.where((feature == best.split[0])[:, None], -np.inf, gains)))
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        return sums[..., 0] ** 2 / np.maximum(sums[..., 1] + self.l2_penalty, 1e-9)
-
-
-def _children(node: Node, choice: _Choice) -> tuple[Node, Node]:
-    """The smaller and the larger child."""
-    return (*node, (choice.split, choice.moves_fewer)), (*node, (choice.split, not choice.moves_fewer))
+    cells: np.ndarray
+    bins: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
+    members: dict[int, np.ndarray]
+    histograms: dict[int, Histogram]
+
+    def split(self, node: int, split: Split, with_histograms: bool) -> None:
+        """Hand the node's rows to its children. Only the smaller is summed, as the other is the rest of the node."""
+        rows, whole = self.members.pop(node), self.histograms.pop(node, None)
+        moved = moves(self.bins, *split[1:]).take(self.cells[split[0]].take(rows))
+        self.members |= {2 * node: rows[~moved], 2 * node + 1: rows[moved]}
+        if with_histograms and whole:
+            smaller = 2 * node + int(2 * np.count_nonzero(moved) < len(rows))
+            self.histograms[smaller ^ 1] = subtracted(whole, self.histogram(smaller))
+
+    def examples(self, node: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells, gradients and curvatures of the node's training rows."""
+        rows = self.members[node]
+        rows = rows[: rows.searchsorted(len(self.gradient))]
+        return self.cells.take(rows, axis=1), self.gradient.take(rows), self.curvature.take(rows)
+
+    def histogram(self, node: int) -> Histogram:
+        """The node's histogram."""
+        if node not in self.histograms:
+            cells, gradient, curvature = self.examples(node)
+            self.histograms[node] = summed(cells, self.bins, gradient, curvature)
+        return self.histograms[node]
+
+    def subtree(self, root: int, rule: SplitRule, max_leaves: int) -> dict[int, Choice | None]:
+        """If these are all the rows of ``root``: the choice of every node under it that a tree could come to."""
+        choices = {}
+
+        def gain_of(node: int) -> float:
+            if node not in self.members:
+                self.split(node // 2, choices[node // 2][1], with_histograms=True)
+            choices[node] = None
+            if len(self.members[node]) >= 2 * rule.min_leaf_rows:
+                choices[node] = rule.best(self.histogram(node), rule.totals(self.histogram(node)))
+            return choices[node][0] if choices[node] else 0.0
+
+        best_first(root, gain_of, max_leaves)
+        return choices

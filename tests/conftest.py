@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from calibrant.models import row_blocks, tfidf
+from calibrant.models import boosting, row_blocks, tfidf
 from calibrant.operators import claims, joins, selection, stability
 from calibrant.session import CHECKPOINT_SETTING, build_session, small_table
 from tests.made_up_tables import made_up_rows, write_tables
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.buffer.pageSize": "1m",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
@@ -86,6 +87,7 @@ def as_if_huge(monkeypatch, setting):
     monkeypatch.setattr(stability, "MAX_SORTED_ROWS", 50)
     monkeypatch.setattr(tfidf, "COMMON_TERMS", 15)
     monkeypatch.setattr(tfidf, "MAX_SORTED_TERMS", 15)
+    monkeypatch.setattr(boosting, "SUBTREE_ROWS", 300)
     monkeypatch.setattr(row_blocks, "FAN_IN", 2)
     monkeypatch.setattr(row_blocks, "MAX_PARTITION_ROWS", 400)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

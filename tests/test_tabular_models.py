@@ -1,6 +1,7 @@
 """Encodings, boosting and the linear models."""
 
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -9,13 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from calibrant.models import boosting, trees
+from calibrant.models import boosting, row_blocks, tree_scans, trees
 from calibrant.models.boosting import BoostedModel, BoostingSettings, fit_boosted_models
 from calibrant.models.encoding import FeatureSpec, OneHotEncoding, TabularEncoding
 from calibrant.models.feature_bins import fit_bins
 from calibrant.models.log_linear import fit_log_linear
 from calibrant.models.losses import GAMMA, POISSON
 from calibrant.models.polynomial import fit_polynomials
+from calibrant.models.quantiles import QuantileModel
 from calibrant.models.tuning import draw_boosting_settings, draw_forest_settings
 from tests.support import INF, NAN, rows_of
 
@@ -80,7 +82,7 @@ def test_bitwise_routing_agrees_with_walking_the_splits(n_leaves):
 
 def test_numbers_get_255_equally_filled_bins_or_one_per_value(spark):
     rows = spark.range(2550).selectExpr("id AS many", "IF(id < 200, id, 0) AS few", "string(id % 300) AS word")
-    many, few, word = fit_bins(rows, FeatureSpec(numeric=("many", "few"), ordinal=("word",)))
+    many, few, word = fit_bins(rows, FeatureSpec(numeric=("many", "few"), ordinal=("word",))).features
     assert many.marks == list(range(9, 2550, 10)) and few.marks == list(range(200)) and len(word.marks) == 255
 
 
@@ -103,7 +105,7 @@ def test_boosting_recovers_planted_means(spark, table, planted, tmp_path, loss,
 def test_boosting_gives_the_same_trees_for_any_layout_and_company(table, planted, request, monkeypatch):
     [alone] = fit_boosted_models(table(COLUMNS, planted), SPEC, POISSON, "count", "exposure", [FEW_ROUNDS])
     request.getfixturevalue("as_if_huge")
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(row_blocks, "SCANS_PER_CHECKPOINT", 5)
     candidates = [replace(FEW_ROUNDS, max_rounds=2), FEW_ROUNDS]
     _, spread = fit_boosted_models(table(COLUMNS, planted[::-1]), SPEC, POISSON, "count", "exposure", candidates)
     assert [tree.splits for tree in spread.trees] == [tree.splits for tree in alone.trees]
@@ -159,6 +161,58 @@ def test_one_tree_sets_apart_the_rarest_of_many_levels_however_deep_that_takes(t
     assert rare == sorted(set(rare)) and rare[0] < rates["zone 299"] == rates["unseen"] < rare[1]
 
 
+@pytest.mark.parametrize("subtree_rows", [0, 700])
+def test_levels_in_many_ranges_give_the_trees_of_a_plain_booster(table, monkeypatch, subtree_rows):
+    monkeypatch.setattr(boosting, "SUBTREE_ROWS", subtree_rows)
+    monkeypatch.setattr(tree_scans, "BINS_PER_RANGE", 70)
+    draw = np.random.default_rng(8)
+    zone, x, exposure = draw.integers(300, size=2000), draw.integers(100, size=2000), draw.uniform(0.5, 2, 2000)
+    count = draw.poisson(exposure * np.where(zone % 60 == 0, 6, 1) * (1 + x // 34))
+    columns = [column.tolist() for column in (zone, x, exposure, count)]
+    rows = table("id int, zone int, x int, exposure double, count int", zip(range(2000), *columns))
+    settings = BoostingSettings(2, 0.2, max_leaves=8, min_leaf_rows=5)
+    [model] = fit_boosted_models(rows, FeatureSpec(("zone",), ("x",)), POISSON, "count", "exposure", [settings])
+    tests = [zone == level for level in range(300)] + [x > cut for cut in range(100)]
+    rates = [rate for _, rate in rows_of(model.transform(rows), "id", "y_pred")]
+    assert rates == pytest.approx(plain_boosting(tests, count, exposure, settings), rel=1e-6)
+    assert 0 < len(model.features[0].marks) < 14
+
+
+def test_only_chosen_splits_and_their_levels_reach_the_driver(spark, monkeypatch):
+    sizes, scan = [], row_blocks.RowBlocks.scan
+
+    def measured_scan(*arguments):
+        results = scan(*arguments)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(row_blocks.RowBlocks, "scan", measured_scan)
+    count = "CASE id div 2 WHEN 7 THEN 9 WHEN 99999 THEN 30 ELSE 1 END AS count"
+    rows, settings = spark.range(200_000).selectExpr("id div 2 AS zone", count), BoostingSettings(1, 0.1, 0, 3, 2)
+    [model] = fit_boosted_models(rows, FeatureSpec(("zone",)), POISSON, "count", None, [settings])
+    assert model.features[0].marks == ["7", "99999"] and max(sizes) < 1000
+
+
+def test_losing_all_cached_blocks_between_scans_changes_no_tree(table, planted, monkeypatch):
+    arguments = table(COLUMNS, planted), SPEC, GAMMA, "amount", None, [replace(FEW_ROUNDS, max_rounds=3)]
+    [undisturbed], scan = fit_boosted_models(*arguments), row_blocks.RowBlocks.scan
+
+    def scan_after_a_loss(blocks, *steps):
+        blocks.close()
+        return scan(blocks, *steps)
+
+    monkeypatch.setattr(row_blocks.RowBlocks, "scan", scan_after_a_loss)
+    monkeypatch.setattr(row_blocks, "SCANS_PER_CHECKPOINT", 4)
+    assert fit_boosted_models(*arguments)[0].trees == undisturbed.trees
+
+
+def test_each_candidate_holds_out_its_own_share(table, planted):
+    candidates = [BoostingSettings(8, 1.0, patience=1, held_out_share=share) for share in (0.3, 0.0)]
+    stopped, whole = fit_boosted_models(table(COLUMNS, planted), SPEC, GAMMA, "amount", None, candidates, None, "id")
+    assert len(stopped.trees) < len(whole.trees) == 8
+    assert stopped.history[0].held_out_deviance > 0 and whole.history[0].held_out_deviance is None
+
+
 def test_boosting_survives_no_rows_no_events_and_one_enormous_count(table, planted):
     no_events, enormous = [(*row[:5], 0, 1) for row in planted], [*planted, (-1, "red", 0.1, "A", 1e-3, 1e9, 1)]
     for rows in ([], no_events, enormous):
@@ -166,6 +220,16 @@ def test_boosting_survives_no_rows_no_events_and_one_enormous_count(table, plant
         assert all(0 < row.y_pred < INF for row in model.transform(table(COLUMNS, planted)).collect())
 
 
+def test_quantiles_follow_a_spread_that_the_mean_does_not_show(spark, table, tmp_path):
+    draw, shapes = np.random.default_rng(4), {"narrow": 30, "wide": 2}
+    amounts = {kind: draw.gamma(shape, 100 / shape, 1500) for kind, shape in shapes.items()}
+    rows = table("kind string, amount double", [(kind, amount) for kind in amounts for amount in amounts[kind]])
+    settings = BoostingSettings(1), BoostingSettings(16, 0.2)
+    QuantileModel.fit(rows, FeatureSpec(("kind",)), "amount", (0.1, 0.9), None, *settings).save(spark, str(tmp_path))
+    for kind, *found in QuantileModel.load(spark, str(tmp_path)).transform(rows.select("kind").distinct()).collect():
+        assert found == pytest.approx(np.quantile(amounts[kind], [0.1, 0.9]), rel=0.03)
+
+
 def test_drawn_settings_are_repeatable_and_cover_their_ranges():
     assert draw_forest_settings(10, 1) == draw_forest_settings(10, 1) != draw_forest_settings(10, 2)
     assert sorted(drawn.min_leaf_rows for drawn in draw_forest_settings(10, 1)) == list(range(1, 11))
