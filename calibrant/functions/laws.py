@@ -2,23 +2,30 @@
 
 With the k-th of n calibration scores as the threshold, coverage on new rows follows
 Beta(k, n + 1 - k), and the covered count among m new rows is beta-binomial (Vovk, 2012).
+
+Both are computed in the saddle-point form of Loader (2000). The large parts of all factorials cancel on paper,
+which leaves small remainders and each count's deviance from its expectation. The relative error therefore does not
+grow with the counts.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from calibrant.functions.arrays import constant_array
 from calibrant.functions.conformal import threshold_rank
 
 NEGLIGIBLE = 1e-100
 
-# Coefficients of 1/z, 1/z^3, ... in Stirling's series for ln Γ(z).
+# Coefficients of 1/z, 1/z^3, ... in Stirling's series for ln z!, and the z from which it is exact in doubles.
 _STIRLING_SERIES = (1 / 12, -1 / 360, 1 / 1260, -1 / 1680, 1 / 1188)
-_STIRLING_SHIFT = 8
+_STIRLING_FROM = 16
+_DEVIANCE_TERMS = 8
 
 
 def law_applies(calib_size: int, alpha: float) -> bool:
@@ -39,29 +46,58 @@ def zero_if_negligible(probability: Column) -> Column:
 
 
 def beta_density(x: Column, a: int, b: int) -> Column:
-    """The density of Beta(a, b) at ``x`` in [0, 1], for ``a, b >= 1``."""
-    log_density = F.lit(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
-    for base, power in ((x, a - 1), (1 - x, b - 1)):
-        if power:
-            log_density += F.when(base == 0, -math.inf).otherwise(F.log(base) * power)
-    return F.exp(log_density)
+    """The density of Beta(a, b) at ``x`` in [0, 1], for whole ``a, b >= 1``."""
+    hits, misses, n = a - 1, b - 1, a + b - 2
+    # The mode is subtracted in two parts, so that its rounding error is not multiplied by n.
+    mode = Fraction(hits, max(n, 1))
+    surplus = (float(mode) - x + float(mode - Fraction(float(mode)))) * float(n)
+    cells = (F.lit(hits), x * float(n), surplus), (F.lit(misses), (1 - x) * float(n), -surplus)
+    return (n + 1.0) * F.exp(_remainders(F.lit(n)) - _remainders(F.lit(hits), F.lit(misses)) - _deviances(*cells))
 
 
 def beta_binomial_pmf(j: Column, m: Column, a: Column, b: Column) -> Column:
-    """``C(m, j) B(j + a, m - j + b) / B(a, b)``; 0 outside ``0..m``, and null unless ``b`` is positive."""
-    above = _log_gamma_sum(m + 1, j + a, m - j + b, a + b)
-    below = _log_gamma_sum(j + 1, m - j + 1, m + a + b, a, b)
-    return F.when(b > 0, F.when(j.between(0, m), F.exp(above - below)).otherwise(0.0))
-
-
-def _log_gamma_sum(*arguments: Column) -> Column:
-    values = F.array(*arguments).cast("array<double>")
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + _log_gamma(x))
-
+    """``C(m, j) B(j + a, m - j + b) / B(a, b)`` for whole numbers; 0 outside ``0..m``, null unless ``b`` is positive.
+
+    Up to a simple factor, this is the hypergeometric probability of the table ``[[j, m - j], [a, b]]``.
+    """
+    exact = [count.cast("decimal(19, 0)") for count in (j, m - j, a, b)]
+    j, rest, m, a, b = (count.cast("double") for count in (j, m - j, m, a, b))
+    total, left, right = m + a + b, j + a, rest + b
+    surplus = (exact[0] * exact[3] - exact[1] * exact[2]).cast("double") / total
+    deviances = _deviances(
+        (j, m * left / total, surplus),
+        (rest, m * right / total, -surplus),
+        (a, (a + b) * left / total, -surplus),
+        (b, (a + b) * right / total, surplus),
+    )
+    table = F.exp(_remainders(m, a + b, left, right) - _remainders(j, rest, a, b, total) - deviances)
+    return F.when(b > 0, F.when(j.between(0, m), table * a * b * total / ((a + b) * left * right)).otherwise(0.0))
+
+
+def _remainders(*counts: Column) -> Column:
+    """The sum of ``ln z! - (z ln z - z)`` over the counts."""
+    small = constant_array([math.log(math.factorial(z) / z**z) + z for z in range(_STIRLING_FROM)], "double")
+
+    def remainder(z: Column) -> Column:
+        series = sum(F.pow(z, -1.0 - 2 * i) * weight for i, weight in enumerate(_STIRLING_SERIES))
+        return F.when(z < _STIRLING_FROM, F.get(small, z.cast("int"))).otherwise(F.log(2 * math.pi * z) / 2 + series)
+
+    return F.aggregate(F.array(*counts).cast("array<double>"), F.lit(0.0), lambda total, z: total + remainder(z))
+
+
+def _deviances(*cells: tuple[Column, Column, Column]) -> Column:
+    """The sum of ``x ln(x / e) - (x - e)``, for cells given as count ``x``, expectation ``e`` and their difference."""
+
+    def deviance(cell: Column) -> Column:
+        count, expected, surplus = cell[0], cell[1], cell[2]
+        ratio = surplus / (count + expected)
+        series = sum(F.pow(ratio, 2.0 * i + 1) / (2 * i + 1) for i in range(1, _DEVIANCE_TERMS + 1))
+        return (
+            F.when(count == 0, expected)
+            .when(expected == 0, math.inf)
+            .when(F.abs(ratio) < 0.1, surplus * ratio + 2 * count * series)
+            .otherwise(count * F.log(count / expected) - surplus)
+        )
 
-def _log_gamma(x: Column) -> Column:
-    """ln Γ(x): Stirling's series at a shifted argument, where it is accurate, stepped back down."""
-    z = x + _STIRLING_SHIFT
-    series = sum(F.pow(z, -1.0 - 2 * i) * weight for i, weight in enumerate(_STIRLING_SERIES))
-    steps = math.prod((x + i for i in range(1, _STIRLING_SHIFT)), start=x)
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series - F.log(steps)
+    table = F.array(*[F.array(*cell).cast("array<double>") for cell in cells])
+    return F.aggregate(table, F.lit(0.0), lambda total, cell: total + deviance(cell))

@@ -1,6 +1,7 @@
 """The coverage laws agree with exact arithmetic, and exchangeable rows follow them."""
 
 import math
+from decimal import Decimal, localcontext
 from fractions import Fraction
 
 import pytest
@@ -30,6 +31,34 @@ def test_beta_density_inside_and_at_the_ends(spark):
     assert list(found) == pytest.approx([9.246230045, 10.0, 0.0, 0.0, 4.0])
 
 
+def log_gamma(z: int) -> Decimal:
+    """To about 30 decimals, given enough precision: exactly for small numbers, else by Stirling's series."""
+    if z < 5000:
+        return Decimal(math.factorial(z - 1)).ln()
+    z, two_pi = Decimal(z), 2 * Decimal("3.14159265358979323846264338327950288")
+    return (z - Decimal("0.5")) * z.ln() - z + two_pi.ln() / 2 + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+
+
+def test_both_laws_stay_accurate_at_a_hundred_billion_rows(spark, table):
+    sizes = [(10**11, 9 * 10**10 + 1, 10**10), (10**11, 91, 10), (100, 10**11, 10**10), (10**14, 10**11, 1)]
+    cases = [
+        (min(max(round(m * a / (a + b) + z * math.sqrt(m * a * b * (a + b + m) / (a + b) ** 3)), 0), m), m, a, b)
+        for m, a, b in sizes
+        for z in (-20, -5, -0.3, 0, 2, 6)
+    ]
+    found = table("j bigint, m bigint, a bigint, b bigint", cases).select(beta_binomial_pmf(*map(F.col, "jmab")))
+    points, a, b = [0.9, 0.899_999_1, 0.900_017], 9 * 10**10 + 1, 10**10
+    densities = spark.range(1).select([beta_density(F.lit(x), a, b) for x in points]).first()
+    with localcontext() as context:
+        context.prec = 50
+        scale = log_gamma(a + b) - log_gamma(a) - log_gamma(b)
+        exact = [(scale + (a - 1) * Decimal(x).ln() + (b - 1) * (1 - Decimal(x)).ln()).exp() for x in points]
+        for j, m, a, b in cases:
+            above, below = (m + 1, j + a, m - j + b, a + b), (j + 1, m - j + 1, m + a + b, a, b)
+            exact.append((sum(map(log_gamma, above)) - sum(map(log_gamma, below))).exp())
+    assert [*densities, *(row[0] for row in found.collect())] == pytest.approx([*map(float, exact)], rel=1e-12, abs=0)
+
+
 def test_lower_tails_over_many_terms(table):
     cases = [(0, 99, 75, 5000, 3500), (1, 99, 75, 5000, 5000), (2, 399, 300, 5000, 1900), (3, 1, 1, 3, 1)]
     odd = [(4, 3999, 3000, 5000, 10), (5, 2, 3, 9, 9)]
