@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     motor = commands.add_parser("motor-study", help="from policy and claim CSV files to loss intervals")
     motor.add_argument("--input", required=True, help="the folder that holds policies.csv and claims.csv")
+    motor.add_argument("--by-name", action="store_true", help="find columns by header, and allow quoted line breaks")
     motor.set_defaults(compute=_run_motor_study)
     news = commands.add_parser("news-study", help="from a JSON-lines file of articles to category sets")
     news.add_argument("--input", required=True, help="a JSON-lines file, or a folder of them")
@@ -106,7 +107,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_motor_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return run_motor_study(spark, options.input, options.output, options.alpha, options.seed)
+    return run_motor_study(spark, options.input, options.output, options.alpha, options.seed, by_name=options.by_name)
 
 
 def _run_news_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,25 +103,31 @@ def land_motor_files(spark: SparkSession, folder: str, target: str) -> str:
     return target
 
 
-def write_policy_table(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+def write_policy_table(
+    spark: SparkSession, source: str, output: str, strict: bool = False, by_name: bool = False
+) -> DataFrame:
     """:func:`load_policy_book`, then one written row per policy with its claim history."""
-    book = load_policy_book(spark, source, output, strict)
+    book = load_policy_book(spark, source, output, strict, by_name)
     columns = [*POLICY_CSV.names, "claims", "total_loss", "frequency"]
     return stored_table(
         spark, f"{output}/policy_table", lambda: claim_ops.claim_history(book.policies, book.claims).select(columns)
     )
 
 
-def load_policy_book(spark: SparkSession, source: str, output: str, strict: bool = False) -> PolicyBook:
+def load_policy_book(
+    spark: SparkSession, source: str, output: str, strict: bool = False, by_name: bool = False
+) -> PolicyBook:
     """Read and validate ``policies.csv`` and ``claims.csv`` in ``source``, reusing what is in ``output``.
 
+    With ``by_name`` the files may have their columns in any order, further columns, and quoted line breaks.
+
     Raises:
         ValueError: A header names other columns or, with ``strict``, a line is malformed or an id repeats.
     """
-    claim_folder(spark, output, {"source": source})
+    claim_folder(spark, output, {"source": source, "by_name": by_name})
 
     def parsed(table: str, file: str, layout: CsvLayout) -> DataFrame:
-        return stored_csv(spark, f"{source}/{file}", layout, f"{output}/{table}")
+        return stored_csv(spark, f"{source}/{file}", replace(layout, by_name=by_name), f"{output}/{table}")
 
     scans = [("policy_lines", POLICY_FILE, POLICY_CSV), ("claim_lines", CLAIM_FILE, CLAIM_CSV)]
     policy_lines, claim_lines = concurrently(spark, [partial(parsed, *scan) for scan in scans])

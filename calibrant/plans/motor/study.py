@@ -50,12 +50,14 @@ def run_motor_study(
     seed: int = SEED,
     frequency_settings: BoostingSettings = DEFAULT_SETTINGS,
     severity_settings: BoostingSettings = DEFAULT_SETTINGS,
+    by_name: bool = False,
 ) -> DataFrame:
     """From ``policies.csv`` and ``claims.csv`` in ``source`` to saved models, diagnostics and intervals.
 
     ``output`` receives the validated ``book``, two ``profiles``, the ``split``, the ``model``, all
     scored ``cases``, the ``thresholds``, three ``diagnostics``, the validation ``intervals`` and the
     ``report``, which is also returned. Run again after a stop, the study reuses whatever was finished.
+    With ``by_name``, columns are found by the files' headers instead of by their order.
     """
     check_alpha(alpha)
     settings = [frequency_settings, severity_settings]
@@ -64,7 +66,7 @@ def run_motor_study(
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return stored_table(spark, f"{output}/{name}", build)
 
-    book = load_policy_book(spark, source, f"{output}/book")
+    book = load_policy_book(spark, source, f"{output}/book", by_name=by_name)
     reconciled = reconcile(book.policies, book.claims)
     policies = stored("split", lambda: split_policies(reconciled.where("exposure > 0"), seed=seed))
     saved_model = f"{output}/model"

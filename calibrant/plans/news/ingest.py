@@ -1,4 +1,4 @@
-"""From raw JSON-lines files to a labelled corpus."""
+"""From raw JSON-lines and CSV files to a labelled corpus."""
 
 from __future__ import annotations
 
@@ -7,21 +7,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calibrant.functions.text import parse_iso_timestamp
 from calibrant.operators.labels import LabelDictionary
 from calibrant.plans.news.corpus import N_CATEGORIES, article_text
 from calibrant.session import concurrently, materialize, scratch_folder
+from calibrant.sources.csv import CsvLayout, read_by_name
 from calibrant.sources.jsonl import scan_jsonl, stream_jsonl
 from calibrant.sources.landing import land_lines
 from calibrant.sources.outputs import claim_folder, stored_json, stored_table
-from calibrant.sources.tables import read_table
+from calibrant.sources.tables import SCHEMAS, read_table
 from calibrant.streaming.monitoring import monitor_monthly_counts
 from calibrant.streaming.running import RunningJob
 
 log = logging.getLogger(__name__)
 
 ARTICLE_FIELDS = ("link", "headline", "category", "short_description", "authors", "date")
+# The columns of a CSV delivery, which its header names as the article table does.
+ARTICLE_CSV = CsvLayout(
+    tuple((name, name, kind) for name, kind in map(str.split, SCHEMAS["news_articles"].split(","))), by_name=True
+)
 
 _LISTED_CATEGORIES = ("CIVIC AFFAIRS", "CAFÉ LIFE", "D.I.Y. HOME")
 
@@ -59,6 +65,16 @@ def stream_news_monthly_counts(spark: SparkSession, folder: str, output: str | N
     return job.wait().read("counts").withColumnRenamed("n_rows", "n_articles")
 
 
+def read_article_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of articles, each with its own column order, as one table with each record's ``n_lines``.
+
+    A header that lacks a column is refused at once, and a record that does not fit its header fails the job.
+    """
+    refusal = F.raise_error(F.format_string("The record on line %d does not fit its header.", "line_no"))
+    checked = F.when(F.col("line_status") == "ok", F.lit(True)).otherwise(refusal)
+    return read_by_name(spark, path, ARTICLE_CSV).where(checked).select(*ARTICLE_CSV.names, "n_lines")
+
+
 def land_news_file(spark: SparkSession, folder: str, target: str) -> str:
     """Restore the JSON-lines export from its archived lines at ``target``, unless it is there already."""
     return land_lines(read_table(spark, folder, "article_lines"), target)

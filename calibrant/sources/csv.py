@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite
+from calibrant.operators.joins import lookup
+from calibrant.session import materialize
+from calibrant.sources.csv_records import CsvRecords, split_fields, unquoted
 from calibrant.sources.landing import is_in_pieces
 from calibrant.sources.outputs import stored_table
 from calibrant.sources.text_files import first_line, opening_lines, placed_lines, read_lines, with_line_numbers
@@ -17,21 +20,29 @@ from calibrant.sources.text_files import first_line, opening_lines, placed_lines
 # numbers, "NaN", "Inf" and suffixes such as "1d".
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"(?:[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?)?"
+_TIMESTAMP = r"(?:[+-]?\d{4,}+-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?)?)?"
 _FIELD_PATTERNS = {
     "bigint": f'{_INTEGER}|"{_INTEGER}"',
     "double": f'"{_DECIMAL}"|{_DECIMAL}',
+    "timestamp_ntz": f'"{_TIMESTAMP}"|{_TIMESTAMP}',
     "string": r'"(?:[^"]++|"")*+"|(?!")[^,]*+',
 }
+_STATUS = "IF(_record IS NULL, 'rejected', 'ok')"
 
 
 @dataclass(frozen=True)
 class CsvLayout:
     """The columns of a CSV file in order, each as (name in the header, name in the result, type).
 
-    Types are ``bigint``, which cannot be empty, ``double`` and ``string``.
+    Types are ``bigint``, which cannot be empty, ``double``, ``timestamp_ntz`` and ``string``.
+
+    With ``by_name``, each file's header says where the columns stand, and other columns are ignored. Such files
+    follow RFC 4180: a quoted field may span lines, and no other field has quotes. An empty field is then null, and a
+    pair of quotes is empty text.
     """
 
     columns: tuple[tuple[str, str, str], ...]
+    by_name: bool = False
 
     @property
     def header(self) -> str:
@@ -53,14 +64,18 @@ def scan_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read a CSV file or a folder of them, one record per line, skipping headers and empty lines.
 
     Returns the typed columns with ``line_status`` and ``raw_line``. An ``ok`` line has its fields and no
-    raw line; a ``rejected`` one has the reverse.
+    raw line; a ``rejected`` one has the reverse. For a layout ``by_name``, see :func:`read_by_name`.
 
     Raises:
         ValueError: A file does not open with the layout's header. An export that was restored from its
             archived lines may also open with a record, but not with other column names.
     """
-    records = read_lines(spark, path).where(~F.col("raw_line").isin(_skipped_lines(spark, path, layout)))
-    return parse_csv_lines(records, layout).withColumn("raw_line", F.expr("IF(line_status = 'ok', NULL, raw_line)"))
+    if layout.by_name:
+        parsed = read_by_name(spark, path, layout).drop("n_lines", "line_no")
+    else:
+        is_record = ~F.col("raw_line").isin(_skipped_lines(spark, path, layout))
+        parsed = parse_csv_lines(read_lines(spark, path).where(is_record), layout)
+    return parsed.withColumn("raw_line", F.expr("IF(line_status = 'ok', NULL, raw_line)"))
 
 
 def stored_csv(spark: SparkSession, path: str, layout: CsvLayout, table: str) -> DataFrame:
@@ -68,6 +83,8 @@ def stored_csv(spark: SparkSession, path: str, layout: CsvLayout, table: str) ->
 
     Headers and empty lines are counted too, so a number leads to its line in an editor.
     """
+    if layout.by_name:
+        return stored_table(spark, table, lambda: read_by_name(spark, path, layout))
 
     def parse() -> DataFrame:
         is_record = ~F.col("raw_line").isin(_skipped_lines(spark, path, layout))
@@ -77,6 +94,65 @@ def stored_csv(spark: SparkSession, path: str, layout: CsvLayout, table: str) ->
     return with_line_numbers(stored_table(spark, table, parse)).where("line_status IS NOT NULL")
 
 
+def read_by_name(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """Read files whose headers give the order of their columns, and whose quoted fields may span lines.
+
+    Returns each record's typed columns, ``line_status``, ``raw_line``, ``n_lines`` and first ``line_no``. A record is
+    ``rejected`` if it has more or fewer fields than its header, or one that does not fit its type. Empty lines and
+    repeated headers are skipped.
+
+    Raises:
+        ValueError: A header does not name each of the layout's columns exactly once, or quotes are not closed.
+    """
+    records, titles = CsvRecords.read(spark, path), [title for title, _, _ in layout.columns]
+    names = F.transform(split_fields("raw_line"), unquoted).alias("_names")
+    headers = materialize(records.headers.select("file", F.col("raw_line").alias("_header"), names))
+    amiss = F.filter(F.lit(titles), lambda title: F.size(F.filter("_names", lambda name: name == title)) != 1)
+    if refused := headers.select("file", amiss.alias("amiss")).where("size(amiss) > 0").first():
+        raise ValueError(f"The header of {refused.file} must name each of these once: {', '.join(refused.amiss)}.")
+    places = F.array(*[F.array_position("_names", title).cast("int") - 1 for title in titles])
+    orders = headers.select("file", "_header", places.alias("_places"), F.size("_names").alias("_width"))
+
+    body = lookup(records.body, orders, ["file"]).where("raw_line != _header")
+    # Behind a generator the record is split once, and not again inside every later filter.
+    body = body.withColumn("_fields", F.explode(F.array(split_fields("raw_line"))))
+    fits = F.expr("size(_fields) = _width AND octet_length(array_join(_fields, ',')) = octet_length(raw_line)")
+    values = []
+    for number, (_, name, kind) in enumerate(layout.columns):
+        value, is_valid = _typed(F.get("_fields", F.col("_places")[number]), kind)
+        values.append(value.alias(name))
+        fits &= is_valid
+    checked = body.withColumn("_record", F.explode(F.array(F.when(fits, F.struct(*values)))))
+    return checked.selectExpr("_record.*", f"{_STATUS} AS line_status", "raw_line", "n_lines", "line_no")
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write headed files to a new folder, from which :func:`read_by_name` gets back every character.
+
+    All text stands in quotes, so that null, an empty field, stays apart from empty text.
+    """
+
+    def field(value: Column, is_quoted: bool) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(quoted if is_quoted else value, F.lit(""))
+
+    header = F.concat_ws(",", *[field(F.lit(name), not name.isidentifier()) for name in rows.columns])
+    record = F.concat_ws(",", *[field(F.col(f"`{name}`").cast("string"), kind == "string") for name, kind in rows.dtypes])
+    # The low 33 bits of this id count the rows of a partition, which becomes one file.
+    opening = F.when(F.monotonically_increasing_id() % 2**33 == 0, header)
+    rows.select(F.concat_ws("\n", opening, record)).write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def _typed(field: Column, kind: str) -> tuple[Column, Column]:
+    """The value of a field as it is written, and whether it is one of this type."""
+    text = unquoted(field)
+    if kind == "string":
+        return text, F.lit(True)
+    value = text.try_cast(kind)
+    in_range = is_finite(value) if kind == "double" else value.isNotNull()
+    return value, field.rlike(rf"\A(?:{_FIELD_PATTERNS[kind]})\z") & (field.isin("", '""') | in_range)
+
+
 def _skipped_lines(spark: SparkSession, path: str, layout: CsvLayout) -> list[str]:
     """The lines that are no records, after a check of the headers."""
     accepted = [layout.header, layout.quoted_header]
@@ -110,4 +186,4 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             in_range &= F.coalesce(is_finite(record[name]), F.lit(True))
     # Behind a generator the line is parsed once, and not again inside every later filter.
     checked = lines.withColumn("_record", F.explode(F.array(parsed))).withColumn("_record", F.when(in_range, record))
-    return checked.select("_record.*", F.expr("IF(_record IS NULL, 'rejected', 'ok') AS line_status"), *lines.columns)
+    return checked.select("_record.*", F.expr(f"{_STATUS} AS line_status"), *lines.columns)
