@@ -1,4 +1,4 @@
-"""Row numbers and running totals over groups of any size.
+"""Row numbers, running totals and running minima over groups of any size.
 
 A window sends each group through one task. Here the rows are range-partitioned on group and order
 together, so a large group spans many blocks. Each block is processed on its own and then shifted by
@@ -71,6 +71,19 @@ def running_totals(
     return lookup(blocks, materialize(shifts), [*by, "_block"]).withColumns(running).drop("_block")
 
 
+def running_minima(
+    rows: DataFrame, order: Sequence[ColumnOrName], measures: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``least_<m>`` for each measure: its smallest value up to and including the row, nulls aside."""
+    blocks = materialize(_range_blocks(rows, order, by).withColumn("_block", F.spark_partition_id()))
+    minima = blocks.groupBy(*by, "_block").agg(*[F.min(name).alias(name) for name in measures])
+    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = minima.select(*by, "_block", *[F.min(name).over(earlier).alias(f"least_{name}") for name in measures])
+    so_far = Window.partitionBy(*by, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    least = {f"least_{name}": F.least(f"least_{name}", F.min(name).over(so_far)) for name in measures}
+    return lookup(blocks, materialize(starts), [*by, "_block"]).withColumns(least).drop("_block")
+
+
 def _range_blocks(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
     """Block boundaries come from a sample, so the result must be materialized before it is read twice."""
     return rows.repartitionByRange(*by, *order)

@@ -25,6 +25,7 @@ from calibrant.plans.forecasts.intervals import (
     nonnegative_intervals,
     prediction_intervals,
 )
+from calibrant.plans.forecasts.shifts import covariate_shift_intervals, exchangeability_audit, outcome_outlier_screen
 from calibrant.plans.forecasts.streams import (
     stream_outcome_coverage,
     stream_prediction_intervals,
@@ -43,8 +44,10 @@ __all__ = [
     "approx_thresholds",
     "backtest_fixed_model",
     "backtest_vs_law",
+    "covariate_shift_intervals",
     "coverage_by_prediction_decile",
     "covered_count_vs_law",
+    "exchangeability_audit",
     "forecast_rmse",
     "interval_coverage",
     "interval_diagnostic_sample",
@@ -53,6 +56,7 @@ __all__ = [
     "monthly_recalibration_backtest",
     "multi_alpha_intervals",
     "nonnegative_intervals",
+    "outcome_outlier_screen",
     "predicted_vs_observed_totals",
     "prediction_intervals",
     "region_conditional_coverage",

@@ -217,3 +217,63 @@ SELECT model_id, count(*) AS n_live, count(outcome) AS n_observed,
        count(*) FILTER (outcome BETWEEN y_pred - qhat AND y_pred + qhat) AS n_covered,
        n_covered / nullif(n_observed, 0) AS coverage
 FROM predictions LEFT JOIN outcomes USING (forecast_id) WHERE alpha = 0.1 AND sample_set = 'live' GROUP BY model_id"""
+
+COVARIATE_SHIFT_INTERVALS_SQL = f"""
+WITH {_JUDGED},
+live AS (FROM forecasts WHERE sample_set = 'live' AND isfinite(y_pred)),
+zones AS (
+    SELECT model_id, [region_code] AS zone, count(score) AS c,
+           (1000000 * (count(*) - c + 1) + c) // (c + 1) AS units, sum(c * units) OVER (PARTITION BY model_id) AS total
+    FROM (FROM calib UNION ALL BY NAME FROM live) GROUP BY 1, 2
+),
+masses AS (
+    SELECT model_id, score, sum(units) OVER (PARTITION BY model_id ORDER BY score) AS mass
+    FROM (SELECT *, [region_code] AS zone FROM calib) JOIN zones USING (model_id, zone)
+),
+widths AS (
+    SELECT zones.model_id, zone, units / 1000000 AS zone_weight, coalesce(min(score), 'inf'::DOUBLE) AS qhat
+    FROM zones LEFT JOIN masses ON masses.model_id = zones.model_id AND 10 * mass >= 9 * (total + units)
+    GROUP BY 1, 2, 3
+)
+SELECT forecast_id, model_id, region_code, y_pred, zone_weight, qhat, y_pred - qhat AS lb, y_pred + qhat AS ub
+FROM (SELECT *, [region_code] AS zone FROM live) JOIN widths USING (model_id, zone)"""
+
+OUTCOME_OUTLIER_SCREEN_SQL = f"""
+WITH {_JUDGED}, {_OUTCOMES},
+cases AS (
+    SELECT forecast_id, model_id, outcome, abs(outcome - y_pred) AS score
+    FROM forecasts JOIN outcomes USING (forecast_id) WHERE sample_set = 'live' AND isfinite(y_pred)
+),
+counted AS (
+    SELECT *, 1 + count(*) FILTER (outcome IS NULL) OVER (PARTITION BY model_id ORDER BY score DESC) AS as_large,
+           1 + count(*) FILTER (outcome IS NULL) OVER (PARTITION BY model_id) AS among
+    FROM (FROM cases UNION ALL BY NAME SELECT model_id, score FROM calib)
+),
+ranked AS (
+    SELECT *, as_large / among AS p_value, count(*) OVER (PARTITION BY model_id) AS m,
+           count(*) OVER (PARTITION BY model_id ORDER BY as_large) AS r
+    FROM counted WHERE outcome IS NOT NULL
+)
+SELECT forecast_id, model_id, outcome, score, p_value, min(p_value * m / r) OVER no_smaller AS adjusted_p,
+       bool_or(4::HUGEINT * as_large * m <= among::HUGEINT * r) OVER no_smaller AS is_flagged
+FROM ranked WINDOW no_smaller AS (PARTITION BY model_id ORDER BY as_large DESC)"""
+
+EXCHANGEABILITY_AUDIT_SQL = f"""
+WITH {_JUDGED},
+dated AS (
+    SELECT model_id, score, date_trunc('month', scored_at)::DATE AS own_month
+    FROM judged WHERE sample_set IN ('calib', 'valid')
+),
+gaps AS (
+    SELECT model_id, month_start,
+           count(*) FILTER (own_month = month_start) OVER tested AS n_month,
+           count(*) FILTER (own_month < month_start) OVER tested AS n_earlier,
+           count(*) FILTER (own_month < month_start) OVER up_to_here / n_earlier
+           - count(*) FILTER (own_month = month_start) OVER up_to_here / n_month AS gap
+    FROM dated JOIN (SELECT DISTINCT model_id, own_month AS month_start FROM dated) USING (model_id)
+    WINDOW tested AS (PARTITION BY model_id, month_start),
+           up_to_here AS (PARTITION BY model_id, month_start ORDER BY score)
+)
+SELECT model_id, month_start, n_month, n_earlier, max(abs(gap)) AS max_gap, max(gap) AS growth_gap,
+       1.628 * sqrt(1 / n_month + 1 / n_earlier) AS critical_gap, max_gap > critical_gap AS has_drift
+FROM gaps WHERE n_earlier > 0 GROUP BY 1, 2, 3, 4"""

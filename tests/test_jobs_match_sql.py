@@ -21,6 +21,9 @@ ON_SAMPLE_TABLES = [
     "policy_feature_vectors",
     "news_jsonl_load",
     "stream_outcome_coverage",
+    "covariate_shift_intervals",
+    "outcome_outlier_screen",
+    "exchangeability_audit",
 ]
 AS_IF_HUGE = [
     "coverage_by_prediction_decile",
