@@ -1,14 +1,31 @@
-"""Constant arrays."""
+"""Constant arrays and sparse vectors."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal sent to Spark in one piece, where ``lit`` would send an expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A Spark ML vector from arrays of ascending indices and their values, made without Python.
+
+    Spark's only built-in constructor makes dense vectors; its JSON reader makes sparse ones too.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def indicator_vector(size: int, indices: Column) -> Column:
+    """The :func:`sparse_vector` with ones at these indices."""
+    return sparse_vector(size, indices, F.array_repeat(F.lit(1), F.size(indices)))

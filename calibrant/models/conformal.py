@@ -76,7 +76,7 @@ class SetThresholds:
         kinds = [partial(calibrate_classifier, scored, alpha, by) for by in ([], ["y_true"])]
         return cls(*concurrently(scored.sparkSession, kinds))
 
-    def with_sets(self, scored: DataFrame, labels: Column) -> DataFrame:
+    def with_sets(self, scored: DataFrame, labels: Column | None) -> DataFrame:
         """Add ``qhat, pred_mask, pred_set, pred_set_size``, and per label ``label_qhats`` and ``label_pred_set``."""
         both = with_label_thresholds(with_sets(self.shared.attach(scored), set_mask(), labels), self.per_label)
         both = both.withColumn("label_pred_set", set_members(per_label_mask(), labels))
@@ -172,7 +172,11 @@ class ConformalTextClassifier:
         return cls(TextClassifier.load(spark, f"{folder}/model"), SetThresholds.load(spark, folder))
 
 
+def probability_array(rows: DataFrame, name: str) -> Column:
+    """A column of arrays or Spark ML vectors, as arrays."""
+    return vector_to_array(F.col(name)) if isinstance(rows.schema[name].dataType, VectorUDT) else F.col(name)
+
+
 def _with_probs(model: PointModel, rows: DataFrame, name: str) -> DataFrame:
     scored = model.transform(rows)
-    is_vector = isinstance(scored.schema[name].dataType, VectorUDT)
-    return scored.withColumn("probs", vector_to_array(F.col(name)) if is_vector else F.col(name))
+    return scored.withColumn("probs", probability_array(scored, name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calibrant.functions.arrays import indicator_vector, sparse_vector
 from calibrant.functions.numeric import finite_or_null
 from calibrant.operators.joins import Lookup, total_bytes
 from calibrant.operators.ordering import number_rows
@@ -31,6 +33,22 @@ class FeatureSpec:
         return (*self.unordered, *self.numeric, *self.ordinal)
 
 
+def level_pairs(columns: Sequence[str]) -> Column:
+    """A generator of one ``column, level`` per column."""
+    pairs = F.array(*[F.struct(F.lit(name), F.col(name).cast("string").alias("level")) for name in columns])
+    return F.inline(pairs.cast("array<struct<column: string, level: string>>"))
+
+
+def with_level_values(rows: DataFrame, levels: Lookup, value: Column, outputs: dict[str, str]) -> DataFrame:
+    """For each column in ``outputs``, add the ``value`` that a table keyed by ``column, level`` has for its level."""
+    joined = rows
+    for name, output in outputs.items():
+        own = levels.table.where(F.col("column") == name).select("level", value).toDF("_level", output)
+        joined, keys = (frame.withColumn("_level", F.col(name).cast("string")) for frame in (joined, rows))
+        joined = Lookup(own, levels.size_bytes).attach(joined, ["_level"], "left", keys)
+    return joined.drop("_level")
+
+
 @dataclass(frozen=True)
 class OneHotEncoding:
     """One indicator per level, in code point order within each column, with null last if it was seen.
@@ -44,35 +62,54 @@ class OneHotEncoding:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OneHotEncoding:
         """Number the levels. Their table stays distributed, so there may be any number of them."""
-        pairs = F.array(*[F.struct(F.lit(name), F.col(name).cast("string").alias("level")) for name in columns])
-        values = rows.select(F.inline(pairs.cast("array<struct<column: string, level: string>>"))).distinct()
+        values = rows.select(level_pairs(columns)).distinct()
         numbered = number_rows(values, [F.col("level").asc_nulls_last()], ["column"])
         levels = materialize(numbered.select("column", "level", F.col("row_index").cast("int").alias("place")))
         found = levels.groupBy("column").agg(F.count("*").alias("size"), total_bytes(levels).alias("bytes")).collect()
         sizes = dict.fromkeys(columns, 0) | {row["column"]: row["size"] for row in found}
         return cls(Lookup(levels, sum(row["bytes"] for row in found)), sizes)
 
+    @property
+    def size(self) -> int:
+        """The number of indicators."""
+        return sum(self.sizes.values())
+
+    @property
+    def starts(self) -> dict[str, int]:
+        """The position of each column's first indicator."""
+        return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=0)))
+
+    @property
+    def places(self) -> dict[str, str]:
+        """For each column, the one that :meth:`with_places` adds."""
+        return {name: f"_place{number}" for number, name in enumerate(self.sizes)}
+
     def positions(self) -> DataFrame:
         """The ``position``, ``column`` and ``level`` of each indicator."""
-        starts = zip(self.sizes, accumulate(self.sizes.values(), initial=0))
-        start = F.coalesce(*[F.when(F.col("column") == name, first) for name, first in starts], F.lit(0))
+        start = F.coalesce(*[F.when(F.col("column") == name, first) for name, first in self.starts.items()], F.lit(0))
         return self.levels.table.select((start + F.col("place")).alias("position"), "column", "level")
 
-    def transform(self, rows: DataFrame, output: str = "indicators") -> DataFrame:
-        """Add each row's 0/1 array. A column whose level was not seen has only zeros."""
-        blocks, places = ["CAST(array() AS array<int>)"], [f"_place{i}" for i in range(len(self.sizes))]
-        encoded = rows
-        for place, (name, size) in zip(places, self.sizes.items()):
-            own = self.levels.table.where(F.col("column") == name).select("level", "place").toDF("_level", place)
-            encoded, keys = (frame.withColumn("_level", F.col(name).cast("string")) for frame in (encoded, rows))
-            encoded = Lookup(own, self.levels.size_bytes).attach(encoded, ["_level"], "left", keys)
+    def transform(self, rows: DataFrame, output: str = "indicators", sparse: bool = False) -> DataFrame:
+        """Add each row's 0/1 array, or with ``sparse`` a Spark ML vector. An unseen level leaves only zeros."""
+        indicators = indicator_vector(self.size, self.indices()) if sparse else self.indicators()
+        return self.with_places(rows).withColumn(output, indicators).drop(*self.places.values())
+
+    def with_places(self, rows: DataFrame) -> DataFrame:
+        """Add the place of each of the row's levels within its column; null for an unseen one."""
+        return with_level_values(rows, self.levels, F.col("place"), self.places)
+
+    def indicators(self) -> Column:
+        """After :meth:`with_places`: the array with a cell for every level."""
+        blocks = ["CAST(array() AS array<int>)"]
+        for place, size in zip(self.places.values(), self.sizes.values()):
             marked = f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {size - 1} - {place}))"
             blocks.append(f"coalesce({marked}, array_repeat(0, {size}))")
-        return encoded.withColumn(output, F.concat(*map(F.expr, blocks))).drop("_level", *places)
+        return F.concat(*map(F.expr, blocks))
 
-    def unseen(self, indicators: str = "indicators") -> Column:
-        """After :meth:`transform`: whether any of the row's levels is new."""
-        return F.array_size(F.array_remove(indicators, 0)) < len(self.sizes)
+    def indices(self) -> Column:
+        """After :meth:`with_places`: the positions of the ones, at a cost that does not grow with the levels."""
+        positions = [F.col(self.places[name]) + start for name, start in self.starts.items()]
+        return F.array_compact(F.array(*positions).cast("array<int>"))
 
 
 @dataclass(frozen=True)
@@ -155,7 +192,7 @@ class TabularEncoding:
     def positions(self) -> DataFrame:
         """The ``position`` and ``name`` of each entry of the array."""
         indicator = F.expr("concat(`column`, coalesce(concat('=', level), ' is null')) AS name")
-        names = enumerate([*self.standardization.means, *self.ordinal.dictionaries], sum(self.one_hot.sizes.values()))
+        names = enumerate([*self.standardization.means, *self.ordinal.dictionaries], self.one_hot.size)
         others = small_table(self.one_hot.levels.table.sparkSession, names, "position int, name string")
         return self.one_hot.positions().select("position", indicator).union(others)
 
@@ -164,18 +201,41 @@ class TabularEncoding:
         """The names of :meth:`positions` as a list, which is as long as one encoded row."""
         return [name for _, name in sorted(self.positions().collect())]
 
-    def transform(self, rows: DataFrame, strict: bool = False) -> DataFrame:
-        """Add ``features`` and ``has_unseen``. With ``strict``, a row with a new level fails the job."""
-        codes = [f"{name}_code" for name in self.ordinal.dictionaries]
-        values = F.array(*map(self.standardization.scaled, self.standardization.means), *codes)
-        features = F.concat(F.col("_indicators").cast("array<double>"), values.cast("array<double>"))
-        has_unseen = F.array_contains(F.array(self.one_hot.unseen("_indicators"), *self.ordinal.unseen()), True)
+    def transform(
+        self, rows: DataFrame, strict: bool = False, sparse: bool = False, missing: float = math.nan
+    ) -> DataFrame:
+        """Add ``features`` and ``has_unseen``. With ``strict``, a row with a new level fails the job.
+
+        With ``sparse`` the features are a Spark ML vector instead of an array, with ``missing`` in place of null.
+        """
+        places, codes = self.one_hot.places.values(), [f"{name}_code" for name in self.ordinal.dictionaries]
+        if sparse:
+            features = self.vector(missing)
+        else:
+            features = F.concat(self.one_hot.indicators().cast("array<double>"), self._values())
+        unseen = F.array(*map(F.isnull, places), *self.ordinal.unseen(), F.lit(False))
+        has_unseen = F.array_contains(unseen, True)
         if strict:
             levels = F.to_json(F.struct(*self.one_hot.sizes, *self.ordinal.dictionaries))
             refusal = F.raise_error(F.concat(F.lit("A level was not seen in fitting: "), levels))
             features = F.when(has_unseen, refusal).otherwise(features)
-        encoded = self.one_hot.transform(self.ordinal.transform(rows), "_indicators")
-        return encoded.withColumns({"features": features, "has_unseen": has_unseen}).drop("_indicators", *codes)
+        return self.with_codes(rows).withColumns({"features": features, "has_unseen": has_unseen}).drop(*places, *codes)
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the places of the row's levels and the ranks of its ordinal values."""
+        return self.one_hot.with_places(self.ordinal.transform(rows))
+
+    def vector(self, missing: float) -> Column:
+        """After :meth:`with_codes`: the features as a sparse vector, with one entry per input column."""
+        size = self.one_hot.size + len(self.standardization.means) + len(self.ordinal.dictionaries)
+        ones = self.one_hot.indices()
+        indices = F.concat(ones, F.lit(list(range(self.one_hot.size, size))).cast("array<int>"))
+        values = F.transform(self._values(), lambda value: F.coalesce(value, F.lit(float(missing))))
+        return sparse_vector(size, indices, F.concat(F.array_repeat(F.lit(1.0), F.size(ones)), values))
+
+    def _values(self) -> Column:
+        codes = [f"{name}_code" for name in self.ordinal.dictionaries]
+        return F.array(*map(self.standardization.scaled, self.standardization.means), *codes).cast("array<double>")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoding to a new folder."""

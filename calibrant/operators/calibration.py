@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from calibrant.functions.arrays import constant_array
 from calibrant.functions.conformal import absolute_error, check_alpha, label_score, threshold_rank_of
-from calibrant.functions.numeric import ColumnOrName, column
+from calibrant.functions.numeric import ColumnOrName, column, is_finite
 from calibrant.functions.randomness import Key, tie_break_noise
 from calibrant.operators.joins import Lookup
 from calibrant.operators.selection import order_statistics
@@ -139,6 +139,19 @@ def calibrate_regressor(
     return calibrate(rows, absolute_error(predicted, observed), alphas, by)
 
 
+def calibrate_quantiles(
+    rows: DataFrame,
+    alphas: Alphas,
+    by: Sequence[str] = (),
+    low: str = "pred_low",
+    high: str = "pred_high",
+    observed: str = "y_obs",
+) -> Calibration:
+    """How far to widen a predicted range at both ends; negative where it can be narrowed (Romano et al., 2019)."""
+    outside = F.greatest(F.col(low) - F.col(observed), F.col(observed) - F.col(high))
+    return calibrate(rows, F.when(is_finite(low) & is_finite(high) & is_finite(observed), outside), alphas, by)
+
+
 def jittered_error(key: Key, seed: int, predicted: str = "y_pred", observed: str = "y_obs") -> Column:
     """The absolute error plus a little noise, to calibrate counts and flat amounts whose errors tie."""
     return absolute_error(predicted, observed) + tie_break_noise(key, seed)

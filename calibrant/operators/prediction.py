@@ -25,12 +25,25 @@ def with_intervals(
     Where ``nonnegative`` is true the lower bound is held at zero, and with ``clip_upper`` the upper
     one too. A prediction that is not finite has null bounds, and such an observation no verdict.
     """
-    centre, floored = finite_or_null(predicted), F.lit(nonnegative)
+    return with_range_intervals(rows, calibration, predicted, predicted, observed, nonnegative, clip_upper)
+
+
+def with_range_intervals(
+    rows: DataFrame,
+    calibration: Calibration,
+    low: str = "pred_low",
+    high: str = "pred_high",
+    observed: str | None = "y_obs",
+    nonnegative: Column | bool = False,
+    clip_upper: bool = False,
+) -> DataFrame:
+    """:func:`with_intervals` around a predicted range, such as two quantiles, instead of a point."""
+    floored = F.lit(nonnegative)
 
     def clipped(bound: Column) -> Column:
         return F.when(floored & (bound < 0), 0.0).otherwise(bound)
 
-    lower, upper = centre - F.col("qhat"), centre + F.col("qhat")
+    lower, upper = finite_or_null(low) - F.col("qhat"), finite_or_null(high) + F.col("qhat")
     bounds = {"lb": clipped(lower), "ub": clipped(upper) if clip_upper else upper}
     bounded = calibration.attach(rows).withColumns(bounds)
     if observed is None:

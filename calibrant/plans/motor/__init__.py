@@ -29,6 +29,7 @@ from calibrant.plans.motor.ingest import (
 )
 from calibrant.plans.motor.intervals import (
     claim_frequency_intervals,
+    claim_quantile_intervals,
     claim_severity_intervals,
     new_policy_intervals,
     policy_loss_intervals,
@@ -45,7 +46,9 @@ from calibrant.plans.motor.models import (
     severity_model_tuning,
     severity_rating_baseline,
 )
+from calibrant.plans.motor.pipeline import loss_model_cross_validation
 from calibrant.plans.motor.study import motor_study_report
+from calibrant.plans.motor.tariffs import tariff_cell_rates
 from calibrant.plans.motor.tuned_study import motor_tuned_study
 
 __all__ = [
@@ -58,12 +61,14 @@ __all__ = [
     "claim_frequency_intervals",
     "claim_frequency_model",
     "claim_level_rows",
+    "claim_quantile_intervals",
     "claim_severity_intervals",
     "claim_severity_model",
     "duplicate_policy_keys",
     "frequency_early_stopping",
     "frequency_model_tuning",
     "frequency_rating_baseline",
+    "loss_model_cross_validation",
     "motor_csv_load",
     "motor_model_lift",
     "motor_set_aside_lines",
@@ -86,4 +91,5 @@ __all__ = [
     "severity_rating_baseline",
     "stable_policy_split",
     "stream_policy_loss_upsert",
+    "tariff_cell_rates",
 ]

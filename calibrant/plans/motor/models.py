@@ -55,7 +55,7 @@ def claim_severity_model(
 
     Reports the predicted and observed ``totals`` of the training and validation claims.
     """
-    claims = _claims_of_all_policies(spark, folder, seed)
+    claims = split_claims(spark, folder, seed)
     scored = fit_severity(part(claims, "train"), RATING_FEATURES, settings).transform(claims, "pred_amount")
     scored = scored.select("claim_id", "policy_id", "split_name", "claim_amount", "pred_amount")
     return _stored_with_totals(scored, "pred_amount", "claim_amount")
@@ -87,7 +87,7 @@ def severity_model_tuning(
     spark: SparkSession, folder: str, seed: int = SEED, n_trials: int = TUNING_TRIALS
 ) -> DataFrame:
     """Five random boosting settings for the severity model, with each one's error on the test claims."""
-    return tune_severity(_claims_of_all_policies(spark, folder, seed), seed, n_trials).trials
+    return tune_severity(split_claims(spark, folder, seed), seed, n_trials).trials
 
 
 def frequency_early_stopping(
@@ -225,7 +225,8 @@ def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return materialize(with_policy(claims.where(is_finite_positive("claim_amount")), policies))
 
 
-def _claims_of_all_policies(spark: SparkSession, folder: str, seed: int) -> DataFrame:
+def split_claims(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """The :func:`paid_claims` of all policies, whatever their exposure, after these were split into the four sets."""
     policies = reconciled_policies(spark, folder).select("policy_id", "total_loss", *RATING_FEATURES.names)
     return paid_claims(read_table(spark, folder, "motor_claims"), stored_split(policies, seed))
 

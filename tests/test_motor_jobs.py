@@ -37,6 +37,7 @@ def results(spark, made_up_tables):
         motor.policy_loss_scoring,
         motor.motor_model_lift,
         motor.frequency_early_stopping,
+        motor.claim_quantile_intervals,
     ]
     return dict(zip(jobs, concurrently(spark, [partial(job, spark, made_up_tables) for job in jobs])))
 
@@ -103,6 +104,22 @@ def test_severity_model_and_intervals(results, made_up):
     assert_totals_reported(refitted, rows)
 
 
+def test_quantile_intervals_are_calibrated_and_widen_with_the_risk(results):
+    result, same = results[motor.claim_quantile_intervals], ["claim_id", "policy_id", "split_name", "y_obs"]
+    assert rows_of(result, *same) == rows_of(results[motor.claim_severity_intervals], *same)
+    rows = result.selectExpr("*", "ub - lb AS width").collect()
+    train, calib, valid = map(grouped(rows, "split_name").get, ("train", "calib", "valid"))
+    qhat = threshold([max(row.pred_low - row.y_obs, row.y_obs - row.pred_high) for row in calib], 0.1)
+    for row in rows:
+        assert (row.qhat, row.lb, row.ub) == (qhat, max(0, row.pred_low - qhat), row.pred_high + qhat)
+        assert 0 < row.pred_low <= row.pred_high and row.is_covered == (row.lb <= row.y_obs <= row.ub)
+    assert 0.02 < statistics.mean(row.y_obs < row.pred_low for row in train) < 0.08
+    assert 0.02 < statistics.mean(row.y_obs > row.pred_high for row in train) < 0.08
+    [figures] = reports(result)["coverage"]
+    assert figures["coverage"] > 0.82 and figures["n_calib"] == len(calib) and lift(valid, "width", "y_obs") > 3
+    assert figures["mean_width"] == pytest.approx(statistics.mean(row.width for row in valid))
+
+
 def test_policy_loss_intervals_and_lift(results):
     rows = collected_with_coverage(results[motor.policy_loss_intervals])
     assert_calibrated(rows)
