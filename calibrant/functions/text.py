@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import sys
 import unicodedata
+from collections.abc import Iterable
+from functools import cache
+from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,18 +19,35 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 _MICROSECOND_LENGTH = len("2000-01-01T00:00:00.000000")
 
 
-def _fold(texts: pa.Array) -> pa.Array:
-    decomposed = (text and unicodedata.normalize("NFKD", text.lower()) for text in texts.to_pylist())
-    return pa.array([text and text.encode("ascii", "ignore") for text in decomposed], pa.string())
-
-
 def fold_to_ascii(text: ColumnOrName) -> Column:
-    """Lower-case, take accents and ligatures apart, and drop what is still not ASCII.
+    """Lower-case, take accents and ligatures apart (NFKD), and drop what is still not ASCII.
 
-    Spark has no Unicode normalisation, so the texts that need it, and only these, go to Python in Arrow batches.
+    Spark has no Unicode normalisation. But what remains of a character does not depend on its neighbours, so a
+    table of code points does the same within the JVM.
     """
-    beyond_ascii = F.when(F.octet_length(text) > F.length(text), column(text))
-    return F.coalesce(F.arrow_udf(_fold, "string")(beyond_ascii), F.lower(text))
+    folds = _folds()
+    single = {character: folded for character, folded in folds.items() if len(folded) == 1}
+    several = {character: folded for character, folded in folds.items() if len(folded) > 1}
+    translated = F.translate(text, "".join(single), "".join(single.values()))
+    kept = F.regexp_extract_all(translated, F.lit(rf"[\x00-\x7F]++|{_character_class(several)}"), 0)
+    expansions = F.from_json(F.lit(json.dumps(several)), "map<string, string>")
+    expanded = F.transform(kept, lambda piece: F.when(F.ascii(piece) < 128, piece).otherwise(expansions[piece]))
+    return F.when(F.octet_length(text) > F.length(text), F.array_join(expanded, "")).otherwise(F.lower(text))
+
+
+@cache
+def _folds() -> dict[str, str]:
+    """Every character that folds to something other than itself or nothing, in code point order."""
+    characters = map(chr, range(sys.maxunicode + 1))
+    changing = (character for character in characters if unicodedata.decomposition(character) or character.isupper())
+    folded = ((character, unicodedata.normalize("NFKD", character.lower())) for character in changing)
+    return {character: kept for character, parts in folded if (kept := parts.encode("ascii", "ignore").decode())}
+
+
+def _character_class(characters: Iterable[str]) -> str:
+    """A pattern for any of these ascending characters, with neighbours joined into ranges."""
+    runs = (list(run) for _, run in groupby(enumerate(map(ord, characters)), lambda entry: entry[1] - entry[0]))
+    return "[" + "".join(rf"\x{{{run[0][1]:X}}}-\x{{{run[-1][1]:X}}}" for run in runs) + "]"
 
 
 def terms(folded_text: ColumnOrName) -> Column:

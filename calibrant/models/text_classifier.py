@@ -7,14 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from calibrant.functions.arrays import constant_array
+from calibrant.functions.arrays import constant_array, sparse_vector
 from calibrant.functions.conformal import most_probable
 from calibrant.models.tfidf import Vocabulary, tokenized
+from calibrant.operators.joins import Lookup
 from calibrant.operators.labels import LabelDictionary
 from calibrant.operators.splits import draw_parts
 from calibrant.session import concurrently, materialize
@@ -22,8 +21,8 @@ from calibrant.sources.outputs import read_json, write_json
 
 MAX_FIT_ROWS = 50_000
 
-# Spark cuts a feature at its quantiles, which for a term that most documents lack all lie next to zero. So the
-# weights, which are at most 1, are rounded up to this many steps, and Spark can cut between any two of them.
+# Spark cuts a feature at its quantiles, which for a term that most documents lack all lie next to zero. So each
+# term's weights are graded into this many steps by the documents that have it, and Spark can cut between any two.
 _WEIGHT_STEPS = 8
 # Spark's trees hold one integer per row and feature; this many make about 256 MB per partition.
 _CELLS_PER_PARTITION = 64_000_000
@@ -97,8 +96,9 @@ class TrainingCorpus:
     """Labelled documents with their terms weighed and ranked once, ready for any number of forests.
 
     ``max_features`` is the largest selection that a forest may ask for. Vocabulary and term ranks are learned
-    from all documents. The trees are grown on ``rows``, a sample of at most ``max_fit_rows`` of them that is drawn
-    by key and ``seed`` and stratified by label, because Spark's forest holds an integer for every row and term.
+    from all ``n_documents``. The trees, and the weights that they may cut at, are fitted to ``rows``: a sample of at
+    most ``max_fit_rows`` that is drawn by key and ``seed`` and stratified by label, because Spark's forest holds an
+    integer for every row and term.
     """
 
     def __init__(
@@ -114,13 +114,14 @@ class TrainingCorpus:
         seed: int = 0,
     ):
         documents = sample = tokenized(labels.keep(train, label).select(key, text, "label_code"), key, text)
-        if documents.count() > max_fit_rows:
+        self.n_documents = documents.count()
+        if self.n_documents > max_fit_rows:
             size = {"in": lambda _: F.lit(max_fit_rows)}
             sample = draw_parts(documents, key, size, "out", seed, ["label_code"], output="_fit").where("_fit = 'in'")
         self.key, self.labels = key, labels
-        self.vocabulary = Vocabulary.fit(documents, text, stop_words).select(
-            documents, key, text, "label_code", max_features
-        )
+        terms = Vocabulary.fit(documents, text, stop_words)
+        selected = terms.select(documents, key, text, "label_code", max_features)
+        self.vocabulary = _with_cuts(selected, sample, key, text, min(self.n_documents, max_fit_rows))
         self.rows, self.n_selected, self.class_sizes = concurrently(
             train.sparkSession,
             [
@@ -183,12 +184,23 @@ def fit_text_classifier(
     return corpus.fit(settings, seed)
 
 
+def _with_cuts(vocabulary: Vocabulary, sample: DataFrame, key: str, text: str, n_rows: int) -> Vocabulary:
+    """Give each selected term its ``cuts``, halfway between evenly spaced quantiles of its non-zero weights."""
+    shares = [(step + 0.5) / _WEIGHT_STEPS for step in range(_WEIGHT_STEPS)]
+    # A sketch this fine errs by less than one row, so the cuts do not depend on the layout of the rows.
+    centres = F.array_distinct(F.percentile_approx(F.col("weight").cast("float"), shares, 4 * n_rows + 1))
+    halfway = "transform(slice(centres, 2, size(centres)), (centre, before) -> float((centres[before] + centre) / 2))"
+    weights = vocabulary.weigh(sample, key, text).where("term_rank IS NOT NULL")
+    cuts = weights.groupBy("term").agg(centres.alias("centres")).selectExpr("term", f"{halfway} AS cuts")
+    return Vocabulary(Lookup(materialize(vocabulary.table.join(cuts, "term", "left"))))
+
+
 def with_term_lists(documents: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``_terms``, the positions and weights of a document's selected terms; null if no term is known."""
-    entry = "IF(term_rank IS NULL, NULL, struct(int(term_rank - 1) AS position, raw_weight))"
+    """Add ``_terms``, the positions and weight steps of a document's selected terms; null if no term is known."""
+    entry = "IF(term_rank IS NULL, NULL, struct(int(term_rank - 1) AS position, raw_weight, cuts))"
     # Single precision hides the last-digit differences that the order of summation leaves in a length.
-    steps = f"ceil({_WEIGHT_STEPS} * float(entry.raw_weight / _length))"
-    scaled = f"struct(entry.position AS position, float({steps} / {_WEIGHT_STEPS}) AS weight)"
+    passed = "filter(coalesce(entry.cuts, array()), cut -> cut < float(entry.raw_weight / _length))"
+    scaled = f"struct(entry.position AS position, 1 + size({passed}) AS step)"
     lists = (
         vocabulary.raw_weights(documents, key, text)
         .groupBy(key)
@@ -204,11 +216,6 @@ def _partition_count(n_rows: int, n_features: int) -> int:
 
 
 def _sparse_vector(size: int) -> Column:
-    """The first ``size`` positions of ``_terms`` as an ML vector.
-
-    Spark's only built-in constructor makes dense vectors; its JSON reader makes sparse ones too.
-    """
-    entries = f"filter(coalesce(_terms, array()), entry -> entry.position < {size})"
-    vector = f"named_struct('type', 0, 'size', {size}, 'indices', {entries}.position, 'values', {entries}.weight)"
-    encoded = F.expr(f"to_json(named_struct('vector', {vector}))")
-    return F.from_json(encoded, StructType().add("vector", VectorUDT()))["vector"]
+    """The first ``size`` positions of ``_terms`` as an ML vector."""
+    entries = F.expr(f"filter(coalesce(_terms, array()), entry -> entry.position < {size})")
+    return sparse_vector(size, entries["position"], entries["step"])

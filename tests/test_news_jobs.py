@@ -4,12 +4,14 @@ import json
 import math
 import re
 import statistics
+import sys
 import unicodedata
 from collections import Counter
 from functools import partial
 
 import pytest
 
+from calibrant.functions.text import fold_to_ascii
 from calibrant.models.conformal import ConformalTextClassifier
 from calibrant.models.text_classifier import ForestSettings, TrainingCorpus, fit_text_classifier
 from calibrant.operators.labels import LabelDictionary
@@ -19,7 +21,7 @@ from calibrant.plans.news.ingest import land_news_file, load_corpus, read_articl
 from calibrant.plans.reporting import reports
 from calibrant.session import concurrently
 from tests.made_up_tables import CATEGORIES, STOP_WORDS, write_part, write_tables
-from tests.support import assert_same_rows, grouped, rows_of, threshold
+from tests.support import assert_same_rows, grouped, plan_of, rows_of, threshold
 
 SMALL_FOREST = ForestSettings(n_trees=20, max_depth=8)
 
@@ -228,6 +230,35 @@ def test_classes_that_differ_only_in_a_terms_weight_are_learnt_from_a_stratified
     assert rows_of(scored, "id", "y_pred") == [(key, label) for key, _, label in rows]
 
 
+def test_classes_are_told_apart_at_weights_of_three_and_ten_hundredths(table):
+    kinds = {"faint": "hint " + "filler " * 33, "plain": "hint " + "filler " * 10, "loud": "hint filler"}
+    rows = [(key, kinds[label], label) for key, label in enumerate([*kinds] * 30)]
+    documents, settings = table("id int, text string, label string", rows), ForestSettings(n_features=1, n_trees=10)
+    model = fit_text_classifier(documents, "id", "text", "label", LabelDictionary.of(kinds), 1, settings=settings)
+    [(term, cuts)] = rows_of(model.vocabulary.table.where("term_rank = 1"), "term", "cuts")
+    assert term == "hint" and cuts == pytest.approx([0.065, 0.403], abs=1e-3)
+    nearby = [(0, "hint " + "filler " * 30, "faint"), (1, "hint " + "filler " * 11, "plain"), (2, "hint", "loud")]
+    scored = model.transform(table("id int, text string, label string", nearby), "id", "text")
+    assert all(row.y_pred == row.label for row in scored.collect())
+
+
+def test_tuning_counts_all_training_articles_and_reports_its_sample(spark, made_up, made_up_tables):
+    trials = news.news_classifier_tuning(spark, made_up_tables, n_trials=1, max_fit_rows=40)
+    n_train = 4 * len(term_counts(made_up, CATEGORIES.__contains__)) // 10
+    assert trials.first().n_train == n_train
+    assert reports(trials)["fit_sample"] == [{"n_train": n_train, "n_sampled": 40}]
+
+
+def test_folding_equals_unicode_normalisation_for_every_code_point_without_python(table):
+    characters = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
+    texts = ["|".join(characters[start : start + 4096]) for start in range(0, len(characters), 4096)]
+    texts += [characters[:20_000], characters[:128], "ΟΔΟΣ İstanbul e\u0301\u0323", ""]
+    rows = table("id int, text string", [*enumerate(texts), (-1, None)]).repartition(4)
+    folded = rows.select("id", fold_to_ascii("text"))
+    expected = [unicodedata.normalize("NFKD", text.lower()).encode("ascii", "ignore").decode() for text in texts]
+    assert [text for _, text in rows_of(folded)] == [None, *expected] and "Python" not in plan_of(folded)
+
+
 def test_the_texts_of_held_out_articles_affect_no_model(spark, made_up, made_up_tables, tmp_path):
     def on_train(folder: str) -> dict:
         scored = news.news_forest_classifier(spark, folder, settings=SMALL_FOREST)
