@@ -64,8 +64,8 @@ class QuantileModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_low`` and ``pred_high``, swapped should they cross. Both are positive for any input."""
         scored = self.high.transform(self.low.transform(self.scale.transform(rows, "_scale"), "_low"), "_high")
-        ends = {"pred_low": F.expr("_scale * least(_low, _high)"), "pred_high": F.expr("_scale * greatest(_low, _high)")}
-        return scored.withColumns(ends).drop("_scale", "_low", "_high")
+        low, high = (F.col("_scale") * pick("_low", "_high") for pick in (F.least, F.greatest))
+        return scored.withColumns({"pred_low": low, "pred_high": high}).drop("_scale", "_low", "_high")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the three models to a new folder."""

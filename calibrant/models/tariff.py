@@ -164,8 +164,7 @@ class _Problem:
         names = {name: f"_slot{number}" for number, name in enumerate(factors)}
         own_joint = f"filter(array(0, {', '.join(names.values())}), slot -> slot >= 0) AS joint"
         rows = with_level_values(risks, self.slots, F.col("slot"), names)
-        width = int(risks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.rows = materialize(rows.selectExpr("_observed", "_exposure", own_joint, *names.values()).repartition(width))
+        self.rows = materialize(rows.selectExpr("_observed", "_exposure", own_joint, *names.values()))
         in_joint = Counter(row["column"] for row in heaviest)
         self.outer_factors = [number for number, name in enumerate(factors) if encoding.sizes[name] > in_joint[name]]
         self.n_joint, self.stiffness = len(heaviest) + 1, stiffness
@@ -200,7 +199,7 @@ class _Problem:
         return Lookup(materialize(table.select("position", "column", "level", "coefficient")))
 
     def _scored(self, point: _Point, factor: int) -> DataFrame:
-        """Each row's ``mean`` and ``loss``, with the ``slot`` and the outer ``coefficient`` of its level of a factor."""
+        """Each row's ``mean`` and ``loss``, with the ``slot`` and outer ``coefficient`` of its level of a factor."""
         rows, outer = self.rows, {}
         for number, known in point.outer.items():
             own = Lookup(known.table.toDF(f"_slot{number}", f"_outer{number}"), known.size_bytes)

@@ -26,8 +26,8 @@ def shifted_thresholds(
 ) -> DataFrame:
     """The stored ``weight`` and ``qhat`` of each group and stratum that has ``cases``.
 
-    A stratum with ``c`` scored calibration rows and ``l`` cases weighs ``(l + 1) / (c + 1)``, rounded up to a millionth.
-    Null is a stratum like any other, and null and NaN scores are left out.
+    A stratum with ``c`` scored calibration rows and ``l`` cases weighs ``(l + 1) / (c + 1)``, rounded up to a
+    millionth. Null is a stratum like any other, and null and NaN scores are left out.
     """
     keys = [*by, *strata]
     scores = calib.select(*keys, column(score).cast("double").alias("score")).dropna(subset="score")

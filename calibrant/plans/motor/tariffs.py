@@ -44,6 +44,6 @@ def tariff_cell_rates(
     columns = ["policy_id", "claim_nb", "exposure", "indicators", "cell_factor", "pred_rate"]
     rated = stored_table(spark, f"{output}/rated", lambda: tariff.transform(policies).select(columns))
     n_levels = F.lit(tariff.n_levels).cast("long").alias("n_levels")
-    result = rated.where(F.lit(tariff.n_steps > 0)).select("policy_id", "claim_nb", n_levels, "cell_factor", "pred_rate")
+    result = rated.select("policy_id", "claim_nb", n_levels, "cell_factor", "pred_rate")
     fit = small_table(spark, [(tariff.converged, tariff.n_steps)], "converged boolean, n_steps int")
-    return with_report(result, "fit", fit)
+    return with_report(result.where(F.lit(tariff.n_steps > 0)), "fit", fit)

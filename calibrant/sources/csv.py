@@ -133,11 +133,12 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """
 
     def field(value: Column, is_quoted: bool) -> Column:
+        value = value.cast("string")
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(quoted if is_quoted else value, F.lit(""))
 
     header = F.concat_ws(",", *[field(F.lit(name), not name.isidentifier()) for name in rows.columns])
-    record = F.concat_ws(",", *[field(F.col(f"`{name}`").cast("string"), kind == "string") for name, kind in rows.dtypes])
+    record = F.concat_ws(",", *[field(F.col(f"`{name}`"), kind == "string") for name, kind in rows.dtypes])
     # The low 33 bits of this id count the rows of a partition, which becomes one file.
     opening = F.when(F.monotonically_increasing_id() % 2**33 == 0, header)
     rows.select(F.concat_ws("\n", opening, record)).write.option("maxRecordsPerFile", 0).text(folder)

@@ -1,4 +1,4 @@
-"""CSV with columns in any order and quoted line breaks. All records, also the broken ones, are made up for the tests."""
+"""CSV with columns in any order and quoted line breaks. All records, broken or not, are made up for the tests."""
 
 import csv
 import random
@@ -82,9 +82,9 @@ def test_written_articles_come_back_with_every_character(spark, table, tmp_path)
     times = [None, datetime(2024, 2, 29, 23, 59, 59, 999_999), datetime(1, 1, 1), datetime(2020, 3, 29, 2, 30, 0, 10)]
     rows = [(key - 5, None, text, "", text[::-1], "\\N", times[key % 4]) for key, text in enumerate(awkward_texts(80))]
     articles = table(SCHEMAS["news_articles"], rows).repartition(3)
-    write_csv(articles.where("article_id < 30"), str(tmp_path / "first"))
-    write_csv(articles.where("article_id >= 30").selectExpr("'x' AS `a,b`", *articles.columns[::-1]), f"{tmp_path}/next")
-    write_csv(articles.where("false"), str(tmp_path / "empty"))
+    write_csv(articles.where("article_id < 30"), f"{tmp_path}/a")
+    write_csv(articles.where("article_id >= 30").selectExpr("'x' AS `a,b`", *articles.columns[::-1]), f"{tmp_path}/b")
+    write_csv(articles.where("false"), f"{tmp_path}/c")
     expected = [(*row, 1 + 2 * row[2].count("\n")) for row in rows]
     assert rows_of(read_article_deliveries(spark, f"{tmp_path}/*")) == expected
 

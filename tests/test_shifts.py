@@ -62,7 +62,7 @@ def test_flags_follow_benjamini_and_hochberg(table):
 
 def test_gaps_are_exact_with_ties_and_ignore_later_periods(table):
     draw = random.Random(3)
-    scores = {period: [draw.randrange(size) for _ in range(150)] for period, size in {1: 30, 2: 30, 5: 60, 6: 2}.items()}
+    scores = {week: [draw.randrange(size) for _ in range(150)] for week, size in {1: 30, 2: 30, 5: 60, 6: 2}.items()}
     expected = []
     for period in (2, 5, 6):
         earlier, own = [score for other in scores if other < period for score in scores[other]], scores[period]
