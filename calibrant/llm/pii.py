@@ -14,19 +14,19 @@ only if there are too many discoveries to broadcast.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.llm.frames import let, unused_name, with_lookup
-from calibrant.llm.pii_formats import DISCOVERED, formatted_spans, in_order, span
+from calibrant.llm.pii_formats import DISCOVERED, embedded_cards, formatted_spans, in_order, span
 from calibrant.llm.spans import Cut, cutting, matches, splice
 from calibrant.operators.joins import Lookup, lookup
 from calibrant.session import materialize, materialize_columns
 
 CONTEXT_CHARACTERS = 64
-REDACTION_PASSES = 3
 
 _SIGN_OF_MENTION = "[0-9@_]"
 _CONTEXT_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -44,7 +44,8 @@ class Bootstrap:
     A pattern is trusted from ``min_confidence`` on, if it stands next to at least ``min_support`` different
     believed instances. A candidate is believed if at least ``min_share`` of its mentions have a trusted
     pattern. It then scores ``decay`` times the best of their confidences, so belief fades with every step
-    away from the seeds. Discovery goes at most ``steps`` steps.
+    away from the seeds. Discovery goes on until a step finds no new instance and raises no belief by more than
+    ``tolerance``, unless ``steps`` ends it sooner. Beliefs only ever grow, so that always comes about.
 
     ``seeds`` are a few known identifiers without a fixed format, such as member numbers, from which others of
     their kind are to be found. They match whole candidates, without regard to case.
@@ -54,8 +55,13 @@ class Bootstrap:
     min_support: int = 4
     min_share: float = 0.25
     decay: float = 0.95
-    steps: int = 4
+    steps: int | None = None
     seeds: tuple[str, ...] = ()
+    tolerance: float = 0.001
+
+    def __post_init__(self) -> None:
+        if not (self.tolerance > 0 and 0 < self.decay <= 1 and (self.steps is None or self.steps > 0)):
+            raise ValueError(f"Bootstrapping needs a positive tolerance, a decay up to 1 and a step or more: {self}.")
 
 
 def with_personal_data(
@@ -68,8 +74,6 @@ def with_personal_data(
     Repeated rows and null keys keep their rows, and copies of a mention add no support to a pattern. An empty
     table stays empty. Other columns are kept, but for one named like ``output``, which is replaced.
     """
-    if bootstrap.steps < 1:
-        raise ValueError("Bootstrapping needs at least one step.")
     identity = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("version"))
     texts = docs.select(identity.alias("doc"), F.col(text).alias("text"))
     mentions = materialize_columns(_mentions(texts))
@@ -93,23 +97,32 @@ def redact(
 ) -> DataFrame:
     """``docs`` with each span of :func:`with_personal_data` replaced by its kind, as in ``[EMAIL]``.
 
-    Removing one span can lay bare another, such as a phone number that ran into an IP address, so a changed
-    text is searched again, ``REDACTION_PASSES`` times in all. Its new length goes to the column ``length``, if
-    one is named. Every row and column is kept, and a row without personal data, or with a null text, stays as it is.
+    A card is also masked where other digits adjoin it. Removing one span can lay bare another, such as a phone
+    number that ran into an IP address, so a changed text is searched again until nothing is left to find. Its new
+    length goes to the column ``length``, if one is named. Every row and column is kept, and a row without personal
+    data, or with a null text, stays as it is.
     """
 
-    def masked(current: Column, spans: Column) -> Column:
-        return splice(current, spans, lambda one, _: F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]")))
+    def masked(current: Column, known: Column) -> Column:
+        def replaced(spans: Column) -> Column:
+            changed = splice(current, spans, lambda one, _: F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]")))
+            return F.struct(changed.alias("text"), (F.size(spans) > 0).alias("has_changed"))
+
+        return let(in_order(F.concat(known, embedded_cards(current))), replaced)
+
+    def again(state: Column, _: Column) -> Column:
+        return F.when(state["has_changed"], masked(state["text"], formatted_spans(state["text"]))).otherwise(state)
+
+    def until_clean(first: Column) -> Column:
+        # SQL has no open loop. But every span holds a digit or an @, so there are enough of these to count passes by.
+        passes = F.array_repeat(F.lit(0), F.regexp_count(first["text"], F.lit("[0-9@]")))
+        return F.when(first["has_changed"], F.aggregate(passes, first, again)["text"])
 
     name = unused_name(docs, "spans")
-    cleaned = F.aggregate(
-        F.array_repeat(F.lit(0), REDACTION_PASSES - 1),
-        masked(F.col(text), F.col(name)),
-        lambda current, _: masked(current, formatted_spans(current)),
-    )
-    docs = with_personal_data(docs, bootstrap, key, text, name)
-    for column, changed in [(text, cleaned), *([(length, F.length(text))] if length else [])]:
-        docs = docs.withColumn(column, F.when(F.size(name) > 0, changed).otherwise(F.col(column)))
+    cleaned = let(masked(F.col(text), F.col(name)), until_clean)
+    docs = with_personal_data(docs, bootstrap, key, text, name).withColumn(name, cleaned)
+    for column, changed in [(text, F.col(name)), *([(length, F.length(name))] if length else [])]:
+        docs = docs.withColumn(column, F.coalesce(changed, column))
     return docs.drop(name)
 
 
@@ -197,8 +210,13 @@ def _discover(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> Da
             .select("instance", (bootstrap.decay * F.col("best")).alias("belief"))
         )
 
+    def has_settled(beliefs: DataFrame, earlier: DataFrame) -> bool:
+        both = beliefs.join(earlier.toDF("instance", "before"), "instance", "left")
+        return both.where(F.col("before").isNull() | (F.expr("belief - before") > bootstrap.tolerance)).isEmpty()
+
     scored = edges.withColumn("belief", F.lit(None).cast("double"))
-    for _ in range(bootstrap.steps):
+    believed = scored.select("instance", "belief").limit(0)
+    for step in itertools.count(1):
         trusted = Lookup(materialize(trusted_patterns(scored)))
         if not trusted.size_bytes:
             return mentions.where(is_named & ~F.col("is_seed"))
@@ -207,7 +225,9 @@ def _discover(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> Da
             .groupBy("doc", "start", "end", "instance")
             .agg(F.max("confidence").alias("confidence"))
         )
-        believed = materialize(believed_instances(judged))
+        before, believed = believed, materialize(believed_instances(judged))
+        if step == bootstrap.steps or has_settled(believed, before):
+            break
         scored = lookup(edges, believed, ["instance"], "left")
     is_found = is_named | F.expr("confidence IS NOT NULL OR belief IS NOT NULL")
     return lookup(judged, believed, ["instance"], "left").where(is_found)

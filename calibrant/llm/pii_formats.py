@@ -73,6 +73,10 @@ SECRET = Format(
 )
 SEED_FORMATS = (*FORMATS, SECRET)
 
+# Cards are printed in one to five groups of at least three digits. This matches a first group and captures them all.
+_GROUP = "[0-9]{3,19}+(?![0-9])"
+_CARD_GROUPS = rf"(?<![0-9])(?=({_GROUP}(?:[\x20-]{_GROUP}){{0,4}}))[0-9]++"
+
 DISCOVERED = "identifier"
 KINDS = [*(known.kind for known in SEED_FORMATS), DISCOVERED]
 
@@ -88,6 +92,20 @@ def formatted_spans(text: Column) -> Column:
     return in_order(F.concat(*map(of, SEED_FORMATS)))
 
 
+def embedded_cards(text: Column) -> Column:
+    """The spans of valid card numbers that are whole groups of a longer run of digits, as before an expiry date."""
+
+    def longest_card(first: Column, groups: Column) -> Column:
+        tried = F.transform(groups, lambda _, last: F.array_join(F.slice(groups, 1, last + 1), " "))
+        longest = F.try_element_at(F.filter(tried, _is_card_number), F.lit(-1))
+        return span(first["start"], first["start"] + F.length(longest), F.lit("card"))
+
+    from_each = F.transform(F.regexp_extract_all(text, F.lit(_CARD_GROUPS), 1), lambda run: F.split(run, r"[\x20-]"))
+    cards = F.zip_with(matches(text, F.lit(_CARD_GROUPS)), from_each, longest_card)
+    has_long_run = text.rlike(r"[0-9](?:[\x20-]?[0-9]){12}")
+    return F.when(has_long_run, F.filter(cards, lambda card: card["end"].isNotNull())).otherwise(F.array())
+
+
 def span(start: Column, end: Column, kind: Column) -> Column:
     """One span of personal data."""
     return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -67,7 +68,50 @@ def test_later_steps_reach_further_and_everyday_words_are_never_trusted(docs, re
     texts = [" ".join([*prose(draw, 30), phrase, *prose(draw, 30)]) for phrase in phrases]
     rows = with_personal_data(docs(texts), Bootstrap(steps=steps)).collect()
     found = [row.text[one.start : one.end] for row in rows for one in row.spans if one.kind == "identifier"]
-    assert sorted(found) == ["QX-4471"] * (steps > 1) + [f"handle_{n // 2}" for n in range(12)]
+    assert sorted(found) == ["QX-4471"] * (steps != 1) + [f"handle_{n // 2}" for n in range(12)]
+
+
+def plain_discoveries(texts: list[str], bootstrap: Bootstrap) -> list[tuple]:
+    """Bootstrapping in plain loops, for texts of words and one mention between them."""
+    mentions, occurrences, beliefs = [], Counter(), {}
+    for key, text in enumerate(texts):
+        match = re.search(r"\S*[@_]\S*", text)
+        words, before, after = (tuple(re.findall("[a-z]+", part)) for part in (text, *text.split(match[0])))
+        occurrences.update([*zip(words), *zip(words, words[1:])])
+        patterns = [("before", before[-1:]), ("before", before[-2:]), ("after", after[:1]), ("after", after[:2])]
+        mentions.append(((key, *match.span()), match[0], patterns))
+    while True:
+        evidence, support, verdicts = Counter(), defaultdict(set), defaultdict(dict)
+        for _, instance, patterns in mentions:
+            for pattern in patterns if "@" in instance or instance in beliefs else []:
+                evidence[pattern] += beliefs.get(instance, 1)
+                support[pattern].add(instance)
+        confidence = {pattern: own / (max(occurrences[pattern[1]], own) + 1) for pattern, own in evidence.items()}
+        for place, instance, patterns in (mention for mention in mentions if "@" not in mention[1]):
+            best = max([confidence[own] for own in patterns if len(support[own]) >= bootstrap.min_support], default=0)
+            verdicts[instance][place] = best * (best >= bootstrap.min_confidence)
+        earlier, beliefs = beliefs, {}
+        for instance, own in verdicts.items():
+            if sum(map(bool, own.values())) / len(own) >= bootstrap.min_share:
+                beliefs[instance] = bootstrap.decay * max(own.values())
+        if all(belief - earlier.get(instance, -1) <= bootstrap.tolerance for instance, belief in beliefs.items()):
+            return sorted(place for name, own in verdicts.items() for place in own if own[place] or name in beliefs)
+
+
+def test_discovery_runs_until_beliefs_settle_and_equals_plain_loops(docs):
+    draw, cues = random.Random(5), ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot", "golf", "hotel", "india"]
+    phrases = [f"alpha user{number}@mail.example" for number in range(90)]
+    for link, (cue, following) in enumerate(zip(cues, cues[1:])):
+        names = [f"x_{link}0{number}" for number in range(4)]
+        phrases += [f"{word} {name}" for name in names for word in [cue, *[following] * 30]]
+    phrases += ["the x_990", *(f"the seed{number}@mail.example" for number in range(5))]
+    fillers = ["the", "of", "and", "to"]
+    texts = [" ".join([*draw.choices(fillers, k=9), phrase, *draw.choices(fillers, k=9)]) for phrase in phrases]
+    bootstrap = Bootstrap(min_share=0.03, tolerance=0.01)
+    rows = with_personal_data(docs(texts), bootstrap).collect()
+    found = sorted((row.doc_id, one.start, one.end) for row in rows for one in row.spans if one.kind == "identifier")
+    assert found == plain_discoveries(texts, bootstrap)
+    assert {texts[key][start : start + 3] for key, start, _ in found} == {f"x_{link}" for link in range(8)}
 
 
 def test_assigned_credentials_are_seeds_that_lead_to_unassigned_ones(docs):
@@ -92,6 +136,29 @@ def test_named_seeds_are_found_and_enough_of_them_lead_to_others(docs, n_seeds,
     assert sorted(row.text[one.start : one.end] for row in rows for one in row.spans) == members[:n_found]
 
 
+def test_cards_are_masked_beside_other_digits_and_at_any_depth(docs):
+    card = "4111111111111111"
+    cases = {
+        f"10.0.0.1 {card}.1.1.1.1 {card}": "[IP] [CARD].[IP] [CARD]",
+        "card 4111 1111 1111 1111 12 29": "card [CARD] 12 29",
+        f"{card} 5555555555554444": "[CARD] [CARD]",
+        "no. 7 3782-822463-10005 1234": "no. 7 [CARD] 1234",
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16": "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16",
+        # Each address hides the start of the next card, and each card that of the next address.
+        "1.1.1.1" + " 41 11111111111111.1.1.1.1" * 6: "[IP]" + " [CARD].[IP]" * 6,
+    }
+    assert [text for _, text in rows_of(redact(docs(cases)))] == list(cases.values())
+
+
+def test_no_redacted_text_has_a_valid_span_left(docs):
+    draw = random.Random(4)
+    parts = ["a@b.c", "1.1.1.1", "4111111111111111", "41 11111111111111", "+1 555 010 9999", "12", *" .-+@ ."]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1000)]
+    redacted = [text for _, text in rows_of(redact(docs(texts), Bootstrap(steps=1)))]
+    assert sum(map(bool, map(plain_spans, texts))) > 700 and not any(map(plain_spans, redacted))
+    assert not any(re.search("(?<![0-9])4111111111111111(?![0-9])", text) for text in redacted)
+
+
 def test_redaction_keeps_rows_and_columns_and_leaves_nothing_behind(table):
     cases = {
         None: None,
