@@ -7,8 +7,8 @@ is a connected group of links.
 2. Texts that share a sketch key share a bucket. Buckets are dealt into blocks of bounded size.
 3. First each block proposes a spanning forest of its closest pairs. That joins up even a huge family of
    copies with work in proportion to its size.
-4. Where many unlinked texts crowd a bucket, as when they share a passage, their shingles are counted. A text
-   with too many that no other class has can link to none, and leaves the bucket.
+4. Where many unlinked texts crowd a bucket, as when they share a passage, they are dealt anew by their rarest
+   shingles. Two texts cannot reach the threshold without sharing one of these (an exact prefix filter).
 5. Where a bucket still holds several classes, its texts outside the largest class are compared with all of
    it, block against block, each pair in just one of the buckets that it shares. So no link between two
    classes is lost, and no bucket is capped.
@@ -28,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibrant.llm.batches import MEGABYTE, byte_lengths, list_array, map_texts, offsets_of, runs_of, task_text
@@ -57,6 +57,9 @@ class Likeness:
 
     Each sketch keeps ``sketch_length`` shingles. There are as many sketches as make the chance that a pair right
     at the threshold shares none about ``miss_rate``. More similar pairs are missed far less often.
+
+    A changed word spoils every shingle that holds it. The defaults tolerate about one change in 45 words, and
+    shingles of two words one in 18.
     """
 
     threshold: float = 0.8
@@ -90,10 +93,38 @@ class _Member(NamedTuple):
     earlier_buckets: list[int] | None
 
 
+@dataclass(frozen=True)
+class NearDuplicates:
+    """Classes of near duplicates, and why their members are in them.
+
+    Attributes:
+        members: One row per input row: its integer ``id``, the smallest id of a text with the same words as
+            ``original_id``, and the smallest among all its near duplicates as ``class_id``.
+        links: Verified pairs ``first < second`` of originals. They connect each class; further pairs within a
+            class that is connected already are not looked for.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def explained(self) -> DataFrame:
+        """The members with their original's ``n_links``, and the smallest id that it is linked to as ``linked_id``."""
+        ends = self.links.union(self.links.select("second", "first")).toDF("original_id", "other")
+        degrees = ends.groupBy("original_id").agg(F.count("*").alias("n_links"), F.min("other").alias("linked_id"))
+        return lookup(self.members, materialize_columns(degrees), ["original_id"], "left").fillna({"n_links": 0})
+
+
 def duplicate_classes(
     docs: DataFrame, likeness: Likeness = Likeness(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per row of ``docs``: its integer key, and ``class_id``, the smallest key among its near duplicates.
+    """Just the key and the ``class_id`` of each row, from :func:`find_near_duplicates`."""
+    return find_near_duplicates(docs, likeness, key, text).members.select(F.col("id").alias(key), "class_id")
+
+
+def find_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), key: str = "doc_id", text: str = "text"
+) -> NearDuplicates:
+    """Link similar texts, and join them into classes.
 
     Whole texts are compared, however long, without regard to case, spacing and the punctuation around words.
     A similarity of exactly the threshold links. A text shorter than a shingle is linked only to its copies, and
@@ -105,24 +136,27 @@ def duplicate_classes(
     copies = _with_originals(sketches)
 
     members = materialize_columns(_in_shared_buckets(copies.where("id = original")))
-    in_question = texts.join(broadcast_if_small(members.select("id")), "id", "left_semi")
-    compared = materialize_columns(in_question.dropDuplicates(["id"]))
+    in_question = broadcast_if_small(materialize_columns(members.select("id").distinct()))
+    compared = materialize_columns(texts.join(in_question, "id", "left_semi").dropDuplicates(["id"]))
 
     proposed = materialize_columns(_pairs(_own_blocks(members), _closest_pairs, likeness.threshold))
-    families = connected_components(_verified(proposed, compared, likeness))
+    forests = materialize_columns(_verified(proposed, compared, likeness))
+    families = connected_components(forests)
 
     grouped = members.join(broadcast_if_small(families.toDF("id", "group")), "id", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "id"))
     layout = _layout(grouped)
     if not (crowded := layout.where("outer_blocks > 1").select("bucket")).isEmpty():
-        grouped = _without_loners(grouped, crowded, compared, likeness)
+        grouped = _dealt_by_rarest(grouped, crowded, compared, likeness)
         layout = _layout(grouped)
     bridges = _pairs(_blocks_across_groups(grouped, layout), _pairs_met_first_here, likeness.threshold)
-    bridges = _verified(bridges.join(proposed, ["first", "second"], "left_anti"), compared, likeness)
+    untried = bridges.join(proposed, ["first", "second"], "left_anti")
+    bridges = materialize_columns(_verified(untried, compared, likeness))
     roots = connected_components(families.union(bridges)).toDF("original", "root")
 
     classes = lookup(copies.select("id", "original"), roots, ["original"], "left")
-    return classes.select(F.col("id").alias(key), F.coalesce("root", "original").alias("class_id"))
+    classes = classes.selectExpr("id", "original AS original_id", "coalesce(root, original) AS class_id")
+    return NearDuplicates(classes, forests.union(bridges))
 
 
 def drop_near_duplicates(
@@ -187,7 +221,10 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("n_texts"), F.sum(_room()).alias("room"))
     shared = sizes.where("n_texts > 1").select("bucket", F.ceil(F.col("room") / BLOCK_TEXTS).alias("n_blocks"))
     details = sketches.select("id", "bitmap", "buckets").dropDuplicates(["id"])
-    members = lookup(postings, materialize_columns(shared), ["bucket"]).join(details, "id")
+    return _with_earlier_buckets(lookup(postings, materialize_columns(shared), ["bucket"]).join(details, "id"))
+
+
+def _with_earlier_buckets(members: DataFrame) -> DataFrame:
     return members.withColumn("earlier_buckets", F.expr("filter(buckets, other -> other < bucket)")).drop("buckets")
 
 
@@ -212,33 +249,49 @@ def _layout(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(grouped: DataFrame, crowded: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Take out of the ``crowded`` buckets the texts that even the partner with most slack could not link to."""
-    crowd = lookup(grouped.select("bucket", "id", "group"), crowded, ["bucket"], "left_semi")
-    groups = materialize_columns(crowd.select("id", "group").distinct())
-    slacks = materialize_columns(_slacks(texts.join(broadcast_if_small(groups), "id"), likeness))
-    crowd = crowd.join(broadcast_if_small(slacks), "id")
-    most = materialize_columns(crowd.groupBy("bucket").agg(F.max("slack").alias("most")))
-    loners = materialize_columns(lookup(crowd, most, ["bucket"]).where("slack + most < -1e-6").select("bucket", "id"))
-    return grouped.join(broadcast_if_small(loners), ["bucket", "id"], "left_anti")
+def _dealt_by_rarest(grouped: DataFrame, crowded: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Move the texts of the ``crowded`` buckets into the buckets of their rarest shingles.
 
-
-def _slacks(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each text's ``slack``. Two texts of different groups can be linked only if theirs add up to zero or more.
-
-    At threshold ``t``, a link must align the share ``2t / (1 + t)`` of all shingles of its two texts. The slack
-    is the number of a text's shingles that some other group has too, less that share of its own.
+    Take all shingles in one order, the rarest first. What stands ``before`` the first that two texts share is lost to
+    their alignment. At threshold ``t`` that may be at most the share ``1 - t`` of either text, and at most
+    ``(1 - t) / (1 + t)`` of both together, so a text skips a bucket where even the best partner leaves no ``slack``.
+    """
+    crowd = lookup(grouped, crowded, ["bucket"], "left_semi").select("id", "group", "n_shingles", "bitmap")
+    crowd = materialize_columns(crowd.dropDuplicates(["id"]))
+    stock = _shingle_stock(texts.join(broadcast_if_small(crowd.select("id", "group")), "id"), likeness)
+
+    own, spare = Window.partitionBy("id"), 1 - likeness.threshold
+    size = F.sum("weight").over(own)
+    before = F.sum("weight").over(own.orderBy("is_shared", "n_holders", "bucket")) - F.col("weight")
+    in_prefix, slack = before <= spare * size + 1e-6, spare / (1 + likeness.threshold) * size - before
+    prefixes = stock.select("id", "bucket", slack.alias("slack"), (F.col("is_shared") & in_prefix).alias("is_needed"))
+    prefixes = materialize_columns(prefixes.where("is_needed"))
+    most = materialize_columns(prefixes.groupBy("bucket").agg(F.max("slack").alias("most")))
+    hopeful = lookup(prefixes, most, ["bucket"]).where("slack + most >= -1e-6")
+    dealt = crowd.join(hopeful.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+    dealt = _with_earlier_buckets(dealt.withColumn("bucket", F.explode("buckets")))
+    return lookup(grouped, crowded, ["bucket"], "left_anti").select(dealt.columns).union(materialize_columns(dealt))
+
+
+def _shingle_stock(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's shingles, where those that the very same texts hold, as in a shared passage, are one ``bucket``.
+
+    ``weight`` counts the bucket's shingles, ``n_holders`` its texts, and ``is_shared`` says if these span groups.
     """
 
     def labelled(batch: pa.Array) -> pa.Array:
         sequences = [label_occurrences(shingles) for shingles in shingle_sequences(batch, likeness.shingle_words)]
         return list_array(np.concatenate(sequences).view(np.int64), offsets_of([len(own) for own in sequences]))
 
-    held = texts.select("id", "group", F.explode_outer(map_texts("text", labelled, "array<long>")).alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
-    marked = lookup(held, materialize_columns(spread.where("is_shared")), ["shingle"], "left")
-    needed = 2 * likeness.threshold / (1 + likeness.threshold)
-    return marked.groupBy("id").agg((F.count("is_shared") - needed * F.count("*")).alias("slack"))
+    held = texts.select("id", "group", F.explode(map_texts("text", labelled, "array<long>")).alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.bit_xor(F.xxhash64("id")).alias("bucket"),
+        F.count("*").alias("n_holders"),
+        (F.min("group") < F.max("group")).alias("is_shared"),
+    )
+    marked = lookup(held, materialize_columns(holders.where("is_shared")), ["shingle"], "left")
+    stock = marked.groupBy("id", "bucket", "n_holders", "is_shared").agg(F.count("*").alias("weight"))
+    return stock.fillna({"is_shared": False})
 
 
 def _blocks_across_groups(grouped: DataFrame, layout: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from calibrant.llm.language_id import LanguageIdentifier
 from calibrant.llm.language_model import LanguageModel
 from calibrant.llm.lattice import read_pieces
 from calibrant.llm.licenses import scan_licenses
-from calibrant.llm.near_duplicates import duplicate_classes
+from calibrant.llm.near_duplicates import find_near_duplicates
 from calibrant.llm.periodic import most_repeated, periodic_runs
 from calibrant.llm.phrases import collocations, frequent_phrases, strongest
 from calibrant.llm.pii import with_personal_data
@@ -132,8 +132,14 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document the class of its near duplicates, and say whether it is the one of them to keep."""
-    return duplicate_classes(read_documents(spark, folder)).withColumn("is_kept", F.expr("doc_id = class_id"))
+    """Give every document the class of its near duplicates, and say whether it is the one of them to keep.
+
+    ``original_id`` is the first document with the same words. That one has ``n_links`` verified links to other
+    texts, the first of them to ``linked_id``.
+    """
+    found = find_near_duplicates(read_documents(spark, folder)).explained()
+    reasons = ["original_id", "n_links", "linked_id"]
+    return found.selectExpr("id AS doc_id", "class_id", "id = class_id AS is_kept", *reasons)
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

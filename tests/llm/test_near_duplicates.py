@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from calibrant.llm import components, near_duplicates, queries, shingles
-from calibrant.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
+from calibrant.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes, find_near_duplicates
 from tests.llm.made_up_corpus import edited, prose
 from tests.support import rows_of
 
@@ -45,8 +45,15 @@ def plain_classes(texts: dict[int, str | None]) -> list[tuple]:
 
 def test_the_query_finds_the_planted_copies_and_nothing_else(spark, corpus, corpus_tables):
     expected = [(key, own, key == own) for key, own in plain_classes({doc.doc_id: doc.text for doc in corpus})]
-    assert rows_of(queries.near_duplicates(spark, corpus_tables)) == expected
+    found = {row.doc_id: row for row in queries.near_duplicates(spark, corpus_tables).collect()}
+    assert sorted(row[:3] for row in found.values()) == expected
     assert sum(not is_kept for *_, is_kept in expected) == 3 + 5 + 2
+    texts = {doc.doc_id: doc.text for doc in corpus}
+    for copy, first in ((found[key], found[found[key].class_id]) for key in range(1000, 1008)):
+        if texts[copy.doc_id] == texts[first.doc_id]:
+            assert copy[3:] == first[3:] == (first.doc_id, 0, None)
+        else:
+            assert (copy[3:], first[3:]) == ((copy.doc_id, 1, first.doc_id), (first.doc_id, 1, copy.doc_id))
 
 
 def test_no_link_is_lost_in_buckets_that_span_many_blocks(docs, monkeypatch, as_if_huge):
@@ -59,7 +66,12 @@ def test_no_link_is_lost_in_buckets_that_span_many_blocks(docs, monkeypatch, as_
     texts = [" ".join(words) for words in [*family, *chain, *sharing, original[45:] + original[:45]]]
     draw.shuffle(texts)
     expected = plain_classes(dict(enumerate(texts)))
-    assert rows_of(duplicate_classes(docs(texts))) == expected and 20 < len({own for _, own in expected}) < 120
+    found = find_near_duplicates(docs(texts))
+    assert rows_of(found.members, "id", "class_id") == expected and 20 < len({own for _, own in expected}) < 120
+    links = rows_of(found.links)
+    assert all(plain_classes({key: texts[key] for key in link})[1] == link[::-1] for link in links[::10])
+    reasons = np.array(links + rows_of(found.members, "id", "original_id"))
+    assert list(enumerate(components.local_roots(*reasons.T, len(texts)))) == expected
 
 
 def test_texts_that_only_share_a_passage_are_not_compared_pairwise(docs, monkeypatch):
@@ -78,6 +90,25 @@ def test_texts_that_only_share_a_passage_are_not_compared_pairwise(docs, monkeyp
     assert dealt[0] < len(texts)
 
 
+def test_mixes_of_shared_passages_meet_only_where_they_share_a_rare_one(docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    draw, dealt, deal = random.Random(12), [], near_duplicates._blocks_across_groups
+    monkeypatch.setattr(near_duplicates, "_blocks_across_groups", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    header, passages = prose(draw, 90), [[f"p{number}x{at}" for at in range(10)] for number in range(150)]
+    mixes = [draw.sample(passages, 3) for _ in range(500)]
+    mixes += [[*mix[:2], draw.choice(passages)] for mix in mixes[:40]]
+    texts = [" ".join(itertools.chain(header, *mix)) for mix in mixes]
+    expected = plain_classes(dict(enumerate(texts)))
+    assert rows_of(duplicate_classes(docs(texts))) == expected and sum(key != own for key, own in expected) >= 40
+    assert dealt[0].count() < Likeness().n_sketches * len(texts)
+
+
+def test_shorter_shingles_join_texts_with_every_twentieth_word_changed(docs):
+    words = prose(random.Random(13), 400)
+    texts = [words, ["other" if at % 20 == 7 else word for at, word in enumerate(words)], sorted(words)]
+    assert rows_of(duplicate_classes(docs(map(" ".join, texts)), Likeness(shingle_words=2))) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_odd_rows_keep_their_columns_and_one_of_each_class_stays(table):
     long = prose(random.Random(9), 100_000)
     numbered = [f"w{number}" for number in range(14)]

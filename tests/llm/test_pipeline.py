@@ -1,5 +1,6 @@
 """The stages work on what the one before kept, and every query survives empty tables."""
 
+import random
 import re
 from collections import Counter
 from functools import partial
@@ -11,6 +12,7 @@ import corpus_pipeline
 from calibrant.llm import licenses, pii, queries
 from calibrant.llm.tables import WORD_BPE_FILE, read_documents, tokenizer_file
 from calibrant.session import concurrently, materialize_columns
+from tests.llm.made_up_corpus import Document, prose, write_corpus
 from tests.support import plan_of
 
 SCORES = "doc_id bigint, held_out boolean, score double, predicted int"
@@ -27,7 +29,12 @@ COLUMNS = {
     queries.exact_neighbours: "query_id bigint, rank int, vec_id bigint, score bigint",
     queries.toxicity_scores: SCORES,
     queries.approximate_neighbours: "query_id bigint, rank int, vec_id bigint, score double",
-    queries.near_duplicates: "doc_id bigint, class_id bigint, is_kept boolean",
+    queries.near_duplicates: "doc_id bigint, class_id bigint, is_kept boolean, original_id bigint, n_links bigint, "
+    "linked_id bigint",
+    queries.phrase_collocations: "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, "
+    "score bigint",
+    queries.language_predictions: "doc_id bigint, held_out boolean, lang_pred string, score double, "
+    "cross_entropy double, is_rejected boolean",
     corpus_pipeline.run: "doc_id bigint, lang string, source string, n_tokens bigint, token_ids array<int>, "
     "decoded_sha256 string",
 }
@@ -81,3 +88,12 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus, corpus_ta
     library = Tokenizer.from_file(str(tokenizer_file(WORD_BPE_FILE)))
     expected = sorted((row.doc_id, library.encode(row.text or "").ids) for row in mixed)
     assert sorted((row.doc_id, row.token_ids) for row in encoded) == expected
+
+
+def test_a_very_long_text_passes_whole_through_every_stage(spark, corpus, tmp_path):
+    long = " ".join(prose(random.Random(14), 150_000))
+    extras = [Document(500 + key, f"{long} user{key}@mail.example", "tomes", None, None) for key in range(2)]
+    folder = write_corpus(tmp_path, [doc._replace(source="web") for doc in corpus[:100]] + extras, [])
+    ids = Tokenizer.from_file(str(tokenizer_file(WORD_BPE_FILE))).encode(f"{long} [EMAIL]").ids
+    found = corpus_pipeline.run(spark, folder).where("doc_id >= 500").collect()
+    assert [(row.doc_id, row.token_ids == ids) for row in found] == [(500, True)]
