@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, in balanced posting lists (after Chen et al., 2021).
 
-One more component gives all stored vectors the same length, which makes the largest inner product the
-smallest distance. Each vector is posted in the list of its nearest centroid, and near a boundary in several.
-A query finds its nearest centroids in an in-memory graph, and reads the lists whose distance is within a
-ratio of the nearest one's.
+Vectors of similar length form a band. One more component gives all of them the same length, which makes the
+largest inner product the smallest distance. Each vector is posted in the list of its nearest centroid, and near
+a boundary in several. In each band a query finds its nearest centroids in an in-memory graph, and reads the
+lists whose distance is within a ratio of the nearest one's.
 
 How far a search must reach depends on the data. So beam and ratio are tuned against brute force on a sample
 of the queries, and the recall is then measured on another.
@@ -15,14 +15,18 @@ searched whole, in blocks.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibrant.functions.arrays import constant_array
+from calibrant.functions.randomness import uniform
 from calibrant.llm.batches import MEGABYTE, list_array, list_parts, offsets_of, owners
 from calibrant.llm.centroids import CentroidGraph, balanced_centroids
 from calibrant.llm.vectors import (
@@ -40,7 +44,9 @@ from calibrant.session import materialize_columns, small_table
 
 log = logging.getLogger(__name__)
 
+BAND_LENGTH_RATIO = 16.0
 SAMPLE_ROWS_PER_LIST = 8
+SPLITTING_ROWS_PER_LIST = 32
 POSTING_BEAM = 16
 MIN_LISTS_READ = 4
 TILE = 1024
@@ -51,20 +57,21 @@ SLACK = 1e-9
 class Reach:
     """How far queries search: among the ``beam`` nearest centroids, up to ``ratio`` times the least squared distance.
 
-    ``recall`` is the share of true neighbours that this found for sampled queries that it was not tuned on.
+    ``recall`` is the share of true neighbours that this found for sampled queries that it was not tuned on, and
+    ``products`` is how many inner products a sampled query takes on average.
     """
 
     beam: int
     ratio: float
     recall: float | None = None
+    products: float | None = None
 
 
 @dataclass(frozen=True)
-class Router:
-    """Decides which lists hold a vector and which lists a query reads. It is small enough to travel to tasks."""
+class Band:
+    """The lists for vectors of similar length, up to ``longest``."""
 
     graph: CentroidGraph
-    width: int
     longest: float
 
     def post(self, vectors: np.ndarray, max_copies: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +99,52 @@ class Router:
         return lists, ratios
 
 
+@dataclass(frozen=True)
+class Router:
+    """Decides which lists hold a vector and which lists a query reads. It is small enough to travel to tasks.
+
+    Lists are numbered through the ``bands``, which ascend by length.
+    """
+
+    bands: list[Band]
+    width: int
+
+    @property
+    def first_lists(self) -> np.ndarray:
+        """The number of each band's first list, followed by the number of lists."""
+        return offsets_of([len(band.graph.centroids) for band in self.bands])
+
+    @property
+    def batch_size(self) -> int:
+        """How many vectors should be routed at once."""
+        return min(band.graph.batch_size for band in self.bands)
+
+    def post(self, vectors: np.ndarray, max_copies: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`Band.post`, for each vector in its own band."""
+        shape = len(vectors), max(POSTING_BEAM, max_copies)
+        lists, chosen = np.zeros(shape, np.int64), np.zeros(shape, bool)
+        homes = _band_numbers(vectors, [band.longest for band in self.bands])
+        for number in np.unique(homes):
+            near, copied = self.bands[number].post(vectors[homes == number], max_copies, ratio)
+            lists[homes == number, : near.shape[1]] = near + self.first_lists[number]
+            chosen[homes == number, : near.shape[1]] = copied
+        return lists, chosen
+
+    def ratios(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`Band.ratios` in all bands, side by side."""
+        lists, ratios = zip(*(band.ratios(queries, beam) for band in self.bands))
+        return np.hstack([own + first for own, first in zip(lists, self.first_lists)]), np.hstack(ratios)
+
+    def boundary_ratio(self, sample: np.ndarray, share: float) -> float:
+        """The ratio to their least squared distance within which this share of vectors has a second centroid."""
+        homes, margins = _band_numbers(sample, [band.longest for band in self.bands]), [[1.0]]
+        for number in np.unique(homes):
+            band = self.bands[number]
+            distances = band.graph.nearest(_lifted(sample[homes == number], band.longest), POSTING_BEAM)[1]
+            margins.append((distances[:, 1:2] / distances[:, :1]).ravel())
+        return float(np.quantile(np.concatenate(margins), share))
+
+
 @dataclass(frozen=True)
 class PostingIndex:
     """The stored table ``(id, vector, lists)`` of all vectors, the size of each list, and the router.
@@ -111,26 +164,29 @@ class PostingIndex:
         vectors: DataFrame,
         list_size: int = 128,
         max_copies: int = 4,
-        copy_ratio: float = 1.5,
-        max_fit_bytes: int = 32 * MEGABYTE,
+        boundary_share: float = 0.1,
+        max_fit_bytes: int = 16 * MEGABYTE,
+        max_lists: int = 50_000,
         seed: int = 0,
         key: str = "vec_id",
         vector: str = "embedding",
     ) -> PostingIndex:
         """Index every vector, with centroids fitted on a seeded sample of at most ``max_fit_bytes``.
 
-        There is a list for every ``list_size`` vectors, as far as the sample can place centroids; beyond that,
-        lists grow. A vector is copied to at most ``max_copies`` lists, whose centroids are within ``copy_ratio``
-        times its least squared distance.
+        There is a list for every ``list_size`` vectors, and at least as many as the root of their number. Where the
+        sample cannot place that many centroids, its lists are split in tasks. Only beyond ``max_lists``, which bounds
+        the graph, do lists grow. The ``boundary_share`` of the vectors that are nearest to a second centroid is
+        copied, each to at most ``max_copies`` lists.
         """
         stored = _nonzero(vectors, key, vector)
         n_rows, width, longest = stored.agg(F.count("*"), F.max(F.size("vector")), F.max(norm("vector"))).first()
-        width, longest = width or 1, longest or 1.0
+        width, list_size = width or 1, max(min(list_size, math.sqrt(n_rows)), n_rows / max_lists, 1)
         sample = draw_vectors(stored, n_rows, max(max_fit_bytes // (8 * width), 1), seed, "centroids")["vector"]
-        points = np.unique(_lifted(matrix_of(sample, width) if n_rows else np.ones((1, 1)), longest), axis=0)
-        n_lists = min(n_rows // list_size, len(points) // SAMPLE_ROWS_PER_LIST)
-        graph = CentroidGraph.over(balanced_centroids(points, n_lists, np.random.default_rng(seed)))
-        router = Router(graph, width, longest)
+        sample = matrix_of(sample, width) if n_rows else np.ones((1, 1))
+        router = _router_from_sample(sample, _band_sizes(stored, longest or 1.0), list_size, seed)
+        if len(sample) < n_rows and n_rows > 1.5 * list_size * router.first_lists[-1]:
+            router = _with_full_lists_split(router, stored, list_size, seed)
+        copy_ratio = router.boundary_ratio(sample[:TILE], boundary_share)
 
         def choose(block: np.ndarray) -> pa.Array:
             return _as_lists(*router.post(block, max_copies, copy_ratio))
@@ -138,7 +194,7 @@ class PostingIndex:
         postings = materialize_columns(_with_lists(stored, router, choose))
         entries = postings.select(F.explode("lists").alias("list"), "id").distinct()
         lists, sizes = entries.groupBy("list").count().toArrow()
-        return cls(postings, np.bincount(lists.to_numpy(), sizes.to_numpy(), len(graph.centroids)), router)
+        return cls(postings, np.bincount(lists.to_numpy(), sizes.to_numpy(), router.first_lists[-1]), router)
 
     def search(
         self,
@@ -202,16 +258,18 @@ class PostingIndex:
             return Reach(POSTING_BEAM, 1.0)
         halves = [half for half in (query % 2 == 0, query % 2 == 1) if half.any()]
 
-        beam = POSTING_BEAM
+        beam, directions = POSTING_BEAM, matrix_of(sample["vector"], self.router.width)
         while True:
-            needed = self._ratios_needed(matrix_of(sample["vector"], self.router.width), beam, query, homes)
+            needed = self._ratios_needed(directions, beam, query, homes)
             ratios = [float(np.quantile(needed[half], recall, method="higher")) for half in halves]
             if np.isfinite(ratios).all():
                 break
             beam *= 2
-        reach = Reach(beam, ratios[0], float(np.mean(needed[halves[-1]] <= ratios[0])))
-        log.info("Recall %.3f against brute force at beam %d and ratio %.3f", reach.recall, reach.beam, reach.ratio)
-        return replace(reach, ratio=max(ratios))
+        lists, read_from = self.router.ratios(directions, beam)
+        products = self.list_sizes[lists[read_from <= max(ratios)]].sum() / len(sample)
+        reach = Reach(beam, max(ratios), float(np.mean(needed[halves[-1]] <= ratios[0])), float(products))
+        log.info("Tuned against brute force: %s", reach)
+        return reach
 
     def _fitting(self, queries: DataFrame, key: str, vector: str) -> DataFrame:
         """The queries, without the components that only meet padding."""
@@ -245,6 +303,56 @@ def _nonzero(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable_vectors(rows, key, vector).where(F.exists("vector", lambda x: x != 0))
 
 
+def _band_sizes(stored: DataFrame, longest: float) -> dict[float, int]:
+    """The number of vectors in each band, by the ascending length of its longest."""
+    lengths = stored.select(norm("vector").alias("length"))
+    band = F.floor(F.log(BAND_LENGTH_RATIO, F.try_divide(F.lit(longest), "length")))
+    found = lengths.groupBy(band).agg(F.max("length"), F.count("*")).collect()
+    return dict(sorted((length, count) for _, length, count in found if length)) or {longest: 0}
+
+
+def _band_numbers(vectors: np.ndarray, longests: list[float]) -> np.ndarray:
+    return np.searchsorted(longests[:-1], np.linalg.norm(vectors, axis=1) * (1 - SLACK))
+
+
+def _centroids(vectors: np.ndarray, longest: float, n_lists: float, seed: int) -> np.ndarray:
+    """Balanced centroids for a sample of a band, as many as are wanted and it can place; one for an empty sample."""
+    points = np.unique(_lifted(vectors if len(vectors) else np.zeros((1, vectors.shape[1])), longest), axis=0)
+    n_lists = min(round(n_lists), len(points) // SAMPLE_ROWS_PER_LIST)
+    return balanced_centroids(points, n_lists, np.random.default_rng(seed))
+
+
+def _router_from_sample(sample: np.ndarray, band_sizes: dict[float, int], list_size: float, seed: int) -> Router:
+    homes, bands = _band_numbers(sample, list(band_sizes)), []
+    for number, (longest, n_vectors) in enumerate(band_sizes.items()):
+        centroids = _centroids(sample[homes == number], longest, n_vectors / list_size, seed)
+        bands.append(Band(CentroidGraph.over(centroids), longest))
+    return Router(bands, sample.shape[1])
+
+
+def _with_full_lists_split(router: Router, stored: DataFrame, list_size: float, seed: int) -> Router:
+    """Let one task per list divide it into lists of ``list_size``, from a sample of its own that fits in a block."""
+    ticket, share = uniform("id", seed, "splitting"), min(SPLITTING_ROWS_PER_LIST / list_size, 1.0)
+    placed = _with_lists(stored.where(ticket < share), router, lambda block: _as_lists(*router.post(block, 1, 1.0)))
+    placed = materialize_columns(placed.select(F.col("lists")[0].alias("list"), "id", "vector"))
+    lists, counts = placed.groupBy("list").count().toArrow()
+    sizes = np.bincount(lists.to_numpy(), counts.to_numpy(), router.first_lists[-1]) / share
+    shares = constant_array((block_rows(router.width) / np.maximum(sizes, 1)).tolist(), "double")
+    longests, width = np.array([band.longest for band in router.bands])[owners(router.first_lists)], router.width
+
+    def split(members: pa.Table) -> pa.Table:
+        number = members["list"][0].as_py()
+        centroids = _centroids(matrix_of(members["vector"], width), longests[number], sizes[number] / list_size, seed)
+        return pa.table({"list": [number], "centroids": [centroids.astype(np.float32).tobytes()]})
+
+    sampled = placed.where(ticket < F.get(shares, "list")).groupBy("list")
+    parts = [centroid[None] for band in router.bands for centroid in band.graph.centroids]
+    for number, centroids in sampled.applyInArrow(split, "list long, centroids binary").collect():
+        parts[number] = np.frombuffer(centroids, np.float32).reshape(-1, width + 1)
+    graphs = (CentroidGraph.over(np.concatenate(parts[first:end])) for first, end in pairwise(router.first_lists))
+    return Router([Band(graph, band.longest) for graph, band in zip(graphs, router.bands)], width)
+
+
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     """The vectors scaled into the unit ball, with one more component that puts them on its surface."""
     scaled = vectors / longest
@@ -258,8 +366,8 @@ def _as_lists(lists: np.ndarray, chosen: np.ndarray) -> pa.Array:
 def _with_lists(table: DataFrame, router: Router, choose: Callable[[np.ndarray], pa.Array]) -> DataFrame:
     def in_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for first in range(0, len(batch), router.graph.batch_size):
-                yield choose(matrix_of(batch[first : first + router.graph.batch_size], router.width))
+            for first in range(0, len(batch), router.batch_size):
+                yield choose(matrix_of(batch[first : first + router.batch_size], router.width))
 
     return table.withColumn("lists", F.arrow_udf(in_partition, "array<int>")("vector"))
 

@@ -94,6 +94,22 @@ def test_the_index_posts_every_vector_and_reads_a_part_of_its_lists(table, monke
     assert index.search(stored.where("vec_id = 1"), 1500, Reach(4, 1.0)).count() == 1500
 
 
+@pytest.mark.parametrize("sampled_rows", [3000, 100])
+def test_lists_stay_balanced_beside_one_very_long_vector_and_beyond_the_sample(table, sampled_rows):
+    matrix = np.random.default_rng(5).normal(size=(3000, 8))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[7] *= 10_000
+    rows = list(enumerate(matrix.tolist()))
+    stored = table(COLUMNS, rows)
+    index = PostingIndex.build(stored, list_size=40, max_fit_bytes=64 * sampled_rows)
+    assert 60 <= len(index.list_sizes) <= 90 and index.list_sizes.max() < 2.5 * 40 and index.list_sizes.sum() < 3600
+
+    asking = stored.where("vec_id % 10 = 0")
+    reach = index.tune(asking, 10)
+    assert recall(rows_of(index.search(asking, 10, reach)), brute_force(rows, range(0, 3000, 10), 10)) >= 0.9
+    assert reach.products < 3000 / 5
+
+
 def test_clusters_are_balanced_and_the_graph_finds_the_nearest():
     draw = np.random.default_rng(2)
     points = (draw.normal(size=(8000, 6)) * draw.choice([0.3, 1.0], (8000, 1))).astype(np.float32)
