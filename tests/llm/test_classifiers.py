@@ -1,17 +1,24 @@
 """The quality and toxicity classifiers learn from labels alone, and are right on held-out documents."""
 
+import math
 import random
 import statistics
+import string
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from calibrant.llm import quality, queries
 from calibrant.llm.quality import QualityClassifier
-from calibrant.llm.toxicity import BLANK_SUBWORDS, SubwordBags, ToxicityClassifier, subword_buckets
+from calibrant.llm.tables import read_documents
+from calibrant.llm.toxicity import BLANK_SUBWORDS, BUCKET_BITS, SubwordBags, ToxicityClassifier, subword_buckets
 from calibrant.llm.training import Sample, draw_sample
-from tests.llm.made_up_corpus import ODD_TEXTS, fold, prose, write_corpus
+from tests.llm.made_up_corpus import ODD_TEXTS, Document, fold, prose, write_corpus
 from tests.support import rows_of
 
 
@@ -103,6 +110,75 @@ def test_the_projected_score_is_the_softmax_of_the_mean_embedding(docs, toxicity
     assert projected == pytest.approx(np.diff(mean @ toxicity.output + toxicity.bias), rel=1e-4)
 
 
+def word_hash(word: str) -> int:
+    return int(pd.util.hash_array(np.array([word], object), categorize=False)[0])
+
+
+def plain_passages(text: str) -> list[list[float]]:
+    """The features of each passage, word by word."""
+    words, passages = text.encode().split(), []
+    plain = [word.lower().strip(string.punctuation.encode()).decode() for word in words]
+    n_passages = max(math.ceil(len(words) / quality.PASSAGE_WORDS), 1)
+    for number in range(n_passages):
+        first, end = number * len(words) // n_passages, (number + 1) * len(words) // n_passages
+        sums = np.zeros(quality.WORD_BUCKETS + 13)
+        for at, word in enumerate(words[first:end], first):
+            classes = [own.encode() for own in (string.ascii_uppercase, string.digits, string.punctuation)]
+            style = [sum(byte in own for byte in word) / len(word) for own in (*classes, range(128, 256))]
+            style += [style[2] == 1, word[-1] in b".?", word[-1] in b",;:"]
+            style += [math.log(len(word)), len(word) <= 3, len(word) > 20]
+            style += [plain[at] in plain[max(first, at - 1) : at], plain[at] in plain[first:at]]
+            style.append(any(plain[other - 2 : other + 1] == plain[at - 2 : at + 1] for other in range(2, at)))
+            sums[word_hash(plain[at]) % quality.WORD_BUCKETS] += 1
+            sums[quality.WORD_BUCKETS :] += style
+        passages.append([*np.sqrt(sums / max(end - first, 1)), math.log1p(end - first)])
+    return passages
+
+
+def test_quality_scores_equal_attention_in_plain_loops(docs, corpus):
+    model = QualityClassifier.fit_sample(sample_of(*zip(*[(row.text, row.quality) for row in corpus[:80]])), 8, 0)
+    texts, weights = [row.text for row in corpus[100:110]] + ["", "Buy 1, buy 1 now. -- " * 30], model.weights
+    for text, (_, found) in zip(texts, rows_of(docs(texts).select("doc_id", model.assess()))):
+        odds, logits = [], []
+        for features in plain_passages(text):
+            encoding = np.tanh((features - model.centre) / model.scale @ weights["encode"] + weights["encode_bias"])
+            gated = np.tanh(encoding @ weights["relevance"]) / (1 + np.exp(-encoding @ weights["gate"]))
+            odds.append(math.exp(gated @ weights["attend"]))
+            logits.append(encoding @ weights["score"] + weights["score_bias"][0])
+        assert found.attention == pytest.approx([own / sum(odds) for own in odds], rel=1e-4)
+        assert found.score == pytest.approx(1 / (1 + math.exp(-np.average(logits, weights=odds))), rel=1e-4)
+
+
+def test_toxicity_scores_equal_the_softmax_of_subwords_listed_one_by_one(docs, corpus, toxicity):
+    def subword_hashes(word: str) -> list[int]:
+        marked, hashes = f"<{word}>", [word_hash(word)]
+        for gram in (marked[at : at + size] for size in (3, 4, 5) for at in range(len(marked) - size + 1)):
+            hashes.append(sum(ord(letter) * 0x9E3779B97F4A7C15**power for power, letter in enumerate(gram[::-1], 1)))
+        return [own % 2**64 >> (64 - BUCKET_BITS) for own in hashes]
+
+    texts = [row.text for row in corpus[:25]] + ["", "Blockhead! ... blockhead, 漢字"]
+    for text, (_, found) in zip(texts, rows_of(docs(texts).select("doc_id", toxicity.score()))):
+        total, size = np.zeros(len(toxicity.output)), BLANK_SUBWORDS
+        for word, count in Counter(word.strip(string.punctuation) for word in text.lower().split()).items():
+            for bucket in subword_hashes(word):
+                total, size = total + math.sqrt(count) * toxicity.embeddings[bucket], size + math.sqrt(count)
+        odds = np.exp(total / size @ toxicity.output + toxicity.bias)
+        assert found == pytest.approx(odds[1] / odds.sum(), rel=1e-3)
+
+
+def test_a_score_right_at_the_cutoff_counts_as_label_one(spark, tmp_path, monkeypatch):
+    rows = [Document(key, repr(score), None, None, None) for key, score in enumerate([math.nextafter(0.3, 0), 0.3])]
+    folder, written = write_corpus(tmp_path, rows, []), F.col("text").cast("double").alias("score")
+    for classifier in (QualityClassifier, ToxicityClassifier):
+        monkeypatch.setattr(classifier, "fit", classmethod(lambda kind, *_: kind(None, None, None)))
+    monkeypatch.setattr(QualityClassifier, "assess", lambda *_: F.struct(written))
+    monkeypatch.setattr(ToxicityClassifier, "score", lambda *_: written)
+    for query in (queries.quality_scores, queries.toxicity_scores):
+        assert rows_of(query(spark, folder), "doc_id", "predicted") == [(0, 0), (1, 1)]
+    kept = corpus_pipeline.keep_good_documents(spark, read_documents(spark, folder), folder)
+    assert rows_of(kept, "doc_id") == [(1,)]
+
+
 def test_odd_texts_get_scores_that_do_not_depend_on_their_company(table, corpus, toxicity):
     model = QualityClassifier.fit_sample(sample_of(*zip(*[(row.text, row.quality) for row in corpus[:80]])), 50, 0)
     texts = [*ODD_TEXTS, "x" * 200_000, "ka lo " * 100_000, corpus[0].text]

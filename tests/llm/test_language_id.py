@@ -69,7 +69,7 @@ def test_cross_entropies_equal_kneser_ney_in_plain_loops(table, docs, order):
     rows, texts = written(30, ["aa", "bb"], 2), ["Kalo, tu! 42", "akol ner", "x", "é́ ша", ODD_TEXTS[-1]]
     fitted = LanguageIdentifier.fit(table(COLUMNS, rows).repartition(3), LanguageSettings(order, calibration_share=0))
     for text, verdict in zip(texts, verdicts(fitted, docs, texts)):
-        fits = {own: plain_cross_entropy([t for _, lang, t in rows if lang == own], text, order) for own in ("aa", "bb")}
+        fits = {own: plain_cross_entropy([r[2] for r in rows if r[1] == own], text, order) for own in ("aa", "bb")}
         assert verdict.cross_entropy == pytest.approx(min(fits.values())) == fits[verdict.closest]
 
 

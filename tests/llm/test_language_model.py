@@ -13,7 +13,7 @@ from calibrant.llm import language_model, queries
 from calibrant.llm.language_model import LanguageModel
 from calibrant.llm.lattice import END, Lattice, read_pieces
 from calibrant.llm.tables import PIECES_FILE, tokenizer_file
-from tests.llm.made_up_corpus import fold
+from tests.llm.made_up_corpus import Document, fold, write_corpus
 from tests.support import assert_same_rows, rows_of
 
 PIECES = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b" a": 0.15, b"ab": 0.1, b"aa": 0.1, b"bab": 0.15, END: 0.1}
@@ -76,6 +76,29 @@ def test_the_baseline_is_exact_however_many_words_are_joined(spark, corpus, corp
     assert all(-math.inf < row.score < 0 for row in rows)
 
 
+def test_the_query_s_score_equals_adaptation_and_scoring_over_listed_segmentations(spark, tmp_path):
+    texts = ["The cat sat", "the cats  é", None, "at the end", "sat on a hat"] * 4
+    prior = weights = read_pieces(tokenizer_file(PIECES_FILE))
+
+    def paths(spelling: bytes) -> list[list[bytes]]:
+        heads = [spelling[:size] for size in range(1, len(spelling) + 1) if spelling[:size] in prior]
+        return [[head, *rest] for head in heads for rest in paths(spelling[len(head) :])] if spelling else [[]]
+
+    def weighed(token: bytes) -> list[tuple[list[bytes], float]]:
+        return [(path, math.prod(map(weights.get, path))) for path in paths(token if token == END else b" " + token)]
+
+    for _ in range(2):
+        uses = {piece: language_model.PRIOR_PIECES * share for piece, share in prior.items()}
+        for options in (weighed(token) for key, text in enumerate(texts) if fold(key, 10) for token in tokens(text)):
+            for piece, own in ((piece, own) for path, own in options for piece in path):
+                uses[piece] += own / sum(other for _, other in options)
+        total = sum(uses.values())
+        weights = {piece: count / total for piece, count in uses.items()}
+    expected = [sum(math.log10(sum(own for _, own in weighed(token))) for token in tokens(text)) for text in texts]
+    folder = write_corpus(tmp_path, [Document(key, text, None, None, None) for key, text in enumerate(texts)], [])
+    assert_same_rows(rows_of(queries.language_model_scores(spark, folder), "doc_id", "score"), [*enumerate(expected)])
+
+
 def test_a_text_scores_the_product_of_its_words_and_its_end(table):
     rows = [(1, "AB \n bab", 0), (1, "AB \n bab", 0), (None, None, 0), (2, "", 0), (3, "a " * 100_000, 0)]
     docs = table("doc_id long, text string, score int", rows)

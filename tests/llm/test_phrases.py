@@ -12,7 +12,8 @@ from calibrant.llm.sql import PHRASE_COLLOCATIONS_SQL
 from tests.llm.made_up_corpus import ODD_TEXTS, Document, write_corpus
 from tests.support import assert_matches_sql, rows_of
 
-PARTS = ["new york ", "New York city ", "of ", "the ", "É ", "é ", "a\t", "a ", "b", "ad hoc plan of ", *".,;:!?\n\x0b"]
+PARTS = ["new york ", "New York city ", "of ", "the ", "É ", "é ", "a\t", "a ", "b", "ad hoc plan of "]
+PARTS += ".,;:!?\n\x0b"
 
 
 def mixed_texts(n_texts: int) -> list[str]:
