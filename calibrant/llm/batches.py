@@ -10,13 +10,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import ColumnOrName
 from calibrant.llm.frames import or_empty
 
 MEGABYTE = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless it names a size of its own.
+
+    Both sides hold several copies of a batch outside the heap, and idle workers keep that memory. At Spark's default
+    size, a job with several kinds of Python stage needs hundreds of megabytes more per core.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * MEGABYTE)
 
 
 def task_text(text: ColumnOrName) -> Column:
