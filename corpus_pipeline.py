@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.llm import recipes
+from calibrant.llm.batches import use_small_batches
 from calibrant.llm.near_duplicates import drop_near_duplicates
 from calibrant.llm.pii import redact
 from calibrant.llm.tables import read_documents
@@ -27,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is scored as an empty one, and repeated rows stay or go together. Without labels all stay.
     """
+    use_small_batches(spark)
     return docs.where(recipes.fit_quality(spark, sf_dir).assess("text")["score"] >= recipes.SCORE_CUTOFF)
 
 
@@ -35,6 +37,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts are one group. Rows without an id stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeats included, its token ids and a digest of their decoded text. A null text has no ids."""
+    use_small_batches(spark)
     return docs.select("doc_id", "lang", "source", recipes.word_bpe().round_trip("text").alias("tokens")).select(
         "doc_id",
         "lang",
