@@ -23,7 +23,8 @@ FAN_IN = 128
 BLOCK_ROWS = 250_000
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
-SCANS_PER_CHECKPOINT = 25
+# Recomputing a lost block takes one Python worker for each scan since the last checkpoint.
+SCANS_PER_CHECKPOINT = 10
 
 
 class Scanner(Protocol):
@@ -55,7 +56,7 @@ class RowBlocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(2, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
         packed = rows.repartition(n_partitions).mapInArrow(pack, "packed binary")
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.packed))
+        self._blocks = self._cached = packed.rdd.map(lambda row: pickle.loads(row.packed))
         self._scanner = _PickledOnce(scanner)
         self._n_partitions, self._most_tasks, self._n_scans = n_partitions, max(cores, n_partitions), 0
 
@@ -64,10 +65,13 @@ class RowBlocks:
 
         Pieces are merged in stages, so that no task gets over ``FAN_IN`` of one key.
         """
-        scanner, outdated = self._scanner, self._blocks
-        self._blocks = outdated.map(lambda block: scanner.advance(orders, block)).persist(StorageLevel.MEMORY_AND_DISK)
+        scanner, outdated = self._scanner, self._cached
+        advanced = self._blocks.map(lambda block: scanner.advance(orders, block))
+        self._blocks = self._cached = advanced.persist(StorageLevel.MEMORY_AND_DISK)
         if self._n_scans % SCANS_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
+            advanced.checkpoint()
+            # A union holds no Python reference to earlier scans, so Spark can clean up their files.
+            self._blocks = advanced.context.union([advanced])
         self._n_scans += 1
 
         def numbered(partition: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Any]]:
@@ -78,7 +82,7 @@ class RowBlocks:
             group, key = divmod(entry[0], n_keys)
             return group // FAN_IN * n_keys + key, entry[1]
 
-        merged, n_groups = self._blocks.mapPartitionsWithIndex(numbered), self._n_partitions
+        merged, n_groups = advanced.mapPartitionsWithIndex(numbered), self._n_partitions
         while n_groups > 1:
             n_groups = math.ceil(n_groups / FAN_IN)
             n_tasks = min(n_groups * n_keys, self._most_tasks)
@@ -89,11 +93,11 @@ class RowBlocks:
 
     def close(self) -> None:
         """Free the cache."""
-        self._blocks.unpersist()
+        self._cached.unpersist()
 
 
 class _PickledOnce:
-    """Arrives in tasks as the given value. Pickling its code anew for every scan would slow a short one by a fifth."""
+    """Arrives in tasks as the given value. Pickling its code anew for every scan would slow the short ones down."""
 
     def __init__(self, value: Any):
         self._pickled = cloudpickle.dumps(value)

@@ -145,13 +145,13 @@ def load_policy_book(
     return PolicyBook(policies, claims, set_aside, findings)
 
 
-def load_new_policies(spark: SparkSession, path: str, output: str) -> DataFrame:
+def load_new_policies(spark: SparkSession, path: str, output: str, by_name: bool = False) -> DataFrame:
     """The policies of a CSV export that can be priced: well-formed, on a single line, and with a positive exposure.
 
     All other lines go to the table ``set_aside`` in ``output``, with their ``line_no``, ``reason`` and ``raw_line``.
     """
-    claim_folder(spark, output, {"source": path})
-    lines = stored_csv(spark, path, POLICY_CSV, f"{output}/policy_lines")
+    claim_folder(spark, output, {"source": path, "by_name": by_name})
+    lines = stored_csv(spark, path, replace(POLICY_CSV, by_name=by_name), f"{output}/policy_lines")
     repeated = materialize(repeated_keys(lines.where("line_status = 'ok'").select("policy_id"), "policy_id"))
     reason = """CASE WHEN line_status != 'ok' THEN 'malformed'
                      WHEN n_rows > 1 THEN 'repeated_id'
