@@ -164,7 +164,9 @@ class _Problem:
         names = {name: f"_slot{number}" for number, name in enumerate(factors)}
         own_joint = f"filter(array(0, {', '.join(names.values())}), slot -> slot >= 0) AS joint"
         rows = with_level_values(risks, self.slots, F.col("slot"), names)
-        self.rows = materialize(rows.selectExpr("_observed", "_exposure", own_joint, *names.values()))
+        rows = rows.selectExpr("_observed", "_exposure", own_joint, *names.values())
+        # The width is fixed, because Spark would merge partitions that look small before their pairs are exploded.
+        self.rows = materialize(rows.repartition(int(risks.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
         in_joint = Counter(row["column"] for row in heaviest)
         self.outer_factors = [number for number, name in enumerate(factors) if encoding.sizes[name] > in_joint[name]]
         self.n_joint, self.stiffness = len(heaviest) + 1, stiffness
