@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calibrant.llm.batches import (
@@ -36,6 +36,7 @@ from calibrant.llm.batches import (
     task_text,
 )
 from calibrant.operators.joins import Lookup, lookup
+from calibrant.operators.ordering import number_rows
 from calibrant.session import materialize_columns
 
 # Mining takes some 30 times the size of a shard in memory.
@@ -117,13 +118,8 @@ def collocations(phrases: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
 def strongest(scored: DataFrame, per_language: int) -> DataFrame:
     """Each language's best :func:`collocations` with their ``rank``. Ties go to the more frequent, then by bytes."""
-    order = F.desc("score"), F.desc("a"), "phrase"
-    n_heats = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Only the winners of the heats meet in one task, however many phrases a language has.
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(n_heats))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
-        scored = scored.withColumn("rank", rank).where(F.col("rank") <= per_language)
-    return scored
+    ranked = number_rows(scored, [F.desc("score"), F.desc("a"), "phrase"], ["lang"])
+    return ranked.where(F.col("row_index") < per_language).select(*scored.columns, F.expr("row_index + 1 AS rank"))
 
 
 @dataclass(frozen=True)
