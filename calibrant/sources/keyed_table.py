@@ -57,16 +57,18 @@ class KeyedTable:
             return base
         changes = reader.parquet(*paths[1:])
         newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "_version").alias("_row"))
-        return join_on(base, changes.select(*self.key), self.key, "left_anti").unionByName(newest.select("_row.*"))
+        # The keys are taken from the grouping, so that a filter on them reaches the scan of the changes.
+        columns = [name if name in self.key else F.col("_row")[name].alias(name) for name in base.columns]
+        return join_on(base, changes.select(*self.key), self.key, "left_anti").unionByName(newest.select(*columns))
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose key is among ``keys``, which should be stored.
 
-        Versions are written in key order. With one integer key, the scan is told which key ranges are wanted,
-        and skips the parts of files that hold none of them.
+        Versions are written in key order. If the key begins with an integer, the scans are told which of its ranges
+        are wanted, and skip the parts of files that hold none of them.
         """
         rows, keys = self.read(before), keys.select(*self.key)
-        if len(self.key) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+        if isinstance(keys.schema[0].dataType, IntegralType):
             rows = rows.where(_within_ranges(keys))
         return join_on(rows, keys, self.key, "left_semi")
 
@@ -84,11 +86,13 @@ class KeyedTable:
         publish(self.spark, f"{self.folder}/{version:012d}-{kind}", stamped.write.parquet)
 
     def plus(self, increments: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``increments``, with its other columns added to theirs."""
-        touched = increments.select(*self.key).distinct()
-        stored = join_on(self.read().select(*increments.columns), touched, self.key, "left_semi")
+        """The current rows of the keys in ``increments``, with its other columns added to theirs.
+
+        The increments are summed first, and only their keys are read, through :meth:`read_keys`.
+        """
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.key]
-        return stored.unionByName(increments).groupBy(*self.key).agg(*sums)
+        added = materialize(increments.groupBy(*self.key).agg(*sums))
+        return self.read_keys(added).select(*added.columns).unionByName(added).groupBy(*self.key).agg(*sums)
 
     def _versions(self) -> dict[int, str]:
         return {int(name.partition("-")[0]): name for name in list_names(self.spark, self.folder)}
@@ -100,7 +104,7 @@ class KeyedTable:
 
 
 def _within_ranges(keys: DataFrame) -> Column:
-    """A filter of at most ``KEY_RANGES`` ranges that admits all of these integer keys."""
+    """A filter of at most ``KEY_RANGES`` ranges that admits all integers in the first column of ``keys``."""
     key = F.col(keys.columns[0])
     low, high = keys.agg(F.min(key), F.max(key)).first()
     part = F.floor((key.cast("double") - (low or 0)) / (((high or 0) - (low or 0) + 1) / KEY_RANGES))

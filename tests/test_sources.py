@@ -14,7 +14,7 @@ from calibrant.sources.keyed_table import KeyedTable
 from calibrant.sources.landing import land_lines
 from calibrant.sources.outputs import claim_folder, stored_table
 from calibrant.sources.text_files import read_lines
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 LAYOUT = CsvLayout((("Id", "id", "bigint"), ("Size", "size", "double"), ("Name", "name", "string")))
 
@@ -111,3 +111,15 @@ def test_upserts_replace_by_key_through_snapshots_replays_and_failures(spark, ta
     assert dict(stored.read().collect()) == expected
     assert dict(stored.read(before=2).collect()) == {"a": 2, None: 1}
     assert dict(stored.plus(table(stored.schema, [("a", 1), ("a", 2), ("c", 1)])).collect()) == {"a": 7, "c": 1}
+
+
+def test_sums_read_only_the_key_ranges_they_touch_in_snapshot_and_changes(spark, table, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    stored = KeyedTable(spark, str(tmp_path), ["id", "zone"], "id bigint, zone string, n bigint")
+    stored.upsert(table(stored.schema, [(key, zone, 1) for key in [*range(1000), None] for zone in "ab"]), 0)
+    stored.upsert(table(stored.schema, [(7, "a", 10), (500, "a", 10)]), 1)
+    sums = stored.plus(table(stored.schema, [(7, "a", 1), (7, "a", 2), (901, "b", 1), (901, "c", 1), (None, "a", 4)]))
+    scans = [line.partition("PushedFilters")[2] for line in plan_of(sums).splitlines() if "FileScan" in line]
+    assert sum("n:bigint" in scan and "GreaterThanOrEqual(id,901)" in scan for scan in scans) == 2
+    assert set(rows_of(sums)) == {(7, "a", 13), (901, "b", 2), (901, "c", 1), (None, "a", 5)}
+    assert stored.plus(table(stored.schema, [])).isEmpty()
