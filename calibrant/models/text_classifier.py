@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -20,15 +22,15 @@ from calibrant.session import concurrently, materialize
 from calibrant.sources.outputs import read_json, write_json
 
 MAX_FIT_ROWS = 50_000
+# Every partition of Spark's forest ships statistics for every node of every tree, which costs far more than reading
+# its rows. So the work is divided by trees, into this many groves, and the rows only as far as memory demands.
+GROVES = 4
 
 # Spark cuts a feature at its quantiles, which for a term that most documents lack all lie next to zero. So each
 # term's weights are graded into this many steps by the documents that have it, and Spark can cut between any two.
 _WEIGHT_STEPS = 8
 # Spark's trees hold one integer per row and feature; this many make about 256 MB per partition.
 _CELLS_PER_PARTITION = 64_000_000
-# Every partition ships statistics for every tree node, which only a fair number of rows repays.
-_ROWS_PER_PARTITION = 2_000
-_FEW_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,15 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Vocabulary, term selection, forest and labels. ``forest`` is None if there was nothing to learn from."""
+    """Vocabulary, term selection, labels, and a forest whose trees stand in ``groves`` and have one vote each.
+
+    There are no groves if there was nothing to learn from, and all labels are then equally probable.
+    """
 
     labels: LabelDictionary
     vocabulary: Vocabulary
     n_features: int
-    forest: RandomForestClassificationModel | None
+    groves: tuple[RandomForestClassificationModel, ...]
 
     def transform(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """Add ``probs``, one per label, and the most probable label ``y_pred`` to every document."""
@@ -67,29 +72,31 @@ class TextClassifier:
     def score(self, rows: DataFrame) -> DataFrame:
         """:meth:`transform` for rows that have been through :func:`with_term_lists` already."""
         n_labels, kept = len(self.labels.names), [name for name in rows.columns if name != "_terms"]
-        if self.forest is None:
-            probs = F.array_repeat(F.lit(1 / max(n_labels, 1)), n_labels)
-        else:
-            rows = self.forest.transform(rows.withColumn("_features", _sparse_vector(self.n_features)))
-            probs = F.slice(vector_to_array(F.col("_probs")), 1, n_labels)
+        rows = rows.withColumn("_features", _sparse_vector(self.n_features))
+        votes = [F.array_repeat(F.lit(0.0), n_labels)]
+        for grove in self.groves:
+            rows = grove.transform(rows)
+            votes.append(F.slice(vector_to_array(F.col(grove.getRawPredictionCol())), 1, n_labels))
+        rows = rows.withColumn("_votes", reduce(lambda total, more: F.zip_with(total, more, lambda a, b: a + b), votes))
+        shares = "transform(_votes, vote -> coalesce(try_divide(vote, total), 1d / size(_votes)))"
+        probs = F.expr(f"aggregate(_votes, 0d, (total, vote) -> total + vote, total -> {shares})")
         return rows.select(*kept, probs.alias("probs")).withColumn("y_pred", self.labels.decode(most_probable()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
-        about = {"labels": self.labels.names, "n_features": self.n_features, "has_forest": self.forest is not None}
+        about = {"labels": self.labels.names, "n_features": self.n_features, "n_groves": len(self.groves)}
         write_json(spark, f"{folder}/classifier.json", about)
-        writes = [lambda: self.vocabulary.save(f"{folder}/vocabulary")]
-        if self.forest is not None:
-            writes.append(lambda: self.forest.save(f"{folder}/forest"))
-        concurrently(spark, writes)
+        writes = [partial(grove.save, f"{folder}/forest/{number}") for number, grove in enumerate(self.groves)]
+        concurrently(spark, [partial(self.vocabulary.save, f"{folder}/vocabulary"), *writes])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextClassifier:
         """Read what :meth:`save` wrote."""
         about = read_json(spark, f"{folder}/classifier.json")
-        forest = RandomForestClassificationModel.load(f"{folder}/forest") if about["has_forest"] else None
+        paths = [f"{folder}/forest/{number}" for number in range(about["n_groves"])]
+        groves = concurrently(spark, [partial(RandomForestClassificationModel.load, path) for path in paths])
         vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary")
-        return cls(LabelDictionary.of(about["labels"]), vocabulary, about["n_features"], forest)
+        return cls(LabelDictionary.of(about["labels"]), vocabulary, about["n_features"], tuple(groves))
 
 
 class TrainingCorpus:
@@ -131,15 +138,15 @@ class TrainingCorpus:
             ],
         )
 
-    def fit(self, settings: ForestSettings, seed: int) -> TextClassifier:
-        """Grow a forest on the best ``settings.n_features`` terms.
+    def fit(self, settings: ForestSettings, seed: int, n_groves: int = GROVES) -> TextClassifier:
+        """Grow a forest on the best ``settings.n_features`` terms, as up to ``n_groves`` groves side by side.
 
         Every class gets the same total weight. A tree of bounded depth finds none of its terms in most
         documents, and would otherwise vote for the largest class on all of them.
         """
         n_features, n_rows = max(1, min(settings.n_features, self.n_selected)), sum(self.class_sizes.values())
         if not n_rows:
-            return TextClassifier(self.labels, self.vocabulary, n_features, None)
+            return TextClassifier(self.labels, self.vocabulary, n_features, ())
         codes = range(len(self.labels.names))
         weights = [n_rows / len(self.class_sizes) / self.class_sizes.get(code, 1) for code in codes]
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(codes))}}
@@ -150,22 +157,29 @@ class TrainingCorpus:
             F.col("label_code").cast("double").alias("_label", metadata=nominal),
             F.get(constant_array(weights, "double"), "label_code").alias("_weight"),
         )
-        forest = RandomForestClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            probabilityCol="_probs",
-            rawPredictionCol="_votes",
-            predictionCol="_winner",
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            maxBins=_WEIGHT_STEPS + 1,
-            cacheNodeIds=True,
-            # Both children must reach this size, so half of min_split_rows keeps smaller nodes whole.
-            minInstancesPerNode=max(settings.min_leaf_rows, math.ceil(settings.min_split_rows / 2)),
-            seed=seed,
-        ).fit(materialize(examples))
-        return TextClassifier(self.labels, self.vocabulary, n_features, forest)
+        examples, n_groves = materialize(examples), max(1, min(n_groves, settings.n_trees))
+
+        def grow(number: int) -> RandomForestClassificationModel:
+            return RandomForestClassifier(
+                featuresCol="_features",
+                labelCol="_label",
+                weightCol="_weight",
+                rawPredictionCol=f"_votes_{number}",
+                probabilityCol="",
+                predictionCol="",
+                numTrees=len(range(number, settings.n_trees, n_groves)),
+                featureSubsetStrategy="sqrt",
+                maxDepth=settings.max_depth,
+                maxBins=_WEIGHT_STEPS + 1,
+                cacheNodeIds=True,
+                # Both children must reach this size, so half of min_split_rows keeps smaller nodes whole.
+                minInstancesPerNode=max(settings.min_leaf_rows, math.ceil(settings.min_split_rows / 2)),
+                # Spark adds the partition's number to a seed, so neighbouring seeds would share their samples.
+                seed=random.Random(f"{seed} grove {number}").getrandbits(31),
+            ).fit(examples)
+
+        groves = concurrently(examples.sparkSession, [partial(grow, number) for number in range(n_groves)], n_groves)
+        return TextClassifier(self.labels, self.vocabulary, n_features, tuple(groves))
 
 
 def fit_text_classifier(
@@ -196,23 +210,18 @@ def _with_cuts(vocabulary: Vocabulary, sample: DataFrame, key: str, text: str, n
 
 
 def with_term_lists(documents: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``_terms``, the positions and weight steps of a document's selected terms; null if no term is known."""
+    """Add ``_terms``, the positions and weight steps of a document's selected terms, in order."""
     entry = "IF(term_rank IS NULL, NULL, struct(int(term_rank - 1) AS position, raw_weight, cuts))"
     # Single precision hides the last-digit differences that the order of summation leaves in a length.
     passed = "filter(coalesce(entry.cuts, array()), cut -> cut < float(entry.raw_weight / _length))"
     scaled = f"struct(entry.position AS position, 1 + size({passed}) AS step)"
-    lists = (
-        vocabulary.raw_weights(documents, key, text)
-        .groupBy(key)
-        .agg(F.expr(f"collect_list({entry}) AS _entries"), F.expr("sqrt(sum(raw_weight * raw_weight)) AS _length"))
-        .select(key, F.expr(f"sort_array(transform(_entries, entry -> {scaled})) AS _terms"))
-    )
-    return documents.join(lists, key, "left")
+    gathered = vocabulary.gather(documents, key, text, F.expr(entry))
+    listed = gathered.withColumn("_terms", F.expr(f"sort_array(transform(_entries, entry -> {scaled}))"))
+    return listed.drop("_entries", "_length")
 
 
 def _partition_count(n_rows: int, n_features: int) -> int:
-    for_speed = min(_FEW_PARTITIONS, n_rows / _ROWS_PER_PARTITION)
-    return math.ceil(max(2, for_speed, n_rows * n_features / _CELLS_PER_PARTITION))
+    return math.ceil(max(2, n_rows * n_features / _CELLS_PER_PARTITION))
 
 
 def _sparse_vector(size: int) -> Column:

@@ -23,6 +23,8 @@ from calibrant.sources.tables import spread
 MAX_SORTED_TERMS = 1_000_000
 COMMON_TERMS = 250_000
 
+_SQUARED_LENGTH = "sum(raw_weight * raw_weight)"
+
 
 def tokenized(documents: DataFrame, key: str, text: str, *partition_by: str) -> DataFrame:
     """The documents stored with the array of their terms in place of ``text``, which serves wherever text does."""
@@ -35,6 +37,26 @@ def _terms(documents: DataFrame, text: str) -> Column:
     return terms(fold_to_ascii(text)) if dict(documents.dtypes)[text] == "string" else F.col(text)
 
 
+def _dealt(documents: DataFrame, key: str) -> DataFrame:
+    """Moving the text once spares the sums within a document a shuffle of single terms.
+
+    The width is fixed, because Spark would merge partitions that look small before their text is exploded.
+    """
+    return documents.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _with_counts(documents: DataFrame, text: str) -> DataFrame:
+    """Add ``_counts``, a document's distinct ``term`` and ``term_count``, read off the runs of its sorted terms."""
+    ends = "filter(transform(_sorted, (term, at) -> IF(term <=> get(_sorted, at + 1), 0, at + 1)), stop -> stop > 0)"
+    run = "struct(get(_sorted, stop - 1) AS term, bigint(stop - coalesce(get(_ends, run - 1), 0)) AS term_count)"
+    return (
+        documents.withColumn("_sorted", F.sort_array(F.coalesce(_terms(documents, text), F.array())))
+        .withColumn("_ends", F.expr(ends))
+        .withColumn("_counts", F.expr(f"transform(_ends, (stop, run) -> {run})"))
+        .drop("_sorted", "_ends")
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The learned ``term``, ``doc_freq`` and ``idf``, and after :meth:`select` also ``chi2`` and ``term_rank``."""
@@ -60,23 +82,33 @@ class Vocabulary:
         """One row per term."""
         return self.entries.table
 
-    def raw_weights(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
-        """One row per document and known term: ``term_count``, the vocabulary's columns and ``raw_weight``.
+    def weigh(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
+        """One row per document and known term: ``term_count``, the vocabulary's columns, ``raw_weight`` and ``weight``.
 
-        ``carry`` names document columns to keep.
+        ``weight`` is scaled to unit Euclidean length within each document. ``carry`` names document columns to keep.
         """
-        # Moving the text once spares the counting and the norm a shuffle of single terms. Its width is
-        # fixed, because Spark would merge partitions that look small before their text is exploded.
-        width = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        moved = documents.select(key, *carry, text).repartition(width, key)
-        occurrences = moved.select(key, *carry, F.explode(_terms(documents, text)).alias("term"))
-        counts = occurrences.groupBy(key, *carry, "term").agg(F.count("*").alias("term_count"))
-        return self._with_entries(counts).withColumn("raw_weight", F.expr("term_count * idf"))
+        counted = _with_counts(_dealt(documents.select(key, *carry, text), key), text)
+        # An inner explode would have Spark count the terms once more, in a filter for empty documents.
+        counts = counted.select(key, *carry, F.inline_outer("_counts")).where("term IS NOT NULL")
+        length = F.sqrt(F.expr(_SQUARED_LENGTH).over(Window.partitionBy(key)))
+        return self._with_entries(counts).withColumn("weight", F.col("raw_weight") / length)
 
-    def weigh(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = ()) -> DataFrame:
-        """:meth:`raw_weights`, plus ``weight``, scaled to unit Euclidean length within each document."""
-        length = F.sqrt(F.expr("sum(raw_weight * raw_weight)").over(Window.partitionBy(key)))
-        return self.raw_weights(documents, key, text, carry).withColumn("weight", F.col("raw_weight") / length)
+    def gather(self, documents: DataFrame, key: str, text: str, entry: Column) -> DataFrame:
+        """Add ``_length``, the Euclidean length of a document's raw weights, and the list ``_entries``.
+
+        ``entry`` is made for each known term from its ``raw_weight`` and the vocabulary's columns, and is listed unless
+        null. A document travels among its terms as one more row, so it is shuffled once and never joined back.
+        """
+        whole = F.array(F.struct(*[documents[place] for place in range(len(documents.columns))]))
+        cells = F.arrays_zip(whole.alias("_document"), F.expr("concat(array(NULL), _counts)").alias("_count"))
+        rows = _with_counts(_dealt(documents, key), text).select(F.col(key).alias("_key"), F.inline_outer(cells))
+        gathered = self._with_entries(rows.select("_key", "_document", "_count.*")).groupBy("_key").agg(
+            F.first("_document", ignorenulls=True).alias("_document"),
+            F.collect_list(F.when(F.col("term").isNotNull(), entry)).alias("_entries"),
+            F.sqrt(F.expr(_SQUARED_LENGTH)).alias("_length"),
+        )
+        columns = [F.col("_document")[own.name].alias(own.name, metadata=own.metadata) for own in documents.schema]
+        return gathered.select(*columns, "_entries", "_length")
 
     def select(self, documents: DataFrame, key: str, text: str, label: str, n_terms: int) -> Vocabulary:
         """Rank the ``n_terms`` most telling terms. The others stay, since they count towards each length."""
@@ -120,12 +152,15 @@ class Vocabulary:
     def _with_entries(self, counts: DataFrame) -> DataFrame:
         """Join each term with its entry. Of a large vocabulary, only the rare terms go through a shuffle.
 
-        The common terms make up nearly all occurrences, and no other term is frequent enough to cause skew.
+        That join is salted, since a term that the vocabulary lacks, such as a stop word, may still be very frequent.
+        Unknown terms are dropped, and rows without a term stay as they are.
         """
-        if self.entries.is_small:
-            return self.entries.attach(counts, ["term"])
-        rare = self._common.attach(counts, ["term"], "left_anti").join(self.table, "term")
-        return self._common.attach(counts, ["term"]).unionByName(rare)
+        at_hand = self.entries if self.entries.is_small else self._common
+        known = at_hand.attach(counts, ["term"], "left").where("idf IS NOT NULL OR term IS NULL")
+        if not self.entries.is_small:
+            rare = at_hand.attach(counts.where("term IS NOT NULL"), ["term"], "left_anti")
+            known = known.unionByName(self.entries.attach(rare, ["term"]))
+        return known.withColumn("raw_weight", F.expr("term_count * idf"))
 
     @cached_property
     def _common(self) -> Lookup:
