@@ -2,7 +2,7 @@
 
 Words are spelled in UTF-8 bytes after a leading space. Every single byte is a piece, so every word has at
 least one path. Words of similar length are padded into one matrix, and the recursions advance over all of
-them at once.
+them at once. A very long word is cut into stretches that advance side by side, and are then chained exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from calibrant.llm.batches import bytes_of
 from calibrant.llm.trie import ROOT, Trie
 
 BLOCK_CELLS = 2**15
+# A block holds so few words of this length that stepping through them costs more than the arithmetic.
+LONG_WORD_BYTES = 2**13
 # Two bytes that UTF-8 never uses: the end of a text, which is also what the empty word stands for, and padding.
 END, PADDING = b"\xff", b"\xfe"
 
@@ -105,6 +107,8 @@ def _extended(log_weights: np.ndarray) -> np.ndarray:
 def _forward(edges: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """At ``[n, word]``, the log weight of all paths through the word's first ``n`` symbols."""
     width, depth, n_words = edges.shape
+    if width > LONG_WORD_BYTES:
+        return _forward_in_stretches(edges, weights)
     totals = np.zeros((width + 1, n_words))
     for last in range(width):
         earlier = totals[last::-1][:depth]
@@ -112,14 +116,40 @@ def _forward(edges: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return totals
 
 
+def _forward_in_stretches(edges: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """:func:`_forward` in about ``3 sqrt(n)`` steps for ``n`` symbols.
+
+    The recursion only looks back as far as the longest piece, and is linear in those last totals. So a stretch acts
+    on them as a small matrix. Chaining the matrices gives every stretch the totals that it starts from.
+    """
+    width, depth, n_words = edges.shape
+    length = math.isqrt(width)
+    padded = np.pad(edges, [(0, -width % length), (0, 0), (0, 0)], constant_values=-1)
+    steps = padded.reshape(-1, length, depth, n_words).transpose(1, 2, 0, 3)
+    n_stretches = steps.shape[2]
+
+    def advanced(latest_first: np.ndarray, ending: np.ndarray) -> np.ndarray:
+        return np.concatenate([_log_sum(latest_first + weights[ending])[None], latest_first[:-1]])
+
+    matrices = np.tile(np.where(np.eye(depth), 0.0, _IMPOSSIBLE)[..., None, None], (n_stretches, n_words))
+    starts = matrices[0].copy()
+    for ending in steps:
+        matrices = advanced(matrices, ending[:, None])
+    for stretch in range(n_stretches - 1):
+        starts[:, stretch + 1] = _log_sum((matrices[:, :, stretch] + starts[:, stretch]).swapaxes(0, 1))
+    totals = np.empty((n_stretches, length, n_words))
+    for place, ending in enumerate(steps):
+        starts = advanced(starts, ending)
+        totals[:, place] = starts[0]
+    return np.concatenate([np.zeros((1, n_words)), totals.reshape(-1, n_words)[:width]])
+
+
 def _backward(edges: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """At ``[n, word]``, the log weight of all paths through the rest of the word after ``n`` symbols."""
-    width, depth, n_words = edges.shape
-    totals = np.zeros((width + 1, n_words))
-    for first in reversed(range(width)):
-        starting_here = edges[first : first + depth].diagonal().T
-        totals[first] = _log_sum(totals[first + 1 : first + 1 + depth] + weights[starting_here])
-    return totals
+    mirrored = np.full_like(edges, -1)
+    for reach in range(edges.shape[1]):
+        mirrored[reach:, reach] = edges[reach:, reach][::-1]
+    return _forward(mirrored, weights)[::-1]
 
 
 def _log_sum(terms: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 
 from calibrant.llm import language_model, queries
 from calibrant.llm.language_model import LanguageModel
-from calibrant.llm.lattice import END, Lattice, read_pieces
+from calibrant.llm.lattice import END, LONG_WORD_BYTES, Lattice, read_pieces
 from calibrant.llm.tables import PIECES_FILE, tokenizer_file
 from tests.llm.made_up_corpus import Document, fold, write_corpus
 from tests.support import assert_same_rows, rows_of
@@ -34,7 +34,9 @@ def tokens(text: str | None) -> list[bytes]:
     return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), END]
 
 
-def test_forward_and_backward_agree_with_listing_every_segmentation():
+@pytest.mark.parametrize("long_word_bytes", [0, LONG_WORD_BYTES])
+def test_forward_and_backward_agree_with_listing_every_segmentation(monkeypatch, long_word_bytes):
+    monkeypatch.setattr("calibrant.llm.lattice.LONG_WORD_BYTES", long_word_bytes)
     words = ["", "a", "b", "abab", "aaaaaaa", "bababaab", "abaababaabab"] * 60
     lattice, log_weights = Lattice(list(PIECES)), np.log(list(PIECES.values()))
     paths = list(map(cache(lambda word: segmentations(b" " + word.encode() if word else END)), words))
@@ -53,6 +55,21 @@ def test_a_very_long_word_does_not_underflow():
     assert score == pytest.approx(-20_001 * math.log(2))
 
 
+def test_long_words_score_and_count_in_stretches_as_they_do_symbol_by_symbol(monkeypatch):
+    pieces, letters = read_pieces(tokenizer_file(PIECES_FILE)), np.random.default_rng(1).choice([*"etaoins"], 9001)
+    lattice, log_weights = Lattice(list(pieces)), np.log(list(pieces.values()))
+    words = pa.array(["".join(letters), "=" * 9024, "international" * 700, "字é🙂" * 1000, "short"])
+
+    def measured() -> list[np.ndarray]:
+        counts = lattice.expected_counts(words, np.arange(1, 6), log_weights)
+        return [lattice.log_probabilities(words, log_weights), counts]
+
+    in_stretches = measured()
+    monkeypatch.setattr("calibrant.llm.lattice.LONG_WORD_BYTES", math.inf)
+    for quick, plain in zip(in_stretches, measured()):
+        np.testing.assert_allclose(quick, plain, rtol=1e-7)
+
+
 def test_the_pieces_of_a_file_are_a_distribution_that_can_spell_anything():
     pieces = read_pieces(tokenizer_file(PIECES_FILE))
     assert sum(pieces.values()) == pytest.approx(1) and pieces[b" the"] > pieces[b" zero"] > pieces[b"\xf0"] > 0
