@@ -7,8 +7,9 @@
    That keeps the union selective where shards are so many that the local support is down to 1.
 3. A second scan counts the remaining candidates exactly, by their words.
 
-Hashes can only let further candidates through, so they affect the cost and never the result. No text is shuffled,
-and a phrase that fills the corpus leaves each shard as a single count.
+Hashes can only let further candidates through, so they affect the cost and never the result. A phrase that fills
+the corpus leaves each shard as a single count. While the candidates fit in a broadcast bitmap, no text is shuffled.
+Beyond that they stay distributed: each shard asks which of its slots are candidates, and is moved once to the answers.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ from calibrant.llm.batches import (
     byte_lengths,
     bytes_of,
     hash_strings,
+    list_array,
+    list_parts,
     offsets_of,
     owners,
     runs_of,
@@ -41,15 +47,17 @@ from calibrant.session import materialize_columns
 
 # Mining takes some 30 times the size of a shard in memory.
 SHARD_BYTES = 4 * MEGABYTE
-# The candidates reach the second scan as a bitmap of at most 32 MB. One that is overfull just lets more through.
+# The candidates reach the second scan as a bitmap of at most 32 MB. At its fullest it passes one slot in five.
 MAX_FILTER_BITS = 2**28
 FILTER_BITS_PER_CANDIDATE = 32
+FEWEST_BITS_PER_CANDIDATE = 4
 NO_LANGUAGE = "und"
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _WORD_ENDS = b" \t" + _PIECE_ENDS
 _COUNT_BITS, _SLOT_BITS = 8, 24
 _COUNTLESS = 2**_COUNT_BITS - 1
+_COUNTS = "lang string, phrase string, count long"
 
 
 @dataclass(frozen=True)
@@ -80,8 +88,12 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining(), text: str = "te
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     slots = _Slots.for_corpus(total_bytes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     candidates = _united(_mined_locally(texts, mining, slots, total_bytes), mining, slots)
-    counts = _counted(texts, mining, slots, _as_filter(candidates)).groupBy("lang", "phrase").sum("count")
-    counts = counts.toDF("lang", "phrase", "count")
+    n_candidates = candidates.count()
+    if n_candidates * FEWEST_BITS_PER_CANDIDATE <= MAX_FILTER_BITS:
+        counts = _counted_by_bitmap(texts, mining, slots, _as_filter(candidates, n_candidates))
+    else:
+        counts = _counted_by_request(texts, mining, slots, candidates)
+    counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return materialize_columns(counts.where((F.col("count") >= mining.min_count) | (F.col("phrase") == "")))
 
 
@@ -176,7 +188,13 @@ class _Shard:
             extends = np.flatnonzero((np.diff(starts) == 1) & self.continues[starts[:-1]])
             starts, hashes = starts[extends], hashes[extends]
 
-    def counted(self, starts: np.ndarray, size: int) -> pa.RecordBatch:
+    def counts(self, max_words: int, keep: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """The exact ``count`` of all words, and of every ``phrase`` that :meth:`levels` keeps."""
+        yield self._counted(np.arange(len(self.words)), 0)
+        for size, (starts, _) in enumerate(self.levels(max_words, keep), 1):
+            yield self._counted(starts, size)
+
+    def _counted(self, starts: np.ndarray, size: int) -> pa.RecordBatch:
         """The distinct phrases of ``size`` words at these places, told apart by their words, with their counts."""
         numbers, codes = self.languages.indices.to_numpy()[starts].astype(np.int64), self.words.indices.to_numpy()
         for step in range(size):
@@ -237,9 +255,9 @@ def _united(mined: DataFrame, mining: Mining, slots: _Slots) -> DataFrame:
     return materialize_columns(mined.groupBy("bucket").applyInArrow(unite, "slot long"))
 
 
-def _as_filter(candidates: DataFrame) -> np.ndarray:
+def _as_filter(candidates: DataFrame, n_candidates: int) -> np.ndarray:
     """A bitmap in which the bit of every candidate's slot, modulo its length, is set."""
-    n_cells = max(min(FILTER_BITS_PER_CANDIDATE * candidates.count(), MAX_FILTER_BITS) // 64, 1)
+    n_cells = max(min(FILTER_BITS_PER_CANDIDATE * n_candidates, MAX_FILTER_BITS) // 64, 1)
     bits = candidates.selectExpr(f"int(slot div 64 % {n_cells}) AS cell", "shiftleft(1L, int(slot % 64)) AS bit")
     cells, filled = bits.groupBy("cell").agg(F.bit_or("bit")).toArrow().columns
     bitmap = np.zeros(n_cells, np.int64)
@@ -247,7 +265,7 @@ def _as_filter(candidates: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _counted(texts: DataFrame, mining: Mining, slots: _Slots, bitmap: np.ndarray) -> DataFrame:
+def _counted_by_bitmap(texts: DataFrame, mining: Mining, slots: _Slots, bitmap: np.ndarray) -> DataFrame:
     """Each shard's exact ``count`` of every candidate ``phrase``, and of all its words."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -257,8 +275,75 @@ def _counted(texts: DataFrame, mining: Mining, slots: _Slots, bitmap: np.ndarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            yield shard.counted(np.arange(len(shard.words)), 0)
-            for size, (starts, _) in enumerate(shard.levels(mining.max_words, is_candidate), 1):
-                yield shard.counted(starts, size)
+            yield from shard.counts(mining.max_words, is_candidate)
+
+    return texts.mapInArrow(count, _COUNTS)
+
+
+def _counted_by_request(texts: DataFrame, mining: Mining, slots: _Slots, candidates: DataFrame) -> DataFrame:
+    """:func:`_counted_by_bitmap` for any number of candidates. A task holds one shard or one bucket at a time."""
+
+    def count(own: pa.Table, answers: pa.Table) -> pa.Table:
+        shard = _Shard.of(own["lang"].combine_chunks(), own["text"].combine_chunks())
+        granted = pc.list_flatten(answers["slots"]).to_numpy()
+        counts = shard.counts(mining.max_words, lambda hashes: pd.Index(slots.of(hashes)).isin(granted))
+        return pa.Table.from_batches(counts)
+
+    sharded = _with_shard_numbers(texts)
+    answers = _answers(_requests(sharded, mining, slots), candidates, slots)
+    return sharded.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(count, _COUNTS)
+
+
+def _with_shard_numbers(texts: DataFrame) -> DataFrame:
+    """The texts with the number of their ``shard``. They are stored, so that a retried task cannot cut them anew."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = (batch[rows] for batch in batches for rows in runs_of(byte_lengths(batch["text"]), SHARD_BYTES))
+        for shard, rows in enumerate(shards, TaskContext.get().partitionId() << 32):
+            yield rows.append_column("shard", pa.repeat(shard, len(rows)))
+
+    return materialize_columns(texts.mapInArrow(number, "lang string, text string, shard long"))
 
-    return texts.mapInArrow(count, "lang string, phrase string, count long")
+
+def _requests(sharded: DataFrame, mining: Mining, slots: _Slots) -> DataFrame:
+    """For each ``shard`` and ``bucket``, the ``places`` there of the shard's phrases."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in _stretches(batches, "shard"):
+            levels = _Shard.of(rows["lang"], rows["text"]).levels(mining.max_words, lambda own: np.ones(len(own), bool))
+            found = np.sort(np.concatenate([slots.of(hashes) for _, hashes in levels]))
+            buckets, places = np.divmod(found[np.diff(found, prepend=-1) > 0], slots.width)
+            firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+            lists = list_array(places.astype(np.int32), np.append(firsts, len(places)))
+            yield pa.record_batch({"shard": np.full(len(firsts), shard), "bucket": buckets[firsts], "places": lists})
+
+    return sharded.mapInArrow(ask, "shard long, bucket long, places array<int>")
+
+
+def _answers(requests: DataFrame, candidates: DataFrame, slots: _Slots) -> DataFrame:
+    """For each request, its ``shard`` and those of its ``slots`` that are candidates."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, stretches in groupby(_stretches(batches, "bucket"), itemgetter(0)):
+            is_candidate = np.zeros(slots.width, bool)
+            for _, rows in stretches:
+                is_candidate[rows["place"].drop_null().to_numpy()] = True
+                asked = rows.filter(rows["shard"].is_valid())
+                places, offsets = list_parts(asked["places"])
+                kept = np.flatnonzero(is_candidate[places])
+                found = list_array(places[kept].astype(np.int64) + bucket * slots.width, np.searchsorted(kept, offsets))
+                yield pa.record_batch({"shard": asked["shard"], "slots": found})
+
+    known = candidates.selectExpr(f"slot div {slots.width} AS bucket", f"slot % {slots.width} AS place")
+    # Candidates have no shard, so they are sorted before the requests of their bucket.
+    both = known.unionByName(requests, allowMissingColumns=True).repartition("bucket")
+    answers = both.sortWithinPartitions("bucket", "shard").mapInArrow(answer, "shard long, slots array<long>")
+    return answers.where("size(slots) > 0")
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches wherever their non-negative ``key`` changes, and give each part with its key."""
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        for first, end in pairwise(np.flatnonzero(np.diff(keys, prepend=-1, append=-1)).tolist()):
+            yield int(keys[first]), batch[first:end]

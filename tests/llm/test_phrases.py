@@ -39,12 +39,26 @@ def plain_counts(rows: list[tuple], mining: Mining) -> list[tuple]:
 def test_counts_are_exact_for_any_shards_and_a_full_filter(table, monkeypatch, shard_bytes, filter_bits, mining):
     monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(phrases, "MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(phrases, "FEWEST_BITS_PER_CANDIDATE", 0)
     texts = [*mixed_texts(400), *ODD_TEXTS, *["same old row"] * 200, "la " * 20_000 + "last words " * 30]
     rows = [(["en", "en", "fr", None, "und", ""][number % 6], text) for number, text in enumerate(texts)]
     given = table("tongue string, body string", rows).selectExpr("*", "1 AS text", "2 AS lang", "3 AS count")
     assert rows_of(frequent_phrases(given.repartition(3), mining, "body", "tongue")) == plain_counts(rows, mining)
 
 
+@pytest.mark.parametrize(("shard_bytes", "mining"), [(9000, Mining()), (1500, Mining(1, 2))])
+def test_counts_are_exact_when_the_candidates_outgrow_the_filter(table, monkeypatch, setting, shard_bytes, mining):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(phrases, "MAX_FILTER_BITS", 64)
+    monkeypatch.setattr(phrases, "_as_filter", lambda *_: pytest.fail("The candidates should stay distributed."))
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    texts = [*mixed_texts(400), *ODD_TEXTS, *["same old row"] * 200, "la " * 20_000 + "last words " * 30, *[None] * 99]
+    rows = [(["en", "en", "fr", None, "und", ""][number % 6], text) for number, text in enumerate(texts)]
+    given = table("lang string, text string", rows).selectExpr("*", "1 AS shard", "2 AS bucket")
+    found = frequent_phrases(given.union(given), mining)
+    assert rows_of(found) == plain_counts(rows * 2, mining)
+
+
 def test_a_phrase_spread_evenly_right_at_the_support_is_found(table, monkeypatch):
     monkeypatch.setattr(phrases, "SHARD_BYTES", 1)
     rows = [("en", "thin spread. " * 5 + f"one short{number and ''}. " + "one short. " * 4) for number in range(6)]
