@@ -23,7 +23,7 @@ from calibrant.sources.outputs import read_json, write_json
 
 MAX_FIT_ROWS = 50_000
 # Every partition of Spark's forest ships statistics for every node of every tree, which costs far more than reading
-# its rows. So the work is divided by trees, into this many groves, and the rows only as far as memory demands.
+# its rows. So the work is divided by trees, into this many groves, each with fewer partitions.
 GROVES = 4
 
 # Spark cuts a feature at its quantiles, which for a term that most documents lack all lie next to zero. So each
@@ -31,6 +31,9 @@ GROVES = 4
 _WEIGHT_STEPS = 8
 # Spark's trees hold one integer per row and feature; this many make about 256 MB per partition.
 _CELLS_PER_PARTITION = 64_000_000
+# Only a fair number of rows repays the statistics that a partition ships.
+_ROWS_PER_PARTITION = 2_000
+_FEW_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -150,14 +153,16 @@ class TrainingCorpus:
         codes = range(len(self.labels.names))
         weights = [n_rows / len(self.class_sizes) / self.class_sizes.get(code, 1) for code in codes]
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(codes))}}
+        n_groves = max(1, min(n_groves, settings.n_trees))
+        n_partitions = _partition_count(n_rows, n_features, n_groves)
         # Bootstrap samples follow the layout of the rows, so that is fixed by their keys alone.
-        examples = self.rows.repartition(_partition_count(n_rows, n_features), self.key).sortWithinPartitions(self.key)
+        examples = self.rows.repartition(n_partitions, self.key).sortWithinPartitions(self.key)
         examples = examples.select(
             _sparse_vector(n_features).alias("_features"),
             F.col("label_code").cast("double").alias("_label", metadata=nominal),
             F.get(constant_array(weights, "double"), "label_code").alias("_weight"),
         )
-        examples, n_groves = materialize(examples), max(1, min(n_groves, settings.n_trees))
+        examples = materialize(examples)
 
         def grow(number: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(
@@ -220,8 +225,9 @@ def with_term_lists(documents: DataFrame, key: str, text: str, vocabulary: Vocab
     return listed.drop("_entries", "_length")
 
 
-def _partition_count(n_rows: int, n_features: int) -> int:
-    return math.ceil(max(2, n_rows * n_features / _CELLS_PER_PARTITION))
+def _partition_count(n_rows: int, n_features: int, n_groves: int) -> int:
+    for_speed = min(_FEW_PARTITIONS, n_rows / _ROWS_PER_PARTITION) / n_groves
+    return math.ceil(max(2, for_speed, n_rows * n_features / _CELLS_PER_PARTITION))
 
 
 def _sparse_vector(size: int) -> Column:
