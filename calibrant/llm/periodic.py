@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import ColumnOrName
-from calibrant.llm.batches import Words, list_array, map_texts, offsets_of, owners, runs_of
+from calibrant.llm.batches import Words, bytes_of, list_array, map_texts, offsets_of, owners, run_sums, runs_of
 from calibrant.llm.extensions import CommonExtensions
 
 GRID_POINTS_AT_ONCE = 2**20
@@ -61,6 +61,25 @@ def periodic_runs(text: ColumnOrName, repetition: Repetition = Repetition()) ->
     return map_texts(text, search, "runs array<struct<start: long, length: long, period: long>>, collapsed string")
 
 
+def without_repeats(text: ColumnOrName, repetition: Repetition = Repetition()) -> Column:
+    """The words that :func:`periodic_runs` keeps, in the text's own layout: fit to replace it in a corpus.
+
+    A dropped word takes the white space before it along, so a text without runs comes back unchanged. Null gives the
+    empty text, and all other cases are as there.
+    """
+
+    def trim(texts: pa.Array) -> pa.Array:
+        starts, lengths, periods = _find_runs(Words.of(texts), repetition)
+        content, bounds = bytes_of(texts)
+        ends, size = _word_ends(content, bounds), len(content) + 1
+        opened, closed = (np.bincount(ends[starts + past - 1], minlength=size) for past in (periods, lengths))
+        is_kept = np.cumsum(opened - closed)[:-1] == 0
+        offsets = offsets_of(run_sums(is_kept, bounds, np.int64)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(content[is_kept]))
+
+    return map_texts(text, trim, "string")
+
+
 def most_repeated(runs: ColumnOrName) -> Column:
     """The run with the greatest exact ratio of length to period, the first on ties; null without runs."""
 
@@ -70,6 +89,14 @@ def most_repeated(runs: ColumnOrName) -> Column:
     return F.aggregate(runs, F.get(runs, 0), better)
 
 
+def _word_ends(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The offset after each word, in the bytes of consecutive texts."""
+    is_space = np.isin(content, list(b" \t\n\v\f\r"))
+    is_break = np.append(is_space, True)
+    is_break[bounds] = True
+    return np.flatnonzero(~is_space & is_break[1:]) + 1
+
+
 def _find_runs(words: Words, repetition: Repetition) -> np.ndarray:
     """The starts among all words, the lengths and the periods of all runs, in order."""
     # A separator of its own before and after each text keeps every extension within it.

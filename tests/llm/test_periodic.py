@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from calibrant.llm import periodic
 from calibrant.llm.extensions import COVER, MODULUS, CommonExtensions
-from calibrant.llm.periodic import Repetition, periodic_runs
+from calibrant.llm.periodic import Repetition, periodic_runs, without_repeats
 from calibrant.llm.queries import periodic_run_report
 from tests.llm.made_up_corpus import ODD_TEXTS
 from tests.support import plan_of, rows_of
@@ -78,6 +78,21 @@ def test_runs_and_collapsed_texts_equal_brute_force(docs, monkeypatch, repetitio
     assert [tuple(own) for _, own in found] == [plain_runs(words_of(text), repetition) for text in texts]
 
 
+def test_repeats_are_cut_out_of_the_text_s_own_layout(docs):
+    def plain_cut(text: str) -> str:
+        runs = plain_runs(words_of(text))[0]
+        dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+        pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        return "".join(piece for at, piece in enumerate(pieces) if at not in dropped)
+
+    texts = [*looping_texts(), "# Title\n\n" + "  so on\r\n" * 100_000 + "\n\tThé end \n"]
+    found = [own for _, own in rows_of(docs(texts).select("doc_id", without_repeats("text")))]
+    assert found[:-1] == [plain_cut(text or "") for text in texts[:-1]]
+    assert found[-1] == "# Title\n\n  so on\r\n\n\tThé end \n"
+    assert rows_of(docs([None, ""]).select(without_repeats("text"))) == [("",), ("",)]
+    assert docs([]).select(without_repeats("text")).collect() == []
+
+
 def test_the_report_keeps_odd_rows_and_shuffles_nothing(table):
     rows = [*enumerate(looping_texts()), (None, "x " * 6), (7, "x y " * 4), (7, "x y " * 4)]
     given_rows = table("doc_id long, text string", rows).selectExpr("*", "1 AS found", "2 AS runs", "3 AS top")
