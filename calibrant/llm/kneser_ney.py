@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calibrant.llm.batches import MEGABYTE, bytes_of, offsets_of, run_sums, slices
@@ -28,6 +28,7 @@ COUNTING_SLICE_BYTES = 2 * MEGABYTE
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+_SAVED_ENTRIES = pa.schema({"table_no": pa.int32(), "hash": pa.int64(), "value": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -125,6 +126,25 @@ class CharacterModels:
         keys = hashes, _hashed(grams[:, :-1])
         return cls(order, *([_SortedTable.of_sums(key[own], masses[own]) for own in owned] for key in keys))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the entries of all tables to a new Parquet folder."""
+        batches = [
+            pa.record_batch([np.full(len(own.hashes), number), own.hashes.view(np.int64), own.values], _SAVED_ENTRIES)
+            for number, own in enumerate([*self.masses, *self.spent])
+        ]
+        spark.createDataFrame(pa.Table.from_batches(batches, _SAVED_ENTRIES)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, n_models: int, order: int) -> CharacterModels:
+        """Read what :meth:`save` wrote, which is within the bound that the models were fitted to."""
+        entries = spark.read.parquet(path).toArrow()
+        numbers, hashes, values = (entries[name].to_numpy() for name in _SAVED_ENTRIES.names)
+        hashes = hashes.view(np.uint64)
+        rows = np.lexsort((hashes, numbers))
+        owned = np.split(rows, np.searchsorted(numbers[rows], np.arange(1, 2 * n_models + 1)))[:-1]
+        tables = [_SortedTable(hashes[own], values[own]) for own in owned]
+        return cls(order, tables[:n_models], tables[n_models:])
+
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each model, the probability of each n-gram's last character after the others."""
         keys = [

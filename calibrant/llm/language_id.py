@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.arrays import constant_array
@@ -23,6 +23,7 @@ from calibrant.llm.frames import let, unused_name
 from calibrant.llm.kneser_ney import CharacterModels, Grams
 from calibrant.operators.calibration import calibrate
 from calibrant.session import materialize_columns
+from calibrant.sources.outputs import read_json, write_json
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -111,6 +112,19 @@ class LanguageIdentifier:
         )
         return docs.withColumn(name, _fits(self.models, text)).withColumn(output, verdict).drop(name)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write models and calibration to a new folder, so that unlabelled corpora and streams can be served."""
+        self.models.save(spark, f"{folder}/models")
+        about = {"languages": self.languages, "order": self.models.order, "sharpness": self.sharpness}
+        write_json(spark, f"{folder}/identifier.json", about | {"thresholds": [*map(repr, self.thresholds)]})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
+        """Read what :meth:`save` wrote."""
+        about = read_json(spark, f"{folder}/identifier.json")
+        models = CharacterModels.load(spark, f"{folder}/models", len(about["languages"]), about["order"])
+        return cls(about["languages"], models, [*map(float, about["thresholds"])], about["sharpness"])
+
 
 def _fits(models: CharacterModels, text: ColumnOrName) -> Column:
     def measure(texts: pa.Array) -> pa.Array:

@@ -112,6 +112,25 @@ def test_without_training_texts_everything_is_undetermined(table, docs):
     assert verdicts(fitted, docs, ["kalo"]) == [("und", 0.0, None, True, "und")] and verdicts(fitted, docs, []) == []
 
 
+def test_a_saved_identifier_gives_a_stream_the_same_verdicts(spark, identifier, table, tmp_path):
+    model, arrivals, named, state = (str(tmp_path / name) for name in ("model", "arrivals", "named", "state"))
+    texts = table(COLUMNS, [*written(200, list(SYLLABLES), 6), (200, None, None)])
+    texts.write.parquet(arrivals)
+    identifier.save(spark, model)
+    stream = LanguageIdentifier.load(spark, model).transform(spark.readStream.schema(COLUMNS).parquet(arrivals))
+    stream.writeStream.trigger(availableNow=True).start(named, checkpointLocation=state).awaitTermination()
+    assert rows_of(spark.read.parquet(named)) == rows_of(identifier.transform(texts))
+
+
+@pytest.mark.parametrize("rows", [[], [(0, "aa", "kalo")]])
+def test_an_identifier_without_languages_or_finite_thresholds_can_be_saved(spark, table, docs, tmp_path, rows):
+    fitted = LanguageIdentifier.fit(table(COLUMNS, rows))
+    fitted.save(spark, str(tmp_path / "model"))
+    loaded = LanguageIdentifier.load(spark, str(tmp_path / "model"))
+    assert loaded.thresholds == [math.inf] * len(rows)
+    assert verdicts(loaded, docs, ["kalo mi"]) == verdicts(fitted, docs, ["kalo mi"])
+
+
 def test_the_query_learns_nothing_from_held_out_documents(spark, table, tmp_path):
     rows = written(300, ["aa", "bb", "cc"], 5)
     relabelled = [(key, "wrong" if fold(key, 5) == 0 else lang, text) for key, lang, text in rows]
