@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calibrant.functions.numeric import is_finite_positive
+from calibrant.functions.randomness import Key
 from calibrant.models.boosting import BoostedModel, BoostingSettings, fit_boosted_models
 from calibrant.models.encoding import FeatureSpec
 from calibrant.models.losses import GAMMA, Pinball
@@ -39,7 +40,7 @@ class QuantileModel:
         spec: FeatureSpec,
         observed: str,
         levels: tuple[float, float],
-        validation_key: str | None = None,
+        validation_key: Key | None = None,
         scale_settings: BoostingSettings = SCALE_SETTINGS,
         tail_settings: BoostingSettings = TAIL_SETTINGS,
     ) -> QuantileModel:
@@ -61,11 +62,11 @@ class QuantileModel:
         [low], [high] = concurrently(train.sparkSession, tails)
         return cls(scale, low, high)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred_low`` and ``pred_high``, swapped should they cross. Both are positive for any input."""
+    def transform(self, rows: DataFrame, low: str = "pred_low", high: str = "pred_high") -> DataFrame:
+        """Add the columns ``low`` and ``high``, swapped should they cross. Both are positive for any input."""
         scored = self.high.transform(self.low.transform(self.scale.transform(rows, "_scale"), "_low"), "_high")
-        low, high = (F.col("_scale") * pick("_low", "_high") for pick in (F.least, F.greatest))
-        return scored.withColumns({"pred_low": low, "pred_high": high}).drop("_scale", "_low", "_high")
+        ends = {name: F.col("_scale") * pick("_low", "_high") for name, pick in ((low, F.least), (high, F.greatest))}
+        return scored.withColumns(ends).drop("_scale", "_low", "_high")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the three models to a new folder."""

@@ -54,8 +54,8 @@ class Tariff:
     n_steps: int
     converged: bool
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred_rate``, each factor's multiplier ``<column>_factor``, and the sparse vector of ``indicators``.
+    def transform(self, rows: DataFrame, output: str = "pred_rate") -> DataFrame:
+        """Add the rate, each factor's multiplier ``<column>_factor``, and the sparse vector of ``indicators``.
 
         A level that was not seen has the multiplier 1, and no indicator.
         """
@@ -64,7 +64,7 @@ class Tariff:
         logs = {name: F.expr(f"coalesce({entry}.coefficient, 0)") for name, entry in found.items()}
         ones = F.array_compact(F.array(*[f"{entry}.position" for entry in found.values()]))
         columns = {f"{name}_factor": F.exp(log) for name, log in logs.items()}
-        columns["pred_rate"] = F.exp(sum(logs.values(), F.lit(self.intercept)))
+        columns[output] = F.exp(sum(logs.values(), F.lit(self.intercept)))
         columns["indicators"] = indicator_vector(self.n_levels, ones)
         return rows.withColumns(columns).drop(*found.values())
 

@@ -7,6 +7,7 @@ from calibrant.plans.forecasts.audits import (
     coverage_by_prediction_decile,
     covered_count_vs_law,
     interval_coverage,
+    interval_score_audit,
     monthly_recalibration_backtest,
     region_conditional_coverage,
     shuffled_calibration_batches,
@@ -51,6 +52,7 @@ __all__ = [
     "forecast_rmse",
     "interval_coverage",
     "interval_diagnostic_sample",
+    "interval_score_audit",
     "jittered_thresholds",
     "lift_table",
     "monthly_recalibration_backtest",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calibrant.functions.randomness import shuffle_key
 from calibrant.operators import coverage
@@ -10,9 +11,11 @@ from calibrant.operators.adaptive import adaptive_levels
 from calibrant.operators.backtest import backtest_predictions, width_by_covered_count
 from calibrant.operators.calibration import Alphas
 from calibrant.operators.ordering import cut_batches
+from calibrant.operators.prediction import with_intervals
+from calibrant.operators.sharpness import interval_scores
 from calibrant.operators.theory import covered_counts_beside_law, place_on_law
 from calibrant.plans import ALPHAS, SEED
-from calibrant.plans.forecasts.inputs import BY_MODEL, judged, model_thresholds
+from calibrant.plans.forecasts.inputs import BY_MODEL, judged, model_thresholds, with_catalog
 
 
 def interval_coverage(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
@@ -20,6 +23,19 @@ def interval_coverage(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS)
     return coverage.interval_coverage(judged(spark, folder, "valid"), model_thresholds(spark, folder, alpha)).drop("k")
 
 
+def interval_score_audit(spark: SparkSession, folder: str, alpha: Alphas = ALPHAS) -> DataFrame:
+    """What each model's intervals cost on its validation rows, at four levels: their width, and how far they miss.
+
+    The lower bound is held at zero for the models that the catalog calls nonnegative.
+    """
+    calibration = model_thresholds(spark, folder, alpha)
+    valid = with_catalog(judged(spark, folder, "valid"), folder, "nonnegative")
+    intervals = with_intervals(valid, calibration, nonnegative=F.col("nonnegative"))
+    if len(calibration.alphas) == 1:
+        intervals = intervals.withColumn("alpha", F.lit(calibration.alphas[0]))
+    return interval_scores(intervals, F.col("alpha"), [*BY_MODEL, "alpha"])
+
+
 def covered_count_vs_law(spark: SparkSession, folder: str, alpha: float = 0.25) -> DataFrame:
     """Each model's covered count at 75% on its beta-binomial law; a tiny lower tail is no mere bad luck."""
     counts = coverage.interval_coverage(judged(spark, folder, "valid"), model_thresholds(spark, folder, alpha))

@@ -104,6 +104,19 @@ SELECT model_id, alpha, n AS n_calib, qhat, count(*) AS n_valid,
        count(*) FILTER (y_obs BETWEEN y_pred - qhat AND y_pred + qhat) AS n_covered, n_covered / n_valid AS coverage
 FROM valid JOIN thresholds USING (model_id) GROUP BY 1, 2, 3, 4"""
 
+INTERVAL_SCORE_AUDIT_SQL = f"""
+WITH {_PREDICTIONS},
+intervals AS (
+    SELECT model_id, alpha, y_obs, greatest(y_pred - qhat, CASE WHEN nonnegative THEN 0 END) AS lb, y_pred + qhat AS ub
+    FROM predictions WHERE sample_set = 'valid' AND y_obs IS NOT NULL
+)
+SELECT model_id, alpha, count(*) AS n_valid, count(*) FILTER (y_obs BETWEEN lb AND ub) AS n_covered,
+       n_covered / n_valid AS coverage, avg(ub - lb) AS mean_width,
+       2 / alpha * avg(greatest(lb - y_obs, 0)) AS below_penalty,
+       2 / alpha * avg(greatest(y_obs - ub, 0)) AS above_penalty,
+       mean_width + below_penalty + above_penalty AS interval_score
+FROM intervals GROUP BY model_id, alpha"""
+
 COVERED_COUNT_VS_LAW_SQL = f"""
 WITH counts AS (
     SELECT *, n_valid AS m, (3 * n_calib + 6) // 4 AS a, n_calib + 1 - a AS b

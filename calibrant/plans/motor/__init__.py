@@ -27,6 +27,7 @@ from calibrant.plans.motor.ingest import (
     motor_set_aside_lines,
     policy_csv_scan,
 )
+from calibrant.plans.motor.interval_choice import claim_interval_selection
 from calibrant.plans.motor.intervals import (
     claim_frequency_intervals,
     claim_quantile_intervals,
@@ -60,6 +61,7 @@ __all__ = [
     "claim_csv_scan",
     "claim_frequency_intervals",
     "claim_frequency_model",
+    "claim_interval_selection",
     "claim_level_rows",
     "claim_quantile_intervals",
     "claim_severity_intervals",
