@@ -87,7 +87,8 @@ def claim_rows(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
 def orphan_claims(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """``n_claims`` and ``total_amount`` of each ``policy_id`` that matches no policy."""
-    orphans = claim_totals(claims).join(policies, "policy_id", "left_anti")
+    # Spark sizes the ids as a small share of the policies' compressed files, and would broadcast millions of them.
+    orphans = claim_totals(claims).join(policies.select(_KEY).hint("merge"), _KEY, "left_anti")
     return orphans.withColumnsRenamed({"claim_nb": "n_claims", "total_loss": "total_amount"})
 
 
