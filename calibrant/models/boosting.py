@@ -3,7 +3,8 @@
 Rows are binned once and then stay where they are. Every round grows a new tree, best-first, in at most one
 :mod:`scan <calibrant.models.tree_scans>` per level. Splits are chosen in tasks, and the driver only puts them in
 order, so its memory follows the size of the trees and not the number of rows or levels. Models with different
-settings are boosted in the same scans.
+settings are boosted in the same scans. Many rows in few bins take the shorter scans of
+:mod:`~calibrant.models.leaf_scans`, for which the driver also holds one round's histograms.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from calibrant.functions.randomness import Key, uniform
 from calibrant.models.encoding import FeatureSpec
 from calibrant.models.feature_bins import BinnedFeature, Binning, bin_matrix, bin_offsets, fit_bins
 from calibrant.models.histograms import Choice, SplitRule
+from calibrant.models.leaf_scans import LeafScans, has_few_bins
 from calibrant.models.losses import Loss
 from calibrant.models.tree_scans import GRADIENT_UNIT, Answer, Request, TreeScans
 from calibrant.models.trees import ROOT, Tree, best_first, leaf_table, predict
@@ -146,8 +148,9 @@ def fit_boosted_models(
         binning = fit_bins(examples.where("_is_train"), spec, min(settings.min_leaf_rows for settings in company))
         runs = [_Run(slot, settings, loss, binning, n_train, n_held_out) for slot, settings in enumerate(company)]
         if n_train:
-            rules = [run.rule for run in runs]
-            with closing(TreeScans(examples, n_train + n_held_out, binning, loss, rules, start)) as scans:
+            rules, n_leaves = [run.rule for run in runs], sum(settings.max_leaves for settings in company)
+            kind = LeafScans if n_train > SUBTREE_ROWS and has_few_bins(binning, n_leaves) else TreeScans
+            with closing(kind(examples, n_train + n_held_out, binning, loss, rules, start)) as scans:
                 _boost(scans, runs)
         return [run.model(start, binning, is_rebalanced=share is not None) for run in runs]
 
@@ -170,10 +173,13 @@ def _examples(
     return rows.where(is_finite("_observed") & in_range & is_finite_positive("_exposure"))
 
 
-def _boost(scans: TreeScans, runs: list[_Run]) -> None:
+def _boost(scans: TreeScans | LeafScans, runs: list[_Run]) -> None:
+    waiting: dict[int, Request] = {}
     while active := [run for run in runs if not run.finished]:
-        for answer in scans.serve([run.request() for run in active]):
+        waiting = {run.slot: waiting.get(run.slot) or run.request() for run in active}
+        for answer in scans.serve(list(waiting.values())):
             runs[answer.slot].take(answer)
+            waiting.pop(answer.slot, None)
 
 
 class _Run:

@@ -20,10 +20,11 @@ from calibrant.session import shared_folder
 Block = dict[str, Any]
 
 FAN_IN = 128
+DRIVER_BYTES = 32 * 2**20
 BLOCK_ROWS = 250_000
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
-# Recomputing a lost block takes one Python worker for each scan since the last checkpoint.
+# Recomputing a lost block takes one Python worker for each advancing scan since the last checkpoint.
 SCANS_PER_CHECKPOINT = 10
 
 
@@ -46,7 +47,14 @@ class Scanner(Protocol):
 class RowBlocks:
     """Blocks that are cached for speed. What a lost executor held is computed anew from the last checkpoint."""
 
-    def __init__(self, rows: DataFrame, n_rows: int, to_block: Callable[[pa.RecordBatch], Block], scanner: Scanner):
+    def __init__(
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        to_block: Callable[[pa.RecordBatch], Block],
+        scanner: Scanner,
+        min_partition_rows: int = MIN_PARTITION_ROWS,
+    ):
         """Spread the rows evenly over the cluster, and convert about ``BLOCK_ROWS`` at a time with ``to_block``."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,47 +62,61 @@ class RowBlocks:
 
         shared_folder(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(2, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        n_partitions = max(2, min(cores, n_rows // min_partition_rows), math.ceil(n_rows / MAX_PARTITION_ROWS))
         packed = rows.repartition(n_partitions).mapInArrow(pack, "packed binary")
         self._blocks = self._cached = packed.rdd.map(lambda row: pickle.loads(row.packed))
-        self._scanner = _PickledOnce(scanner)
+        self._scanner, self._shipped = scanner, _PickledOnce(scanner)
         self._n_partitions, self._most_tasks, self._n_scans = n_partitions, max(cores, n_partitions), 0
 
-    def scan(self, orders: Any, n_keys: int) -> list:
+    def scan(self, orders: Any, n_keys: int, advancing: bool = True, n_bytes: int | None = None) -> list:
         """Advance every block, and return what the scanner makes of each key in ``range(n_keys)`` that has pieces.
 
-        Pieces are merged in stages, so that no task gets over ``FAN_IN`` of one key.
+        Without ``advancing`` the blocks are only read. Pieces are merged in stages, so that no task gets over
+        ``FAN_IN`` of one key. If those of all keys take ``n_bytes`` however many are merged, the last stage is left
+        to the driver as soon as that sends it at most ``DRIVER_BYTES``.
         """
-        scanner, outdated = self._scanner, self._cached
-        advanced = self._blocks.map(lambda block: scanner.advance(orders, block))
-        self._blocks = self._cached = advanced.persist(StorageLevel.MEMORY_AND_DISK)
-        if self._n_scans % SCANS_PER_CHECKPOINT == 0:
-            advanced.checkpoint()
-            # A union holds no Python reference to earlier scans, so Spark can clean up their files.
-            self._blocks = advanced.context.union([advanced])
-        self._n_scans += 1
+        scanner, outdated = self._shipped, self._cached
+        if advancing:
+            self._advance(orders)
 
-        def numbered(partition: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Any]]:
-            for block in blocks:
-                yield from ((partition * n_keys + key, piece) for key, piece in scanner.pieces(orders, block))
+        def numbered(partition: int, blocks: Iterator[Block]) -> Iterable[tuple[int, Any]]:
+            pieces = (entry for block in blocks for entry in scanner.pieces(orders, block))
+            pieces = _merged(scanner, pieces).items() if n_bytes else pieces
+            return ((partition * n_keys + key, piece) for key, piece in pieces)
 
         def in_larger_group(entry: tuple[int, Any]) -> tuple[int, Any]:
             group, key = divmod(entry[0], n_keys)
             return group // FAN_IN * n_keys + key, entry[1]
 
-        merged, n_groups = advanced.mapPartitionsWithIndex(numbered), self._n_partitions
-        while n_groups > 1:
+        merged, n_groups = self._cached.mapPartitionsWithIndex(numbered), self._n_partitions
+        while n_groups > max(1, DRIVER_BYTES // n_bytes if n_bytes else 1):
             n_groups = math.ceil(n_groups / FAN_IN)
             n_tasks = min(n_groups * n_keys, self._most_tasks)
             merged = merged.map(in_larger_group).reduceByKey(lambda *pair: scanner.merge(*pair), n_tasks)
-        results = merged.map(lambda entry: scanner.finish(orders, *entry)).collect()
-        outdated.unpersist()
+        if n_bytes:
+            whole = _merged(self._scanner, ((number % n_keys, piece) for number, piece in merged.collect()))
+            results = [self._scanner.finish(orders, *entry) for entry in whole.items()]
+        else:
+            results = merged.map(lambda entry: scanner.finish(orders, *entry)).collect()
+        if advancing:
+            outdated.unpersist()
         return results
 
     def close(self) -> None:
         """Free the cache."""
         self._cached.unpersist()
 
+    def _advance(self, orders: Any) -> None:
+        scanner = self._shipped
+        advanced = self._blocks.map(lambda block: scanner.advance(orders, block))
+        # Blocks are pickled already. Any other level would compress them, and expand them again in every scan.
+        self._blocks = self._cached = advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if self._n_scans % SCANS_PER_CHECKPOINT == 0:
+            advanced.checkpoint()
+            # A union holds no Python reference to earlier scans, so Spark can clean up their files.
+            self._blocks = advanced.context.union([advanced])
+        self._n_scans += 1
+
 
 class _PickledOnce:
     """Arrives in tasks as the given value. Pickling its code anew for every scan would slow the short ones down."""
@@ -106,6 +128,13 @@ class _PickledOnce:
         return pickle.loads, (self._pickled,)
 
 
+def _merged(scanner: Scanner, pieces: Iterable[tuple[int, Any]]) -> dict[int, Any]:
+    merged = {}
+    for key, piece in pieces:
+        merged[key] = scanner.merge(merged[key], piece) if key in merged else piece
+    return merged
+
+
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

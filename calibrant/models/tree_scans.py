@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from calibrant.models.feature_bins import Binning
+from calibrant.models.feature_bins import BinnedFeature, Binning
 from calibrant.models.histograms import Choice, Split, SplitRule, added
 from calibrant.models.losses import Loss
 from calibrant.models.row_blocks import Block, RowBlocks
@@ -61,6 +61,19 @@ class Answer(NamedTuple):
     progress: list[float]
 
 
+def unpacked(batch: pa.RecordBatch, features: list[BinnedFeature]) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+    """With the training rows first: what was observed, the exposures, the number of those rows, and all bins from 0."""
+    batch = batch.sort_by([("_is_train", "descending")])
+    observed, exposure, is_train = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
+    bins = [kind.bins(column) if kind.ordered else column for kind, column in zip(features, batch.columns[3:])]
+    return observed, exposure, int(is_train.sum()), np.array(bins)
+
+
+def exact_derivatives(loss: Loss, observed: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """The gradients and the curvatures, as multiples of ``GRADIENT_UNIT``."""
+    return np.rint(np.divide(loss.derivatives(observed, mean), GRADIENT_UNIT)) * GRADIENT_UNIT
+
+
 class TreeScans:
     """The rows that some models are boosted on, one model for each of the ``rules``."""
 
@@ -71,12 +84,10 @@ class TreeScans:
         features, offsets = binning.features, binning.offsets
 
         def to_block(batch: pa.RecordBatch) -> Block:
-            batch = batch.sort_by([("_is_train", "descending")])
-            observed, exposure, is_train = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
-            own = [kind.bins(column) if kind.ordered else column for kind, column in zip(features, batch.columns[3:])]
-            cells, bins = compacted(np.array(own) + offsets[:-1, None])
+            observed, exposure, n_train, own = unpacked(batch, features)
+            cells, bins = compacted(own + offsets[:-1, None])
             models = dict.fromkeys(range(len(rules)), {"mean": exposure * baseline})
-            return {"cells": cells, "bins": bins, "observed": observed, "n_train": is_train.sum(), "models": models}
+            return {"cells": cells, "bins": bins, "observed": observed, "n_train": n_train, "models": models}
 
         self._ranges = rules[0].ranges(BINS_PER_RANGE)
         rows = binning.inputs(examples, "_observed", "_exposure", "_is_train")
@@ -137,7 +148,7 @@ class _Scanner:
         if request.values:
             observed, n_train = block["observed"], block["n_train"]
             deviance = self.loss.deviance(observed, mean)
-            derivatives = np.rint(np.divide(self.loss.derivatives(observed, mean), GRADIENT_UNIT)) * GRADIENT_UNIT
+            derivatives = exact_derivatives(self.loss, observed, mean)
             progress = np.array([deviance[:n_train].sum(), deviance[n_train:].sum(), *derivatives.sum(axis=1)])
             everyone = {ROOT: np.arange(len(mean), dtype=np.int32)}
             rows = NodeRows(block["cells"], block["bins"], *derivatives[:, :n_train], everyone, {})
