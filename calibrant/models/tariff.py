@@ -166,7 +166,11 @@ class _Problem:
         rows = with_level_values(risks, self.slots, F.col("slot"), names)
         rows = rows.selectExpr("_observed", "_exposure", own_joint, *names.values())
         # The width is fixed, because Spark would merge partitions that look small before their pairs are exploded.
-        self.rows = materialize(rows.repartition(int(risks.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        width = int(risks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # With each level of the widest factor in one run of rows, every step sums it before its shuffle. The other
+        # slots let a range end within a level, so that a very heavy one is still shared by several tasks.
+        order = [names[widest], *(slot for name, slot in names.items() if name != widest)]
+        self.rows = materialize(rows.repartitionByRange(width, *order).sortWithinPartitions(names[widest]))
         in_joint = Counter(row["column"] for row in heaviest)
         self.outer_factors = [number for number, name in enumerate(factors) if encoding.sizes[name] > in_joint[name]]
         self.n_joint, self.stiffness = len(heaviest) + 1, stiffness

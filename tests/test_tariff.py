@@ -87,3 +87,12 @@ def test_the_job_balances_every_level_and_delivers_vectors_and_coefficients(spar
 def test_a_book_without_claims_has_no_tariff(spark, made_up, tmp_path, n_policies):
     folder = write_tables(tmp_path, {"motor_policies": made_up["motor_policies"][:n_policies]})
     assert motor.tariff_cell_rates(spark, folder).collect() == []
+
+
+def test_a_cell_is_summed_in_one_task_unless_it_is_very_heavy(spark):
+    cell = "IF(id < 2000, id % 100, -1) AS cell"
+    risks = spark.range(6000).selectExpr("id div 100 AS age", cell, "1d AS _observed", "1d AS _exposure")
+    rows = tariff._Problem(risks, OneHotEncoding.fit(risks, ["age", "cell"]), 10.0).rows
+    tasks = rows.selectExpr("_slot1", "spark_partition_id() AS task").distinct().groupBy("_slot1").count()
+    n_tasks = [count for _, count in tasks.collect()]
+    assert len(n_tasks) == 101 and max(n_tasks) > 1 and sum(n_tasks) < 101 + rows.rdd.getNumPartitions()
