@@ -29,7 +29,8 @@ class Tree(NamedTuple):
 
 def moves(bins: np.ndarray, first: int, last: int, missing: int) -> np.ndarray:
     """Which of these bins of its feature a split moves."""
-    return (bins >= first) & (bins <= last) | (bins == missing)
+    moved = bins == first if first == last else (bins >= first) & (bins <= last)
+    return moved if missing < 0 else moved | (bins == missing)
 
 
 def leaf_table(tree: Tree, offsets: np.ndarray) -> np.ndarray:

@@ -83,3 +83,38 @@ def test_sums_that_would_crowd_the_driver_are_merged_in_tasks_and_lost_blocks_ar
     assert fit_boosted_models(*arguments)[0].trees == undisturbed.trees
     monkeypatch.setattr(leaf_scans, "MAX_SUM_BYTES", 0)
     assert fit_boosted_models(*arguments)[0].trees == undisturbed.trees
+
+
+@pytest.fixture(scope="module")
+def zones(table):
+    """Every mix of four flags in twelve zones, of which eight have a mean of their own."""
+    rows = [(f"z{key % 12}", *(key // 12 >> bit & 1 for bit in range(4))) for key in range(960)]
+    rows = [(*row, 1.0 + max(0, 8 - int(row[0][1:])) ** 2 + 0.1 * sum(row[1:])) for row in rows]
+    return table("zone string, a int, b int, c int, d int, amount double", rows)
+
+
+def test_a_chain_of_splits_that_no_earlier_tree_has_shown_takes_one_further_scan(zones, scans, monkeypatch):
+    spec, settings = FeatureSpec(unordered=("zone",), numeric=("a", "b", "c", "d")), BoostingSettings(1, max_leaves=7)
+    [model] = fit_boosted_models(zones, spec, POISSON, "amount", None, [settings])
+    assert len(model.trees[0].values) == 7 and scans == [True, False, True]
+    monkeypatch.setattr(leaf_scans, "MAX_SUM_BYTES", 0)
+    assert fit_boosted_models(zones, spec, POISSON, "amount", None, [settings])[0].trees == model.trees
+
+
+def test_fetched_rows_spare_scans_change_no_tree_and_stay_within_their_bounds(risks, scans, monkeypatch):
+    arguments = risks, SPEC, GAMMA, "amount", None, [BoostingSettings(1, max_leaves=31, min_leaf_rows=5)]
+    fetched, learn = [], leaf_scans._GrowingTree.learn
+
+    def noted_learn(tree, plan, sums, rows):
+        fetched.append(sum(cells.shape[1] for block in rows for cells, _ in block))
+        learn(tree, plan, sums, rows)
+
+    monkeypatch.setattr(leaf_scans._GrowingTree, "learn", noted_learn)
+    monkeypatch.setattr(leaf_scans, "SCAN_BYTES", 0)
+    monkeypatch.setattr(boosting, "SUBTREE_ROWS", 1000)
+    monkeypatch.setattr(leaf_scans, "FETCHED_ROWS", 900)
+    [fetching], n_scans = fit_boosted_models(*arguments), len(scans)
+    assert 0 < max(fetched) <= 900 and sum(fetched) <= 1000
+    monkeypatch.setattr(leaf_scans, "FETCHED_ROWS", 0)
+    assert fit_boosted_models(*arguments)[0].trees == fetching.trees
+    assert n_scans < len(scans) - n_scans
