@@ -111,8 +111,8 @@ def split_policies(
 
 def stored_split(policies: DataFrame, seed: int = SEED) -> DataFrame:
     """The policies with the ``split_name`` of :func:`split_policies`, written once so that each set is read alone."""
-    names = split_policies(policies.select("policy_id", "total_loss"), seed=seed).select("policy_id", "split_name")
-    return materialize_columns(policies.join(names, "policy_id"), "split_name")
+    split = split_policies(policies, seed=seed).where("policy_id IS NOT NULL")
+    return materialize_columns(split.drop("loss_bin"), "split_name")
 
 
 def count_profile(policies: DataFrame) -> DataFrame:
