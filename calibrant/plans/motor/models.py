@@ -19,7 +19,7 @@ from calibrant.operators.claims import with_policy
 from calibrant.operators.metrics import lift_table, totals
 from calibrant.operators.splits import part
 from calibrant.plans import SEED
-from calibrant.plans.motor.book import read_book, reconciled_policies, stored_split
+from calibrant.plans.motor.book import read_book, reconciled_policies, split_policies, stored_split
 from calibrant.plans.motor.features import RATING_FEATURES
 from calibrant.plans.reporting import with_report
 from calibrant.session import concurrently, materialize, materialize_columns, scratch_folder, small_table
@@ -226,9 +226,13 @@ def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def split_claims(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """The :func:`paid_claims` of all policies, whatever their exposure, after these were split into the four sets."""
-    policies = reconciled_policies(spark, folder).select("policy_id", "total_loss", *RATING_FEATURES.names)
-    return paid_claims(read_table(spark, folder, "motor_claims"), stored_split(policies, seed))
+    """The :func:`paid_claims` of all policies, whatever their exposure, after these were split into the four sets.
+
+    Every policy counts towards the split, but only those with claims have to be named and joined.
+    """
+    policies = reconciled_policies(spark, folder).select("policy_id", "claim_nb", "total_loss", *RATING_FEATURES.names)
+    claimants = split_policies(policies, seed=seed).where("claim_nb > 0").drop("claim_nb", "loss_bin")
+    return paid_claims(read_table(spark, folder, "motor_claims"), claimants)
 
 
 def _stored_with_totals(scored: DataFrame, predicted: str, observed: str) -> DataFrame:
