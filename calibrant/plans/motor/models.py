@@ -137,7 +137,8 @@ def motor_model_lift(
     severity_settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """How well the boosted models rank risks: predicted and observed validation totals per prediction decile."""
-    policies, claims = insured_policies(spark, folder, seed), read_table(spark, folder, "motor_claims")
+    policies = insured_policies(spark, folder, seed, ["train", "valid"])
+    claims = read_table(spark, folder, "motor_claims")
     model = fit_loss_model(policies, claims, frequency_settings, severity_settings)
     return lift_by_target(scored_cases(model, part(policies, "valid"), claims), seed)
 
