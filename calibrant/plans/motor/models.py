@@ -224,7 +224,7 @@ def lift_by_target(cases: DataFrame, seed: int) -> DataFrame:
 
 def insured_policies(spark: SparkSession, folder: str, seed: int = SEED, sets: Sequence[str] = ()) -> DataFrame:
     """The reconciled policies with a finite positive exposure, split into the four sets; all, or some ``sets``."""
-    return stored_split(reconciled_policies(spark, folder).where(is_finite_positive("exposure")), seed, sets)
+    return stored_split(_modelled_policies(spark, folder).where(is_finite_positive("exposure")), seed, sets)
 
 
 def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -245,6 +245,11 @@ def split_claims(spark: SparkSession, folder: str, seed: int = SEED) -> DataFram
     return paid_claims(read_table(spark, folder, "motor_claims"), claimants)
 
 
+def _modelled_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """The reconciled policies without the columns that no model reads, since a split writes each column twice."""
+    return reconciled_policies(spark, folder).drop("declared_nb", "frequency")
+
+
 def _stored_with_totals(scored: DataFrame, predicted: str, observed: str) -> DataFrame:
     scored = materialize_columns(scored, "split_name")
     return with_report(scored, "totals", totals(part(scored, "train", "valid"), ["split_name"], predicted, observed))

@@ -30,3 +30,8 @@ def test_a_job_stores_just_its_sets_of_the_whole_split(spark, made_up_tables, mo
     with pytest.raises(SplitStoredError) as stop:
         job(spark, made_up_tables)
     assert sorted(stop.value.args[0]) == sorted(row for row in whole if row[1] in sets)
+
+
+def test_the_split_of_the_insured_policies_holds_only_what_models_read(spark, made_up_tables):
+    outcomes = {"policy_id", "exposure", "claim_nb", "total_loss", "split_name"}
+    assert set(models.insured_policies(spark, made_up_tables).columns) == {*outcomes, *models.RATING_FEATURES.names}
