@@ -71,8 +71,8 @@ def policy_loss_scoring(
 ) -> DataFrame:
     """Fit and save the loss model, then score the whole book from the saved copy, without reading claims."""
     policies, claims = read_book(spark, folder)
-    split, saved = stored_split(reconciled_policies(spark, folder), seed), scratch_folder(spark, "loss-model")
-    fit_loss_model(split, claims, frequency_settings, severity_settings).save(spark, saved)
+    train, saved = stored_split(_modelled_policies(spark, folder), seed, ["train"]), scratch_folder(spark, "loss-model")
+    fit_loss_model(train, claims, frequency_settings, severity_settings).save(spark, saved)
     scored = LossModel.load(spark, saved).transform(policies)
     return scored.select("policy_id", "exposure", "pred_rate", "pred_severity", "pred_loss")
 
