@@ -45,9 +45,13 @@ class BinnedFeature:
 
     def bins(self, values: pa.Array) -> np.ndarray:
         """The bin of each value."""
-        if self.ordered:
-            present = values.fill_null("" if self.is_text else 0.0).to_numpy(zero_copy_only=False)
-            place = np.array(self.marks, present.dtype).searchsorted(present)
+        if self.ordered and self.is_text:
+            # Texts are compared as Python objects, so each distinct one is placed only once.
+            coded = values.fill_null("").dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            place = np.array(self.marks, object).searchsorted(distinct).take(coded.indices.to_numpy())
+        elif self.ordered:
+            place = np.array(self.marks, float).searchsorted(values.fill_null(0.0).to_numpy(zero_copy_only=False))
         else:
             place = index_in(values, pa.array(self.marks, values.type)).fill_null(len(self.marks)).to_numpy()
         return np.minimum(place + 1, self.n_bins - 1) * values.is_valid().to_numpy(zero_copy_only=False)

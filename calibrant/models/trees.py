@@ -16,8 +16,10 @@ import numpy as np
 from calibrant.models.histograms import Choice, Histogram, Split, SplitRule, subtracted, summed
 
 ROOT = 1
-# Routing a few trees at a time keeps the intermediate arrays within the processor's cache.
-_TREES_AT_ONCE = 4
+# Looking a bin up costs about the same for one tree as for many. So many trees are routed together, and few enough
+# rows that the intermediate arrays stay within the processor's cache.
+_TREES_AT_ONCE = 50
+_ROWS_AT_ONCE = 2048
 
 
 class Tree(NamedTuple):
@@ -35,7 +37,8 @@ def moves(bins: np.ndarray, first: int, last: int, missing: int) -> np.ndarray:
 
 def leaf_table(tree: Tree, offsets: np.ndarray) -> np.ndarray:
     """For each bin, the leaves that it allows, as bits. A row's bins leave one standing (Lucchese et al., 2015)."""
-    table = np.ones(offsets[-1], np.int64 if len(tree.values) < 64 else object)
+    n_leaves = len(tree.values)
+    table = np.ones(offsets[-1], np.int32 if n_leaves < 32 else np.int64 if n_leaves < 64 else object)
     for new, (old, feature, *moved) in enumerate(tree.splits, 1):
         own = np.arange(offsets[feature], offsets[feature + 1])
         is_moved = moves(own, *moved)
@@ -50,11 +53,15 @@ def predict(tables: Sequence[np.ndarray], values: Sequence[list[float]], bins: n
     total = np.zeros(bins.shape[1])
     for start in range(0, len(tables), _TREES_AT_ONCE):
         table = np.stack(tables[start : start + _TREES_AT_ONCE], axis=1)
-        allowed = table.take(bins[0], axis=0)
-        for column in bins[1:]:
-            allowed &= table.take(column, axis=0)
-        for leaves, own in zip(np.bitwise_count(allowed - 1).T, values[start : start + _TREES_AT_ONCE]):
-            total += np.take(own, leaves.astype(np.intp))
+        leaves = np.empty((table.shape[1], len(total)), np.intp if table.dtype == object else np.uint8)
+        for first in range(0, len(total), _ROWS_AT_ONCE):
+            rows = slice(first, first + _ROWS_AT_ONCE)
+            allowed = table.take(bins[0, rows], axis=0)
+            for column in bins[1:, rows]:
+                allowed &= table.take(column, axis=0)
+            leaves[:, rows] = np.bitwise_count(allowed - 1).T
+        for own_leaves, own in zip(leaves, values[start : start + _TREES_AT_ONCE]):
+            total += np.take(own, own_leaves)
     return total
 
 
