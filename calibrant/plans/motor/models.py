@@ -95,7 +95,7 @@ def frequency_early_stopping(
     spark: SparkSession, folder: str, seed: int = SEED, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The frequency model's deviance after each boosting round, until ten bring no gain on the test policies."""
-    policies = insured_policies(spark, folder, seed)
+    policies = insured_policies(spark, folder, seed, ["train", "test"])
     history = fit_frequency(part(policies, "train"), RATING_FEATURES, settings, part(policies, "test")).history
     sizes = policies.selectExpr("count_if(split_name = 'train')", "count_if(split_name = 'test')").first()
     best = min(history, key=lambda step: step.held_out_deviance or 0.0, default=None)

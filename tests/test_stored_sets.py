@@ -17,6 +17,7 @@ class SplitStoredError(Exception):
         (motor.new_policy_intervals, {"train", "calib"}, True),
         (motor.motor_model_lift, {"train", "valid"}, True),
         (motor.policy_loss_scoring, {"train"}, False),
+        (motor.frequency_early_stopping, {"train", "test"}, True),
     ],
 )
 def test_a_job_stores_just_its_sets_of_the_whole_split(spark, made_up_tables, monkeypatch, job, sets, is_insured):
