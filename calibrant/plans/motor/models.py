@@ -238,10 +238,12 @@ def paid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
 def split_claims(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """The :func:`paid_claims` of all policies, whatever their exposure, after these were split into the four sets.
 
-    Every policy counts towards the split, but only those with claims have to be named and joined.
+    Every policy counts towards the split, but only those with claims have to keep their features and be joined.
     """
-    policies = reconciled_policies(spark, folder).select("policy_id", "claim_nb", "total_loss", *RATING_FEATURES.names)
-    claimants = split_policies(policies, seed=seed).where("claim_nb > 0").drop("claim_nb", "loss_bin")
+    has_claims = F.col("claim_nb") > 0
+    features = [F.when(has_claims, F.col(name)).alias(name) for name in RATING_FEATURES.names]
+    policies = reconciled_policies(spark, folder).select("policy_id", "claim_nb", "total_loss", *features)
+    claimants = split_policies(policies, seed=seed).where(has_claims).drop("claim_nb", "loss_bin")
     return paid_claims(read_table(spark, folder, "motor_claims"), claimants)
 
 

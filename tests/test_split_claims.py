@@ -19,3 +19,19 @@ def test_all_policies_are_split_but_only_those_with_claims_are_joined(spark, mad
     paid = [claim for claim in known if 0 < (claim.claim_amount or 0) < float("inf")]
     assert sorted(found) == sorted((claim.claim_id, names[claim.policy_id]) for claim in paid)
     assert joined == {claim.policy_id for claim in known} < set(names)
+
+
+def test_only_policies_with_claims_carry_their_features_through_the_split(spark, made_up_tables, monkeypatch):
+    names, carried = models.RATING_FEATURES.names, []
+
+    def noted_split(policies, seed):
+        carried.extend(rows_of(policies.where("claim_nb = 0"), *names))
+        return book.split_policies(policies, seed=seed)
+
+    monkeypatch.setattr(models, "split_policies", noted_split)
+    found = rows_of(models.split_claims(spark, made_up_tables), "claim_id", *names)
+    policies, claims = book.read_book(spark, made_up_tables)
+    expected = rows_of(models.paid_claims(claims, policies), "claim_id", *names)
+    # Compared as text, because a NaN density does not equal itself.
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert set(carried) == {(None,) * len(names)}
